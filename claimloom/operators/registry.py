@@ -23,28 +23,33 @@ PAGE_SIZE = 500
 LOOKBACK_HOURS = RUN_HOURS
 
 
+def feed_format() -> Column:
+    """The protocol of a registry row. A hospital sends XML unless its version is ``v2``."""
+    return (
+        F.when(F.col("source_kind") == PROVIDER, CLEARINGHOUSE)
+        .when(F.col("api_version") == "v2", HOSPITAL_JSON)
+        .otherwise(HOSPITAL_XML)
+    )
+
+
 def by_format(
     clearinghouse: Column | str | int | None,
     hospital_json: Column | str | int | None,
     hospital_xml: Column | str | int | None,
 ) -> Column:
     """The value for the row's ``feed_format``; null for an unregistered source."""
-    feed_format = F.col("feed_format")
+    routed_to = F.col("feed_format")
     return (
-        F.when(feed_format == CLEARINGHOUSE, clearinghouse)
-        .when(feed_format == HOSPITAL_JSON, hospital_json)
-        .when(feed_format == HOSPITAL_XML, hospital_xml)
+        F.when(routed_to == CLEARINGHOUSE, clearinghouse)
+        .when(routed_to == HOSPITAL_JSON, hospital_json)
+        .when(routed_to == HOSPITAL_XML, hospital_xml)
     )
 
 
 def route(rows: DataFrame, sources: DataFrame, how: str = "inner") -> DataFrame:
     """Add the registry's columns and the ``feed_format`` to rows that name their source."""
-    feed_format = (
-        F.when(F.col("source_kind") == PROVIDER, CLEARINGHOUSE)
-        .when(F.col("api_version") == "v2", HOSPITAL_JSON)
-        .otherwise(HOSPITAL_XML)
-    )
-    return join_per_key(rows, sources.withColumn("feed_format", feed_format), ["source_name"], how)
+    registry = sources.withColumn("feed_format", feed_format())
+    return join_per_key(rows, registry, ["source_name"], how)
 
 
 def route_fetches(

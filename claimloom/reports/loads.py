@@ -39,7 +39,7 @@ def missed_by_high_water(staged: DataFrame, batch: DataFrame) -> DataFrame:
         upsert_effects(staged, batch)
         .withColumn("high_water_mark", high_water_mark(staged).scalar())
         .where(F.col("batch_newest") <= F.col("high_water_mark"))
-        .where(is_missing | F.col("goes_back"))
+        .where(is_missing | (F.col("staged_newest") < F.col("batch_newest")))
         .select(
             CLAIM_ID,
             F.when(is_missing, "missing").otherwise("stale").alias("problem"),

@@ -62,17 +62,15 @@ class RawZone:
     def restore(self, files: DataFrame, run_id: str) -> None:
         """Store files from an archive as one run, unreadable ones included.
 
-        Line breaks become tabs, which JSON treats alike: free between values, illegal in strings.
+        All sources share one folder per date, which gives large files without a shuffle. Line
+        breaks become tabs, which JSON treats alike: free between values, illegal in strings.
         """
         body = F.regexp_replace("body_text", r"[\r\n]", "\t")
         # Text that does not open like an object cannot take a member, so it follows the header.
         rest = F.when(body.rlike(r'^\{\s*"'), F.concat(F.lit(","), F.substr(body, F.lit(2))))
         rest = rest.otherwise(F.concat(F.lit("}"), body))
-        lines = (
-            files.withColumn("source_name", F.split_part("object_key", F.lit("/"), F.lit(2)))
-            .hint("rebalance", *_PARTITIONS)
-            .select(F.concat(F.lit(_LANDING_PREFIX), F.to_json(_landing()), rest), *_PARTITIONS)
-        )
+        line = F.concat(F.lit(_LANDING_PREFIX), F.to_json(_landing()), rest)
+        lines = files.select(line, "source_date", F.lit("mixed").alias("source_name"))
         self._publish(lines.write.partitionBy(*_PARTITIONS).text, run_id)
 
     def read(

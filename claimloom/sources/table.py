@@ -57,6 +57,8 @@ class _Folder:
 @dataclass(frozen=True)
 class _Commit:
     schema: StructType
+    key: Sequence[str]
+    partition_by: Sequence[str]
     version: int = 0
     folders: Sequence[_Folder] = ()
     loads: dict[str, dict[str, int]] = field(default_factory=dict)
@@ -64,6 +66,9 @@ class _Commit:
     def has_applied(self, load: Load | None) -> bool:
         return load is not None and self.loads.get(load.name, {}).get("step", -1) >= load.step
 
+    def partition_names(self, values: Iterable[object]) -> set[str]:
+        return {f"{self.partition_by[0]}={value}" for value in values}
+
     def to_json(self) -> str:
         folders = [asdict(folder) for folder in self.folders]
         return json.dumps(vars(self) | {"schema": self.schema.jsonValue(), "folders": folders})
@@ -78,9 +83,9 @@ class _Commit:
 class Table:
     """A stored table. Each method that writes returns the number of rows it was given.
 
-    ``key`` names the columns that upserts match on; it need not be unique. ``schema`` is what
-    the table reads as before its first write. Writes are matched to the table's columns by
-    name and type, and may add columns.
+    ``key``, ``partition_by`` and ``schema`` describe a table that does not exist yet; afterwards
+    it remembers them. The key is what upserts match on, and need not be unique. Writes are
+    matched to the table's columns by name and type, and may add columns.
     """
 
     def __init__(
@@ -92,10 +97,8 @@ class Table:
         schema: StructType | None = None,
     ) -> None:
         self.spark = prepare(spark)
-        self.key = list(key)
-        self.partition_by = list(partition_by)
         self._location = Location(spark, path)
-        self._initial_schema = schema or StructType()
+        self._unwritten = _Commit(schema or StructType(), key, partition_by)
 
     @property
     def version(self) -> int:
@@ -111,14 +114,15 @@ class Table:
         head = self._head()
         folders = head.folders
         if partitions is not None:
-            wanted = self._partition_names(partitions)
+            wanted = head.partition_names(partitions)
             folders = [folder for folder in folders if folder.partition in wanted]
         return self._hide_replaced(head, self._scan(head, folders))
 
     def read_matching(self, rows: DataFrame) -> DataFrame:
         """The rows in force that have the key of one of ``rows``."""
-        head, keys = self._head(), rows.select(*self.key).distinct()
-        matching = join_per_key(self._scan(head, head.folders), keys, self.key, "left_semi")
+        head = self._head()
+        keys = rows.select(*head.key).distinct()
+        matching = join_per_key(self._scan(head, head.folders), keys, head.key, "left_semi")
         return self._hide_replaced(head, matching)
 
     def read_load(self, name: str) -> DataFrame:
@@ -141,9 +145,9 @@ class Table:
 
         Only the new rows are written, so a load costs what it brings, not what the table holds.
         """
-        if not self.key:
-            raise ValueError(f"{self._location.path} has no key to upsert on.")
         head = self._head()
+        if not head.key:
+            raise ValueError(f"{self._location.path} has no key to upsert on.")
         pending = {folder.write for folder in head.folders if folder.replaces_keys}
         if len(pending) >= MAX_PENDING_UPSERTS and not head.has_applied(load):
             self.overwrite(self.read())
@@ -152,7 +156,8 @@ class Table:
 
     def replace_partitions(self, rows: DataFrame, partitions: Iterable[object]) -> int:
         """Replace whole values of the first partition column, even those that get no new rows."""
-        head, replaced = self._head(), self._partition_names(partitions)
+        head = self._head()
+        replaced = head.partition_names(partitions)
         if any(folder.replaces_keys for folder in head.folders):
             raise ValueError(f"Overwrite {self._location.path} first: it has pending upserts.")
         kept = [folder for folder in head.folders if folder.partition not in replaced]
@@ -173,12 +178,9 @@ class Table:
         commits = self._location / "_commits"
         names = commits.names("*.json")
         if not names:
-            return _Commit(self._initial_schema)
+            return self._unwritten
         return _Commit.from_json((commits / names[-1]).read_text())
 
-    def _partition_names(self, values: Iterable[object]) -> set[str]:
-        return {f"{self.partition_by[0]}={value}" for value in values}
-
     def _scan(self, head: _Commit, folders: Sequence[_Folder]) -> DataFrame:
         """The rows of some folders, each with the name of its write, which sorts by age."""
         if not head.schema:
@@ -194,8 +196,9 @@ class Table:
     def _hide_replaced(self, head: _Commit, rows: DataFrame) -> DataFrame:
         upserts = [folder for folder in head.folders if folder.replaces_keys]
         if upserts:
-            newest = self._scan(head, upserts).groupBy(*self.key).agg(F.max(_WRITE).alias("_newest"))
-            rows = join_per_key(rows, newest, self.key, "left").where(
+            upserted = self._scan(head, upserts)
+            newest = upserted.groupBy(*head.key).agg(F.max(_WRITE).alias("_newest"))
+            rows = join_per_key(rows, newest, head.key, "left").where(
                 F.col("_newest").isNull() | (F.col(_WRITE) >= F.col("_newest"))
             )
         return rows.drop(_WRITE, "_newest")
@@ -217,13 +220,14 @@ class Table:
 
         written = Observation()
         counted = rows.observe(written, F.count("*").alias("rows"))
-        counted.write.partitionBy(*self.partition_by).parquet(target.path)
+        counted.write.partitionBy(*head.partition_by).parquet(target.path)
         count = written.get["rows"]
 
-        partitions = target.names("*=*") if self.partition_by else [None] * bool(count)
+        partitions = target.names("*=*") if head.partition_by else [None] * bool(count)
         added = [_Folder(write, name, replaces_keys, load and load.name) for name in partitions]
         loads = head.loads | ({load.name: {"step": load.step, "rows": count}} if load else {})
-        commit = _Commit(rows.schema.toNullable(), version, [*kept, *added], loads)
+        schema = rows.schema.toNullable()
+        commit = replace(head, schema=schema, version=version, folders=[*kept, *added], loads=loads)
         (self._location / "_commits" / f"{version:010d}.json").publish_text(commit.to_json())
         return count
 
