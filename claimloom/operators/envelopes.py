@@ -5,14 +5,17 @@ of ``file_id``, ``object_key``, ``source_date``, ``stored_at`` and ``body_text``
 envelope, in batch or streaming.
 """
 
+import operator
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimloom.functions.json_text import member
 from claimloom.functions.times import parse_utc, utc_date
-from claimloom.operators.json_objects import member, with_typed_object, with_variant_object
-from claimloom.schemas import CLAIM_ID, LEGACY_KEYS, RAW_FIELDS
+from claimloom.operators.json_objects import body_member, with_json_body, with_typed_object
+from claimloom.schemas import AMOUNT, CLAIM_ID, LEGACY_KEYS, RAW_FIELDS
 
 
 def envelope_type(fields: Sequence[str] = RAW_FIELDS) -> str:
@@ -21,8 +24,7 @@ def envelope_type(fields: Sequence[str] = RAW_FIELDS) -> str:
     Everything is read as text, so one badly typed value never costs a claim, and a field that
     no file has is simply null.
     """
-    keys = [*fields, *(LEGACY_KEYS[field] for field in fields if field in LEGACY_KEYS)]
-    claim = ", ".join(f"{key}: string" for key in keys)
+    claim = ", ".join(f"{key}: string" for key in _json_keys(fields))
     return (
         "struct<provider: string, hospital: string, api_version: string, fetched_at: string, "
         f"page: string, record_count: string, claims: array<struct<{claim}>>>"
@@ -34,7 +36,8 @@ def parse_envelopes(files: DataFrame, fields: Sequence[str] = RAW_FIELDS) -> Dat
 
     Naming only the claim ``fields`` that are needed lets the parser skip the others.
     """
-    return with_typed_object(files, "envelope", envelope_type(fields))
+    may_be_inexact = partial(_may_have_lost_digits, fields)
+    return with_typed_object(files, "envelope", envelope_type(fields), may_be_inexact)
 
 
 def flatten_claims(files: DataFrame, fields: Sequence[str] = RAW_FIELDS) -> DataFrame:
@@ -43,7 +46,6 @@ def flatten_claims(files: DataFrame, fields: Sequence[str] = RAW_FIELDS) -> Data
     Each keeps its file's columns and gains ``source_system``, ``_fetched_at`` and ``claim_pos``,
     its position in the file from 0. The source is the envelope's; one inside a claim is ignored.
     """
-    legacy_keys = [LEGACY_KEYS[field] for field in fields if field in LEGACY_KEYS]
     return (
         parse_envelopes(files, fields)
         .withColumns(
@@ -53,7 +55,7 @@ def flatten_claims(files: DataFrame, fields: Sequence[str] = RAW_FIELDS) -> Data
             }
         )
         .select("*", F.posexplode("envelope.claims").alias("claim_pos", "claim"))
-        .withColumns({key.lower(): F.col("claim")[key] for key in (*fields, *legacy_keys)})
+        .withColumns({key.lower(): F.col("claim")[key] for key in _json_keys(fields)})
         .drop("body_text", "envelope", "claim")
     )
 
@@ -66,9 +68,9 @@ def rejected_claims(files: DataFrame) -> DataFrame:
     unreadable = F.col("unreadable_text").isNotNull()
     ids = (member("claim", key, "string") for key in (CLAIM_ID, LEGACY_KEYS[CLAIM_ID]))
     missing_id = F.col("claim_pos").isNotNull() & F.coalesce(*ids).isNull()
-    claims = member("body", "claims", "array<variant>")
+    claims = body_member("claims", "array<variant>")
     return (
-        with_variant_object(files, "body")
+        with_json_body(files)
         .withColumn("unreadable_text", F.when(F.col("body").isNull(), F.col("body_text")))
         .select("*", F.posexplode_outer(claims).alias("claim_pos", "claim"))
         .where(unreadable | missing_id)
@@ -106,3 +108,27 @@ def missing_id_count() -> Column:
 def is_late_file() -> Column:
     """Whether a file was stored after the day of its folder had ended."""
     return utc_date("stored_at") > F.col("source_date")
+
+
+def _json_keys(fields: Sequence[str]) -> list[str]:
+    return [*fields, *(LEGACY_KEYS[field] for field in fields if field in LEGACY_KEYS)]
+
+
+def _may_have_lost_digits(fields: Sequence[str], envelope: Column) -> Column:
+    """Whether reading this envelope's fractions as doubles may have changed a value.
+
+    The code 250.10 would become 250.1. An amount keeps its cents unless it lies a hair below
+    half a cent. Plain searches come first, as they spare nearly all texts the patterns.
+    """
+
+    def has_fraction(values: Column) -> Column:
+        lines = F.concat_ws("\n", values)
+        return lines.contains(".") & lines.rlike(r"(?m)^-?\d++\.")
+
+    text_keys = _json_keys([field for field in fields if field != AMOUNT])
+    signs = [has_fraction(envelope["claims"][key]) for key in text_keys]
+    if AMOUNT in fields:
+        body = F.col("body_text")
+        signs.append(body.contains("4999") & body.rlike(r"\.\d*?4999"))
+    sender = F.coalesce(envelope["provider"], envelope["hospital"])
+    return reduce(operator.or_, signs, has_fraction(sender))

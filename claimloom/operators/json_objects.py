@@ -4,75 +4,65 @@ Spark's parsers stop after the first value and ignore what follows. The text is
 as the first element of a two-element array, which only a single complete value leaves intact.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimloom.functions.json_text import member, quote_fractions
+
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "rejected",
 }
 
-# ``from_json`` passes fractions through a double, which turns the code 250.10 into 250.1. That
-# is harmless for amounts of ordinary length; any other fraction is quoted before parsing.
-_HAS_FRAGILE_NUMBER = r':(?:(?<!_usd":|Amount":)\s*+-?\d++[.eE]|\s*+-?[\d.]{17})'
-_UP_TO_FRACTION = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|-?\d++(?![.eE]))*+)'
-_FRACTION = r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?!\s*:)"
+
+def with_json_body(rows: DataFrame) -> DataFrame:
+    """Add ``body``: the parsed object in ``body_text``, null for any other text.
+
+    It keeps unknown members and their types. Read them with ``body_member``.
+    """
+    text, parsed = F.col("body_text"), F.col("_parsed")
+    second, third = member(parsed, "items[1]"), member(parsed, "items[2]")
+    is_object = text.rlike(r"^\s*\{") & second.isNotNull() & third.isNull()
+    rows = rows.withColumn("_parsed", F.try_parse_json(_wrap(text)))
+    return _compute_once(rows, "body", F.when(is_object, parsed)).drop("_parsed")
 
 
-def with_variant_object(rows: DataFrame, name: str, text: str = "body_text") -> DataFrame:
-    """Add column ``name``: the object in ``text`` as a variant, null for any other text."""
-    values = F.col("_values")
-    is_object = F.col(text).rlike(r"^\s*\{") & (F.array_size(values) == 2)
-    parsed = rows.withColumn("_values", _lenient_values(_wrap(F.col(text)), "variant"))
-    return _compute_once(parsed, name, F.when(is_object, values[0])).drop("_values")
+def body_member(key: str, as_type: str = "variant") -> Column:
+    """A member of ``body``, as ``member`` reads it. The body stays wrapped, which saves a copy."""
+    return member("body", f"items[0].{key}", as_type)
 
 
 def with_typed_object(
-    rows: DataFrame, name: str, struct_type: str, text: str = "body_text"
+    rows: DataFrame, name: str, struct_type: str, may_be_inexact: Callable[[Column], Column]
 ) -> DataFrame:
-    """Add column ``name``: the object in ``text`` as ``struct_type``, null for any other text.
+    """Add column ``name``: the object in ``body_text`` as a struct, null for any other text.
 
-    Keys are case-sensitive, numbers read into strings keep their digits, and a member of the
-    wrong shape becomes null without harming its neighbours.
+    Keys are case-sensitive, and a member of the wrong shape becomes null without harming its
+    neighbours.
 
-    ``from_json`` is twice as fast as going through a variant, but it cannot tell a wrong shape
-    from broken syntax. The few texts that it rejects get a second reading as a variant.
+    ``from_json`` is the fastest parser, but it cannot tell a wrong shape from broken syntax, and
+    it passes fractions through a double. The few texts that it rejects, or whose result
+    ``may_be_inexact``, get a second reading that keeps every number's digits.
     """
-    body, wrapped, quick, values = map(F.col, (text, "_wrapped", "_quick", "_values"))
-    quoted = F.regexp_replace(body, _UP_TO_FRACTION + _FRACTION, '$1"$2"')
-    faithful = F.when(body.rlike(_HAS_FRAGILE_NUMBER), quoted).otherwise(body)
+    text, quick, values = F.col("body_text"), F.col("_quick"), F.col("_values")
     quick_type = f"struct<items: array<{struct_type}>, rejected: string>"
-    parsed = (
-        rows.withColumn("_wrapped", _wrap(faithful))
-        .withColumn("_quick", F.from_json(wrapped, quick_type, _STRICT))
-        .withColumn(
-            "_values",
-            F.when(quick["rejected"].isNull(), quick["items"]).otherwise(
-                _lenient_values(wrapped, struct_type)
-            ),
-        )
+    with_digits = F.try_parse_json(_wrap(quote_fractions(text)))
+    careful = member(with_digits, "items", f"array<{struct_type}>")
+    doubtful = quick["rejected"].isNotNull() | may_be_inexact(F.get(quick["items"], 0))
+    parsed = rows.withColumn("_quick", F.from_json(_wrap(text), quick_type, _STRICT)).withColumn(
+        "_values", F.when(doubtful, careful).otherwise(quick["items"])
     )
     whole = F.when(F.array_size(values) == 2, values[0])
-    return _compute_once(parsed, name, whole).drop("_wrapped", "_quick", "_values")
-
-
-def member(variant: Column | str, key: str, as_type: str = "variant") -> Column:
-    """A member of a variant object; null if it is absent or does not fit ``as_type``.
-
-    Read as a variant, a JSON null is a value, which tells it from an absent key.
-    """
-    return F.try_variant_get(variant, f"$.{key}", as_type)
+    return _compute_once(parsed, name, whole).drop("_quick", "_values")
 
 
 def _wrap(text: Column) -> Column:
     return F.concat(F.lit('{"items":['), text, F.lit(",null]}"))
 
 
-def _lenient_values(wrapped: Column, value_type: str) -> Column:
-    return member(F.try_parse_json(wrapped), "items", f"array<{value_type}>")
-
-
 def _compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column through a generator, so that filters on it cannot repeat the parse."""
     return rows.withColumn(name, F.explode(F.array(value)))

@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimloom.functions.json_text import array_text, with_last_member
 from claimloom.functions.times import utc_clock, utc_date, utc_text
 from claimloom.functions.xml_claims import claim_elements, claim_record
-from claimloom.operators.paging import FIRST_ERROR_STATUS, PAGE_KEY, Feeds, with_json_claims
+from claimloom.operators.paging import FIRST_ERROR_STATUS, PAGE_KEY, Feeds
 from claimloom.operators.registry import HOSPITAL, HOSPITAL_XML, by_format, route_fetches
 from claimloom.operators.skew import join_per_key
 
@@ -35,36 +36,34 @@ def manifest(pages: DataFrame) -> DataFrame:
 
 
 def build_envelopes(pages: DataFrame, responses: DataFrame, read_xml: bool = True) -> DataFrame:
-    """One row per landed page, ready for ``RawZone.land``.
+    """One raw-zone file per landed page, with the page's key and ``source_name``.
 
-    JSON claims are carried as variants, which keep unknown fields and nulls. Rows are clustered
-    by date and source, with large clusters split, so that they fill few files of even size.
+    JSON claims go into the envelope as the very text that the source sent.
     """
-    bodies = responses.select(*PAGE_KEY, "body_text").dropDuplicates(list(PAGE_KEY))
-    clustered = (
-        pages.join(bodies, list(PAGE_KEY))
-        .withColumn("source_date", utc_date("fetched_at"))
-        .hint("rebalance", "source_date", "source_name")
-    )
-    name = F.col("source_name")
-    xml_claims = _xml_as_variants(F.col("body_text")) if read_xml else None
-    envelope = F.struct(
+    name, body = F.col("source_name"), F.col("body_text")
+    header = F.struct(
         by_format(name, None, None).alias("provider"),
         by_format(None, name, name).alias("hospital"),
         by_format(None, "v2", "v1").alias("api_version"),
         utc_text("fetched_at").alias("fetched_at"),
         by_format(F.col("page_no"), None, None).alias("page"),
         by_format(F.col("record_count"), None, None).alias("record_count"),
-        by_format(F.col("claims_or_data"), F.col("claims"), xml_claims).alias("claims"),
     )
-    return with_json_claims(clustered).select(
-        *PAGE_KEY,
+    claims = (
+        F.when(F.col("feed_format") == HOSPITAL_XML, _xml_as_json(body) if read_xml else None)
+        .when(F.col("reads_data"), array_text(body, "data"))
+        .otherwise(array_text(body, "claims"))
+    )
+    envelope = with_last_member(F.to_json(header, {"ignoreNullFields": "true"}), "claims", claims)
+    bodies = responses.select(*PAGE_KEY, "body_text").dropDuplicates(list(PAGE_KEY))
+    return pages.join(bodies, list(PAGE_KEY)).select(
         F.xxhash64(*PAGE_KEY).alias("file_id"),
         object_key().alias("object_key"),
+        utc_date("fetched_at").alias("source_date"),
         F.col("fetched_at").alias("stored_at"),
-        "source_date",
+        envelope.alias("body_text"),
+        *PAGE_KEY,
         "source_name",
-        envelope.alias("envelope"),
     )
 
 
@@ -93,7 +92,6 @@ def convert_xml_claims(feeds: Feeds) -> DataFrame:
     )
 
 
-def _xml_as_variants(document: Column) -> Column:
-    return F.transform(
-        claim_elements(document), lambda element: F.to_variant_object(claim_record(element))
-    )
+def _xml_as_json(document: Column) -> Column:
+    records = F.transform(claim_elements(document), claim_record)
+    return F.to_json(records, {"ignoreNullFields": "false"})

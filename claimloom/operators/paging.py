@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.xml_claims import claim_elements
-from claimloom.operators.json_objects import member, with_variant_object
+from claimloom.operators.json_objects import body_member, with_json_body
 from claimloom.operators.registry import (
     HOSPITAL,
     HOSPITAL_XML,
@@ -107,7 +107,10 @@ def judge_pages(fetches: DataFrame, responses: DataFrame, read_xml: bool = True)
         facts, fetches.select("fetch_id", "source_name", "feed_format"), ["fetch_id"]
     )
     status, count = F.col("http_status"), F.col("record_count")
-    claims = by_format(F.col("claims_or_data"), F.col("claims"), F.col("xml_claims"))
+    # Clearinghouses may send ``data`` in place of ``claims``, but not beside a null or empty one.
+    reads_data = by_format(~F.col("has_claims_key"), False, False)
+    json_claims = F.when(reads_data, F.col("data")).otherwise(F.col("claims"))
+    claims = by_format(json_claims, json_claims, F.col("xml_claims"))
     ending = (
         F.when(count.isNull(), FAILED)
         .when(count == 0, "empty")
@@ -126,6 +129,7 @@ def judge_pages(fetches: DataFrame, responses: DataFrame, read_xml: bool = True)
         "source_name",
         "feed_format",
         "fetched_at",
+        reads_data.alias("reads_data"),
         count.cast("long").alias("record_count"),
         ending.alias("ending"),
         error.alias("error"),
@@ -164,36 +168,24 @@ def landed_pages(pages: DataFrame, stops: DataFrame) -> DataFrame:
     return _with_claims(pages, stops).where(F.col("page_no") <= F.col("stop_page"))
 
 
-def with_json_claims(responses: DataFrame) -> DataFrame:
-    """Add the parsed ``body`` and the two readings of its claims, as arrays of variants.
-
-    Hospitals send ``claims``. Clearinghouses may send ``data`` instead, which ``claims_or_data``
-    takes only if the key ``claims`` is absent, not if it is null or empty.
-    """
-    claims, data = (member("body", key, "array<variant>") for key in ("claims", "data"))
-    has_claims_key = member("body", "claims").isNotNull()
-    return (
-        with_variant_object(responses, "body")
-        .withColumn("claims", claims)
-        .withColumn("claims_or_data", F.coalesce("claims", F.when(~has_claims_key, data)))
-    )
-
-
 def _describe(responses: DataFrame, read_xml: bool) -> DataFrame:
     """Count each body's claims under every protocol, since its own is only known after a join."""
 
-    def json_count(claims: str) -> Column:
-        return F.when(F.col("body").isNotNull(), F.zeroifnull(F.array_size(claims))).alias(claims)
+    def length_of(key: str) -> Column:
+        elements = body_member(key, "array<struct<>>")
+        return F.when(F.col("body").isNotNull(), F.coalesce(F.array_size(elements), F.lit(0)))
 
+    counted = with_json_body(responses).withColumn("claims", length_of("claims"))
     xml_claims = F.array_size(claim_elements(F.col("body_text"))) if read_xml else F.lit(None)
-    return with_json_claims(responses).select(
+    return counted.select(
         *PAGE_KEY,
         "fetched_at",
         "http_status",
         "error_text",
-        json_count("claims"),
-        json_count("claims_or_data"),
-        F.to_json(member("body", "hasMore")).isin("false", "null").alias("says_no_more"),
+        "claims",
+        length_of("data").alias("data"),
+        ((F.col("claims") > 0) | body_member("claims").isNotNull()).alias("has_claims_key"),
+        F.to_json(body_member("hasMore")).isin("false", "null").alias("says_no_more"),
         xml_claims.cast("int").alias("xml_claims"),
     )
 

@@ -14,7 +14,13 @@ from claimloom.plans.processing import normalise_dates
 from claimloom.plans.staging import upsert_dates
 from claimloom.sources.raw_zone import RawZone
 from claimloom.sources.table import Load, Table
-from claimloom.sources.zones import Zones, current_table, processed_zone, staging_table
+from claimloom.sources.zones import (
+    Zones,
+    clustered_by_folder,
+    current_table,
+    processed_zone,
+    staging_table,
+)
 
 
 @dataclass(frozen=True)
@@ -68,7 +74,7 @@ def normalise_run(spark: SparkSession, zones: Zones, run_id: str) -> int:
     raw = RawZone(spark, zones.raw)
     if not raw.has_run(run_id):
         raise FileNotFoundError(f"Run {run_id} has not been landed in {zones.raw}.")
-    rows = normalise_files(raw.read(run_id=run_id))
+    rows = clustered_by_folder(normalise_files(raw.read(run_id=run_id)))
     return processed_zone(spark, zones.processed).append(rows, Load(run_id))
 
 

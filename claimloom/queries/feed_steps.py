@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom.functions.xml_claims import XML_ELEMENTS, claim_record, element_text
-from claimloom.operators.envelopes import parse_envelopes
-from claimloom.operators.json_objects import member
+from claimloom.operators.envelopes import flatten_claims, parse_envelopes
 from claimloom.operators.landing import build_envelopes, manifest, xml_elements
 from claimloom.operators.paging import PAGE_KEY, Feeds, page_through
 from claimloom.operators.registry import (
@@ -94,11 +93,8 @@ def xml_amount_default(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_payload(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per claim in the landed JSON pages, from ``claims`` or else ``data``."""
     feeds = _feeds(spark, data_dir, CLEARINGHOUSE, HOSPITAL_JSON)
-    return (
-        build_envelopes(page_through(feeds).landed(), feeds.responses, read_xml=False)
-        .select(*PAGE_KEY, F.posexplode("envelope.claims").alias("claim_pos", "claim"))
-        .select(*PAGE_KEY, "claim_pos", member("claim", CLAIM_ID, "string").alias(CLAIM_ID))
-    )
+    envelopes = build_envelopes(page_through(feeds).landed(), feeds.responses, read_xml=False)
+    return flatten_claims(envelopes, [CLAIM_ID]).select(*PAGE_KEY, "claim_pos", CLAIM_ID)
 
 
 EXTRACT_PAYLOAD_SQL = f"""
@@ -136,7 +132,7 @@ def serialise_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON text of the envelope of every landed page."""
     feeds = Dataset(spark, data_dir).feeds()
     envelopes = build_envelopes(page_through(feeds).landed(), feeds.responses)
-    return envelopes.select(*PAGE_KEY, F.to_json("envelope").alias("body_text"))
+    return envelopes.select(*PAGE_KEY, "body_text")
 
 
 def land_provider_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from claimloom.operators.envelopes import (
     parse_envelopes,
     with_claim_ids,
 )
-from claimloom.operators.json_objects import member, with_variant_object
+from claimloom.operators.json_objects import body_member, with_json_body
 from claimloom.operators.skew import join_per_key
 from claimloom.schemas import CLAIM_ID
 from claimloom.scratch import materialise
@@ -57,14 +57,14 @@ def envelope_problems(files: DataFrame) -> DataFrame:
 
 def schema_drift(files: DataFrame) -> DataFrame:
     """Per source and claim key: how often it comes, as which JSON types, and since when."""
-    source = F.coalesce(*(member("body", key, "string") for key in ("provider", "hospital")))
+    source = F.coalesce(*(body_member(key, "string") for key in ("provider", "hospital")))
     json_type = F.col("json_type")
     is_string, is_null = json_type == "STRING", json_type == "VOID"
     is_number = json_type.isin("BIGINT", "DOUBLE") | json_type.startswith("DECIMAL")
     fields = (
-        with_variant_object(files, "body")
+        with_json_body(files)
         .withColumn("source_system", source)
-        .withColumn("claim", F.explode(member("body", "claims", "array<map<string, variant>>")))
+        .withColumn("claim", F.explode(body_member("claims", "array<map<string, variant>>")))
         .select("source_system", "source_date", F.explode("claim").alias("field_name", "value"))
         .withColumn("json_type", F.schema_of_variant("value"))
         .groupBy("source_system", "field_name")

@@ -14,7 +14,7 @@ envelope's ``body_text``, which ``claimloom.operators.envelopes`` parses.
 
 import re
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -52,26 +52,18 @@ class RawZone:
         return sorted({date.fromisoformat(name.partition("=")[2]) for name in names})
 
     def land(self, envelopes: DataFrame, run_id: str) -> None:
-        """Store the rows of ``build_envelopes`` as one run, unless that run is already there."""
-        lines = envelopes.select(
-            _landing("fetch_id", "page_no").alias("_landing"), "envelope.*", *_PARTITIONS
-        )
-        writer = lines.write.partitionBy(*_PARTITIONS).option("ignoreNullFields", True)
-        self._publish(writer.json, run_id)
+        """Store the rows of ``build_envelopes`` as one run, unless that run is already there.
+
+        They are first gathered by folder, with large folders split, to fill few and even files.
+        """
+        self._store(envelopes.hint("rebalance", *_PARTITIONS), run_id, ["fetch_id", "page_no"])
 
     def restore(self, files: DataFrame, run_id: str) -> None:
         """Store files from an archive as one run, unreadable ones included.
 
-        All sources share one folder per date, which gives large files without a shuffle. Line
-        breaks become tabs, which JSON treats alike: free between values, illegal in strings.
+        All sources share one folder per date, which gives large files without a shuffle.
         """
-        body = F.regexp_replace("body_text", r"[\r\n]", "\t")
-        # Text that does not open like an object cannot take a member, so it follows the header.
-        rest = F.when(body.rlike(r'^\{\s*"'), F.concat(F.lit(","), F.substr(body, F.lit(2))))
-        rest = rest.otherwise(F.concat(F.lit("}"), body))
-        line = F.concat(F.lit(_LANDING_PREFIX), F.to_json(_landing()), rest)
-        lines = files.select(line, "source_date", F.lit("mixed").alias("source_name"))
-        self._publish(lines.write.partitionBy(*_PARTITIONS).text, run_id)
+        self._store(files.withColumn("source_name", F.lit("mixed")), run_id, [])
 
     def read(
         self, source_dates: Iterable[date] | None = None, run_id: str | None = None
@@ -99,11 +91,11 @@ class RawZone:
             raise ValueError(f"Run id {run_id!r} may only have letters, digits, '.', '_' and '-'.")
         return self._location / f"run={run_id}"
 
-    def _publish(self, write: Callable[[str], None], run_id: str) -> None:
+    def _store(self, files: DataFrame, run_id: str, origin: Sequence[str]) -> None:
         if self.has_run(run_id):
             return
         draft = self._location / f"_draft-{uuid.uuid4().hex}"
-        write(draft.path)
+        files.select(_as_line(origin), *_PARTITIONS).write.partitionBy(*_PARTITIONS).text(draft.path)
         draft.publish_as(self._run_folder(run_id))
 
 
@@ -129,8 +121,20 @@ def read_documents(
     )
 
 
-def _landing(*origin: str) -> Column:
-    return F.struct("file_id", "object_key", utc_text("stored_at").alias("stored_at"), *origin)
+def _as_line(origin: Sequence[str]) -> Column:
+    """A file's text with its landing header.
+
+    Line breaks become tabs, which JSON treats alike: free between values, illegal in strings.
+    Text that does not open like an object cannot take a member, so it follows the header.
+    """
+    header = F.struct("file_id", "object_key", utc_text("stored_at").alias("stored_at"), *origin)
+    body = F.col("body_text")
+    as_members, as_suffix = F.overlay(body, F.lit(","), 1), F.concat(F.lit("}"), body)
+    rest = F.when(body.rlike(r'^\{\s*"'), as_members).otherwise(as_suffix)
+    line = F.concat(F.lit(_LANDING_PREFIX), F.to_json(header), rest)
+    for line_break in "\r\n":
+        line = F.replace(line, F.lit(line_break), F.lit("\t"))
+    return line
 
 
 def _as_files(lines: DataFrame) -> DataFrame:

@@ -11,11 +11,21 @@ from claimloom.schemas import CLAIM_ID, STAGED
 from claimloom.sources.locations import Location
 from claimloom.sources.table import Table
 
+_PROCESSED_PARTITIONS = ("source_date", "claim_type")
+
 
 def processed_zone(spark: SparkSession, folder: str) -> Table:
     """Normalised claims as Parquet by source date and claim type."""
     schema = StructType(list(STAGED.fields)).add("source_date", DateType())
-    return Table(spark, folder, partition_by=["source_date", "claim_type"], schema=schema)
+    return Table(spark, folder, partition_by=_PROCESSED_PARTITIONS, schema=schema)
+
+
+def clustered_by_folder(processed: DataFrame) -> DataFrame:
+    """Rows gathered by their folder in the processed zone, with large folders split evenly.
+
+    Frequent appends use this, since each of their tasks would add a small file to every folder.
+    """
+    return processed.hint("rebalance", *_PROCESSED_PARTITIONS)
 
 
 def staging_table(spark: SparkSession, folder: str) -> Table:

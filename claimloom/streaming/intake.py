@@ -12,7 +12,7 @@ from claimloom.operators.skew import join_per_key
 from claimloom.scratch import materialise
 from claimloom.sources.raw_zone import RawZone
 from claimloom.sources.table import Load, Table
-from claimloom.sources.zones import processed_zone
+from claimloom.sources.zones import clustered_by_folder, processed_zone
 from claimloom.streaming.runner import for_each_batch
 
 
@@ -20,7 +20,7 @@ def normalise_stream(files: DataFrame, processed_folder: str, checkpoint: str) -
     """Add the claims of arriving raw-zone files to the processed zone, each exactly once."""
 
     def append(rows: DataFrame, load: Load) -> None:
-        processed_zone(rows.sparkSession, processed_folder).append(rows, load)
+        processed_zone(rows.sparkSession, processed_folder).append(clustered_by_folder(rows), load)
 
     return for_each_batch(normalise_files(files), checkpoint, append)
 
