@@ -28,8 +28,9 @@ def utc_text(instant: Column | str) -> Column:
 
 
 def parse_utc(text: Column) -> Column:
-    """The instant that zone-less ISO 8601 text names in UTC, or null."""
-    return F.concat(text, F.lit("Z")).try_cast("timestamp")
+    """The instant that an ISO 8601 date and time names, or null. Without a zone it is in UTC."""
+    has_zone = text.rlike(r":[\d.]++[Z+-]")
+    return F.when(has_zone, text).otherwise(F.concat(text, F.lit("Z"))).try_cast("timestamp")
 
 
 def add_hours(instant: Column | str, hours: Column | int) -> Column:

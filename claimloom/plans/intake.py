@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom.operators.normalise import normalise_files
@@ -62,8 +62,7 @@ def run_scheduled(feeds: Feeds, zones: Zones, run_id: str) -> RunReport:
     staged = stage_run(spark, zones, run_id)
     if was_in_step:
         # The batch replaced all staged rows of its ids, so no other claim can have changed.
-        batch = processed_zone(spark, zones.processed).read_load(run_id)
-        current.upsert(current_rows(batch), _mirror_of(staging))
+        current.upsert(current_rows(_batch_of(spark, zones, run_id)), _mirror_of(staging))
     else:
         current.overwrite(current_rows(staging.read()), _mirror_of(staging))
     return RunReport(staged.rows_normalised, staged.rows_loaded, fetched, failed)
@@ -81,10 +80,18 @@ def normalise_run(spark: SparkSession, zones: Zones, run_id: str) -> int:
 def stage_run(spark: SparkSession, zones: Zones, run_id: str) -> RunReport:
     """Normalise a landed run and upsert it as one batch, resuming wherever it had stopped."""
     normalised = normalise_run(spark, zones, run_id)
-    batch = as_staged(processed_zone(spark, zones.processed).read_load(run_id))
+    batch = _batch_of(spark, zones, run_id)
     return RunReport(normalised, staging_table(spark, zones.staging).upsert(batch, Load(run_id)))
 
 
+def _batch_of(spark: SparkSession, zones: Zones, run_id: str) -> DataFrame:
+    processed = processed_zone(spark, zones.processed)
+    if processed.holds_load(run_id):
+        return as_staged(processed.read_load(run_id))
+    # A date was redone while the run was stopped, which mixed its rows with those of other runs.
+    return as_staged(normalise_files(RawZone(spark, zones.raw).read(run_id=run_id)))
+
+
 def _mirror_of(staging: Table) -> Load:
     """Marks the current claims as built from staging as it is now."""
     return Load("staging version", staging.version)

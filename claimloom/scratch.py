@@ -1,11 +1,15 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder."""
 
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimloom.sources.locations import Location
+from claimloom.sources.locations import TemporaryFolder
+
+_made_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("made_in_scope")
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:
@@ -16,12 +20,24 @@ def runs_in_one_process(spark: SparkSession) -> bool:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a folder that every executor can reach. It is removed when the application ends."""
-    folder = Location(spark, _shared_root(spark)).make_temporary_child(
-        f"{purpose}-{uuid.uuid4().hex}"
-    )
+    folder = TemporaryFolder(spark, _shared_root(spark), purpose)
+    _made_in_scope.get([]).append(folder)
     return folder.path
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside the block at its end, for jobs that never end."""
+    made: list[TemporaryFolder] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            folder.discard()
+
+
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and read them back from shared storage.
 

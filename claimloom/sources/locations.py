@@ -1,7 +1,8 @@
 """Small file operations on any file system that Spark can read."""
 
+from __future__ import annotations
+
 import uuid
-from typing import Self
 
 from pyspark.sql import SparkSession
 
@@ -15,8 +16,8 @@ class Location:
         self._handle = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         self._file_system = self._handle.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def __truediv__(self, name: str) -> Self:
-        return type(self)(self._spark, f"{self.path}/{name}")
+    def __truediv__(self, name: str) -> Location:
+        return Location(self._spark, f"{self.path}/{name}")
 
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
@@ -37,7 +38,7 @@ class Location:
 
     def publish_text(self, text: str) -> None:
         """Create this file so that readers see all of it or nothing. It must not exist yet."""
-        draft = type(self)(self._spark, f"{self.path}.{uuid.uuid4().hex}.draft")
+        draft = Location(self._spark, f"{self.path}.{uuid.uuid4().hex}.draft")
         stream = self._file_system.create(draft._handle, False)
         try:
             stream.write(text.encode())
@@ -45,16 +46,22 @@ class Location:
             stream.close()
         draft.publish_as(self)
 
-    def publish_as(self, target: Self) -> None:
+    def publish_as(self, target: Location) -> None:
         """Give this finished file or folder its final name, which must still be free."""
         if target.exists() or not self._file_system.rename(self._handle, target._handle):
             raise FileExistsError(f"Could not publish {target.path}: is another job writing it?")
 
-    def make_temporary_child(self, name: str) -> Self:
-        """Make a new subfolder that lasts until the application ends."""
-        child = self / name
-        if child.exists():
-            raise FileExistsError(child.path)
-        self._file_system.mkdirs(child._handle)
-        self._file_system.deleteOnExit(child._handle)
-        return child
+
+class TemporaryFolder(Location):
+    """A new folder with a random name, kept until it is discarded or the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str) -> None:
+        super().__init__(spark, f"{parent.rstrip('/')}/{purpose}-{uuid.uuid4().hex}")
+        if self.exists() or not self._file_system.mkdirs(self._handle):
+            raise OSError(f"Could not make the new folder {self.path}.")
+        self._file_system.deleteOnExit(self._handle)
+
+    def discard(self) -> None:
+        """Remove the folder now."""
+        self._file_system.delete(self._handle, True)
+        self._file_system.cancelDeleteOnExit(self._handle)

@@ -125,6 +125,12 @@ class Table:
         matching = join_per_key(self._scan(head, head.folders), keys, head.key, "left_semi")
         return self._hide_replaced(head, matching)
 
+    def holds_load(self, name: str) -> bool:
+        """Whether a single-step load took effect and none of its folders was replaced since."""
+        head = self._head()
+        in_force = sum(folder.load == name for folder in head.folders)
+        return name in head.loads and head.loads[name]["folders"] == in_force
+
     def read_load(self, name: str) -> DataFrame:
         """The rows in force that the named load wrote."""
         head = self._head()
@@ -225,7 +231,9 @@ class Table:
 
         partitions = target.names("*=*") if head.partition_by else [None] * bool(count)
         added = [_Folder(write, name, replaces_keys, load and load.name) for name in partitions]
-        loads = head.loads | ({load.name: {"step": load.step, "rows": count}} if load else {})
+        loads = dict(head.loads)
+        if load:
+            loads[load.name] = {"step": load.step, "rows": count, "folders": len(added)}
         schema = rows.schema.toNullable()
         commit = replace(head, schema=schema, version=version, folders=[*kept, *added], loads=loads)
         (self._location / "_commits" / f"{version:010d}.json").publish_text(commit.to_json())

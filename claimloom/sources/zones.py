@@ -63,8 +63,10 @@ def read_batch(spark: SparkSession, folder: str) -> DataFrame:
 class Zones:
     """The folders in which an intake keeps each stage."""
 
-    raw: str
+    responses: str
     fetch_reports: str
+    raw: str
+    quarantine: str
     processed: str
     staging: str
     current: str

@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from claimloom.scratch import scratch_scope
 from claimloom.sources.table import Load, Table
 
 
@@ -16,7 +17,8 @@ def for_each_batch(
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
         # The id belongs to the checkpoint, so a new checkpoint's batches are not taken for replays.
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(batch, Load(f"stream-{query_id}", batch_id))
+        with scratch_scope():
+            handle(batch, Load(f"stream-{query_id}", batch_id))
 
     return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle_batch)
 

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from claimloom.session import build_session
+from claimloom.sources.locations import Location
 from tests.awkward import write_awkward_dataset
 
 
@@ -40,3 +41,34 @@ def data_dir(sample_data, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("data")
     write_awkward_dataset(sample_data / "sf0.001", folder)
     return str(folder)
+
+
+@pytest.fixture
+def setting(spark):
+    """Change Spark settings for one test."""
+    before = {}
+
+    def change(name: str, value: str) -> None:
+        before.setdefault(name, spark.conf.get(name))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+@pytest.fixture
+def crash_before_commit(monkeypatch):
+    """Make the next commit to a table fail, after its rows have been written."""
+    publish = Location.publish_text
+
+    def arm(table_name: str) -> None:
+        def fail_once(location: Location, text: str) -> None:
+            if f"/{table_name}/_commits/" not in location.path:
+                return publish(location, text)
+            monkeypatch.setattr(Location, "publish_text", publish)
+            raise ConnectionError("lost")
+
+        monkeypatch.setattr(Location, "publish_text", fail_once)
+
+    return arm
