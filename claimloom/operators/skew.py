@@ -42,18 +42,18 @@ def scan_in_order(
     ``value`` is never null. That adds ``position`` (from 1) and the ``value`` of the
     ``previous`` and the ``following`` row, null at the ends.
 
-    Ordinary keys use a window. Crowded keys are cut into ranges of the order that separate
-    tasks read, and only the rows at the seams are exchanged. The result is the same either way.
+    Ordinary keys are shuffled once, for all of the job's steps, and use a window. Crowded keys
+    are cut into ranges of the order that separate tasks read, and only the rows at the seams
+    are exchanged. The result is the same either way.
     """
-    in_window = partial(_neighbours_in_window, key)
+    in_window, in_slices = partial(_neighbours_in_window, key), partial(_neighbours_in_slices, key)
     crowded = materialise(
         rows.groupBy(key).count().where(F.col("count") > CROWDED_KEY_ROWS).select(key)
     )
     if crowded.isEmpty():
-        return job(rows, in_window)
-    ordinary = job(join_per_key(rows, crowded, [key], "left_anti"), in_window)
-    sliced = job(join_per_key(rows, crowded, [key], "left_semi"), partial(_neighbours_in_slices, key))
-    return ordinary.unionByName(sliced)
+        return job(rows.repartition(key), in_window)
+    ordinary = job(join_per_key(rows, crowded, [key], "left_anti").repartition(key), in_window)
+    return ordinary.unionByName(job(join_per_key(rows, crowded, [key], "left_semi"), in_slices))
 
 
 def _neighbours_in_window(
@@ -92,7 +92,7 @@ def _neighbours_in_slices(
     )
     within = Window.partitionBy(key, "_slice").orderBy(*order)
     return (
-        sliced.join(seams, [key, "_slice"])
+        join_per_key(sliced, seams, [key, "_slice"], "left")
         .withColumns(
             {
                 "position": F.col("_offset") + F.row_number().over(within),

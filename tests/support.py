@@ -148,6 +148,10 @@ def grouped(records, key) -> dict:
     return groups
 
 
+def executed_plan(result: DataFrame) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def run_sql(statement: str, folder: Path | str) -> pa.Table:
     with duckdb.connect() as database:
         for path in (Path(folder, f"{table}.parquet") for table in SCHEMAS):

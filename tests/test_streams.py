@@ -20,7 +20,16 @@ from claimloom.streaming.current import merge_stream, totals_stream
 from claimloom.streaming.intake import land_stream, normalise_stream
 from claimloom.streaming.repeats import suppress_repeats
 from claimloom.streaming.runner import for_each_batch, run_available
-from tests.support import add_rows, assert_same_rows, file_row, frame, run_sql, table_rows, values
+from tests.support import (
+    add_rows,
+    assert_same_rows,
+    executed_plan,
+    file_row,
+    frame,
+    run_sql,
+    table_rows,
+    values,
+)
 
 PARTS = 3
 
@@ -125,7 +134,7 @@ def test_batches_are_planned_adaptively_so_that_hot_keys_are_split(feed):
     plans = []
 
     def note_plan(batch, _):
-        plans.append(batch.distinct()._jdf.queryExecution().executedPlan().toString())
+        plans.append(executed_plan(batch.distinct()))
 
     run_available(for_each_batch(feed.whole.stream("staged_claims"), feed.checkpoint, note_plan))
     assert plans[0].startswith("AdaptiveSparkPlan")
