@@ -55,8 +55,10 @@ def build_envelopes(pages: DataFrame, responses: DataFrame, read_xml: bool = Tru
         .otherwise(array_text(body, "claims"))
     )
     envelope = with_last_member(F.to_json(header, {"ignoreNullFields": "true"}), "claims", claims)
-    bodies = responses.select(*PAGE_KEY, "body_text").dropDuplicates(list(PAGE_KEY))
-    return pages.join(bodies, list(PAGE_KEY)).select(
+    # Copies are dropped after the join, which has already brought them together.
+    key = list(PAGE_KEY)
+    answered = responses.select(*key, "body_text").join(pages, key).dropDuplicates(key)
+    return answered.select(
         F.xxhash64(*PAGE_KEY).alias("file_id"),
         object_key().alias("object_key"),
         utc_date("fetched_at").alias("source_date"),

@@ -31,6 +31,8 @@ FIRST_ERROR_STATUS = 400
 SUCCESS = "success"
 FAILED = "failed"
 
+_UNANSWERED = "no response recorded"
+
 
 @dataclass(frozen=True)
 class Feeds:
@@ -46,53 +48,51 @@ class Feeds:
 
 @dataclass(frozen=True)
 class Paging:
-    """Routed fetches with their judged pages."""
+    """Routed fetches, and their judged pages with the ``stop_page`` of each one's fetch."""
 
     fetches: DataFrame
     pages: DataFrame
 
+    def landed(self) -> DataFrame:
+        """The pages that are read and have claims."""
+        return self.pages.where(is_landed())
+
+    def unread(self) -> DataFrame:
+        """The pages with claims beyond the stop of a paged fetch, with its ``stop_reason``."""
+        is_paged, is_beyond = F.col("feed_format") != HOSPITAL_XML, ~is_landed()
+        return self.pages.where(is_paged & is_beyond & (F.col("record_count") > 0))
+
     def outcomes(self) -> DataFrame:
         """One row per fetch. A failed one keeps what it landed, but has no ``claim_count``."""
-        stops = stopping_points(self.pages, self.fetches)
-        totals = (
-            landed_pages(self.pages, stops)
-            .groupBy("fetch_id")
-            .agg(F.count("*").alias("pages"), F.sum("record_count").alias("claims"))
+        totals = self.pages.groupBy("fetch_id", "stop_page", "stop_reason", "stop_error").agg(
+            F.count_if(is_landed()).alias("pages_landed"),
+            F.sum(F.when(is_landed(), F.col("record_count"))).alias("claims_landed"),
         )
+        never_answered = {"stop_page": 1, "stop_reason": FAILED, "stop_error": _UNANSWERED}
         succeeded = F.col("stop_reason") != FAILED
+        error = F.format_string("page %d: %s", "stop_page", "stop_error")
         return (
-            self.fetches.join(stops, "fetch_id")
-            .join(totals, "fetch_id", "left")
+            self.fetches.join(totals, "fetch_id", "left")
+            .fillna({**never_answered, "pages_landed": 0, "claims_landed": 0})
             .select(
                 "fetch_id",
                 "source_name",
                 "started_at",
                 F.when(succeeded, SUCCESS).otherwise(FAILED).alias("status"),
                 F.when(succeeded, F.col("api_version")).alias("api_version"),
-                F.zeroifnull("pages").alias("pages_landed"),
-                F.zeroifnull("claims").alias("claims_landed"),
-                F.when(succeeded, F.zeroifnull("claims")).alias("claim_count"),
-                F.col("stop_error").alias("error_text"),
+                "pages_landed",
+                "claims_landed",
+                F.when(succeeded, F.col("claims_landed")).alias("claim_count"),
+                F.when(~succeeded, error).alias("error_text"),
             )
         )
 
-    def landed(self) -> DataFrame:
-        """The pages that are read and have claims."""
-        return landed_pages(self.pages, stopping_points(self.pages, self.fetches))
-
-    def unread(self) -> DataFrame:
-        """The pages with claims that lie beyond the point where a paged fetch stops."""
-        paged = self.pages.where(F.col("feed_format") != HOSPITAL_XML)
-        return _with_claims(paged, stopping_points(self.pages, self.fetches)).where(
-            F.col("page_no") > F.col("stop_page")
-        )
-
 
 def page_through(feeds: Feeds, kinds: Sequence[str] = SOURCE_KINDS) -> Paging:
-    """Judge the responses of the sources of the given kinds, reading each body once."""
+    """Apply the paging rules to the sources of the given kinds, reading each body once."""
     fetches = route_fetches(feeds.fetches, feeds.sources, kinds)
-    pages = judge_pages(fetches, feeds.responses, read_xml=HOSPITAL in kinds)
-    return Paging(fetches, materialise(pages))
+    pages = materialise(judge_pages(fetches, feeds.responses, read_xml=HOSPITAL in kinds))
+    return Paging(fetches, with_stops(pages))
 
 
 def judge_pages(fetches: DataFrame, responses: DataFrame, read_xml: bool = True) -> DataFrame:
@@ -136,36 +136,43 @@ def judge_pages(fetches: DataFrame, responses: DataFrame, read_xml: bool = True)
     )
 
 
-def stopping_points(pages: DataFrame, fetches: DataFrame) -> DataFrame:
-    """Per fetch, the page at which reading ends: ``stop_page``, ``stop_reason``, ``stop_error``.
+def with_stops(pages: DataFrame) -> DataFrame:
+    """Add where the reading of each page's fetch ends: ``stop_page``, its reason and its error.
 
-    A reader asks for page 1 and for the successor of each page that continues. The lowest of
-    these requests that is unanswered, or answered by a page with an ending, is the stop.
+    A reader asks for page 1 and for the successor of each page that continues. The stop is the
+    lowest page that either has an ending, or is asked for and has no answer.
     """
-    page_no = F.col("page_no").cast("long")
-    requests = fetches.select("fetch_id", F.lit(1).cast("long").alias("page_no")).unionByName(
-        pages.where(F.col("ending").isNull()).select("fetch_id", (page_no + 1).alias("page_no"))
+    page_no, ending = F.col("page_no").cast("long"), F.col("ending")
+    asks_for = F.array(F.lit(1), F.when(ending.isNull(), page_no + 1))
+    # Among a page's entries the answer sorts last, so it outranks the mere requests for it.
+    requests = pages.select(
+        "fetch_id",
+        F.explode(F.array_compact(asks_for)).alias("stop_page"),
+        _verdict(F.lit(False), F.lit(FAILED), F.lit(_UNANSWERED)),
     )
-    answers = pages.select(*PAGE_KEY, "ending", "error", F.lit(True).alias("answered"))
-    missing = F.col("answered").isNull()
-    error = F.when(missing, "no response recorded").otherwise(F.col("error"))
-    stop = F.struct(
-        F.col("page_no").alias("stop_page"),
-        F.when(missing, FAILED).otherwise(F.col("ending")).alias("stop_reason"),
-        F.concat(F.format_string("page %d: ", "page_no"), error).alias("stop_error"),
+    answers = pages.select(
+        "fetch_id", page_no.alias("stop_page"), _verdict(F.lit(True), ending, F.col("error"))
     )
-    return (
-        requests.join(answers, list(PAGE_KEY), "left")
-        .where(missing | F.col("ending").isNotNull())
+    stop = F.struct("stop_page", "verdict.stop_reason", "verdict.stop_error")
+    stops = (
+        requests.unionByName(answers)
+        .groupBy("fetch_id", "stop_page")
+        .agg(F.max("verdict").alias("verdict"))
+        .where(F.col("verdict.stop_reason").isNotNull())
         .groupBy("fetch_id")
         .agg(F.min(stop).alias("stop"))
-        .select("fetch_id", "stop.*")
     )
+    return join_per_key(pages, stops.select("fetch_id", "stop.*"), ["fetch_id"], "left")
 
 
-def landed_pages(pages: DataFrame, stops: DataFrame) -> DataFrame:
-    """The pages with claims up to and including their fetch's stop."""
-    return _with_claims(pages, stops).where(F.col("page_no") <= F.col("stop_page"))
+def is_landed() -> Column:
+    """Whether a page of ``with_stops`` is read and has claims."""
+    return (F.col("page_no") <= F.col("stop_page")) & (F.zeroifnull("record_count") > 0)
+
+
+def _verdict(answered: Column, reason: Column, error: Column) -> Column:
+    parts = answered.alias("answered"), reason.alias("stop_reason"), error.alias("stop_error")
+    return F.struct(*parts).alias("verdict")
 
 
 def _describe(responses: DataFrame, read_xml: bool) -> DataFrame:
@@ -188,7 +195,3 @@ def _describe(responses: DataFrame, read_xml: bool) -> DataFrame:
         F.to_json(body_member("hasMore")).isin("false", "null").alias("says_no_more"),
         xml_claims.cast("int").alias("xml_claims"),
     )
-
-
-def _with_claims(pages: DataFrame, stops: DataFrame) -> DataFrame:
-    return join_per_key(pages.where(F.col("record_count") > 0), stops, ["fetch_id"])

@@ -4,6 +4,7 @@
 """
 
 import operator
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -55,7 +56,7 @@ def repeats_by_weekday(deliveries: DataFrame) -> DataFrame:
         weekday = F.weekday(utc_date("fetched_at")) + 1
         return arrivals.select("source_name", weekday.alias("weekday"), F.lit(kind).alias("kind"))
 
-    def firsts(*group: Column | str) -> DataFrame:
+    def firsts(*group: Column) -> DataFrame:
         return rows.groupBy(*group).agg(F.min(arrival).alias("first")).select("first.*")
 
     def count_of(kind: str) -> Column:
@@ -64,7 +65,7 @@ def repeats_by_weekday(deliveries: DataFrame) -> DataFrame:
     return (
         tallied(rows, "any")
         .unionByName(tallied(firsts(resolved(CLAIM_ID)), "new_id"))
-        .unionByName(tallied(firsts(*RAW_COLUMNS), "new_content"))
+        .unionByName(tallied(firsts(*_fingerprint(RAW_COLUMNS)), "new_content"))
         .groupBy("source_name", "weekday")
         .agg(
             count_of("any").alias("deliveries"),
@@ -186,6 +187,12 @@ def volume_anomalies(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def _fingerprint(columns: Sequence[str]) -> list[Column]:
+    """128 bits that stand in for the columns in a shuffle. The hash itself would skip nulls."""
+    nulls = [F.col(name).isNull() for name in columns]
+    return [F.xxhash64(F.lit(seed), *columns, *nulls) for seed in (1, 2)]
+
+
 def _flag_counts(flags: list[str], none_of_them: str) -> list[Column]:
     """Aggregates: the rows with each flag, and the rows without any."""
     any_flag = reduce(operator.or_, map(F.col, flags))

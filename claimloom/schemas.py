@@ -1,6 +1,13 @@
 """The claim's columns, value lists and service levels."""
 
-from pyspark.sql.types import DateType, DecimalType, StringType, StructType, TimestampType
+from pyspark.sql.types import (
+    DateType,
+    DecimalType,
+    IntegerType,
+    StringType,
+    StructType,
+    TimestampType,
+)
 
 CLAIM_ID = "claim_submission_id"
 AMOUNT = "total_billed_amount_usd"
@@ -33,10 +40,14 @@ CONTENT_COLUMNS = tuple(
     name for name in CLAIM_COLUMNS if name not in (CLAIM_ID, "date_submitted", "_ingested_at")
 )
 
-# A row of the processed zone or of staging: the claim and the time its page was fetched.
+# A row of staging: the claim and the time its page was fetched.
 STAGED = StructType(list(CLAIM.fields)).add("_fetched_at", TimestampType())
 STAGED_COLUMNS = tuple(STAGED.fieldNames())
 
+# The same row in the processed zone, and in the current-claims table.
+PROCESSED = StructType(list(STAGED.fields)).add("source_date", DateType())
+CURRENT = StructType(list(STAGED.fields)).add("rn", IntegerType())
+
 # Rows read from the raw zone also carry this struct of fetch, page, file and position. It
 # decides between versions of a claim that one run stamped with the same time.
 ARRIVAL = "_arrival"

@@ -3,8 +3,28 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.operators.paging import Feeds
+from claimloom.schemas import PROCESSED, RAW_COLUMNS, STAGED
 from claimloom.session import prepare
 
+TABLE_SCHEMAS = {
+    "feed_sources": "source_name string, source_kind string, api_version string, base_url string",
+    "feed_fetches": "fetch_id bigint, source_name string, started_at timestamp",
+    "feed_responses": (
+        "fetch_id bigint, page_no int, fetched_at timestamp, http_status int, "
+        "body_text string, error_text string"
+    ),
+    "landed_files": (
+        "file_id bigint, object_key string, source_date date, stored_at timestamp, "
+        "body_text string"
+    ),
+    "claim_deliveries": (
+        "delivery_id bigint, source_name string, fetched_at timestamp, submitted_at timestamp, "
+        + ", ".join(f"{name} string" for name in ("submission_status", *RAW_COLUMNS))
+    ),
+    "processed_claims": PROCESSED,
+    "staged_claims": STAGED,
+}
+
 STREAM_OPTIONS = {
     # A backlog is worked off in steps of this size, so that a failure costs one step at most.
     "maxBytesPerTrigger": str(256 * 1024**3),
@@ -22,23 +42,20 @@ class Dataset:
 
     def read(self, name: str) -> DataFrame:
         """A table as it is now."""
-        return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
     def stream(self, name: str) -> DataFrame:
         """A table as a stream of its present and future files."""
+        reader = self.spark.readStream.schema(TABLE_SCHEMAS[name]).options(**STREAM_OPTIONS)
         # The file source takes a folder or a pattern; a pattern also matches a single file.
-        return (
-            self.spark.readStream.schema(self.read(name).schema)
-            .options(**STREAM_OPTIONS)
-            .parquet(f"{self.folder}/{name}[.]parquet")
-        )
+        return reader.parquet(f"{self.folder}/{name}[.]parquet")
 
     def sources(self) -> DataFrame:
-        """The registry: ``source_name``, ``source_kind``, ``api_version`` and ``base_url``."""
+        """The registry of clearinghouses and hospitals."""
         return self.read("feed_sources")
 
     def fetches(self) -> DataFrame:
-        """One row per poll of a source: ``fetch_id``, ``source_name`` and ``started_at``."""
+        """One row per poll of a source."""
         return self.read("feed_fetches")
 
     def feeds(self) -> Feeds:

@@ -4,10 +4,9 @@ from dataclasses import dataclass, fields
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DateType, IntegerType, StructType
 
 from claimloom.operators.versions import as_staged
-from claimloom.schemas import CLAIM_ID, STAGED
+from claimloom.schemas import CLAIM_ID, CURRENT, PROCESSED, STAGED
 from claimloom.sources.locations import Location
 from claimloom.sources.table import Table
 
@@ -16,8 +15,7 @@ _PROCESSED_PARTITIONS = ("source_date", "claim_type")
 
 def processed_zone(spark: SparkSession, folder: str) -> Table:
     """Normalised claims as Parquet by source date and claim type."""
-    schema = StructType(list(STAGED.fields)).add("source_date", DateType())
-    return Table(spark, folder, partition_by=_PROCESSED_PARTITIONS, schema=schema)
+    return Table(spark, folder, partition_by=_PROCESSED_PARTITIONS, schema=PROCESSED)
 
 
 def clustered_by_folder(processed: DataFrame) -> DataFrame:
@@ -35,8 +33,7 @@ def staging_table(spark: SparkSession, folder: str) -> Table:
 
 def current_table(spark: SparkSession, folder: str) -> Table:
     """The latest row of every claim id, which adjudication reads."""
-    schema = StructType(list(STAGED.fields)).add("rn", IntegerType())
-    return Table(spark, folder, key=[CLAIM_ID], schema=schema)
+    return Table(spark, folder, key=[CLAIM_ID], schema=CURRENT)
 
 
 def quarantine_table(spark: SparkSession, folder: str) -> Table:

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from claimloom.operators.landing import build_envelopes
 from claimloom.operators.normalise import normalise_files
-from claimloom.operators.paging import PAGE_KEY, judge_pages, stopping_points
+from claimloom.operators.paging import PAGE_KEY, is_landed, judge_pages, with_stops
 from claimloom.operators.registry import PROVIDER, route_fetches
 from claimloom.operators.skew import join_per_key
 from claimloom.scratch import materialise
@@ -80,9 +80,4 @@ def _release_pages(arrived: DataFrame, seen: DataFrame) -> DataFrame:
         .groupBy(*facts)
         .agg(F.max("landed").alias("was_landed"))
     )
-    is_read = F.col("page_no") <= F.col("stop_page")
-    return materialise(
-        join_per_key(pages, stopping_points(pages, touched), ["fetch_id"]).select(
-            *facts, "was_landed", (is_read & (F.zeroifnull("record_count") > 0)).alias("landed")
-        )
-    )
+    return materialise(with_stops(pages).select(*facts, "was_landed", is_landed().alias("landed")))
