@@ -1,4 +1,4 @@
-"""Health insurance claim intake on Apache Spark.
+"""Health insurance claims, from feed to adjudication, on Apache Spark.
 
 Claims are pulled from clearinghouses and hospitals, landed as JSON in a raw zone, normalised to
 typed Parquet in a processed zone, loaded into a staging table and reduced to one current row

@@ -4,6 +4,7 @@ Each command prints what it did as one line of JSON.
 """
 
 import json
+import logging
 import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -37,6 +38,8 @@ type Summary = dict[str, Any]
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that ``arguments`` name."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("claimloom").setLevel(logging.INFO)
     print(json.dumps(options.job(build_session(), options), default=str))
 
 
@@ -190,7 +193,7 @@ def _parser() -> ArgumentParser:
         _export: "--zones --table --dates --text-type",
         _query: "name --data --output",
     }
-    parser = ArgumentParser(prog="claimloom", description="Health insurance claim intake on Spark.")
+    parser = ArgumentParser(prog="claimloom", description="Fetch, load and audit claims.")
     choices = parser.add_subparsers(required=True, metavar="COMMAND")
     for job, names in commands.items():
         command = choices.add_parser(job.__name__[1:], help=job.__doc__, description=job.__doc__)

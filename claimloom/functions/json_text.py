@@ -9,7 +9,15 @@ _PLAIN = r'[^"\[\]{}]'
 _UP_TO_FRACTION = rf'\G((?:[^"\d-]++|{_STRING}|-?\d++(?![.eE]))*+)'
 _FRACTION = r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?!\s*:)"
 
-_VERBATIM_DEPTH = 12
+
+def _container(depth: int) -> str:
+    """A pattern for an array or object that is nested at most ``depth`` levels deep."""
+    inner = f"{_STRING}|{_container(depth - 1)}" if depth > 1 else _STRING
+    return rf"[\[{{]{_PLAIN}*+(?:(?:{inner}){_PLAIN}*+)*+[\]}}]"
+
+
+_CONTAINER = _container(12)
+_ANY_PART = f"{_STRING}|{_CONTAINER}|{_PLAIN}++"
 
 
 def member(variant: Column | str, key: str, as_type: str = "variant") -> Column:
@@ -31,15 +39,22 @@ def array_text(text: Column, key: str) -> Column:
     That is faster than parsing and printing it, and keeps key order and digits. Arrays nested
     too deeply for the pattern are printed after all, which still keeps their value.
     """
-    container = "(?!)"
-    for _ in range(_VERBATIM_DEPTH):
-        container = rf"[\[{{]{_PLAIN}*+(?:(?:{_STRING}|{container}){_PLAIN}*+)*+[\]}}]"
-    wanted = rf'"{key}"\s*+:\s*+({container})'
-    whole = rf"^\s*+\{{(?:{wanted}|{_STRING}|{container}|{_PLAIN}++)*+\}}"
+    whole = rf'^\s*+\{{(?:"{key}"\s*+:\s*+({_CONTAINER})|{_ANY_PART})*+\}}'
     verbatim = F.get(F.array_remove(F.regexp_extract_all(text, F.lit(whole), 1), ""), 0)
     return F.coalesce(verbatim, F.to_json(member(F.try_parse_json(text), key)))
 
 
+def closed_after_last_element(text: Column, key: str) -> Column:
+    """A cut-off JSON object, ended after the last whole object in its array under ``key``.
+
+    Text that breaks off before that array stays malformed.
+    """
+    opening = rf'"{key}"\s*+:\s*+\['
+    elements = rf"(?:\s*+,?\s*+(?:{_CONTAINER}|null))*+"
+    intact = rf"^\s*+\{{(?:(?!{opening})(?:{_ANY_PART}))*+{opening}{elements}"
+    return F.concat(F.regexp_extract(text, intact, 0), F.lit("]}"))
+
+
 def with_last_member(object_text: Column, key: str, value_text: Column) -> Column:
     """The text of a compact, non-empty JSON object with one more member at its end."""
     reopened = F.regexp_replace(object_text, r"\}\z", f',"{key}":')

@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 def find_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """All queries of this package by name."""
-    modules = (import_module(f"{__name__}.{found.name}") for found in pkgutil.iter_modules(__path__))
+    found = pkgutil.iter_modules(__path__, prefix=f"{__name__}.")
+    modules = (import_module(module.name) for module in found)
     return {
         name: function
         for module in modules

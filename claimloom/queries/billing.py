@@ -85,6 +85,20 @@ QUALIFY peer_claims >= 5 AND total_billed_amount_usd > 20 * median_amount
 """
 
 
+def service_date_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current claims whose service lies after their ingestion, or over a year before it."""
+    return reports.implausible_service_dates(latest_claims(Dataset(spark, data_dir).staged()))
+
+
+SERVICE_DATE_AUDIT_SQL = f"""
+SELECT claim_submission_id, source_system, date_of_service, total_billed_amount_usd, _ingested_at,
+    CAST({sql.utc_date("_ingested_at")} - date_of_service AS INTEGER) AS days_since_service,
+    CASE WHEN days_since_service < 0 THEN 'in_future'
+    WHEN days_since_service > 365 THEN 'past_filing_limit' END AS problem
+FROM {sql.CURRENT} WHERE problem IS NOT NULL
+"""
+
+
 def top_codes_by_claim_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty most used diagnosis and procedure codes of each type's current claims."""
     return reports.top_codes(latest_claims(Dataset(spark, data_dir).staged()))

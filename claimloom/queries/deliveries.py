@@ -124,6 +124,27 @@ GROUP BY source_name
 """
 
 
+def legacy_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source and field, the deliveries that rely on a legacy key or contradict it."""
+    return reports.legacy_key_use(Dataset(spark, data_dir).deliveries())
+
+
+LEGACY_KEY_AUDIT_SQL = """
+SELECT source_name, field_name, count(*) AS deliveries,
+    count(legacy) FILTER (modern IS NULL) AS legacy_only,
+    count(*) FILTER (modern <> legacy) AS conflicts
+FROM (
+    SELECT source_name,
+        unnest(['claim_submission_id', 'claim_type', 'date_of_service', 'total_billed_amount_usd'])
+            AS field_name,
+        unnest([claim_submission_id, claim_type, date_of_service, total_billed_amount_usd])
+            AS modern,
+        unnest([claimid, claimtype, dateofservice, billedamount]) AS legacy
+    FROM claim_deliveries)
+GROUP BY 1, 2
+"""
+
+
 def duplicate_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeat submissions by source and weekday."""
     return reports.repeats_by_weekday(Dataset(spark, data_dir).deliveries())

@@ -137,7 +137,8 @@ def serialise_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def land_provider_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the clearinghouses' pages and list the envelopes as read back from the raw zone."""
-    return _land_and_list(_feeds(spark, data_dir, CLEARINGHOUSE), "provider", "page", "record_count")
+    feeds = _feeds(spark, data_dir, CLEARINGHOUSE)
+    return _land_and_list(feeds, "provider", "page", "record_count")
 
 
 LAND_PROVIDER_PAGES_SQL = f"""

@@ -18,7 +18,7 @@ SECOND_RUN_FROM = datetime(2025, 9, 29, tzinfo=UTC)
 
 
 def intake_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current claims after one pass from the raw zone through the processed zone and staging."""
+    """The current claims after one pass through the raw zone, the processed zone and staging."""
     zones = scratch_zones(spark, files=Dataset(spark, data_dir).files())
     reprocess_raw_zone(spark, zones)
     return without_lineage(current_table(spark, zones.current).read())

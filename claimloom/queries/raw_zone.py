@@ -70,6 +70,11 @@ def quarantine_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine_table(spark, folder).read()
 
 
+def cut_off_file_salvage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The undamaged claims of files that were cut off, which normalisation skips."""
+    return reports.salvageable_claims(Dataset(spark, data_dir).files())
+
+
 def envelope_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every problem with a landed file's envelope."""
     return reports.envelope_problems(Dataset(spark, data_dir).files())

@@ -1,4 +1,4 @@
-"""Pieces of DuckDB SQL that several queries' reference statements share.
+"""Pieces of DuckDB SQL that the statements beside several queries share.
 
 They are spelt out rather than derived from the library's definitions, so that a mistake there
 cannot hide by appearing on both sides of a test.
@@ -27,9 +27,8 @@ def total(amount: str = "total_billed_amount_usd") -> str:
 
 def latest(rows: str, per: str = "claim_submission_id") -> str:
     """A subquery with the latest of ``rows`` in each group."""
-    order = ", ".join(
-        f"{name.strip()} DESC NULLS LAST" for name in f"_ingested_at, _fetched_at, {CLAIM}".split(",")
-    )
+    columns = f"_ingested_at, _fetched_at, {CLAIM}".split(",")
+    order = ",".join(f"{name} DESC NULLS LAST" for name in columns)
     return f"(FROM {rows} QUALIFY row_number() OVER (PARTITION BY {per} ORDER BY {order}) = 1)"
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from claimloom.functions.codes import clean_codes, is_short
 from claimloom.functions.fields import billed_total
+from claimloom.functions.times import utc_date
 from claimloom.operators.envelopes import flatten_claims
 from claimloom.operators.medians import lower_medians
 from claimloom.operators.normalise import identified, typed
@@ -100,6 +101,20 @@ def amount_outliers(current: DataFrame, times_median: int = 20, min_peers: int =
     )
 
 
+def implausible_service_dates(current: DataFrame, filing_days: int = 365) -> DataFrame:
+    """Claims for a service that was still to come when ingested, or past the filing limit.
+
+    Such dates are real dates, so they pass normalisation; usually the year is mistyped.
+    """
+    age = F.col("days_since_service")
+    return (
+        current.select(CLAIM_ID, "source_system", "date_of_service", AMOUNT, "_ingested_at")
+        .withColumn("days_since_service", F.datediff(utc_date("_ingested_at"), "date_of_service"))
+        .where(~age.between(0, filing_days))
+        .withColumn("problem", F.when(age < 0, "in_future").otherwise("past_filing_limit"))
+    )
+
+
 def top_codes(current: DataFrame, count: int = 20) -> DataFrame:
     """The most used diagnosis and procedure codes per claim type, each counted once per claim."""
     kinds = ["diagnosis", "procedure"]

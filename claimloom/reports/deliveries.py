@@ -16,7 +16,7 @@ from claimloom.operators.normalise import identified, typed
 from claimloom.operators.registry import route
 from claimloom.operators.skew import AddNeighbours, scan_in_order
 from claimloom.operators.volumes import run_volumes
-from claimloom.schemas import AMOUNT, CLAIM_ID, NETWORK_STATUSES, RAW_COLUMNS, UNKNOWN
+from claimloom.schemas import AMOUNT, CLAIM_ID, LEGACY_KEYS, NETWORK_STATUSES, RAW_COLUMNS, UNKNOWN
 from claimloom.scratch import materialise
 
 # Below this many deliveries per run, chance alone halves and doubles a source's volume.
@@ -43,6 +43,28 @@ def fault_counts(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def legacy_key_use(deliveries: DataFrame) -> DataFrame:
+    """Per source and field, how often its legacy key is needed, and how often it is overruled.
+
+    Normalisation prefers the modern key without a word, so ``conflicts`` go unnoticed there.
+    """
+
+    def summary(field: str) -> Column:
+        modern, legacy = F.col(field), F.col(LEGACY_KEYS[field].lower())
+        return F.struct(
+            F.lit(field).alias("field_name"),
+            F.count("*").alias("deliveries"),
+            F.count_if(modern.isNull() & legacy.isNotNull()).alias("legacy_only"),
+            F.count_if(modern != legacy).alias("conflicts"),
+        )
+
+    return (
+        deliveries.groupBy("source_name")
+        .agg(F.array(*map(summary, LEGACY_KEYS)).alias("summaries"))
+        .select("source_name", F.inline("summaries"))
+    )
+
+
 def repeats_by_weekday(deliveries: DataFrame) -> DataFrame:
     """Per source and weekday (1 is Monday), the deliveries that repeat an id or a whole claim.
 

@@ -1,11 +1,12 @@
 """Audits of the raw zone. All take *files*, as ``claimloom.operators.envelopes`` describes them.
 
-Each file's text is parsed once, in the task that reads it, and never shuffled.
+A file's text is parsed in the task that reads it, and never shuffled.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimloom.functions.json_text import closed_after_last_element
 from claimloom.operators.envelopes import (
     is_late_file,
     missing_id_count,
@@ -13,8 +14,9 @@ from claimloom.operators.envelopes import (
     with_claim_ids,
 )
 from claimloom.operators.json_objects import body_member, with_json_body
+from claimloom.operators.normalise import normalise_files
 from claimloom.operators.skew import join_per_key
-from claimloom.schemas import CLAIM_ID
+from claimloom.schemas import ARRIVAL, CLAIM_COLUMNS, CLAIM_ID
 from claimloom.scratch import materialise
 
 
@@ -55,6 +57,20 @@ def envelope_problems(files: DataFrame) -> DataFrame:
     )
 
 
+def salvageable_claims(files: DataFrame) -> DataFrame:
+    """The whole claims in files that were cut off, normalised and ready for a manual load.
+
+    Normalisation skips such a file entirely, although only its last claim is damaged.
+    """
+    unreadable = parse_envelopes(files, [CLAIM_ID]).where(F.col("envelope").isNull())
+    mended = unreadable.drop("envelope").withColumn(
+        "body_text", closed_after_last_element(F.col("body_text"), "claims")
+    )
+    return normalise_files(mended).select(
+        f"{ARRIVAL}.file_id", f"{ARRIVAL}.claim_pos", *CLAIM_COLUMNS, "_fetched_at", "source_date"
+    )
+
+
 def schema_drift(files: DataFrame) -> DataFrame:
     """Per source and claim key: how often it comes, as which JSON types, and since when."""
     source = F.coalesce(*(body_member(key, "string") for key in ("provider", "hospital")))

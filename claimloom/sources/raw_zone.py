@@ -95,7 +95,8 @@ class RawZone:
         if self.has_run(run_id):
             return
         draft = self._location / f"_draft-{uuid.uuid4().hex}"
-        files.select(_as_line(origin), *_PARTITIONS).write.partitionBy(*_PARTITIONS).text(draft.path)
+        lines = files.select(_as_line(origin), *_PARTITIONS)
+        lines.write.partitionBy(*_PARTITIONS).text(draft.path)
         draft.publish_as(self._run_folder(run_id))
 
 

@@ -12,6 +12,7 @@ deleted or changed in place. A table takes one writer at a time.
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
@@ -31,6 +32,8 @@ MAX_PENDING_UPSERTS = 24
 
 _WRITE = "_write"
 
+_log = logging.getLogger(__name__)
+
 
 class Load(NamedTuple):
     """Names a change so that it takes effect once, however often it is retried.
@@ -218,6 +221,7 @@ class Table:
         replaces_keys: bool = False,
     ) -> int:
         if head.has_applied(load):
+            _log.info("%s already holds %s", self._location.path, load)
             return head.loads[load.name]["rows"]
         version = head.version + 1
         write = f"{version:010d}-{uuid.uuid4().hex[:8]}"
@@ -237,6 +241,7 @@ class Table:
         schema = rows.schema.toNullable()
         commit = replace(head, schema=schema, version=version, folders=[*kept, *added], loads=loads)
         (self._location / "_commits" / f"{version:010d}.json").publish_text(commit.to_json())
+        _log.info("%s took %d rows as version %d", self._location.path, count, version)
         return count
 
 

@@ -10,7 +10,7 @@ from datetime import timedelta
 from decimal import Decimal
 from pathlib import Path
 
-from claimloom.schemas import LEGACY_KEYS
+from claimloom.schemas import AMOUNT, LEGACY_KEYS
 from tests.support import (
     add_rows,
     at,
@@ -43,12 +43,13 @@ _TEXTS = {
     "procedure_codes": [None, "", "111|222", "222| 111||111", "111", " "],
     "place_of_service_code": [None, "02"],
 }
+_DATES = [None, "", "2025", "2025-2", " 2025-2-3 ", "2025-02-30", "2025-1-1T9", "1/2"]
 _RAW_TEXTS = {
     **_TEXTS,
     "claim_submission_id": [*_IDS, *[None] * 15],
     "claim_type": [None, "", "Dental", " medical", "vision", "vısıon", "unknown"],
-    "date_of_service": [None, "", "2025", "2025-2", " 2025-2-3 ", "2025-02-30", "2025-1-1T9", "1/2"],
-    "total_billed_amount_usd": [None, "", "1.005", "-1.005", " 1e3 ", "9999999999.995", "NaN", ".5"],
+    "date_of_service": _DATES,
+    AMOUNT: [None, "", "1.005", "-1.005", " 1e3 ", "9999999999.995", "NaN", ".5"],
     "network_status": [None, "", "in_network", "In_Network ", "réseau", "unknown"],
 }
 _HOURS = [0, 2, 4, 4, 10, 22, 24, 28, 40, 42, 44, 48, 120]
@@ -129,9 +130,10 @@ def _pages(rng: random.Random, fetch: dict) -> list[dict]:
 
 
 def _files(rng: random.Random) -> list[dict]:
+    header = {"provider": [None, "HOUSE"], "hospital": [None, "WARD"], "record_count": [None, 2]}
+
     def envelope() -> str:
         claims = [_raw_claim(rng) for _ in range(rng.randrange(6))]
-        header = {"provider": [None, "HOUSE"], "hospital": [None, "WARD"], "record_count": [None, 2]}
         return json.dumps(_draw(rng, header) | {"claims": claims}, indent=rng.choice([None, 1]))
 
     bodies = _with_copies(rng, [envelope() for _ in range(50)] + _BROKEN_BODIES + _UNUSUAL_BODIES)
@@ -165,7 +167,7 @@ def _staged(rng: random.Random, ids: list[str], hours: list[int]) -> dict:
         "claim_type": ["MEDICAL"] * 4 + ["UNKNOWN", ""],
         "date_of_service": [None, day(), day(), day(-40)],
         "date_submitted": [at(0), at(1)],
-        "total_billed_amount_usd": [None, *map(Decimal, "0 -5 1 1 1 1.01 20 9999999999.99".split())],
+        AMOUNT: [None, *map(Decimal, "0 -5 1 1 1 1.01 20 9999999999.99".split())],
         "network_status": ["", "OUT_OF_NETWORK"],
         "source_system": [None, *_NAMES[:3]],
         "_ingested_at": [at(hour) for hour in [-72, *hours]],

@@ -9,16 +9,19 @@ from claimloom.session import build_session
 from claimloom.sources.locations import Location
 from tests.awkward import write_awkward_dataset
 
+# The jobs are too short to repay the optimising compiler.
+_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A local session whose time zone is far from UTC, to show that no result depends on it."""
-    derby_log = tmp_path_factory.mktemp("derby") / "derby.log"
+    log = tmp_path_factory.mktemp("derby") / "derby.log"
     session = build_session(
         "local[4]",
         {
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={derby_log}",
+            "spark.driver.extraJavaOptions": f"{_JVM_OPTIONS} -Dderby.stream.error.file={log}",
             "spark.sql.session.timeZone": "Australia/Adelaide",
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",

@@ -1,4 +1,4 @@
-"""The ingest and the normalisation done one row at a time, for the Spark jobs to be held against."""
+"""Ingest and normalisation done one row at a time, to hold the Spark jobs against."""
 
 import json
 import re
@@ -88,7 +88,7 @@ def xml_texts(document: str) -> list[dict]:
 def _xml_claim(texts: dict) -> dict:
     defaults = {AMOUNT: "0", "network_status": "UNKNOWN"}
     defaults |= {"diagnosis_codes": "", "procedure_codes": ""}
-    claim = {name: first_given(texts[tag], defaults.get(name)) for name, tag in XML_ELEMENTS.items()}
+    claim = {key: first_given(texts[tag], defaults.get(key)) for key, tag in XML_ELEMENTS.items()}
     return claim | {AMOUNT: amount(claim[AMOUNT]), "_source_format": "xml_v1"}
 
 
@@ -105,7 +105,8 @@ def amount(text: str | None) -> Decimal | None:
 
 
 def service_date(text: str | None) -> date | None:
-    found = re.fullmatch(r"(\d{4})(?:-(\d\d?)(?:-(\d\d?)(?:[T ].*)?)?)?", (text or "").strip(), re.A)
+    pattern = r"(\d{4})(?:-(\d\d?)(?:-(\d\d?)(?:[T ].*)?)?)?"
+    found = re.fullmatch(pattern, (text or "").strip(), re.ASCII)
     try:
         return found and date(*map(int, found.groups("1")))
     except ValueError:

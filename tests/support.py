@@ -21,7 +21,9 @@ SCHEMAS = {
     "feed_sources": pa.schema(
         dict.fromkeys(["source_name", "source_kind", "api_version", "base_url"], _TEXT)
     ),
-    "feed_fetches": pa.schema({"fetch_id": pa.int64(), "source_name": _TEXT, "started_at": _INSTANT}),
+    "feed_fetches": pa.schema(
+        {"fetch_id": pa.int64(), "source_name": _TEXT, "started_at": _INSTANT}
+    ),
     "feed_responses": pa.schema(
         {
             "fetch_id": pa.int64(),
@@ -56,7 +58,7 @@ SCHEMAS = {
 
 
 def at(hours: float = 0, micros: int = 0) -> datetime:
-    """An instant counted from midnight UTC. The tests' time zone changes its clocks at hour 40.5."""
+    """An instant counted from midnight UTC. The session's zone moves its clocks at hour 40.5."""
     return datetime(2025, 10, 3, tzinfo=UTC) + timedelta(hours=hours, microseconds=micros)
 
 
@@ -79,12 +81,13 @@ def staged_row(claim_id: str, hours: float = 0, amount: str | None = "10", **oth
 
 def file_row(file_id: int, body: str | list, hours: float = 0, **others) -> dict:
     """A landed file; a list stands for an envelope with these claims."""
+    text = body if isinstance(body, str) else json.dumps({"provider": "HOUSE", "claims": body})
     return {
         "file_id": file_id,
         "object_key": f"provider/HOUSE/2025/10/03/{file_id}.json",
         "source_date": day(),
         "stored_at": at(hours),
-        "body_text": body if isinstance(body, str) else json.dumps({"provider": "HOUSE", "claims": body}),
+        "body_text": text,
         **others,
     }
 

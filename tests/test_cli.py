@@ -27,7 +27,8 @@ def test_from_documents_to_the_warehouse_step_by_step(call, tmp_path, monkeypatc
     document.write_text('{"hospital": "WARD", "claims": [{"ClaimID": "A"}, {"ClaimID": "B"}, {}]}')
     monkeypatch.setenv(cli.WAREHOUSE_URL_VARIABLE, f"jdbc:derby:memory:{uuid.uuid4()};create=true")
 
-    assert call(f"pack --documents {tmp_path}/archive --run-id 1") == {"source_dates": ["2025-10-03"]}
+    packed = call(f"pack --documents {tmp_path}/archive --run-id 1")
+    assert packed == {"source_dates": ["2025-10-03"]}
     assert call(f"follow --checkpoint {tmp_path}/checkpoint") == {"processed_version": 1}
     assert call("normalise --dates 2025-10-03 --stamp 2025-10-04T00:30") == {"rows_normalised": 2}
     assert call("quarantine") == {"rows_quarantined": 1}

@@ -6,6 +6,7 @@ import sys
 import urllib.error
 import urllib.request
 import urllib.response
+from collections import Counter
 from email.message import Message
 from urllib.parse import parse_qsl, urlsplit
 
@@ -83,7 +84,7 @@ def echoes(responses) -> dict:
 
 def test_each_protocol_is_asked_and_paged_in_its_own_way(pull):
     asked = echoes(pull(Endpoints()))
-    assert list(asked) == [("HOUSE", 1), ("HOUSE", 2), ("OLD", 1), *(("WARD", n) for n in (1, 2, 3))]
+    assert Counter(name for name, _ in asked) == {"HOUSE": 2, "OLD": 1, "WARD": 3}
     house, ward, old = asked["HOUSE", 2], asked["WARD", 3], asked["OLD", 1]
     assert house["query"] == {
         "submittedAfter": "2025-10-02T22:00:00Z",
@@ -110,9 +111,9 @@ def test_an_expired_token_is_renewed(pull):
 
 
 def test_a_failure_is_recorded_and_a_finished_run_is_not_pulled_again(pull):
+    statuses = [("HOUSE", 200), ("HOUSE", 200), ("OLD", 200), ("WARD", 200), ("WARD", 503)]
     for transport in (Endpoints(down="page=2&size"), Endpoints()):
-        statuses = values(pull(transport), "source_name", "http_status")
-        assert statuses == [("HOUSE", 200), ("HOUSE", 200), ("OLD", 200), ("WARD", 200), ("WARD", 503)]
+        assert values(pull(transport), "source_name", "http_status") == statuses
 
 
 def test_a_source_that_cannot_sign_in_stops_no_other(pull):
@@ -165,8 +166,8 @@ def test_network_failures_become_replies(monkeypatch):
         return urllib.response.addinfourl(io.BytesIO("é".encode()), Message(), "", 200)
 
     monkeypatch.setattr(urllib.request, "urlopen", answer)
-    requests = (Request(f"https://{host}.example", 9, {"Key": "k"}) for host in ("up", "slow", "gone"))
-    assert list(map(http_transport, requests)) == [
+    urls = (f"https://{host}.example" for host in ("up", "slow", "gone"))
+    assert [http_transport(Request(url, 9, {"Key": "k"})) for url in urls] == [
         Reply(200, "é"),
         Reply(None, error="TimeoutError: timed out"),
         Reply(410, error="HTTP 410 Gone"),

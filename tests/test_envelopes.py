@@ -9,14 +9,14 @@ from claimloom.operators.envelopes import flatten_claims, rejected_claims
 from claimloom.operators.normalise import normalise_files
 from claimloom.plans.processing import quarantine
 from claimloom.queries.normalise_steps import flatten_envelopes
-from claimloom.queries.raw_zone import quarantine_claims
+from claimloom.queries.raw_zone import cut_off_file_salvage, quarantine_claims
 from claimloom.reports.raw_zone import schema_drift
 from claimloom.schemas import AMOUNT, CLAIM_ID
 from claimloom.sources.datasets import Dataset
 from claimloom.sources.raw_zone import RawZone, read_documents
 from claimloom.sources.zones import quarantine_table
 from tests import naive
-from tests.support import assert_same_rows, day, file_row, frame, rows, table_rows, values
+from tests.support import add_rows, assert_same_rows, day, file_row, frame, rows, table_rows, values
 
 
 def files_of(spark, *bodies):
@@ -84,7 +84,8 @@ def test_quarantine_holds_exactly_what_is_not_normalised(spark, data_dir):
         for position, claim in enumerate(claims or []):
             if naive.normalise(claim, "", None) is None:
                 expected[file["file_id"], position, "missing_id"] = claim
-    stored = values(quarantine_claims(spark, data_dir), "file_id", "claim_pos", "reason", "raw_text")
+    quarantined = quarantine_claims(spark, data_dir)
+    stored = values(quarantined, "file_id", "claim_pos", "reason", "raw_text")
     assert len(stored) == len(expected)
     assert expected == {
         (file_id, position, reason): text if position < 0 else json.loads(text)
@@ -98,6 +99,19 @@ def test_a_rerun_does_not_repeat_quarantined_rows(spark, tmp_path):
     assert values(quarantine_table(spark, str(tmp_path)).read(), "file_id") == [0, 1]
 
 
+def test_whole_claims_are_salvaged_wherever_a_file_is_cut(spark, tmp_path):
+    claims = ['{"ClaimID": "A", "x": [{"claims": "}]\\""}]}', "null", '{"ClaimID": "B"}']
+    text = f'{{"x": ["claims"], "provider": "HOUSE", "claims": [{", ".join(claims)}], "page": 1}}'
+    add_rows(tmp_path, "landed_files", [file_row(cut, text[:cut]) for cut in range(len(text) + 1)])
+    salvaged = cut_off_file_salvage(spark, str(tmp_path))
+    assert values(salvaged, "file_id", "claim_pos", CLAIM_ID, "source_system") == [
+        (cut, position, claim_id, "HOUSE")
+        for cut in range(len(text))
+        for position, claim_id in ((0, "A"), (2, "B"))
+        if claims[position] in text[:cut]
+    ]
+
+
 def test_restored_files_read_back_as_they_were(spark, data_dir, tmp_path):
     files, raw = Dataset(spark, data_dir).files(), RawZone(spark, str(tmp_path))
     raw.restore(files, "archive")

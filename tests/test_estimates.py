@@ -23,10 +23,11 @@ def larger_data(sample_data, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def deliveries(larger_data):
-    return [
-        row | {"id": naive.first_given(row[CLAIM_ID], row["claimid"]), "day": row["fetched_at"].date()}
-        for row in table_rows(larger_data, "claim_deliveries")
-    ]
+    records = table_rows(larger_data, "claim_deliveries")
+    for row in records:
+        row["id"] = naive.first_given(row[CLAIM_ID], row["claimid"])
+        row["day"] = row["fetched_at"].date()
+    return records
 
 
 def assert_near_distinct(estimate: int, items) -> None:
@@ -62,7 +63,8 @@ def test_rolling_distinct_claims(spark, larger_data, deliveries):
         week = [claim for age, claim in ages if 0 <= age < 7]
         assert row["deliveries_7d"] == len(week)
         assert_near_distinct(row["approx_claims_7d"], week)
-        assert_near_distinct(row["approx_claims_to_date"], (claim for age, claim in ages if age >= 0))
+        to_date = [claim for age, claim in ages if age >= 0]
+        assert_near_distinct(row["approx_claims_to_date"], to_date)
 
 
 def test_sketches_are_added_day_by_day_and_bridge_empty_weeks(spark, tmp_path):
@@ -90,7 +92,8 @@ def test_amount_percentiles(spark, larger_data):
     priced = (claim for claim in current if claim[AMOUNT] is not None)
     groups = grouped(priced, lambda claim: (claim["claim_type"], claim["network_status"]))
     for row in rows(estimates.billed_quantiles_approx(spark, larger_data)):
-        amounts = [claim[AMOUNT] for claim in groups.pop((row["claim_type"], row["network_status"]))]
+        group = groups.pop((row["claim_type"], row["network_status"]))
+        amounts = [claim[AMOUNT] for claim in group]
         assert row["claims"] == len(amounts)
         assert_percentiles(row, "amount", (25, 50, 75, 99), amounts)
     assert not groups

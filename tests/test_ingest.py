@@ -128,7 +128,8 @@ def test_xml_claims(spark, data_dir, pages):
             place = {"fetch_id": response["fetch_id"], "claim_pos": position}
             converted.append(place | claims[position] | {"source_name": fetch.row["source_name"]})
             sent.append(place | texts)
-            amounts.append(place | {"sent": texts["BilledAmount"], AMOUNT: claims[position][AMOUNT]})
+            amount = claims[position][AMOUNT]
+            amounts.append(place | {"sent": texts["BilledAmount"], AMOUNT: amount})
     assert_same_rows(feeds.xml_claims_convert(spark, data_dir), converted)
     assert_same_rows(feed_steps.hospital_xml_scan(spark, data_dir), sent)
     assert_same_rows(feed_steps.xml_amount_default(spark, data_dir), amounts)
@@ -137,7 +138,9 @@ def test_xml_claims(spark, data_dir, pages):
 def test_xml_lands_as_version_one(spark, data_dir, pages):
     landed = feed_steps.land_xml_as_json(spark, data_dir)
     assert values(landed, "fetch_id", "api_version", "claims") == sorted(
-        (response["fetch_id"], "v1", len(claims)) for fetch, response, claims in pages if fetch.is_xml
+        (response["fetch_id"], "v1", len(claims))
+        for fetch, response, claims in pages
+        if fetch.is_xml
     )
 
 
@@ -162,7 +165,7 @@ def test_manifest_keys_and_counts(spark, data_dir, pages):
     assert_same_rows(feeds.landing_manifest(spark, data_dir), manifest)
     keys = Counter(row["object_key"] for row in manifest)
     assert dict(feed_steps.landing_keys(spark, data_dir).collect()) == keys
-    counts = sum((Counter({row["source_name"]: row["record_count"]}) for row in manifest), Counter())
+    counts = Counter(fetch.row["source_name"] for fetch, _, claims in pages for _ in claims)
     assert dict(feed_steps.source_claim_counts(spark, data_dir).collect()) == counts
 
 

@@ -39,7 +39,8 @@ def claims(text: str) -> list[dict]:
 
 
 def content(table: Table) -> str:
-    return " ".join(f"{name}{amount:.0f}" for name, amount in values(table.read(), CLAIM_ID, AMOUNT))
+    stored = values(table.read(), CLAIM_ID, AMOUNT)
+    return " ".join(f"{name}{amount:.0f}" for name, amount in stored)
 
 
 def land(spark, zones, run_id, *files):
@@ -50,7 +51,8 @@ def test_a_redone_date_is_replaced_whole_and_others_are_untouched(spark, zones):
     stale = [staged_row("S", claim_type="DENTAL"), staged_row("E", source_date=day(5))]
     processed = processed_zone(spark, zones.processed)
     processed.append(frame(spark, "processed_claims", stale))
-    land(spark, zones, "first", file_row(1, claims("A1")), file_row(2, claims("B1"), source_date=day(1)))
+    punctual = file_row(1, claims("A1")), file_row(2, claims("B1"), source_date=day(1))
+    land(spark, zones, "first", *punctual)
     assert normalise_dates(spark, zones.raw, zones.processed, [day(1), day(5)], at(50)) == 1
     other_date = processed.read([day(1)]).inputFiles()
 
@@ -69,7 +71,8 @@ def test_a_batch_wins_even_when_older_and_can_be_loaded_again(spark, zones, tmp_
     batch = [staged_row("A", 0, "2", claim_type="DENTAL")] * 2 + [staged_row("C", 0, "2")]
     write_batch(frame(spark, "staged_claims", batch), f"{tmp_path}/batch")
     write_batch(frame(spark, "staged_claims", []), f"{tmp_path}/empty")
-    loaded = [upsert_batch(spark, f"{tmp_path}/{n}", zones.staging) for n in ("batch", "batch", "empty")]
+    folders = [f"{tmp_path}/{name}" for name in ("batch", "batch", "empty")]
+    loaded = [upsert_batch(spark, folder, zones.staging) for folder in folders]
     assert (loaded, content(staging)) == ([3, 3, 0], "A2 A2 B1 C2")
 
 
@@ -80,7 +83,8 @@ def test_a_batch_that_lacks_a_column_is_refused(spark, zones, tmp_path):
 
 
 def test_an_append_repeats_rows_unless_it_is_a_retry(spark, zones):
-    processed_zone(spark, zones.processed).append(frame(spark, "processed_claims", [staged_row("A")]))
+    waiting = frame(spark, "processed_claims", [staged_row("A")])
+    processed_zone(spark, zones.processed).append(waiting)
     for run_id in ("first", "first", "second"):
         assert append_processed(spark, zones.processed, zones.staging, run_id) == 1
     assert content(staging_table(spark, zones.staging)) == "A10 A10"
@@ -125,7 +129,8 @@ def test_a_refresh_takes_only_rows_above_the_stored_mark(spark, zones, crash_bef
 
 
 def test_reprocessing_twice_gives_the_same_tables(spark, zones):
-    land(spark, zones, "all", file_row(2, claims("A9 A1 B1")), file_row(1, claims("B9")), file_row(3, "{"))
+    files = file_row(2, claims("A9 A1 B1")), file_row(1, claims("B9")), file_row(3, "{")
+    land(spark, zones, "all", *files)
     for _ in range(2):
         assert reprocess_raw_zone(spark, zones) == RunReport(rows_normalised=4, rows_loaded=4)
         assert content(staging_table(spark, zones.staging)) == "A1 A9 B1 B9"

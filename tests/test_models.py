@@ -31,8 +31,10 @@ def claims(spark, *records):
 def test_types_of_unseen_claims(spark, sample, learned_from):
     result = rows(predictions.claim_type_inference(spark, sample))
     assert len(result) == len(naive.latest_by_id(table_rows(sample, "processed_claims")))
-    assert all(row["predicted_type"] in CLAIM_TYPES and 0 <= row["confidence"] <= 1 for row in result)
-    held_out = [r for r in result if r["claim_type"] in CLAIM_TYPES and r[CLAIM_ID] not in learned_from]
+    assert all(row["predicted_type"] in CLAIM_TYPES for row in result)
+    assert all(0 <= row["confidence"] <= 1 for row in result)
+    typed = [row for row in result if row["claim_type"] in CLAIM_TYPES]
+    held_out = [row for row in typed if row[CLAIM_ID] not in learned_from]
     assert fmean(row["predicted_type"] == row["claim_type"] for row in held_out) >= 0.9
 
 

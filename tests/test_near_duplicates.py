@@ -25,9 +25,11 @@ def is_match(a: dict, b: dict) -> bool:
     def text(claim, name):
         return (claim[name] or "").strip(" ").upper()
 
+    def codes(claim, name):
+        return {code.strip(" ") for code in text(claim, name).split("|")} - {""}
+
     def same_codes(name):
-        first, second = ({code.strip(" ") for code in text(c, name).split("|")} - {""} for c in (a, b))
-        return bool(first) and first == second
+        return codes(a, name) == codes(b, name) != set()
 
     def near_misses(member):
         return {member[:cut] + member[cut + 1 :] for cut in range(len(member) + 1)}
@@ -73,7 +75,8 @@ def test_each_kind_of_edit_is_found_and_lowers_the_score(spark):
         for claim_id, fields in ((f"a{number}", SERVICE), (name, SERVICE | edit)):
             own_provider = {"provider_npi": f"{fields['provider_npi']}{number}"}
             records.append(staged_row(claim_id, **fields | own_provider))
-    scores = dict(values(near_duplicates(frame(spark, "staged_claims", records)), "later_id", "score"))
+    pairs = near_duplicates(frame(spark, "staged_claims", records))
+    scores = dict(values(pairs, "later_id", "score"))
     assert scores.pop("copy") == pytest.approx(1)
     assert set(scores) == {"shifted", "swapped", "recoded", "repriced"}
     assert all(0.7 < score < 1 for score in scores.values())
@@ -82,4 +85,5 @@ def test_each_kind_of_edit_is_found_and_lowers_the_score(spark):
 def test_a_crowd_of_copies_gives_a_chain_not_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(skew, "CROWDED_KEY_ROWS", 50)
     crowd = [staged_row(f"C{number:03}", **SERVICE) for number in range(300)]
-    assert values(near_duplicates(frame(spark, "staged_claims", crowd)), "case_id") == ["C000"] * 299
+    pairs = near_duplicates(frame(spark, "staged_claims", crowd))
+    assert values(pairs, "case_id") == ["C000"] * 299
