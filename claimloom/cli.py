@@ -27,7 +27,6 @@ from claimloom.sources.raw_zone import RawZone, read_documents
 from claimloom.sources.warehouse import Warehouse, upsert_into_warehouse
 from claimloom.sources.zones import Zones, processed_zone, staging_table
 from claimloom.streaming.intake import normalise_stream
-from claimloom.streaming.runner import run_available
 
 # Read from the environment because the URL may hold a password, which an argument would expose.
 WAREHOUSE_URL_VARIABLE = "CLAIMLOOM_WAREHOUSE_URL"
@@ -85,7 +84,7 @@ def _normalise(spark: SparkSession, options: Namespace) -> Summary:
 def _follow(spark: SparkSession, options: Namespace) -> Summary:
     """Add the raw files that are new since the last call to the processed zone."""
     files = RawZone(spark, options.zones.raw).stream()
-    run_available(normalise_stream(files, options.zones.processed, options.checkpoint))
+    normalise_stream(files, options.zones.processed, options.checkpoint).run_available()
     return {"processed_version": processed_zone(spark, options.zones.processed).version}
 
 

@@ -16,9 +16,14 @@ def staged_columns(rows: DataFrame) -> list[str]:
 
 def as_staged(rows: DataFrame) -> DataFrame:
     """Match ``rows`` to staging's columns by name and type. A missing column is an error."""
-    casts = {field.name: F.col(field.name).cast(field.dataType) for field in STAGED}
+    given = dict(rows.dtypes)
+    casts = {
+        column.name: F.col(column.name).cast(column.dataType)
+        for column in STAGED
+        if given.get(column.name) != column.dataType.simpleString()
+    }
     # A claim type is never null, but a partition folder reads an empty one back as null.
-    casts["claim_type"] = F.coalesce(casts["claim_type"], F.lit(""))
+    casts["claim_type"] = F.coalesce(F.col("claim_type").cast("string"), F.lit(""))
     return rows.select(*staged_columns(rows)).withColumns(casts)
 
 

@@ -4,7 +4,6 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from claimloom.operators.paging import PAGE_KEY
 from claimloom.operators.versions import without_lineage
@@ -20,7 +19,7 @@ from claimloom.streaming.confirmations import confirm_staging
 from claimloom.streaming.current import merge_stream, totals_stream
 from claimloom.streaming.intake import land_stream, normalise_stream
 from claimloom.streaming.repeats import suppress_repeats
-from claimloom.streaming.runner import run_available
+from claimloom.streaming.runner import StreamJob
 
 
 def intake_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +40,7 @@ def landing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clearinghouse pages that a stream of responses lands."""
     data = Dataset(spark, data_dir)
     responses, raw_folder = data.stream("feed_responses"), scratch_zones(spark).raw
-    job = partial(land_stream, responses, data.sources(), data.fetches(), raw_folder)
+    job = partial(land_stream, responses, data.sources, data.fetches, raw_folder)
     landed = _caught_up(spark, job).where("landed")
     return landed.select(*PAGE_KEY, "source_name", "fetched_at", "record_count")
 
@@ -179,10 +178,10 @@ def _deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _caught_up(
-    spark: SparkSession, job: Callable[[str, str], DataStreamWriter], folder: str | None = None
+    spark: SparkSession, job: Callable[[str, str], StreamJob], folder: str | None = None
 ) -> DataFrame:
     """Run ``job(folder, checkpoint)`` over all there is, and read the table that it keeps."""
     scratch = scratch_folder(spark, "stream")
     folder = folder or f"{scratch}/table"
-    run_available(job(folder, f"{scratch}/checkpoint"))
+    job(folder, f"{scratch}/checkpoint").run_available()
     return Table(spark, folder).read()

@@ -191,7 +191,7 @@ class Table:
         return _Commit.from_json((commits / names[-1]).read_text())
 
     def _scan(self, head: _Commit, folders: Sequence[_Folder]) -> DataFrame:
-        """The rows of some folders, each with the name of its write, which sorts by age."""
+        """The rows of some folders, each with the name of its write."""
         if not head.schema:
             raise FileNotFoundError(f"There is no table at {self._location.path}.")
         schema = StructType(list(head.schema.fields)).add(_WRITE, StringType())
@@ -205,10 +205,10 @@ class Table:
     def _hide_replaced(self, head: _Commit, rows: DataFrame) -> DataFrame:
         upserts = [folder for folder in head.folders if folder.replaces_keys]
         if upserts:
-            upserted = self._scan(head, upserts)
-            newest = upserted.groupBy(*head.key).agg(F.max(_WRITE).alias("_newest"))
+            upserted, version = self._scan(head, upserts), F.substring(_WRITE, 1, 10).cast("long")
+            newest = upserted.groupBy(*head.key).agg(F.max(version).alias("_newest"))
             rows = join_per_key(rows, newest, head.key, "left").where(
-                F.col("_newest").isNull() | (F.col(_WRITE) >= F.col("_newest"))
+                F.col("_newest").isNull() | (version >= F.col("_newest"))
             )
         return rows.drop(_WRITE, "_newest")
 
@@ -226,7 +226,7 @@ class Table:
         version = head.version + 1
         write = f"{version:010d}-{uuid.uuid4().hex[:8]}"
         target = self._location / f"{_WRITE}={write}"
-        rows = _conform(rows, head.schema)
+        rows, schema = _conform(rows, head.schema)
 
         written = Observation()
         counted = rows.observe(written, F.count("*").alias("rows"))
@@ -238,20 +238,23 @@ class Table:
         loads = dict(head.loads)
         if load:
             loads[load.name] = {"step": load.step, "rows": count, "folders": len(added)}
-        schema = rows.schema.toNullable()
         commit = replace(head, schema=schema, version=version, folders=[*kept, *added], loads=loads)
         (self._location / "_commits" / f"{version:010d}.json").publish_text(commit.to_json())
         _log.info("%s took %d rows as version %d", self._location.path, count, version)
         return count
 
 
-def _conform(rows: DataFrame, schema: StructType) -> DataFrame:
-    """The table's columns in its order and types, null where ``rows`` lack them, then new ones."""
-    given = rows.columns
-    known = [
-        (F.col(column.name) if column.name in given else F.lit(None))
-        .cast(column.dataType)
-        .alias(column.name)
-        for column in schema
-    ]
-    return rows.select(*known, *(name for name in given if name not in schema.names))
+def _conform(rows: DataFrame, schema: StructType) -> tuple[DataFrame, StructType]:
+    """``rows`` in the table's types, and the table's schema with their new columns at the end.
+
+    Parquet is read by name, so order does not matter and a column they lack reads as null.
+    """
+    stored = {column.name: column.dataType for column in schema}
+    given = rows.schema.toNullable()
+    added = [column for column in given if column.name not in stored]
+    casts = {
+        column.name: F.col(column.name).cast(stored[column.name])
+        for column in given
+        if stored.get(column.name, column.dataType) != column.dataType
+    }
+    return rows.withColumns(casts), StructType([*schema, *added])

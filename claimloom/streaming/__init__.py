@@ -1,7 +1,7 @@
 """Structured Streaming jobs.
 
-Each job is a function that returns a ``DataStreamWriter`` with its sink and checkpoint set. Pass
-it to ``run_available`` to work off what has arrived and stop, or give it a trigger and start it.
+Each job is a function that returns a ``StreamJob``. Call its ``run_available`` to work off what has
+arrived and stop, or ``start`` to keep it running.
 
 No job uses a watermark, because a claim that comes days late still has to count. State that
 grows with the claims lives in stored tables, and Spark's state store only holds rows per source

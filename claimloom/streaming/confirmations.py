@@ -7,14 +7,13 @@ sides are logged in a table, and each batch redoes an as-of match for the ids an
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from claimloom.functions.times import add_hours, floor_hours
 from claimloom.operators.normalise import identified
 from claimloom.operators.skew import join_per_key
 from claimloom.schemas import CLAIM_ID, TARGET_LAG_SECONDS
 from claimloom.sources.table import Load, Table
-from claimloom.streaming.runner import for_each_batch
+from claimloom.streaming.runner import StreamJob
 
 CONFIRMATION_HOURS = TARGET_LAG_SECONDS // 3600
 
@@ -23,7 +22,7 @@ _CLAIM = (CLAIM_ID, "source_name")
 
 def confirm_staging(
     deliveries: DataFrame, staged: DataFrame, folder: str, checkpoint: str
-) -> DataStreamWriter:
+) -> StreamJob:
     """Keep, per delivery, the earliest time at which its source's claim was staged in time."""
 
     def confirm_batch(batch: DataFrame, load: Load) -> None:
@@ -35,7 +34,7 @@ def confirm_staging(
         Table(spark, folder, key=["delivery_id"]).upsert(_confirmations(events), load)
         log.append(batch, load)
 
-    return for_each_batch(_as_events(deliveries, staged), checkpoint, confirm_batch)
+    return StreamJob(_as_events(deliveries, staged), checkpoint, confirm_batch)
 
 
 def _as_events(deliveries: DataFrame, staged: DataFrame) -> DataFrame:

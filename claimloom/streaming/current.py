@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from claimloom.functions.fields import billed_total
 from claimloom.operators.versions import as_staged, current_rows
@@ -10,12 +9,12 @@ from claimloom.schemas import AMOUNT, MONEY_TOTAL
 from claimloom.scratch import materialise
 from claimloom.sources.table import Load, Table
 from claimloom.sources.zones import current_table
-from claimloom.streaming.runner import for_each_batch
+from claimloom.streaming.runner import StreamJob
 
 _TOTALS_KEY = ("source_system", "claim_type")
 
 
-def merge_stream(rows: DataFrame, current_folder: str, checkpoint: str) -> DataStreamWriter:
+def merge_stream(rows: DataFrame, current_folder: str, checkpoint: str) -> StreamJob:
     """Merge arriving rows into the current-claims table.
 
     There is no high-water mark. An arriving row competes with the stored row of its id, so a
@@ -26,10 +25,10 @@ def merge_stream(rows: DataFrame, current_folder: str, checkpoint: str) -> DataS
         current = current_table(batch.sparkSession, current_folder)
         current.upsert(_winners(batch, current.read_matching(batch)), load)
 
-    return for_each_batch(as_staged(rows), checkpoint, merge)
+    return StreamJob(as_staged(rows), checkpoint, merge)
 
 
-def totals_stream(rows: DataFrame, totals_folder: str, checkpoint: str) -> DataStreamWriter:
+def totals_stream(rows: DataFrame, totals_folder: str, checkpoint: str) -> StreamJob:
     """Keep the count and billed total of current claims per source and claim type.
 
     Each batch takes back the stored rows of its ids and adds their successors, so the totals
@@ -49,7 +48,7 @@ def totals_stream(rows: DataFrame, totals_folder: str, checkpoint: str) -> DataS
         totals.overwrite(_summed(totals.read().unionByName(changes)), load)
         current.upsert(winners, load)
 
-    return for_each_batch(as_staged(rows), checkpoint, update)
+    return StreamJob(as_staged(rows), checkpoint, update)
 
 
 def _winners(batch: DataFrame, stored: DataFrame) -> DataFrame:

@@ -1,8 +1,9 @@
 """Landing responses and normalising files as they arrive."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from claimloom.operators.landing import build_envelopes
 from claimloom.operators.normalise import normalise_files
@@ -13,38 +14,38 @@ from claimloom.scratch import materialise
 from claimloom.sources.raw_zone import RawZone
 from claimloom.sources.table import Load, Table
 from claimloom.sources.zones import clustered_by_folder, processed_zone
-from claimloom.streaming.runner import for_each_batch
+from claimloom.streaming.runner import StreamJob
 
 
-def normalise_stream(files: DataFrame, processed_folder: str, checkpoint: str) -> DataStreamWriter:
+def normalise_stream(files: DataFrame, processed_folder: str, checkpoint: str) -> StreamJob:
     """Add the claims of arriving raw-zone files to the processed zone, each exactly once."""
 
     def append(rows: DataFrame, load: Load) -> None:
         processed_zone(rows.sparkSession, processed_folder).append(clustered_by_folder(rows), load)
 
-    return for_each_batch(normalise_files(files), checkpoint, append)
+    return StreamJob(normalise_files(files), checkpoint, append)
 
 
 def land_stream(
     responses: DataFrame,
-    sources: DataFrame,
-    fetches: DataFrame,
+    read_sources: Callable[[], DataFrame],
+    read_fetches: Callable[[], DataFrame],
     raw_folder: str,
     pages_folder: str,
     checkpoint: str,
-) -> DataStreamWriter:
+) -> StreamJob:
     """Land clearinghouse pages from responses that may come twice or out of order.
 
     A page is landed once all pages before it have arrived and continue. The table in
     ``pages_folder`` lists every page seen and whether it is ``landed``; only the bodies of pages
-    that must wait are set aside. ``sources`` and ``fetches`` are static and must already hold
-    the fetches whose responses arrive.
+    that must wait are set aside. The registry and the fetches are read anew for each batch, so
+    a fetch only has to be logged before its responses arrive.
     """
-    clearinghouse_fetches = route_fetches(fetches, sources, [PROVIDER])
 
     def land_batch(batch: DataFrame, load: Load) -> None:
         spark = batch.sparkSession
-        arrived = judge_pages(clearinghouse_fetches, batch, read_xml=False)
+        fetches = route_fetches(read_fetches(), read_sources(), [PROVIDER])
+        arrived = judge_pages(fetches, batch, read_xml=False)
         arrived = arrived.withColumn("landed", F.lit(None).cast("boolean"))
         seen = Table(spark, pages_folder, key=PAGE_KEY, schema=arrived.schema)
         if seen.has_applied(load):
@@ -65,7 +66,7 @@ def land_stream(
         # Written last: until then, a replay finds the same pages due and the steps above done.
         seen.upsert(pages.where(is_new | is_due).drop("was_landed"), load)
 
-    return for_each_batch(responses, checkpoint, land_batch)
+    return StreamJob(responses, checkpoint, land_batch)
 
 
 def _release_pages(arrived: DataFrame, seen: DataFrame) -> DataFrame:

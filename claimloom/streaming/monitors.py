@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from claimloom.functions.times import (
     add_hours,
@@ -14,13 +13,13 @@ from claimloom.functions.times import (
 from claimloom.operators.envelopes import missing_id_count, with_claim_ids
 from claimloom.operators.lookback import in_lookback
 from claimloom.schemas import TARGET_LAG_SECONDS, WORST_LAG_SECONDS
-from claimloom.streaming.runner import keep_aggregate
+from claimloom.streaming.runner import StreamJob, keep_aggregate
 
 SILENCE_HOURS = WORST_LAG_SECONDS // 3600
 TOLERATED_MISSING_ID_PERCENT = 2
 
 
-def track_submissions(deliveries: DataFrame, folder: str, checkpoint: str) -> DataStreamWriter:
+def track_submissions(deliveries: DataFrame, folder: str, checkpoint: str) -> StreamJob:
     """Count deliveries by source and hour of submission, and those that missed the lookback."""
     counts = (
         deliveries.where(F.col("submitted_at").isNotNull())
@@ -34,7 +33,7 @@ def track_submissions(deliveries: DataFrame, folder: str, checkpoint: str) -> Da
     return keep_aggregate(counts, ["source_name", "hour_start"], folder, checkpoint)
 
 
-def track_breaches(deliveries: DataFrame, folder: str, checkpoint: str) -> DataStreamWriter:
+def track_breaches(deliveries: DataFrame, folder: str, checkpoint: str) -> StreamJob:
     """Keep one alert per source and run that fetched a claim later than the target allows."""
     lag = F.col("lag")
     worst = F.min(F.struct((-lag).alias("order"), "delivery_id"))
@@ -52,7 +51,7 @@ def track_breaches(deliveries: DataFrame, folder: str, checkpoint: str) -> DataS
     return keep_aggregate(alerts, ["source_name", "run_at"], folder, checkpoint)
 
 
-def track_rejects(files: DataFrame, folder: str, checkpoint: str) -> DataStreamWriter:
+def track_rejects(files: DataFrame, folder: str, checkpoint: str) -> StreamJob:
     """Count each run's unreadable files and claims without an id, and flag the bad runs."""
     too_many = F.col("missing_id") * 100 > F.col("raw_claims") * TOLERATED_MISSING_ID_PERCENT
     counts = (
@@ -69,7 +68,7 @@ def track_rejects(files: DataFrame, folder: str, checkpoint: str) -> DataStreamW
     return keep_aggregate(counts, ["run_at"], folder, checkpoint)
 
 
-def track_activity(deliveries: DataFrame, folder: str, checkpoint: str) -> DataStreamWriter:
+def track_activity(deliveries: DataFrame, folder: str, checkpoint: str) -> StreamJob:
     """Keep each source's first and last fetch time per period, from which ``silences`` reads.
 
     A period is as long as the silence limit, so no silence can hide inside one.

@@ -1,16 +1,15 @@
 """Suppressing the copies that resending feeds deliver."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
 from claimloom.functions.times import utc_date
 from claimloom.operators.skew import join_per_key
 from claimloom.schemas import RAW_COLUMNS
 from claimloom.sources.table import Load, Table
-from claimloom.streaming.runner import for_each_batch
+from claimloom.streaming.runner import StreamJob
 
 
-def suppress_repeats(deliveries: DataFrame, folder: str, checkpoint: str) -> DataStreamWriter:
+def suppress_repeats(deliveries: DataFrame, folder: str, checkpoint: str) -> StreamJob:
     """Append each distinct claim once per source and day; a changed field makes a new claim.
 
     The output table is also the memory of what was seen. Unlike a state store it may grow
@@ -28,4 +27,4 @@ def suppress_repeats(deliveries: DataFrame, folder: str, checkpoint: str) -> Dat
 
     fetch_date = utc_date("fetched_at").alias("fetch_date")
     claims = deliveries.select("source_name", fetch_date, *RAW_COLUMNS)
-    return for_each_batch(claims, checkpoint, append_unseen)
+    return StreamJob(claims, checkpoint, append_unseen)

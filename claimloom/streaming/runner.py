@@ -1,32 +1,66 @@
 """Connecting streams to stored tables, and running them."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import StreamingQuery
 
 from claimloom.scratch import scratch_scope
 from claimloom.sources.table import Load, Table
 
+# The monitors hold a few rows per source and hour, and get them already summed per task.
+STATE_PARTITIONS = 8
 
-def for_each_batch(
-    stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, Load], None]
-) -> DataStreamWriter:
-    """Pass each batch to ``handle`` with a load name that stays the same when it is replayed."""
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
-    def handle_batch(batch: DataFrame, batch_id: int) -> None:
+
+@dataclass(frozen=True)
+class StreamJob:
+    """A stream, its checkpoint and what to do with each of its batches.
+
+    ``handle`` gets a batch and a load name that stays the same when the batch is replayed.
+    """
+
+    stream: DataFrame
+    checkpoint: str
+    handle: Callable[[DataFrame, Load], None]
+    state_partitions: int | None = None
+
+    def run_available(self) -> None:
+        """Process all that has arrived, then stop. The next start takes only what is new."""
+        self.start(availableNow=True).awaitTermination()
+
+    def start(self, **trigger: str | bool) -> StreamingQuery:
+        """Run in the background under a Spark trigger, such as ``processingTime="5 minutes"``."""
+        writer = (
+            self.stream.writeStream.outputMode("update")
+            .option("checkpointLocation", self.checkpoint)
+            .foreachBatch(self._handle_batch)
+            .trigger(**trigger)
+        )
+        if self.state_partitions is None:
+            return writer.start()
+        # Spark keeps one state store per shuffle partition, and copies that setting at the start.
+        settings = self.stream.sparkSession.conf
+        for_batch_jobs = settings.get(_SHUFFLE_PARTITIONS)
+        settings.set(_SHUFFLE_PARTITIONS, min(self.state_partitions, int(for_batch_jobs)))
+        try:
+            return writer.start()
+        finally:
+            settings.set(_SHUFFLE_PARTITIONS, for_batch_jobs)
+
+    def _handle_batch(self, batch: DataFrame, batch_id: int) -> None:
         # The id belongs to the checkpoint, so a new checkpoint's batches are not taken for replays.
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         with scratch_scope():
-            handle(batch, Load(f"stream-{query_id}", batch_id))
-
-    return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle_batch)
+            self.handle(batch, Load(f"stream-{query_id}", batch_id))
 
 
 def keep_aggregate(
     aggregate: DataFrame, key: Sequence[str], folder: str, checkpoint: str
-) -> DataStreamWriter:
-    """Mirror a streaming aggregate in a table by upserting the groups that each batch changes.
+) -> StreamJob:
+    """Mirror a small streaming aggregate in a table by upserting the groups that change.
 
     A replayed batch writes the same totals again, which changes nothing.
     """
@@ -34,9 +68,4 @@ def keep_aggregate(
     def upsert(changed: DataFrame, _: Load) -> None:
         Table(changed.sparkSession, folder, key).upsert(changed)
 
-    return for_each_batch(aggregate, checkpoint, upsert).outputMode("update")
-
-
-def run_available(job: DataStreamWriter) -> None:
-    """Process everything that has arrived, then stop. The next start takes only what is new."""
-    job.trigger(availableNow=True).start().awaitTermination()
+    return StreamJob(aggregate, checkpoint, upsert, STATE_PARTITIONS)

@@ -19,7 +19,7 @@ from claimloom.streaming.confirmations import confirm_staging
 from claimloom.streaming.current import merge_stream, totals_stream
 from claimloom.streaming.intake import land_stream, normalise_stream
 from claimloom.streaming.repeats import suppress_repeats
-from claimloom.streaming.runner import for_each_batch, run_available
+from claimloom.streaming.runner import STATE_PARTITIONS, StreamJob
 from tests.support import (
     add_rows,
     assert_same_rows,
@@ -45,7 +45,7 @@ class Feed:
 
     def run(self, job, *tables, crash_at="output"):
         def catch_up():
-            run_available(job(*map(self.arrived.stream, tables), self.output, self.checkpoint))
+            job(*map(self.arrived.stream, tables), self.output, self.checkpoint).run_available()
 
         for part in range(PARTS):
             for table in tables:
@@ -111,7 +111,7 @@ def test_either_side_of_a_confirmation_may_come_first(feed):
 
 def test_pages_wait_for_their_predecessors_and_land_once(spark, feed, tmp_path):
     def job(responses, *folders):
-        registry = feed.whole.sources(), feed.whole.fetches()
+        registry = feed.whole.sources, feed.whole.fetches
         return land_stream(responses, *registry, f"{tmp_path}/raw", *folders)
 
     landed = feed.run(job, "feed_responses").where("landed")
@@ -126,15 +126,23 @@ def test_the_raw_zone_as_a_stream(spark, tmp_path):
     raw = RawZone(spark, f"{tmp_path}/raw")
     for number, run_id in enumerate(["A", "B", "B"]):
         raw.restore(frame(spark, "landed_files", [file_row(number, [{CLAIM_ID: run_id}])]), run_id)
-        run_available(normalise_stream(raw.stream(), f"{tmp_path}/out", f"{tmp_path}/checkpoint"))
+        normalise_stream(raw.stream(), f"{tmp_path}/out", f"{tmp_path}/checkpoint").run_available()
     assert values(Table(spark, f"{tmp_path}/out").read(), CLAIM_ID) == ["A", "B"]
 
 
+def test_a_monitor_does_not_inherit_the_partitions_of_batch_jobs(spark, feed, setting, tmp_path):
+    setting("spark.sql.shuffle.partitions", "5000")
+    deliveries = feed.whole.stream("claim_deliveries")
+    monitors.track_activity(deliveries, feed.output, feed.checkpoint).run_available()
+    assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == STATE_PARTITIONS
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
+
+
 def test_batches_are_planned_adaptively_so_that_hot_keys_are_split(feed):
     plans = []
 
     def note_plan(batch, _):
         plans.append(executed_plan(batch.distinct()))
 
-    run_available(for_each_batch(feed.whole.stream("staged_claims"), feed.checkpoint, note_plan))
+    StreamJob(feed.whole.stream("staged_claims"), feed.checkpoint, note_plan).run_available()
     assert plans[0].startswith("AdaptiveSparkPlan")
