@@ -37,7 +37,9 @@ def near_duplicates(current: DataFrame) -> DataFrame:
     lowest id among all claims that pairs connect.
     """
     claims = materialise(_comparable(current))
-    signatures = claims.select("id", "day", F.explode(_signatures()).alias("signature"))
+    signatures = materialise(
+        _same_member_signatures(claims).unionByName(_mistyped_member_signatures(claims))
+    )
     pairs = materialise(scan_in_order(signatures, "signature", _pair_with_previous).distinct())
     cases = lowest_connected(pairs, "earlier_id", "later_id").toDF("later_id", "case_id")
 
@@ -79,25 +81,37 @@ def _comparable(current: DataFrame) -> DataFrame:
     )
 
 
-def _signatures() -> Column:
-    member, procedures, amount = F.col("member"), F.col("procedures"), F.col("amount")
-    has_procedures, has_amount = F.array_size(procedures) > 0, amount.isNotNull()
+def _same_member_signatures(claims: DataFrame) -> DataFrame:
+    known = {
+        "procedures": F.array_size("procedures") > 0,
+        "amount": F.col("amount").isNotNull(),
+        "diagnoses": F.array_size("diagnoses") > 0,
+    }
+    signatures = (
+        F.when(is_known, F.xxhash64(F.lit(name), "provider", "member", name))
+        for name, is_known in known.items()
+    )
+    return claims.select("id", "day", F.explode(F.array(*signatures)).alias("signature")).dropna()
 
-    def sign(rule: str, *values: Column) -> Column:
-        return F.xxhash64(F.lit(rule), "provider", *values)
 
-    exact = F.array(
-        F.when(has_procedures, sign("procedures", member, procedures)),
-        F.when(has_amount, sign("amount", member, amount)),
-        F.when(F.array_size("diagnoses") > 0, sign("diagnoses", member, F.col("diagnoses"))),
+def _mistyped_member_signatures(claims: DataFrame) -> DataFrame:
+    """One signature per character of the member, but only for bills that several members got."""
+    bills = claims.where((F.array_size("procedures") > 0) & F.col("amount").isNotNull()).select(
+        "id", "day", "member", F.xxhash64("provider", "procedures", "amount").alias("bill")
+    )
+    shared = (
+        bills.groupBy("bill")
+        .agg((F.min(F.xxhash64("member")) != F.max(F.xxhash64("member"))).alias("shared"))
+        .where("shared")
     )
     # The position after the last character deletes nothing.
-    mistyped = F.transform(
-        F.sequence(F.lit(1), F.length(member) + 1),
-        lambda at: sign("typo", F.overlay(member, F.lit(""), at, 1), procedures, amount),
+    signatures = F.transform(
+        F.sequence(F.lit(1), F.length("member") + 1),
+        lambda at: F.xxhash64("bill", F.overlay("member", F.lit(""), at, 1)),
+    )
+    return join_per_key(bills, shared, ["bill"], "left_semi").select(
+        "id", "day", F.explode(F.array_distinct(signatures)).alias("signature")
     )
-    signatures = F.when(has_procedures & has_amount, F.concat(exact, mistyped)).otherwise(exact)
-    return F.array_distinct(F.array_compact(signatures))
 
 
 def _pair_with_previous(signatures: DataFrame, add_neighbours: AddNeighbours) -> DataFrame:
