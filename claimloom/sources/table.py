@@ -197,7 +197,7 @@ class Table:
         schema = StructType(list(head.schema.fields)).add(_WRITE, StringType())
         if not folders:
             nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
-            return self.spark.range(0).select(*nulls).limit(0)
+            return self.spark.range(1).select(*nulls).limit(0)
         root = self._location.path
         reader = self.spark.read.schema(schema).option("basePath", root)
         return reader.parquet(*(f"{root}/{folder.path}" for folder in folders)).select(schema.names)

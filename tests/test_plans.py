@@ -5,6 +5,7 @@ import pytest
 from claimloom.operators.versions import latest_claims, newer_than
 from claimloom.queries import billing, deliveries, normalise_steps, raw_zone, timeliness
 from claimloom.sources.datasets import Dataset
+from claimloom.sources.zones import current_table
 from tests.support import executed_plan
 
 
@@ -48,6 +49,11 @@ def test_the_high_water_mark_reaches_the_scan(spark, data_dir):
     assert "GreaterThan(_ingested_at" in executed_plan(newer_than(data.processed(), data.staged()))
 
 
+def test_joins_with_a_table_that_is_still_empty_are_planned_away(spark, data_dir, tmp_path):
+    stored = current_table(spark, str(tmp_path)).read_matching(Dataset(spark, data_dir).staged())
+    assert "Join" not in executed_plan(stored)
+
+
 def test_a_report_reads_only_its_columns(spark, data_dir):
     plan = executed_plan(timeliness.sla_lag_report(spark, data_dir))
     assert "struct<source_name:string,fetched_at:timestamp,submitted_at:timestamp>" in plan
