@@ -72,10 +72,9 @@ def _neighbours_in_window(
 def _neighbours_in_slices(
     key: str, rows: DataFrame, order: Sequence[str], value: Column
 ) -> DataFrame:
-    slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Range bounds differ between evaluations, so the slices are fixed by writing them down.
     sliced = materialise(
-        rows.repartitionByRange(slices, key, *order).withColumn("_slice", F.spark_partition_id())
+        rows.repartitionByRange(key, *order).withColumn("_slice", F.spark_partition_id())
     )
     edge = F.struct(*order, value.alias("_value"))
     across = Window.partitionBy(key).orderBy("_slice")

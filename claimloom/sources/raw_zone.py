@@ -69,6 +69,8 @@ class RawZone:
         self, source_dates: Iterable[date] | None = None, run_id: str | None = None
     ) -> DataFrame:
         """The files of some dates, of one run, or all. Other folders are not even listed."""
+        if not self._location.exists():
+            raise FileNotFoundError(f"There is no raw zone at {self._location.path}.")
         runs = self._location / "run=*" if run_id is None else self._run_folder(run_id)
         names = set(runs.names("source_date=*"))
         if source_dates is not None:

@@ -65,6 +65,11 @@ def test_a_redone_date_is_replaced_whole_and_others_are_untouched(spark, zones):
     assert folders == {"claim_type=UNKNOWN"}
 
 
+def test_a_mistyped_raw_folder_does_not_empty_dates(spark, zones):
+    with pytest.raises(FileNotFoundError):
+        normalise_dates(spark, f"{zones.raw}-mistyped", zones.processed, [day()])
+
+
 def test_a_batch_wins_even_when_older_and_can_be_loaded_again(spark, zones, tmp_path):
     staging = staging_table(spark, zones.staging)
     staging.append(frame(spark, "staged_claims", [staged_row(name, 9, "1") for name in "AAB"]))

@@ -82,7 +82,8 @@ def test_each_kind_of_edit_is_found_and_lowers_the_score(spark):
     assert all(0.7 < score < 1 for score in scores.values())
 
 
-def test_a_crowd_of_copies_gives_a_chain_not_all_pairs(spark, monkeypatch):
+def test_a_crowd_of_copies_gives_a_chain_not_all_pairs(spark, monkeypatch, setting):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
     monkeypatch.setattr(skew, "CROWDED_KEY_ROWS", 50)
     crowd = [staged_row(f"C{number:03}", **SERVICE) for number in range(300)]
     pairs = near_duplicates(frame(spark, "staged_claims", crowd))

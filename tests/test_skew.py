@@ -37,6 +37,8 @@ def test_a_hot_join_key_is_split(spark, setting, how):
 )
 def test_crowded_keys_give_the_same_result(spark, data_dir, monkeypatch, setting, query, statement):
     monkeypatch.setattr(skew, "CROWDED_KEY_ROWS", 5)
+    # Left to itself, Spark would put so few rows in one slice, and there would be no seams.
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
     setting("spark.sql.shuffle.partitions", "23")
     assert_same_rows(query(spark, data_dir), run_sql(statement, data_dir))
 
