@@ -49,7 +49,7 @@ def linked_groups(pairs: DataFrame) -> DataFrame:
 
 
 def lowest_connected(pairs: DataFrame, left: str, right: str) -> DataFrame:
-    """Each node of the text pairs as ``child``, with its component's lowest node as ``parent``.
+    """Each node of the pairs as ``child``, with its component's lowest node as ``parent``.
 
     The lowest node itself has no row. Most components are tiny, so those that have become a
     star are set aside after every pass.
@@ -57,10 +57,10 @@ def lowest_connected(pairs: DataFrame, left: str, right: str) -> DataFrame:
     edges = pairs.where(F.col(left) != F.col(right)).select(
         F.greatest(left, right).alias("child"), F.least(left, right).alias("parent")
     )
-    finished = []
+    finished, schema = [], edges.schema.toNullable()
     while True:
         blocks = edges.hint("rebalance", "parent")
-        edges = materialise(blocks.mapInArrow(_shortcut_blocks, "child string, parent string"))
+        edges = materialise(blocks.mapInArrow(_shortcut_blocks, schema))
         unsettled = materialise(_unsettled_parents(edges))
         if unsettled.isEmpty():
             return reduce(DataFrame.unionByName, finished, edges)
@@ -68,6 +68,17 @@ def lowest_connected(pairs: DataFrame, left: str, right: str) -> DataFrame:
         edges = _small_star(_large_star(join_per_key(edges, unsettled, ["parent"], "left_semi")))
 
 
+def lowest_in_block(nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For nodes numbered from 0 and edges that fit in memory, each one's lowest connected node."""
+    root = np.arange(nodes)
+    while (root[left] != root[right]).any():
+        ends = root[left], root[right]
+        np.minimum.at(root, np.maximum(*ends), np.minimum(*ends))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
 def _unsettled_parents(edges: DataFrame) -> DataFrame:
     """The parents that are not yet the centre of a star of their own."""
     ends = edges.select(F.posexplode(F.array("parent", "child")).alias("is_child", "child"))
@@ -118,11 +129,6 @@ def _shortcut_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
         children, parents = pa.Table.from_batches(block).columns
         nodes = pc.unique(pa.chunked_array(children.chunks + parents.chunks)).sort()
         left, right = (pc.index_in(end, nodes).to_numpy() for end in (children, parents))
-        root = np.arange(len(nodes))
-        while (root[left] != root[right]).any():
-            ends = root[left], root[right]
-            np.minimum.at(root, np.maximum(*ends), np.minimum(*ends))
-            while (root[root] != root).any():
-                root = root[root]
+        root = lowest_in_block(len(nodes), left, right)
         moved = np.flatnonzero(root != np.arange(len(nodes)))
         yield pa.record_batch({"child": nodes.take(moved), "parent": nodes.take(root[moved])})

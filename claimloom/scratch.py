@@ -5,10 +5,16 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from claimloom.sources.locations import TemporaryFolder
 
+# A lookup table is broadcast only if its rows were measured to take no more than this in memory.
+MAX_BROADCAST_BYTES = 32 * 1024**2
+_HASH_ENTRY_BYTES = 32
+
 _made_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("made_in_scope")
 
 
@@ -50,6 +56,32 @@ def materialise(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def lookup_table(rows: DataFrame) -> DataFrame:
+    """Materialise the narrow side of a join, and mark it for broadcast if it proves small.
+
+    Spark would learn the size only after shuffling the other side too, which is the cost to be
+    avoided when that side carries long texts. A larger table is joined by a shuffle as usual.
+    """
+    measured = Observation()
+    sizes = (_bytes_in_memory(rows[column.name], column.dataType) for column in rows.schema)
+    stored = materialise(rows.observe(measured, F.sum(sum(sizes, _HASH_ENTRY_BYTES)).alias("bytes")))
+    return F.broadcast(stored) if (measured.get["bytes"] or 0) <= MAX_BROADCAST_BYTES else stored
+
+
+def _bytes_in_memory(value: Column, kind: DataType) -> Column:
+    match kind:
+        case StringType() | BinaryType():
+            content = F.octet_length(value)
+        case StructType():
+            content = sum((_bytes_in_memory(value[part.name], part.dataType) for part in kind), 8)
+        case ArrayType(elementType=element):
+            start = F.lit(16).cast("long")
+            content = F.aggregate(value, start, lambda n, item: n + _bytes_in_memory(item, element))
+        case _:
+            return F.lit(8)
+    return F.coalesce(content, F.lit(0)) + 8
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

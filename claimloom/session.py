@@ -12,6 +12,8 @@ _SESSION_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Unlike the default INT96, this encoding has statistics, so time filters skip old files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Python workers hold several batches at once, outside the memory that Spark manages.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # Split a hot join key even where the next step must then shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
