@@ -7,7 +7,7 @@ filter), early enough in both (the positional filter), and have similar sizes (t
 Parity bitmaps of the sets bound their difference, which rejects chance meetings inside the join.
 Only the pairs that remain are verified, on their words.
 
-The pairs of a large group are never listed. Lines with equal sets enter the join once. Edited
+The pairs of a large group are never listed. Identical lines enter the join once. Edited
 copies of one line are first verified against the earliest of their family; a line that is settled
 in this way needs no second match, though later lines can still match it.
 """
@@ -23,7 +23,9 @@ from claimloom.llm.tables import ROW_KEY, keyed_texts, row_order
 from claimloom.operators.skew import join_per_key
 from claimloom.scratch import lookup_table, materialise
 
-_OTHER_BLANKS = "\t\v\f\r"
+_IRREGULAR_BLANKS = ("  ", *"\t\v\f\r")
+# A token is a word's grade of rarity, followed by this many bits of its hash.
+_HASH_BITS = 25
 # Larger sets would saturate a 64-bit bitmap, so they also get one for three quarters of the words.
 _NARROW_SET = 80
 _QUARTERS = ("bits1", "bits2", "bits3")
@@ -34,14 +36,14 @@ _CROWDED_FAMILY = 8
 
 
 def remove_repeated_lines(
-    documents: DataFrame, threshold: float = 0.8, rarity_slots: int = 2**20
+    documents: DataFrame, threshold: float = 0.8, rarity_bits: int = 20
 ) -> DataFrame:
     """Remove from ``documents`` (``doc_id``, ``text``) each line that matches an earlier one.
 
     Lines end at ``\\n`` and are ordered by id, then by position. Two match if the Jaccard
     similarity of their sets of words, split at ASCII white space, is at least ``threshold``,
-    whether or not the earlier one stays. Rarity is counted in ``rarity_slots`` hashed counters,
-    a byte each, whose number affects only the speed.
+    whether or not the earlier one stays. Rarity is counted in ``2 ** rarity_bits`` hashed
+    counters, which every task holds; their number affects only the speed.
 
     Returns one row per input row: ``doc_id``, the remaining ``text``, ``n_lines`` before the
     removal, ``n_removed`` and ``removed_lines``, their numbers from 0.
@@ -53,8 +55,8 @@ def remove_repeated_lines(
         raise ValueError("threshold must be above 0 and at most 1.")
     least = Fraction(threshold).limit_denominator(10**6)
     texts = keyed_texts(documents)
-    lines = materialise(_sketch_lines(texts, _rarity(texts, rarity_slots), rarity_slots, least))
-    sets, copies = _first_of_equal_sets(lines)
+    lines = materialise(_sketch_lines(texts, 2**rarity_bits, least))
+    sets, copies = _first_of_identical(lines)
 
     settled = lookup_table(_later_matches(_family_pairs(sets, least), lines, texts, least))
     matched = _later_matches(_prefix_pairs(sets, settled, least), lines, texts, least)
@@ -64,16 +66,21 @@ def remove_repeated_lines(
     return _without_lines(texts, removed)
 
 
-def _spaced(text: Column) -> Column:
-    """A text whose words are parted by spaces and line ends only, which splits fastest."""
-    has_others = reduce(or_, (text.contains(blank) for blank in _OTHER_BLANKS))
-    spaces = " " * len(_OTHER_BLANKS)
-    return F.when(has_others, F.translate(text, _OTHER_BLANKS, spaces)).otherwise(text)
+def _split_lines() -> Column:
+    """A text's lines with single spaces between their words, at which splitting is fastest."""
+    text = F.col("text")
+    is_irregular = reduce(or_, map(text.contains, _IRREGULAR_BLANKS))
+    regular = F.when(is_irregular, F.regexp_replace(text, r"[ \t\x0B\f\r]+", " ")).otherwise(text)
+    return F.split(regular, "\n")
 
 
 def _lines(texts: DataFrame) -> DataFrame:
-    numbered = F.posexplode(F.split(_spaced(F.col("text")), "\n")).alias("line_no", "content")
-    return texts.select(*ROW_KEY, numbered).where(F.trim("content") != "")
+    numbered = texts.select(*ROW_KEY, F.posexplode(_split_lines()).alias("line_no", "content"))
+    return numbered.withColumn("content", F.trim("content")).where(F.col("content") != "")
+
+
+def _word_set(line: Column) -> Column:
+    return F.array_distinct(F.split(line, " "))
 
 
 def _place() -> Column:
@@ -94,46 +101,49 @@ def _prefix_length(size: Column, shared: Fraction, least: Fraction) -> Column:
     return size - _share_of(size, shared) + 1 + _extra_hits(size, least)
 
 
+def _slot(word_hash: Column, slots: int) -> Column:
+    return word_hash.bitwiseAND(slots - 1)
+
+
 def _rarity(texts: DataFrame, slots: int) -> Column:
-    """An array of one byte per slot, which grows with the logarithm of its words' count."""
+    """An array with the top bits of each slot's tokens, which grow with its words' count."""
     words = _lines(texts).select(F.explode(F.split("content", " ")).alias("word"))
-    every_slot = texts.sparkSession.range(slots)
-    counts = words.select(F.pmod(F.xxhash64("word"), F.lit(slots)).alias("slot")).union(every_slot)
-    grade = F.least(F.floor(3 * F.log2("count")), F.lit(127))
-    graded = counts.groupBy("slot").count().select((F.col("slot") * 128 + grade).alias("entry"))
-    in_order = F.sort_array(F.collect_list("entry"))
-    return graded.agg(F.transform(in_order, lambda entry: (entry % 128).cast("byte"))).scalar()
+    used = words.select(_slot(F.hash("word"), slots).cast("long").alias("slot"))
+    counts = used.union(texts.sparkSession.range(slots)).groupBy("slot").count()
+    entry = F.col("slot") * 64 + F.least(F.floor(2 * F.log2("count")), F.lit(63))
+    in_order = F.sort_array(F.collect_list(entry))
+    grades = F.transform(in_order, lambda one: F.shiftleft((one % 64).cast("int"), _HASH_BITS))
+    return counts.agg(grades).scalar()
 
 
-def _sketch_lines(texts: DataFrame, rarity: Column, slots: int, least: Fraction) -> DataFrame:
-    """Each line's ``size``, ``digest``, bitmaps, ``prefix`` and ``families``, but not its words."""
+def _sketch_lines(texts: DataFrame, slots: int, least: Fraction) -> DataFrame:
+    """Each line's ``size``, ``digest``, bitmaps, ``prefix`` and ``families``, but not its words.
+
+    Words whose tokens collide can add candidates, but never hide a pair.
+    """
     tokens, size, length = F.col("tokens"), F.col("size"), F.col("length")
+    zero, one = F.lit(0).cast("long"), F.lit(1).cast("long")
 
-    def ranked(word: Column) -> Column:
-        grade = F.col("rarity")[F.pmod(word, F.lit(slots)).cast("int")].cast("long")
-        return F.shiftleft(grade, 56).bitwiseOR(F.shiftrightunsigned(word, 8))
+    def token(word_hash: Column) -> Column:
+        grade = F.coalesce(F.col("rarity")[_slot(word_hash, slots)], F.lit(0))
+        return grade.bitwiseOR(F.shiftrightunsigned(word_hash, 32 - _HASH_BITS))
 
-    def flipped(bits: Column, token: Column) -> Column:
-        one, position = F.lit(1).cast("long"), token.bitwiseAND(63).cast("int")
+    def flipped(bits: Column, position: Column) -> Column:
         return bits.bitwiseXOR(F.call_function("shiftleft", one, position))
 
-    def parity(some: Column) -> Column:
-        return F.aggregate(some, F.lit(0).cast("long"), flipped)
-
     def quarter(number: int) -> Column:
-        its_tokens = F.filter(tokens, lambda token: token.bitwiseAND(192) == 64 * number)
-        return F.when(size > _NARROW_SET, parity(its_tokens))
+        its_tokens = F.filter(tokens, lambda any_token: any_token.bitwiseAND(192) == 64 * number)
+        return F.when(size > _NARROW_SET, F.aggregate(its_tokens, zero, flipped))
 
-    hashes = F.array_distinct(F.transform(F.split("content", " "), lambda word: F.xxhash64(word)))
-    words = F.array_remove(hashes, F.xxhash64(F.lit("")))
+    hashes = F.transform(_word_set(F.col("content")), lambda word: F.hash(word))
     # An edit mostly brings a rare word, which leaves the end of the prefix or all behind it alike.
     families = F.array(
         F.hash(F.slice(tokens, length, 2), size), F.hash(F.slice(tokens, length + 1, size))
     )
     return (
         _lines(texts)
-        .withColumn("rarity", rarity)
-        .select(*ROW_KEY, "line_no", F.sort_array(F.transform(words, ranked)).alias("tokens"))
+        .withColumns({"rarity": _rarity(texts, slots), "digest": F.xxhash64("content")})
+        .select(*ROW_KEY, "line_no", "digest", F.sort_array(F.transform(hashes, token)).alias("tokens"))
         .withColumn("size", F.size(tokens))
         .withColumn("length", _prefix_length(size, least, least))
         .select(
@@ -141,23 +151,23 @@ def _sketch_lines(texts: DataFrame, rarity: Column, slots: int, least: Fraction)
             "line_no",
             F.monotonically_increasing_id().alias("line"),
             size,
-            F.xxhash64(tokens).alias("digest"),
-            parity(tokens).alias("bits"),
+            "digest",
+            F.aggregate(tokens, zero, flipped).alias("bits"),
             *(quarter(number).alias(name) for number, name in enumerate(_QUARTERS, 1)),
-            F.transform(F.slice(tokens, 1, length), lambda token: F.hash(token)).alias("prefix"),
+            F.slice(tokens, 1, length).alias("prefix"),
             families.alias("families"),
         )
     )
 
 
-def _first_of_equal_sets(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The first line with each set of words, and the lines that come after such a one."""
-    same_set = ["digest", "bits"]
-    groups = lines.groupBy(*same_set).agg(
+def _first_of_identical(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The first of every group of identical lines, and the lines that come after such a one."""
+    identical = ["digest", "bits"]
+    groups = lines.groupBy(*identical).agg(
         F.min(F.struct(_place().alias("place"), "line")).alias("first"), F.count("*").alias("lines")
     )
     copied = lookup_table(groups.where(F.col("lines") > 1).drop("lines"))
-    marked = join_per_key(lines, copied, same_set, "left")
+    marked = join_per_key(lines, copied, identical, "left")
     return (
         marked.where(F.coalesce("first.line", "line") == F.col("line")).drop("first"),
         marked.where(_place() > F.col("first.place")),
@@ -242,12 +252,12 @@ def _later_matches(
         .groupBy(*ROW_KEY)
         .agg(F.collect_list(F.struct("line", "line_no")).alias("wanted"))
     )
-    words = F.array_remove(F.split(F.col("contents")[F.col("line_no")], " "), "")
+    words = F.array_join(_word_set(F.trim(F.col("contents")[F.col("line_no")])), " ")
     sides = materialise(
         join_per_key(texts, wanted, ROW_KEY)
-        .withColumn("contents", F.split(_spaced(F.col("text")), "\n"))
+        .withColumn("contents", _split_lines())
         .select(*ROW_KEY, "contents", F.inline("wanted"))
-        .select(*ROW_KEY, "line_no", "line", F.array_join(F.array_distinct(words), " ").alias("words"))
+        .select(*ROW_KEY, "line_no", "line", words.alias("words"))
         .distinct()
     ).select("line", F.struct(*row_order("line_no", "line")), "words")
     shared = F.size(F.array_intersect(F.split("words", " "), F.split("other_words", " ")))
