@@ -9,6 +9,7 @@ no other template is looked at.
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -48,6 +49,12 @@ def find_licenses(
     return per_text(texts, lambda some: (matcher.matches(some),), f"matches {matches}")
 
 
+class _Match(NamedTuple):
+    name: str
+    dice: float
+    shared: np.ndarray
+
+
 class LicenseMatcher:
     """The templates as sets of bigrams, in the order of their sizes."""
 
@@ -72,9 +79,12 @@ class LicenseMatcher:
         text_of, line_ends = owners(words.offsets), np.flatnonzero(words.data == ord("\n"))
         scored = []
         for first, end in set(self._passages(words, bigrams, text_of, line_ends)):
-            if best := self.best_template(frozenset(bigrams[first:end].tolist())):
-                name, dice, shared = best
-                scored.append((-shared * dice, first, end, name, dice))
+            if best := self._closest(bigrams[first:end]):
+                # The passage's edges may belong to a neighbouring notice, so it is cut to fit.
+                shared = first + np.flatnonzero(np.isin(bigrams[first:end], best.shared))
+                first, end = shared[0], shared[-1] + 1
+                best = self._closest(bigrams[first:end])
+                scored.append((-len(best.shared) * best.dice, first, end, best.name, best.dice))
 
         found, taken = [[] for _ in range(len(texts))], np.zeros(len(bigrams), bool)
         for _, first, end, name, dice in sorted(scored):
@@ -85,16 +95,16 @@ class LicenseMatcher:
                 found[text_of[first]].append((name, dice, first_line - top, last_line - top))
         return found
 
-    def best_template(self, passage: frozenset[int]) -> tuple[str, float, int] | None:
-        """The name, coefficient and shared bigrams of the closest template, if it is close enough."""
+    def _closest(self, bigrams: np.ndarray) -> _Match | None:
+        passage = frozenset(bigrams.tolist())
         smallest = bisect_left(self._sizes, len(passage) * self._least_ratio)
         largest = bisect_right(self._sizes, len(passage) / self._least_ratio)
         close = []
         for name, template in self._templates[smallest:largest]:
-            shared = len(passage & template)
-            if (dice := 2 * shared / (len(passage) + len(template))) >= self._threshold:
-                close.append((name, dice, shared))
-        return min(close, key=lambda match: (-match[1], match[0]), default=None)
+            shared = passage & template
+            if (dice := 2 * len(shared) / (len(passage) + len(template))) >= self._threshold:
+                close.append(_Match(name, dice, np.fromiter(shared, np.uint64)))
+        return min(close, key=lambda match: (-match.dice, match.name), default=None)
 
     def _bigrams(self, texts: pa.Array) -> tuple[Words, np.ndarray]:
         """Bigram ``i`` consists of the words ``i`` and ``i + 1``."""
