@@ -8,6 +8,7 @@ ended, so even a word of a gigabyte needs only a small buffer.
 
 import codecs
 import json
+import re
 import struct
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import repeat
@@ -20,6 +21,17 @@ import regex
 _WORDS = regex.compile(
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
+# The letters and digits added after Unicode 16, which the tokenizers library takes for symbols.
+_NEWER_LETTERS = """558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1
+AB6C-AB6D 107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F
+12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20
+18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96
+1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F
+2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F"""
+_NEWER_LETTER = re.compile(
+    re.sub(r"(\w+)\s*", lambda code: chr(int(code[1], 16)), f"[{_NEWER_LETTERS}]")
+)
+_BEYOND_CYRILLIC = re.compile(r"[^\x00-\u052f]")
 # The bytes that stand for themselves in a vocabulary file. The others are numbered from 256.
 _PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 
@@ -84,11 +96,11 @@ class ByteBpe:
         for chunk in chunks:
             *closed, text = self._added_pattern.split(text + chunk)
             for plain, added in zip(closed[::2], closed[1::2], strict=True):
-                yield self._close(open_word, _WORDS.findall(plain)) + _pack([self._added[added]])
+                yield self._close(open_word, _words(plain)) + _pack([self._added[added]])
 
             # The last characters may begin an added token, and the last two words may yet grow.
             decided = max(0, len(text) - self._undecided)
-            words, text = _WORDS.findall(text, 0, decided), text[decided:]
+            words, text = _words(text[:decided]), text[decided:]
             if words and len(words[-1]) > _LONGEST_CACHED_WORD:
                 # Two characters are enough for the pattern to take up the same word again.
                 yield self._close(open_word, words[:-1])
@@ -97,7 +109,7 @@ class ByteBpe:
             else:
                 yield self._close(open_word, words[:-2])
                 text = "".join(words[-2:]) + text
-        yield self._close(open_word, _WORDS.findall(text))
+        yield self._close(open_word, _words(text))
 
     def decode(self, chunks: Iterable[bytes]) -> Iterator[str]:
         """The text of ids that arrive in chunks.
@@ -171,6 +183,12 @@ class _WordCache(dict):
         return ids
 
 
+def _words(text: str) -> list[str]:
+    if not (_BEYOND_CYRILLIC.search(text) and _NEWER_LETTER.search(text)):
+        return _WORDS.findall(text)
+    return [text[slice(*word.span())] for word in _WORDS.finditer(_NEWER_LETTER.sub("#", text))]
+
+
 def _pack(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
