@@ -2,13 +2,16 @@
 
 Texts are TF-IDF vectors of their words and word stems, compared by exact cosine. Over all terms,
 that cosine finds examples on the same subject, which says little about a few abusive words. So,
-as is usual for nearest-neighbour text classifiers (Yang and Pedersen, 1997), the space consists of
-the terms whose association with the label is statistically significant.
+as is usual for nearest-neighbour text classifiers (Yang and Pedersen, 1997), only terms that are
+significantly tied to the toxic label get a dimension of their own. One more dimension counts
+all words, which keeps a stray word in an ordinary text from resembling abuse. Frequencies are
+damped by their cube root: unlike a logarithm, it gives a text and its repetition one direction.
 """
 
 import math
+from collections import Counter
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from itertools import chain, pairwise
 from statistics import NormalDist
 
 import numpy as np
@@ -27,10 +30,13 @@ from claimloom.scratch import lookup_table, materialise
 _STEM_LETTERS = 4
 # Texts that agree in one of these short bands are edits of each other, and count as one example.
 _FAMILY_BANDS, _FAMILY_BAND_ROWS, _FAMILY_SHINGLE = 16, 3, 2
-# A term in fewer examples than this is not worth testing.
-_MIN_EXAMPLES_OF_TERM = 3
-# One imagined clean neighbour of this weight keeps a few remote examples from deciding a vote.
-_PRIOR_WEIGHT = 1.0
+# A term is worth testing if this many examples have it, and it raises the toxic odds this much.
+_MIN_EXAMPLES_OF_TERM, _MIN_ODDS_RATIO = 3, 4
+# Repeats of a term in one example are evidence up to this number.
+_MAX_REPEATS = 3
+_COUNTED = ["terms", "counts"]
+
+_Vector = tuple[tuple[int, float], ...]
 
 
 def score_toxicity(
@@ -39,7 +45,7 @@ def score_toxicity(
     k: int = 15,
     max_examples: int = 20_000,
     max_terms: int = 1_000,
-    false_terms: float = 0.1,
+    false_terms: float = 3,
     seed: int = 0,
 ) -> DataFrame:
     """Score ``documents`` (``doc_id``, ``text``) from ``labels`` (``doc_id``, ``toxic``: 0 or 1).
@@ -48,23 +54,23 @@ def score_toxicity(
     terms, at most ``max_terms`` are used, tested so that ``false_terms`` are expected to pass by
     chance. These two bounds limit the index that is broadcast; document frequencies are counted
     over all documents. The ``k`` nearest examples vote with one minus their cosine distance, and
-    a logistic curve, fitted on the examples with each left out of its own vote, turns the toxic
-    share into a probability.
+    a logistic curve, fitted on the examples with each left out of its own vote, turns the lead
+    of the toxic side into a probability.
 
     Returns one row per input row: ``doc_id``, ``score``, ``predicted`` (1 from a score of 0.5),
     ``neighbours`` and ``text_key``. The neighbours (``doc_id``, ``similarity``, ``toxic``) are the
     evidence, nearest first with ties to the smaller id. A score depends on the text alone.
 
-    A null or empty text has no neighbours, like any text without one of the terms, and gets the
-    toxic rate of such examples. Without any example, all scores are 0. Null labels and labels
-    with a null id are ignored, and of conflicting labels the toxic one counts.
+    A null or empty text scores like any text without one of the terms. Without any example, all
+    scores are 0. Null labels and labels with a null id are ignored, and of conflicting labels the
+    toxic one counts. Rows with null or repeated ids are scored like any other.
     """
     texts = keyed_texts(documents)
     examples = _examples(texts, labels, max_examples, seed)
     vocabulary = _telling_terms(examples, max_terms, false_terms)
     counted = materialise(_count_terms(texts, vocabulary))
     known = _count_terms(examples, vocabulary).toArrow().sort_by("doc_id").combine_chunks()
-    jury = share(documents.sparkSession, _Jury(known, _idf(counted, len(vocabulary)), k))
+    jury = share(documents.sparkSession, _Jury(known, _idf(counted, len(vocabulary) + 1), k))
 
     def judge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return map(jury().judge, filter(len, batches))
@@ -92,23 +98,23 @@ class _Jury:
         self._idf, self._k = idf, k
         self._ids = examples["doc_id"].combine_chunks()
         self._toxic = examples["toxic"].to_numpy()
-        offsets, terms, weights = self._unit_vectors(
-            examples["terms"].combine_chunks(), examples["counts"].combine_chunks()
-        )
-        self._index = BlockMaxIndex(offsets, terms, weights, len(idf))
-        votes = []
-        for own, (start, end) in enumerate(pairwise(offsets)):
-            found, cosines = self._index.nearest(terms[start:end], weights[start:end], k + 1)
-            votes.append(self._vote(found[found != own][:k], cosines[found != own][:k]))
+        vectors = self._unit_vectors(*(examples[name].combine_chunks() for name in _COUNTED))
+        # Ties go to the smaller id, so of many equal vectors only the first few can be neighbours.
+        seen, indexed = Counter(), []
+        for vector in vectors:
+            seen[vector] += 1
+            indexed.append(vector if seen[vector] <= k + 1 else ())
+        offsets = offsets_of([len(vector) for vector in indexed])
+        self._index = BlockMaxIndex(offsets, *_arrays(chain.from_iterable(indexed)), len(idf))
+        votes = [
+            self._vote(found[found != own][:k], cosines[found != own][:k])
+            for own, (found, cosines) in enumerate(self._nearest(vectors, k + 1))
+        ]
         self._slope, self._intercept = _fit_logistic(np.array(votes), self._toxic)
 
     def judge(self, batch: pa.RecordBatch) -> pa.RecordBatch:
         """Replace ``terms`` and ``counts`` by ``score`` and ``neighbours``."""
-        offsets, terms, weights = self._unit_vectors(batch["terms"], batch["counts"])
-        nearest = [
-            self._index.nearest(terms[start:end], weights[start:end], self._k)
-            for start, end in pairwise(offsets.tolist())
-        ]
+        nearest = self._nearest(self._unit_vectors(*batch.select(_COUNTED).columns), self._k)
         votes = np.array([self._vote(*neighbours) for neighbours in nearest])
         found, cosines = map(np.concatenate, zip(*nearest, strict=True))
         evidence = pa.StructArray.from_arrays(
@@ -116,19 +122,30 @@ class _Jury:
         )
         bounds = pa.array(offsets_of([len(found) for found, _ in nearest]), pa.int32())
         return (
-            batch.drop_columns(["terms", "counts"])
+            batch.drop_columns(_COUNTED)
             .append_column("score", pa.array(_sigmoid(self._slope * votes + self._intercept)))
             .append_column("neighbours", pa.ListArray.from_arrays(bounds, evidence))
         )
 
+    def _nearest(self, vectors: list[_Vector], k: int) -> list[tuple[np.ndarray, np.ndarray]]:
+        answers = {vector: self._index.nearest(*_arrays(vector), k) for vector in set(vectors)}
+        return [answers[vector] for vector in vectors]
+
     def _vote(self, found: np.ndarray, cosines: np.ndarray) -> float:
-        return cosines @ self._toxic[found] / (cosines.sum() + _PRIOR_WEIGHT) if len(found) else 0.0
+        return cosines @ (2 * self._toxic[found] - 1) / self._k
 
-    def _unit_vectors(self, terms: pa.ListArray, counts: pa.ListArray) -> tuple[np.ndarray, ...]:
+    def _unit_vectors(self, terms: pa.ListArray, counts: pa.ListArray) -> list[_Vector]:
         offsets = offsets_of(terms.value_lengths().to_numpy())
         flat, owner = terms.flatten().to_numpy(), owners(offsets)
-        weights = (1 + np.log(counts.flatten().to_numpy())) * self._idf[flat]
-        return offsets, flat, weights / np.sqrt(np.bincount(owner, weights**2))[owner]
+        weights = np.cbrt(counts.flatten().to_numpy()) * self._idf[flat]
+        weights /= np.sqrt(np.bincount(owner, weights**2))[owner]
+        entries = list(zip(flat.tolist(), weights.tolist(), strict=True))
+        return [tuple(entries[start:end]) for start, end in pairwise(offsets.tolist())]
+
+
+def _arrays(entries: Iterable[tuple[int, float]]) -> tuple[np.ndarray, np.ndarray]:
+    terms, weights = np.array(list(entries)).reshape(-1, 2).T
+    return terms.astype(np.int64), weights
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
@@ -141,7 +158,7 @@ def _fit_logistic(votes: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
         return 0.0, -math.inf
     positives = toxic.sum()
     targets = np.where(toxic, (positives + 1) / (positives + 2), 1 / (len(toxic) - positives + 2))
-    inputs = np.column_stack([votes, np.ones(len(votes))])
+    inputs = np.column_stack([votes - votes.mean(), np.ones(len(votes))])
 
     def loss(curve: np.ndarray) -> float:
         return np.sum(np.logaddexp(0, inputs @ curve) - targets * (inputs @ curve))
@@ -152,7 +169,7 @@ def _fit_logistic(votes: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
         curvature = inputs.T * (chance * (1 - chance)) @ inputs + 1e-9 * np.eye(2)
         step = np.linalg.solve(curvature, inputs.T @ (targets - chance))
         curve = min((curve + step * part for part in (1, 1 / 4, 1 / 32, 0)), key=loss)
-    return curve[0], curve[1]
+    return curve[0], curve[1] - curve[0] * votes.mean()
 
 
 def _examples(texts: DataFrame, labels: DataFrame, max_examples: int, seed: int) -> DataFrame:
@@ -197,23 +214,28 @@ def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _telling_terms(examples: DataFrame, max_terms: int, false_terms: float) -> np.ndarray:
-    """The sorted hashes of the terms that a likelihood-ratio test ties to either label."""
+    """The sorted hashes of the terms that a likelihood-ratio test ties to the toxic label."""
 
-    def distinct_terms(texts: pa.Array) -> tuple:
+    def damped_terms(texts: pa.Array) -> tuple:
         bags = Bags.of(*_terms(texts))
-        return (lists(bags.offsets, bags.elements),)
+        counts = np.minimum(bags.counts, _MAX_REPEATS)
+        return lists(bags.offsets, bags.elements), lists(bags.offsets, counts)
 
-    total, toxic = examples.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
-    if toxic in (0, total):
-        return np.empty(0, np.uint64)
     held, hits = F.col("held"), F.col("hits")
-    tested = materialise(
-        per_text(examples, distinct_terms, "terms array<long>")
-        .select("toxic", F.explode("terms").alias("term"))
+    usage = materialise(
+        per_text(examples, damped_terms, "term array<long>, uses array<int>")
+        .select("toxic", F.inline(F.arrays_zip("term", "uses")))
         .groupBy("term")
-        .agg(F.count("*").alias("held"), F.sum("toxic").alias("hits"))
-        .where(held >= _MIN_EXAMPLES_OF_TERM)
+        .agg(
+            F.count("*").alias("examples"),
+            F.sum("uses").alias("held"),
+            F.sum(F.col("uses") * F.col("toxic")).alias("hits"),
+        )
     )
+    is_tested = F.col("examples") >= _MIN_EXAMPLES_OF_TERM
+    total, toxic, tests = usage.agg(F.sum(held), F.sum(hits), F.count_if(is_tested)).first()
+    if not tests or toxic in (0, total):
+        return np.empty(0, np.uint64)
 
     def surprise(seen: Column, among: Column, labelled: int) -> Column:
         return F.when(seen > 0, 2 * seen * F.log(seen / among * (total / labelled))).otherwise(0.0)
@@ -225,9 +247,10 @@ def _telling_terms(examples: DataFrame, max_terms: int, false_terms: float) -> n
         + surprise(toxic - hits, total - held, toxic)
         + surprise(clean - misses, total - held, clean)
     )
-    level = min(1.0, false_terms / max(tested.count(), 1))
+    level = min(1.0, false_terms / tests)
     strongest = (
-        tested.where(association >= NormalDist().inv_cdf(level / 2) ** 2)
+        usage.where(is_tested & (association >= NormalDist().inv_cdf(level / 2) ** 2))
+        .where(hits / toxic >= misses / clean * _MIN_ODDS_RATIO)
         .orderBy(association.desc(), "term")
         .limit(max_terms)
     )
@@ -235,13 +258,19 @@ def _telling_terms(examples: DataFrame, max_terms: int, false_terms: float) -> n
 
 
 def _count_terms(rows: DataFrame, vocabulary: np.ndarray) -> DataFrame:
-    """Replace ``text`` by the numbers of its ``terms`` in the vocabulary, and their ``counts``."""
+    """Replace ``text`` by the numbers of its ``terms`` in the vocabulary, and their ``counts``.
+
+    The number after the vocabulary stands for any word, and counts at least once.
+    """
 
     def count(texts: pa.Array) -> tuple:
         offsets, hashes = _terms(texts)
         at, number = find_known(hashes, vocabulary)
         bags = Bags.of(np.searchsorted(at, offsets), number)
-        return lists(bags.offsets, bags.elements), lists(bags.offsets, bags.counts)
+        terms = np.insert(bags.elements, bags.offsets[1:], len(vocabulary))
+        counts = np.insert(bags.counts, bags.offsets[1:], np.maximum(np.diff(offsets) // 2, 1))
+        widened = bags.offsets + np.arange(len(offsets))
+        return lists(widened, terms), lists(widened, counts)
 
     return per_text(rows, count, "terms array<int>, counts array<int>")
 
