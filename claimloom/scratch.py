@@ -50,10 +50,18 @@ def materialise(rows: DataFrame) -> DataFrame:
     Unlike a cache, the copy survives the loss of executors, cuts the plan's lineage and lets
     each reader scan only the columns it needs.
     """
+    return _written(rows, scratch_folder(rows.sparkSession, "step"))
+
+
+@contextmanager
+def materialised_for_now(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialise``, for a large copy that is removed at the end of the block."""
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = TemporaryFolder(spark, _shared_root(spark), "step")
+    try:
+        yield _written(rows, folder.path)
+    finally:
+        folder.discard()
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:
@@ -62,10 +70,22 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     Spark would learn the size only after shuffling the other side too, which is the cost to be
     avoided when that side carries long texts. A larger table is joined by a shuffle as usual.
     """
+    stored, is_small = materialise_measured(rows)
+    return F.broadcast(stored) if is_small else stored
+
+
+def materialise_measured(rows: DataFrame) -> tuple[DataFrame, bool]:
+    """The materialised ``rows``, and whether they are small enough to broadcast."""
     measured = Observation()
     sizes = (_bytes_in_memory(rows[column.name], column.dataType) for column in rows.schema)
-    stored = materialise(rows.observe(measured, F.sum(sum(sizes, _HASH_ENTRY_BYTES)).alias("bytes")))
-    return F.broadcast(stored) if (measured.get["bytes"] or 0) <= MAX_BROADCAST_BYTES else stored
+    total = F.sum(sum(sizes, _HASH_ENTRY_BYTES)).alias("bytes")
+    stored = materialise(rows.observe(measured, total))
+    return stored, (measured.get["bytes"] or 0) <= MAX_BROADCAST_BYTES
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
 def _bytes_in_memory(value: Column, kind: DataType) -> Column:
