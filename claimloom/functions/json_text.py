@@ -1,23 +1,20 @@
-"""Expressions on JSON text and on parsed JSON values."""
+"""Expressions on JSON text and on parsed JSON values.
+
+Parts of a text are cut out verbatim, since parsing and printing it would change key order and
+digits. The text is split after each bracket outside its strings, and one pass over the pieces
+counts the depth, so nesting has no limit.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # All quantifiers are possessive, so matching is one linear scan however long the text is.
 _STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
-_PLAIN = r'[^"\[\]{}]'
-_UP_TO_FRACTION = rf'\G((?:[^"\d-]++|{_STRING}|-?\d++(?![.eE]))*+)'
-_FRACTION = r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?!\s*:)"
-
-
-def _container(depth: int) -> str:
-    """A pattern for an array or object that is nested at most ``depth`` levels deep."""
-    inner = f"{_STRING}|{_container(depth - 1)}" if depth > 1 else _STRING
-    return rf"[\[{{]{_PLAIN}*+(?:(?:{inner}){_PLAIN}*+)*+[\]}}]"
-
-
-_CONTAINER = _container(12)
-_ANY_PART = f"{_STRING}|{_CONTAINER}|{_PLAIN}++"
+_UP_TO_NUMBER = rf'\G((?:[^"\d-]++|{_STRING})*+)'
+_NUMBER = r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?!\s*:)"
+_BRACKETS = r"\[\]{}"
 
 
 def member(variant: Column | str, key: str, as_type: str = "variant") -> Column:
@@ -28,34 +25,103 @@ def member(variant: Column | str, key: str, as_type: str = "variant") -> Column:
     return F.try_variant_get(variant, f"$.{key}", as_type)
 
 
-def quote_fractions(text: Column) -> Column:
-    """JSON text with every number that is not an integer turned into a string of its digits."""
-    return F.regexp_replace(text, _UP_TO_FRACTION + _FRACTION, '$1"$2"')
+def quote_numbers(text: Column) -> Column:
+    """JSON text with every number turned into a string of its characters."""
+    return F.regexp_replace(text, _UP_TO_NUMBER + _NUMBER, '$1"$2"')
 
 
 def array_text(text: Column, key: str) -> Column:
-    """The text of the array under ``key`` in a well-formed JSON object, cut out verbatim.
+    """The text of the last array under ``key`` in a well-formed JSON object, else null."""
 
-    That is faster than parsing and printing it, and keeps key order and digits. Arrays nested
-    too deeply for the pattern are printed after all, which still keeps their value.
-    """
-    whole = rf'^\s*+\{{(?:"{key}"\s*+:\s*+({_CONTAINER})|{_ANY_PART})*+\}}'
-    verbatim = F.get(F.array_remove(F.regexp_extract_all(text, F.lit(whole), 1), ""), 0)
-    return F.coalesce(verbatim, F.to_json(member(F.try_parse_json(text), key)))
+    def cut(pieces: Column, at: Column) -> Column:
+        inside = F.slice(pieces, at.opened + 1, at.closed - at.opened)
+        return F.concat(F.lit("["), F.array_join(inside, ""))
+
+    return _find_array(text, key, cut)
 
 
 def closed_after_last_element(text: Column, key: str) -> Column:
     """A cut-off JSON object, ended after the last whole object in its array under ``key``.
 
-    Text that breaks off before that array stays malformed.
+    Text that breaks off before that array gives null.
     """
-    opening = rf'"{key}"\s*+:\s*+\['
-    elements = rf"(?:\s*+,?\s*+(?:{_CONTAINER}|null))*+"
-    intact = rf"^\s*+\{{(?:(?!{opening})(?:{_ANY_PART}))*+{opening}{elements}"
-    return F.concat(F.regexp_extract(text, intact, 0), F.lit("]}"))
+
+    def close(pieces: Column, at: Column) -> Column:
+        return F.concat(F.array_join(F.slice(pieces, 1, at.whole), ""), F.lit("]}"))
+
+    return _find_array(text, key, close)
+
+
+def element_texts(array: Column) -> Column:
+    """The text of each element in the text of a well-formed, non-empty JSON array."""
+
+    def split(pieces: Column) -> Column:
+        def step(at: Column, piece: Column) -> Column:
+            ends_element = (at.depth == 1) & (_depth_change(piece) <= 0)
+            ends = F.when(ends_element, F.array_append(at.ends, at.read + 1)).otherwise(at.ends)
+            return _state(read=at.read + 1, depth=at.depth + _depth_change(piece), ends=ends)
+
+        def element(after: Column, end: Column) -> Column:
+            joined = F.array_join(F.slice(pieces, after + 1, end - after), "")
+            return F.btrim(F.left(joined, F.length(joined) - 1), F.lit(" \t\r\n"))
+
+        def elements(at: Column) -> Column:
+            count = F.size(at.ends) - 1
+            return F.zip_with(F.slice(at.ends, 1, count), F.slice(at.ends, 2, count), element)
+
+        return F.aggregate(pieces, _state(read=0, depth=0, ends=[1]), step, elements)
+
+    return _with_pieces(array, f",{_BRACKETS}", split)
 
 
 def with_last_member(object_text: Column, key: str, value_text: Column) -> Column:
     """The text of a compact, non-empty JSON object with one more member at its end."""
     reopened = F.regexp_replace(object_text, r"\}\z", f',"{key}":')
     return F.concat(reopened, value_text, F.lit("}"))
+
+
+def _find_array(text: Column, key: str, use: Callable[[Column, Column], Column]) -> Column:
+    """Call ``use`` with the text's pieces and the numbers, from 1, of three of them.
+
+    ``opened`` and ``closed`` end with the brackets of the array under ``key``, and ``whole`` is
+    the last one after which an element could begin.
+    """
+    spellings = "".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in key)
+    opening = rf'(?:^|,)\s*+"{spellings}"\s*+:\s*+\[\z'
+
+    def step(at: Column, piece: Column) -> Column:
+        read, depth = at.read + 1, at.depth + _depth_change(piece)
+        inside = at.opened.isNotNull() & at.closed.isNull()
+        begun = _state(read=read, depth=2, opened=read, whole=read, closed=None)
+        return F.when((at.depth == 1) & piece.rlike(opening), begun).otherwise(
+            _state(
+                read=read,
+                depth=depth,
+                opened=at.opened,
+                whole=F.when(inside & (depth == 2), read).otherwise(at.whole),
+                closed=F.when(inside & (depth == 1), read).otherwise(at.closed),
+            )
+        )
+
+    def scan(pieces: Column) -> Column:
+        start = _state(read=0, depth=0, opened=None, whole=None, closed=None)
+        return F.aggregate(pieces, start, step, lambda at: use(pieces, at))
+
+    return _with_pieces(text, _BRACKETS, scan)
+
+
+def _with_pieces(text: Column, marks: str, use: Callable[[Column], Column]) -> Column:
+    """Split a text once, after each of the ``marks`` outside its strings, and use the pieces."""
+    piece = rf'\G(?:[^"{marks}]++|{_STRING})*+[{marks}]'
+    return F.transform(F.array(F.regexp_extract_all(text, F.lit(piece), 0)), use)[0]
+
+
+def _depth_change(piece: Column) -> Column:
+    opens = piece.endswith("{") | piece.endswith("[")
+    return F.when(opens, 1).when(piece.endswith(","), 0).otherwise(-1)
+
+
+def _state(**fields: Column | int | list[int] | None) -> Column:
+    values = {name: F.lit(value) for name, value in fields.items()}
+    values |= {name: F.lit(None).cast("int") for name, value in fields.items() if value is None}
+    return F.struct(*(value.alias(name) for name, value in values.items()))

@@ -5,9 +5,7 @@ of ``file_id``, ``object_key``, ``source_date``, ``stored_at`` and ``body_text``
 envelope, in batch or streaming.
 """
 
-import operator
 from collections.abc import Sequence
-from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +16,7 @@ from claimloom.operators.json_objects import body_member, with_json_body, with_t
 from claimloom.schemas import AMOUNT, CLAIM_ID, LEGACY_KEYS, RAW_FIELDS
 
 
-def envelope_type(fields: Sequence[str] = RAW_FIELDS) -> str:
+def envelope_members(fields: Sequence[str] = RAW_FIELDS) -> str:
     """The one schema of clearinghouse and hospital envelopes, with the given claim fields.
 
     Everything is read as text, so one badly typed value never costs a claim, and a field that
@@ -26,8 +24,8 @@ def envelope_type(fields: Sequence[str] = RAW_FIELDS) -> str:
     """
     claim = ", ".join(f"{key}: string" for key in _json_keys(fields))
     return (
-        "struct<provider: string, hospital: string, api_version: string, fetched_at: string, "
-        f"page: string, record_count: string, claims: array<struct<{claim}>>>"
+        "provider: string, hospital: string, api_version: string, fetched_at: string, "
+        f"page: string, record_count: string, claims: array<struct<{claim}>>"
     )
 
 
@@ -36,8 +34,7 @@ def parse_envelopes(files: DataFrame, fields: Sequence[str] = RAW_FIELDS) -> Dat
 
     Naming only the claim ``fields`` that are needed lets the parser skip the others.
     """
-    may_be_inexact = partial(_may_have_lost_digits, fields)
-    return with_typed_object(files, "envelope", envelope_type(fields), may_be_inexact)
+    return with_typed_object(files, "envelope", envelope_members(fields), _may_lose_digits(fields))
 
 
 def flatten_claims(files: DataFrame, fields: Sequence[str] = RAW_FIELDS) -> DataFrame:
@@ -114,21 +111,18 @@ def _json_keys(fields: Sequence[str]) -> list[str]:
     return [*fields, *(LEGACY_KEYS[field] for field in fields if field in LEGACY_KEYS)]
 
 
-def _may_have_lost_digits(fields: Sequence[str], envelope: Column) -> Column:
-    """Whether reading this envelope's fractions as doubles may have changed a value.
+def _may_lose_digits(fields: Sequence[str]) -> Column:
+    """Whether the text has a bare number that printing its value would change for these fields.
 
-    The code 250.10 would become 250.1. An amount keeps its cents unless it lies a hair below
-    half a cent. Plain searches come first, as they spare nearly all texts the patterns.
+    The code 250.10 would become 250.1, and the id -0 would become 0. An amount keeps its cents
+    unless it lies a hair below half a cent. A key that is set off by a space, or has an escaped
+    letter, could be any key.
     """
-
-    def has_fraction(values: Column) -> Column:
-        lines = F.concat_ws("\n", values)
-        return lines.contains(".") & lines.rlike(r"(?m)^-?\d++\.")
-
-    text_keys = _json_keys([field for field in fields if field != AMOUNT])
-    signs = [has_fraction(envelope["claims"][key]) for key in text_keys]
+    body = F.col("body_text")
+    keys = ["provider", "hospital", *_json_keys([field for field in fields if field != AMOUNT])]
+    after_key = "|".join([r"\s:", *(f'"{key}":' for key in keys)])
+    doubtful = body.rlike(rf":(?=\s*+(?:-0|-?\d++[.eE]))(?<={after_key})")
+    doubtful |= body.contains(r"\u00") & body.rlike(r"\\u00[4-7]")
     if AMOUNT in fields:
-        body = F.col("body_text")
-        signs.append(body.contains("4999") & body.rlike(r"\.\d*?4999"))
-    sender = F.coalesce(envelope["provider"], envelope["hospital"])
-    return reduce(operator.or_, signs, has_fraction(sender))
+        doubtful |= body.contains("4999") & body.rlike(r"\.\d*?4999")
+    return doubtful

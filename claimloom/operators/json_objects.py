@@ -1,21 +1,23 @@
 """Strict parsing of text that should hold exactly one JSON object.
 
 Spark's parsers stop after the first value and ignore what follows. The text is therefore parsed
-as the first element of a two-element array, which only a single complete value leaves intact.
+as the first element of an array whose second element is a seal. Senders cannot know the seal, so
+only a single complete value leaves it in its place.
 """
 
-from collections.abc import Callable
+import uuid
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.functions.json_text import member, quote_fractions
+from claimloom.functions.json_text import member, quote_numbers
 
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "rejected",
 }
+_SEAL = f"seal_{uuid.uuid4().hex}"
 
 
 def with_json_body(rows: DataFrame) -> DataFrame:
@@ -24,43 +26,40 @@ def with_json_body(rows: DataFrame) -> DataFrame:
     It keeps unknown members and their types. Read them with ``body_member``.
     """
     text, parsed = F.col("body_text"), F.col("_parsed")
-    second, third = member(parsed, "items[1]"), member(parsed, "items[2]")
-    is_object = text.rlike(r"^\s*\{") & second.isNotNull() & third.isNull()
-    rows = rows.withColumn("_parsed", F.try_parse_json(_wrap(text)))
-    return _compute_once(rows, "body", F.when(is_object, parsed)).drop("_parsed")
+    rows = rows.withColumn("_parsed", F.when(text.rlike(r"^\s*\{"), F.try_parse_json(_wrap(text))))
+    is_sealed = member(parsed, f"{_SEAL}[1].{_SEAL}", "boolean")
+    return _compute_once(rows, "body", F.when(is_sealed, parsed)).drop("_parsed")
 
 
 def body_member(key: str, as_type: str = "variant") -> Column:
     """A member of ``body``, as ``member`` reads it. The body stays wrapped, which saves a copy."""
-    return member("body", f"items[0].{key}", as_type)
+    return member("body", f"{_SEAL}[0].{key}", as_type)
 
 
-def with_typed_object(
-    rows: DataFrame, name: str, struct_type: str, may_be_inexact: Callable[[Column], Column]
-) -> DataFrame:
+def with_typed_object(rows: DataFrame, name: str, members: str, may_be_inexact: Column) -> DataFrame:
     """Add column ``name``: the object in ``body_text`` as a struct, null for any other text.
 
-    Keys are case-sensitive, and a member of the wrong shape becomes null without harming its
-    neighbours.
+    ``members`` declares the struct's fields. Keys are case-sensitive, and a member of the wrong
+    shape becomes null without harming its neighbours.
 
     ``from_json`` is the fastest parser, but it cannot tell a wrong shape from broken syntax, and
-    it passes fractions through a double. The few texts that it rejects, or whose result
-    ``may_be_inexact``, get a second reading that keeps every number's digits.
+    it reprints numbers. The few texts that it rejects, or whose numbers ``may_be_inexact``, get
+    a second reading that keeps every number's characters.
     """
     text, quick, values = F.col("body_text"), F.col("_quick"), F.col("_values")
-    quick_type = f"struct<items: array<{struct_type}>, rejected: string>"
-    with_digits = F.try_parse_json(_wrap(quote_fractions(text)))
-    careful = member(with_digits, "items", f"array<{struct_type}>")
-    doubtful = quick["rejected"].isNotNull() | may_be_inexact(F.get(quick["items"], 0))
+    items = f"array<struct<{members}, {_SEAL}: boolean>>"
+    quick_type = f"struct<{_SEAL}: {items}, rejected: string>"
+    careful = member(F.try_parse_json(_wrap(quote_numbers(text))), _SEAL, items)
+    doubtful = quick["rejected"].isNotNull() | may_be_inexact
     parsed = rows.withColumn("_quick", F.from_json(_wrap(text), quick_type, _STRICT)).withColumn(
-        "_values", F.when(doubtful, careful).otherwise(quick["items"])
+        "_values", F.when(doubtful, careful).otherwise(quick[_SEAL])
     )
-    whole = F.when(F.array_size(values) == 2, values[0])
+    whole = F.when(F.get(values, 1)[_SEAL], values[0])
     return _compute_once(parsed, name, whole).drop("_quick", "_values")
 
 
 def _wrap(text: Column) -> Column:
-    return F.concat(F.lit('{"items":['), text, F.lit(",null]}"))
+    return F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
 
 
 def _compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
