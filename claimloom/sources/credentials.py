@@ -71,9 +71,12 @@ class OAuthClient:
         if not reply.ok:
             raise AuthenticationError(f"token request failed: {reply.error or reply.status}")
         try:
-            return {"Authorization": f"Bearer {json.loads(reply.text)['access_token']}"}
+            token = json.loads(reply.text)["access_token"]
         except (ValueError, KeyError, TypeError):
-            raise AuthenticationError("the token endpoint sent no token") from None
+            token = None
+        if not token:
+            raise AuthenticationError("the token endpoint sent no token")
+        return {"Authorization": f"Bearer {token}"}
 
 
 _SCHEMES = {"api_key": ApiKey, "basic": BasicAuth, "oauth2": OAuthClient}

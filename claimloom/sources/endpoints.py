@@ -64,22 +64,28 @@ def pull_feeds(
     Responses are stored before anything reads them, so the endpoints are asked once however
     often the result is used, and not at all when a finished ``run_id`` is retried.
     """
-    spark = fetches.sparkSession
+    # The rows are tiny and the work is waiting, so partitions follow cores rather than bytes.
+    tasks = fetches.sparkSession.sparkContext.defaultParallelism
+    requests = request_windows(fetches, sources).repartitionByRange(tasks, "fetch_id")
+    return record_responses(requests, lambda fetch: client, responses_folder, run_id)
+
+
+def record_responses(
+    requests: DataFrame,
+    client_for: Callable[[dict[str, Any]], FeedClient],
+    responses_folder: str,
+    run_id: str,
+) -> DataFrame:
+    """Like ``pull_feeds``, for rows of ``request_windows`` that each choose their client."""
 
     def pull_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader = _PageReader(client)
-        for batch in batches:
-            for fetch in batch.to_pylist():
-                for response in reader.responses(fetch):
-                    yield pa.RecordBatch.from_pylist([response], _RESPONSE)
+        fetches = (fetch for batch in batches for fetch in batch.to_pylist())
+        for client, its_fetches in itertools.groupby(fetches, client_for):
+            reader = _PageReader(client)
+            for response in itertools.chain.from_iterable(map(reader.responses, its_fetches)):
+                yield pa.RecordBatch.from_pylist([response], _RESPONSE)
 
-    # The rows are tiny and the work is waiting, so partitions follow cores rather than bytes.
-    requests = (
-        request_windows(fetches, sources)
-        .repartitionByRange(spark.sparkContext.defaultParallelism, "fetch_id")
-        .sortWithinPartitions("fetch_id")
-    )
-    recorded = Table(spark, responses_folder)
+    recorded = Table(requests.sparkSession, responses_folder)
     recorded.append(requests.mapInArrow(pull_partition, from_arrow_schema(_RESPONSE)), Load(run_id))
     return recorded.read_load(run_id)
 

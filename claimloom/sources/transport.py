@@ -1,13 +1,28 @@
 """Sending one HTTP request to a feed endpoint, with time limits and retries."""
 
+import codecs
 import http.client
+import re
 import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Mapping
+from contextlib import suppress
 from dataclasses import dataclass, field
 from http import HTTPStatus
 
+# The encodings that the first bytes give away: byte order marks, and "<" in UTF-16.
+_SIGNATURES = {
+    codecs.BOM_UTF8: "utf-8-sig",
+    codecs.BOM_UTF32_LE: "utf-32",
+    codecs.BOM_UTF32_BE: "utf-32",
+    codecs.BOM_UTF16_LE: "utf-16",
+    codecs.BOM_UTF16_BE: "utf-16",
+    b"<\0": "utf-16-le",
+    b"\0<": "utf-16-be",
+}
+_XML_DECLARATION = re.compile(rb"""\s*<\?xml\s[^>]*?encoding\s*=\s*["']([\w.-]+)""")
+
 
 @dataclass(frozen=True)
 class Request:
@@ -52,17 +67,32 @@ def http_transport(request: Request) -> Reply:
             # Credentials must not follow a redirect to another host.
             outgoing.add_unredirected_header(name, value)
         with urllib.request.urlopen(outgoing, timeout=request.timeout) as answer:
-            charset = answer.headers.get_content_charset("utf-8")
-            return Reply(answer.status, answer.read().decode(charset))
+            charset = answer.headers.get_content_charset()
+            return Reply(answer.status, decode_body(answer.read(), charset))
     except urllib.error.HTTPError as refusal:
         return Reply(refusal.code, error=f"HTTP {refusal.code} {refusal.reason}")
     except (OSError, http.client.HTTPException) as failure:
         return Reply(None, error=f"{type(failure).__name__}: {failure}")
-    except (ValueError, LookupError) as failure:
+    except ValueError as failure:
         # The message may quote a header, and so a secret.
         return Reply(None, error=f"unusable request or answer ({type(failure).__name__})")
 
 
+def decode_body(body: bytes, charset: str | None = None) -> str | None:
+    """The text of a body, or None if no encoding fits, which makes it a malformed page.
+
+    Tried in turn are its byte order mark, the HTTP ``charset``, its XML declaration and UTF-8.
+    """
+    marked = [name for signature, name in _SIGNATURES.items() if body.startswith(signature)]
+    declared = _XML_DECLARATION.match(body)
+    # A declaration that can be read as ASCII is not in a wide encoding, whatever it says.
+    narrow = declared and not re.match(rb"(?i)utf-?(16|32)", declared[1])
+    for encoding in filter(None, [*marked, charset, narrow and declared[1].decode(), "utf-8"]):
+        with suppress(UnicodeError, LookupError):
+            return body.decode(encoding)
+    return None
+
+
 def with_retries(transport: Transport, retries: int, first_wait_seconds: float) -> Transport:
     """A transport that repeats passing failures, waiting twice as long each time."""
 

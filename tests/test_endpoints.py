@@ -14,6 +14,7 @@ import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
+from claimloom.functions.xml_claims import claim_elements
 from claimloom.operators.registry import plan_fetches
 from claimloom.sources.credentials import (
     ApiKey,
@@ -23,7 +24,7 @@ from claimloom.sources.credentials import (
     mounted_secrets,
 )
 from claimloom.sources.endpoints import FeedClient, PullLimits, pull_feeds
-from claimloom.sources.transport import Reply, Request, http_transport, with_retries
+from claimloom.sources.transport import Reply, Request, decode_body, http_transport, with_retries
 from tests.support import at, frame, source_row, values
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -172,3 +173,35 @@ def test_network_failures_become_replies(monkeypatch):
         Reply(None, error="TimeoutError: timed out"),
         Reply(410, error="HTTP 410 Gone"),
     ]
+
+
+@pytest.mark.parametrize(
+    ("declared", "written_in", "charset"),
+    [
+        ("ISO-8859-1", "iso-8859-1", None),
+        ("windows-1252", "cp1252", None),
+        ("UTF-8", "iso-8859-1", "iso-8859-1"),
+        ("UTF-8", "utf-8-sig", "iso-8859-1"),
+        ("UTF-16", "utf-16", None),
+        ("UTF-16", "utf-16-be", None),
+        ("UTF-16", "utf-8", None),
+        ("no-such-encoding", "utf-8", "nor-this"),
+    ],
+)
+def test_xml_is_pulled_in_its_own_encoding(spark, monkeypatch, declared, written_in, charset):
+    text = f'<?xml version="1.0" encoding="{declared}"?><C><Claim><ClaimID>é</ClaimID></Claim></C>'
+    headers = Message()
+    headers.add_header("Content-Type", "text/xml", **({"charset": charset} if charset else {}))
+    answer = urllib.response.addinfourl(io.BytesIO(text.encode(written_in)), headers, "", 200)
+    monkeypatch.setattr(urllib.request, "urlopen", lambda outgoing, timeout: answer)
+    assert http_transport(Request("https://old.example", 9)) == Reply(200, text)
+    assert spark.range(1).select(claim_elements(F.lit(text))[0][0]).first()[0] == "é"
+
+
+def test_a_body_in_no_usable_encoding_has_no_text():
+    assert decode_body('<?xml version="1.0" encoding="UTF-8"?><é/>'.encode("iso-8859-1")) is None
+
+
+def test_a_null_token_is_no_token():
+    with pytest.raises(AuthenticationError, match="no token"):
+        CREDENTIALS["WARD"].headers(lambda request: Reply(200, '{"access_token": null}'))
