@@ -1,6 +1,6 @@
 """Claims under different ids that probably bill the same service.
 
-Two claims of one provider *match* if their service dates are at most a week apart and they have
+Two claims of one provider *match* if their service dates are only days apart and they have
 
 * the same member and procedures (the amount was changed or the date shifted), or
 * the same member and amount (the codes were edited), or
@@ -8,10 +8,10 @@ Two claims of one provider *match* if their service dates are at most a week apa
 * the same procedures and amount, and members that are equal after deleting at most one character
   from each (a wrong, missing, extra or swapped character).
 
-Each rule is an equality of signatures, so claims are never compared pair by pair. Under every
-signature they are lined up by date, and each is paired with the one before it. That takes a
-bounded number of pairs per claim and loses nothing: any two matching claims are connected by
-such pairs and share a ``case_id``.
+Each rule is an equality of signatures, which spell out the compared values rather than hash them,
+so a link is always a true match. Under every signature the claims are lined up by date, and each
+is linked to the one before it. That takes a bounded number of links per claim and loses nothing:
+any two matching claims are connected by such links, and so belong to one *case*.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -24,45 +24,68 @@ from claimloom.operators.skew import AddNeighbours, join_per_key, scan_in_order
 from claimloom.schemas import AMOUNT, CLAIM_ID
 from claimloom.scratch import materialise
 
-MAX_DAYS_APART = 7
-
 # How much each kind of similarity counts towards the score. They add up to 1.
 WEIGHTS = {"member": 0.25, "date": 0.25, "procedure": 0.2, "diagnosis": 0.15, "amount": 0.15}
 
 
-def near_duplicates(current: DataFrame) -> DataFrame:
-    """Scored pairs of matching current claims, the earlier service first.
+def near_duplicates(current: DataFrame, max_days_apart: int = 7) -> DataFrame:
+    """One row for every current claim that matches another, with two scored partners.
 
-    Each similarity and the ``score``, their weighted mean, run from 0 to 1. ``case_id`` is the
-    lowest id among all claims that pairs connect.
+    ``case_id`` is the case's lowest id, and ``case_score`` compares the claim with that one.
+    ``closest_id`` is the best-scoring partner among the claims linked to it and the case's claims
+    with the next lower and next higher amount; ``score``, ``days_apart`` and the similarities
+    describe that pair. Similarities and scores, their weighted means, run from 0 to 1.
     """
     claims = materialise(_comparable(current))
     signatures = materialise(
         _same_member_signatures(claims).unionByName(_mistyped_member_signatures(claims))
     )
-    pairs = materialise(scan_in_order(signatures, "signature", _pair_with_previous).distinct())
-    cases = lowest_connected(pairs, "earlier_id", "later_id").toDF("later_id", "case_id")
 
-    def side(name: str) -> DataFrame:
-        return claims.select(F.col("id").alias(f"{name}_id"), F.struct("*").alias(name))
+    def link_by_date(rows: DataFrame, add_neighbours: AddNeighbours) -> DataFrame:
+        lined_up = add_neighbours(rows, ["day", "id"], F.struct("id", "day"))
+        close = lined_up.where(F.datediff("day", "previous.day") <= max_days_apart)
+        return close.select("id", F.col("previous.id").alias("other_id"))
 
-    similarities = _similarities(F.col("earlier"), F.col("later"))
-    score = sum(similarities[name] * weight for name, weight in WEIGHTS.items())
+    links = materialise(scan_in_order(signatures, "signature", link_by_date).distinct())
+    cases = lowest_connected(links, "id", "other_id").select(
+        F.explode(F.array("child", "parent")).alias("id"), F.col("parent").alias("case_id")
+    )
+    members = materialise(claims.join(cases.distinct(), "id"))
+    by_amount = scan_in_order(members.select("case_id", "id", "amount"), "case_id", _pair_by_amount)
+    return _score_partners(members, links.union(by_amount), max_days_apart)
+
+
+def _score_partners(members: DataFrame, pairs: DataFrame, max_days_apart: int) -> DataFrame:
+    turned = F.struct(F.col("other_id").alias("id"), F.col("id").alias("other_id"))
+    partners = pairs.select(F.inline(F.array(F.struct("id", "other_id"), turned)))
+    partners = partners.union(members.select("id", "case_id")).distinct()
+    own = members.select("id", "case_id", F.struct("*").alias("own"))
+    others = members.select(F.col("id").alias("other_id"), F.struct("*").alias("other"))
+
+    similarities = _similarities(F.col("own"), F.col("other"), max_days_apart)
+    score = F.round(sum(similarities[name] * weight for name, weight in WEIGHTS.items()), 6)
+    comparison = F.struct(
+        (-score).alias("order"),
+        F.col("other_id").alias("closest_id"),
+        score.alias("score"),
+        F.abs(F.datediff("own.day", "other.day")).alias("days_apart"),
+        *(value.alias(f"{name}_similarity") for name, value in similarities.items()),
+    )
+    is_itself = F.col("other_id") == F.col("id")
+    case_score = F.when(is_itself, 1.0).when(F.col("other_id") == F.col("case_id"), score)
     return (
-        pairs.join(side("earlier"), "earlier_id")
-        .join(side("later"), "later_id")
-        .join(cases, "later_id", "left")
-        .select(
-            "earlier_id",
-            "later_id",
-            F.coalesce("case_id", "later_id").alias("case_id"),
-            F.round(score, 6).alias("score"),
-            F.datediff("later.day", "earlier.day").alias("days_apart"),
-            *(value.alias(f"{name}_similarity") for name, value in similarities.items()),
-        )
+        join_per_key(partners.join(own, "id"), others, ["other_id"])
+        .groupBy(F.col("id").alias(CLAIM_ID), "case_id")
+        .agg(F.max(case_score).alias("case_score"), F.min(F.when(~is_itself, comparison)).alias("best"))
+        .select(CLAIM_ID, "case_id", "case_score", "best.*")
+        .drop("order")
     )
 
 
+def _signature(*values: Column | str) -> Column:
+    return F.to_json(F.struct(*values))
+
+
 def _comparable(current: DataFrame) -> DataFrame:
     return (
         current.where(~is_placeholder(CLAIM_ID))
@@ -88,7 +111,7 @@ def _same_member_signatures(claims: DataFrame) -> DataFrame:
         "diagnoses": F.array_size("diagnoses") > 0,
     }
     signatures = (
-        F.when(is_known, F.xxhash64(F.lit(name), "provider", "member", name))
+        F.when(is_known, _signature("provider", "member", name))
         for name, is_known in known.items()
     )
     return claims.select("id", "day", F.explode(F.array(*signatures)).alias("signature")).dropna()
@@ -97,43 +120,40 @@ def _same_member_signatures(claims: DataFrame) -> DataFrame:
 def _mistyped_member_signatures(claims: DataFrame) -> DataFrame:
     """One signature per character of the member, but only for bills that several members got."""
     bills = claims.where((F.array_size("procedures") > 0) & F.col("amount").isNotNull()).select(
-        "id", "day", "member", F.xxhash64("provider", "procedures", "amount").alias("bill")
+        "id", "day", "member", _signature("provider", "procedures", "amount").alias("bill")
     )
     shared = (
         bills.groupBy("bill")
-        .agg((F.min(F.xxhash64("member")) != F.max(F.xxhash64("member"))).alias("shared"))
+        .agg((F.min("member") != F.max("member")).alias("shared"))
         .where("shared")
     )
     # The position after the last character deletes nothing.
     signatures = F.transform(
         F.sequence(F.lit(1), F.length("member") + 1),
-        lambda at: F.xxhash64("bill", F.overlay("member", F.lit(""), at, 1)),
+        lambda at: F.concat("bill", F.overlay("member", F.lit(""), at, 1)),
     )
     return join_per_key(bills, shared, ["bill"], "left_semi").select(
         "id", "day", F.explode(F.array_distinct(signatures)).alias("signature")
     )
 
 
-def _pair_with_previous(signatures: DataFrame, add_neighbours: AddNeighbours) -> DataFrame:
-    return (
-        add_neighbours(signatures, ["day", "id"], F.struct("id", "day"))
-        .where(F.datediff("day", "previous.day") <= MAX_DAYS_APART)
-        .select(F.col("previous.id").alias("earlier_id"), F.col("id").alias("later_id"))
-    )
+def _pair_by_amount(members: DataFrame, add_neighbours: AddNeighbours) -> DataFrame:
+    lined_up = add_neighbours(members, ["amount", "id"], F.col("id"))
+    return lined_up.select("id", F.col("previous").alias("other_id")).dropna()
 
 
-def _similarities(earlier: Column, later: Column) -> dict[str, Column]:
+def _similarities(one: Column, other: Column, max_days_apart: int) -> dict[str, Column]:
     """How alike two claims are in each respect; one half where there is nothing to compare."""
 
     def overlap(codes: str) -> Column:
-        shared = F.array_size(F.array_intersect(earlier[codes], later[codes]))
-        return F.try_divide(shared, F.array_size(F.array_union(earlier[codes], later[codes])))
+        shared = F.array_size(F.array_intersect(one[codes], other[codes]))
+        return F.try_divide(shared, F.array_size(F.array_union(one[codes], other[codes])))
 
-    first, second = earlier["amount"].cast("double"), later["amount"].cast("double")
+    first, second = one["amount"].cast("double"), other["amount"].cast("double")
     amount_gap = F.abs(first - second) / F.greatest(F.abs(first), F.abs(second))
     similarities = {
-        "member": 1 / (1 + F.levenshtein(earlier["member"], later["member"]) / 2),
-        "date": 1 - F.datediff(later["day"], earlier["day"]) / (MAX_DAYS_APART + 1),
+        "member": 1 / (1 + F.levenshtein(one["member"], other["member"]) / 2),
+        "date": 1 - F.abs(F.datediff(one["day"], other["day"])) / (max_days_apart + 1),
         "procedure": overlap("procedures"),
         "diagnosis": overlap("diagnoses"),
         "amount": F.when(amount_gap > 1, 0.0).otherwise(1 - amount_gap),

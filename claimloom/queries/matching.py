@@ -6,6 +6,7 @@ from claimloom.matching.groups import claim_clusters, member_groups, same_servic
 from claimloom.matching.near_duplicates import near_duplicates
 from claimloom.operators.versions import latest_claims
 from claimloom.queries import sql_parts as sql
+from claimloom.schemas import CLAIM_ID
 from claimloom.sources.datasets import Dataset
 
 # Follows a table ``pairs`` of items and links, and yields ``labelled``: each item's lowest kin.
@@ -80,7 +81,17 @@ FROM labelled JOIN policies USING (lowest)
 
 
 def near_duplicate_matching(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scored pairs of staged or waiting claims that probably bill the same service."""
+    """Each staged or waiting claim that probably bills another's service, with scored partners."""
+    return near_duplicates(latest_claims(_known_rows(Dataset(spark, data_dir))))
+
+
+def rebilled_claim_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each claim that was keyed in again, with its case and closest partner, or nulls if none."""
     data = Dataset(spark, data_dir)
-    rows = data.staged().unionByName(data.processed().drop("source_date"))
-    return near_duplicates(latest_claims(rows))
+    rebilled = data.read("rebilled_claims")
+    matched = near_duplicates(latest_claims(_known_rows(data).unionByName(rebilled)))
+    return rebilled.select(CLAIM_ID).distinct().join(matched, CLAIM_ID, "left")
+
+
+def _known_rows(data: Dataset) -> DataFrame:
+    return data.staged().unionByName(data.processed().drop("source_date"))

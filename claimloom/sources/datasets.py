@@ -23,6 +23,7 @@ TABLE_SCHEMAS = {
     ),
     "processed_claims": PROCESSED,
     "staged_claims": STAGED,
+    "rebilled_claims": STAGED,
 }
 
 STREAM_OPTIONS = {

@@ -53,6 +53,7 @@ SCHEMAS = {
         }
     ),
     "staged_claims": to_arrow_schema(STAGED),
+    "rebilled_claims": to_arrow_schema(STAGED),
     "processed_claims": to_arrow_schema(STAGED).append(pa.field("source_date", pa.date32())),
 }
 
@@ -116,6 +117,12 @@ def numbered_claims(count: int, prefix: str = "C") -> list[dict]:
     return [{"claim_submission_id": f"{prefix}{number}"} for number in range(count)]
 
 
+def nested_claims(depth: int) -> str:
+    """The text of claims with numbers that reprinting would change, and one deep unknown field."""
+    deep = "[" * depth + "0.50" + "]" * depth
+    return f'[{{"ClaimID":1.10, "diagnosis_codes":250.10,"z":1e400}}, {{"x": {deep}}}]'
+
+
 def frame(spark, table: str, records: list[dict]) -> DataFrame:
     """Records as a DataFrame shaped like one of the tables; missing values are null."""
     return spark.createDataFrame(pa.Table.from_pylist(records, SCHEMAS[table]))

@@ -7,10 +7,10 @@ import pytest
 
 from claimloom.matching.near_duplicates import near_duplicates
 from claimloom.operators import skew
-from claimloom.queries.matching import near_duplicate_matching
-from claimloom.schemas import AMOUNT
+from claimloom.queries.matching import near_duplicate_matching, rebilled_claim_matching
+from claimloom.schemas import AMOUNT, CLAIM_ID
 from tests import naive
-from tests.support import day, frame, staged_row, table_rows, values
+from tests.support import add_rows, day, frame, staged_row, table_rows, values
 
 SERVICE = {
     "provider_npi": "0012",
@@ -47,17 +47,49 @@ def is_match(a: dict, b: dict) -> bool:
     return mistyped and same_amount and same_codes("procedure_codes")
 
 
-def test_pairs_are_matches_and_every_match_lies_within_a_case(spark, data_dir):
+def test_cases_are_exactly_what_chains_of_matches_connect(spark, data_dir):
     records = table_rows(data_dir, "staged_claims") + table_rows(data_dir, "processed_claims")
     current = naive.latest_by_id(records)
     ids = sorted(name for name in current if name.strip(" ").upper() not in ("", "PENDING"))
     matches = {(a, b) for a, b in combinations(ids, 2) if is_match(current[a], current[b])}
 
-    found = values(near_duplicate_matching(spark, data_dir), "earlier_id", "later_id", "case_id")
+    found = values(near_duplicate_matching(spark, data_dir), CLAIM_ID, "case_id", "closest_id")
+    case_of = {claim: claim for pair in matches for claim in pair}
+    while unjoined := [(a, b) for a, b in matches if case_of[a] != case_of[b]]:
+        for a, b in unjoined:
+            case_of[a] = case_of[b] = min(case_of[a], case_of[b])
     assert found
-    assert {tuple(sorted(row[:2])) for row in found} <= matches
-    case_of = {claim: case for earlier, later, case in found for claim in (earlier, later)}
-    assert all(case_of[a] == case_of[b] <= a for a, b in matches)
+    assert [(claim, case) for claim, case, _ in found] == sorted(case_of.items())
+    assert all(closest != claim and case_of[closest] == case for claim, case, closest in found)
+
+
+def test_the_closest_pair_of_a_case_is_scored_across_an_outlier(spark):
+    amounts = {"A": "100", "B": "9000", "C": "101"}
+    records = [staged_row(name, 0, amount, **SERVICE) for name, amount in amounts.items()]
+    matched = near_duplicates(frame(spark, "staged_claims", records))
+    near, far = (round(1 - 0.15 * gap, 6) for gap in (1 / 101, 8900 / 9000))
+    assert values(matched, CLAIM_ID, "case_id", "case_score", "closest_id", "score") == [
+        ("A", "A", 1, "C", near),
+        ("B", "A", far, "C", round(1 - 0.15 * 8899 / 9000, 6)),
+        ("C", "A", near, "A", near),
+    ]
+
+
+@pytest.mark.parametrize(("max_days_apart", "matched"), [(19, []), (20, ["A", "B"])])
+def test_the_day_window_is_a_parameter(spark, max_days_apart, matched):
+    records = [staged_row("A", **SERVICE), staged_row("B", **SERVICE | {"date_of_service": day(20)})]
+    found = near_duplicates(frame(spark, "staged_claims", records), max_days_apart)
+    assert values(found, CLAIM_ID) == matched
+
+
+def test_every_rebilled_claim_is_listed_with_what_it_repeats(spark, tmp_path):
+    members = {"again": "MB1243", "unrelated": "MB9876"}
+    add_rows(tmp_path, "staged_claims", [staged_row("A", **SERVICE)])
+    add_rows(tmp_path, "processed_claims", [])
+    rebilled = [staged_row(name, **SERVICE | {"member_id": who}) for name, who in members.items()]
+    add_rows(tmp_path, "rebilled_claims", rebilled * 2)
+    found = values(rebilled_claim_matching(spark, str(tmp_path)), CLAIM_ID, "closest_id")
+    assert found == [("again", "A"), ("unrelated", None)]
 
 
 def test_each_kind_of_edit_is_found_and_lowers_the_score(spark):
@@ -76,15 +108,15 @@ def test_each_kind_of_edit_is_found_and_lowers_the_score(spark):
             own_provider = {"provider_npi": f"{fields['provider_npi']}{number}"}
             records.append(staged_row(claim_id, **fields | own_provider))
     pairs = near_duplicates(frame(spark, "staged_claims", records))
-    scores = dict(values(pairs, "later_id", "score"))
+    scores = {name: score for name, score in values(pairs, CLAIM_ID, "score") if name in edits}
     assert scores.pop("copy") == pytest.approx(1)
     assert set(scores) == {"shifted", "swapped", "recoded", "repriced"}
     assert all(0.7 < score < 1 for score in scores.values())
 
 
-def test_a_crowd_of_copies_gives_a_chain_not_all_pairs(spark, monkeypatch, setting):
+def test_a_crowd_of_copies_gives_one_row_each_not_all_pairs(spark, monkeypatch, setting):
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
     monkeypatch.setattr(skew, "CROWDED_KEY_ROWS", 50)
     crowd = [staged_row(f"C{number:03}", **SERVICE) for number in range(300)]
     pairs = near_duplicates(frame(spark, "staged_claims", crowd))
-    assert values(pairs, "case_id") == ["C000"] * 299
+    assert values(pairs, "case_id") == ["C000"] * 300
