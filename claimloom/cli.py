@@ -74,6 +74,11 @@ def _reprocess(spark: SparkSession, options: Namespace) -> Summary:
     return asdict(intake.reprocess_raw_zone(spark, options.zones))
 
 
+def _stage(spark: SparkSession, options: Namespace) -> Summary:
+    """Take source dates of the raw zone to staging, and their rejects to quarantine."""
+    return asdict(intake.stage_dates(spark, options.zones, options.dates, options.stamp))
+
+
 def _normalise(spark: SparkSession, options: Namespace) -> Summary:
     """Replace source dates in the processed zone from the raw zone."""
     folders = options.zones.raw, options.zones.processed
@@ -85,7 +90,7 @@ def _follow(spark: SparkSession, options: Namespace) -> Summary:
     """Add the raw files that are new since the last call to the processed zone."""
     files = RawZone(spark, options.zones.raw).stream()
     normalise_stream(files, options.zones.processed, options.checkpoint).run_available()
-    return {"processed_version": processed_zone(spark, options.zones.processed).version}
+    return {"source_dates": processed_zone(spark, options.zones.processed).dates()}
 
 
 def _quarantine(spark: SparkSession, options: Namespace) -> Summary:
@@ -181,6 +186,7 @@ def _parser() -> ArgumentParser:
         _run: "--zones --data --run-id",
         _pack: "--zones --documents --run-id --dates",
         _reprocess: "--zones",
+        _stage: "--zones --dates --stamp",
         _normalise: "--zones --dates --stamp",
         _follow: "--zones --checkpoint",
         _quarantine: "--zones --dates",

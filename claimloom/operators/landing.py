@@ -3,12 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.functions.json_text import array_text, with_last_member
+from claimloom.functions.json_text import with_last_member
 from claimloom.functions.times import utc_clock, utc_date, utc_text
 from claimloom.functions.xml_claims import claim_elements, claim_record
 from claimloom.operators.paging import FIRST_ERROR_STATUS, PAGE_KEY, Feeds
 from claimloom.operators.registry import HOSPITAL, HOSPITAL_XML, by_format, route_fetches
 from claimloom.operators.skew import join_per_key
+from claimloom.scratch import materialise_measured
 
 
 def object_key() -> Column:
@@ -35,12 +36,14 @@ def manifest(pages: DataFrame) -> DataFrame:
     )
 
 
-def build_envelopes(pages: DataFrame, responses: DataFrame, read_xml: bool = True) -> DataFrame:
+def build_envelopes(pages: DataFrame, contents: DataFrame) -> DataFrame:
     """One raw-zone file per landed page, with the page's key and ``source_name``.
 
-    JSON claims go into the envelope as the very text that the source sent.
+    JSON claims go into the envelope as the very text that the source sent. They cross the network
+    once. If the pages are few enough to broadcast, that exchange gathers the envelopes by date
+    and source, which fills few and even files; otherwise it is the join itself.
     """
-    name, body = F.col("source_name"), F.col("body_text")
+    name = F.col("source_name")
     header = F.struct(
         by_format(name, None, None).alias("provider"),
         by_format(None, name, name).alias("hospital"),
@@ -49,16 +52,12 @@ def build_envelopes(pages: DataFrame, responses: DataFrame, read_xml: bool = Tru
         by_format(F.col("page_no"), None, None).alias("page"),
         by_format(F.col("record_count"), None, None).alias("record_count"),
     )
-    claims = (
-        F.when(F.col("feed_format") == HOSPITAL_XML, _xml_as_json(body) if read_xml else None)
-        .when(F.col("reads_data"), array_text(body, "data"))
-        .otherwise(array_text(body, "claims"))
-    )
-    envelope = with_last_member(F.to_json(header, {"ignoreNullFields": "true"}), "claims", claims)
-    # Copies are dropped after the join, which has already brought them together.
-    key = list(PAGE_KEY)
-    answered = responses.select(*key, "body_text").join(pages, key).dropDuplicates(key)
-    return answered.select(
+    header_text = F.to_json(header, {"ignoreNullFields": "true"})
+    envelope = with_last_member(header_text, "claims", F.col("claims_text"))
+    described = "source_name", "feed_format", "fetched_at", "record_count", "response_no"
+    pages, are_few = materialise_measured(pages.select(*PAGE_KEY, *described))
+    claims = contents.select("response_no", "claims_text").where(F.col("claims_text").isNotNull())
+    envelopes = claims.join(F.broadcast(pages) if are_few else pages, "response_no").select(
         F.xxhash64(*PAGE_KEY).alias("file_id"),
         object_key().alias("object_key"),
         utc_date("fetched_at").alias("source_date"),
@@ -67,6 +66,7 @@ def build_envelopes(pages: DataFrame, responses: DataFrame, read_xml: bool = Tru
         *PAGE_KEY,
         "source_name",
     )
+    return envelopes.hint("rebalance", "source_date", "source_name") if are_few else envelopes
 
 
 def xml_elements(feeds: Feeds) -> DataFrame:
@@ -92,8 +92,3 @@ def convert_xml_claims(feeds: Feeds) -> DataFrame:
         .withColumn("claim", claim_record(F.col("element")))
         .select("fetch_id", "claim_pos", "source_name", "claim.*")
     )
-
-
-def _xml_as_json(document: Column) -> Column:
-    records = F.transform(claim_elements(document), claim_record)
-    return F.to_json(records, {"ignoreNullFields": "false"})

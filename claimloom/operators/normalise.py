@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from claimloom.functions import fields
 from claimloom.functions.codes import is_short, split_codes
 from claimloom.operators.envelopes import flatten_claims
-from claimloom.schemas import AMOUNT, ARRIVAL, CLAIM_COLUMNS, CLAIM_ID, RAW_FIELDS
+from claimloom.schemas import AMOUNT, ARRIVAL, CLAIM_COLUMNS, CLAIM_ID, RAW_FIELDS, RUN_ID
 
 _PARSERS = {
     "claim_type": fields.claim_type,
@@ -52,18 +52,16 @@ def normalise_files(files: DataFrame, run_time: Column | None = None) -> DataFra
     Without ``run_time`` each claim is stamped with the time its file was stored, so a retry or
     a replay gives the very same rows.
     """
-    fetched = "fetch_id" in files.columns
-    arrival = F.struct(
-        (F.col("fetch_id") if fetched else F.lit(None).cast("long")).alias("fetch_id"),
-        (F.col("page_no") if fetched else F.lit(None).cast("int")).alias("page_no"),
-        "file_id",
-        "claim_pos",
-    )
+
+    def origin(name: str, kind: str) -> Column:
+        return (F.col(name) if name in files.columns else F.lit(None).cast(kind)).alias(name)
+
+    arrival = F.struct(origin("fetch_id", "long"), origin("page_no", "int"), "file_id", "claim_pos")
     return normalise_claims(
         flatten_claims(files),
         F.col("source_system"),
         F.col("stored_at") if run_time is None else run_time,
-        keep=["_fetched_at", arrival.alias(ARRIVAL), "source_date"],
+        keep=["_fetched_at", arrival.alias(ARRIVAL), "source_date", origin(RUN_ID, "string")],
     )
 
 

@@ -12,7 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.functions.xml_claims import claim_elements
+from claimloom.functions.json_text import array_text
+from claimloom.functions.xml_claims import claim_elements, claim_record
 from claimloom.operators.json_objects import body_member, with_json_body
 from claimloom.operators.registry import (
     HOSPITAL,
@@ -48,10 +49,11 @@ class Feeds:
 
 @dataclass(frozen=True)
 class Paging:
-    """Routed fetches, and their judged pages with the ``stop_page`` of each one's fetch."""
+    """Routed fetches, their judged pages with each one's ``stop_page``, and what bodies held."""
 
     fetches: DataFrame
     pages: DataFrame
+    contents: DataFrame
 
     def landed(self) -> DataFrame:
         """The pages that are read and have claims."""
@@ -88,21 +90,67 @@ class Paging:
         )
 
 
-def page_through(feeds: Feeds, kinds: Sequence[str] = SOURCE_KINDS) -> Paging:
+def page_through(
+    feeds: Feeds, kinds: Sequence[str] = SOURCE_KINDS, keep_claims: bool = False
+) -> Paging:
     """Apply the paging rules to the sources of the given kinds, reading each body once."""
     fetches = route_fetches(feeds.fetches, feeds.sources, kinds)
-    pages = materialise(judge_pages(fetches, feeds.responses, read_xml=HOSPITAL in kinds))
-    return Paging(fetches, with_stops(pages))
+    contents = materialise(read_bodies(feeds.responses, HOSPITAL in kinds, keep_claims))
+    return Paging(fetches, with_stops(materialise(judge_pages(fetches, contents))), contents)
 
 
-def judge_pages(fetches: DataFrame, responses: DataFrame, read_xml: bool = True) -> DataFrame:
-    """One row per recorded page of the routed ``fetches``, without its body.
+def read_bodies(responses: DataFrame, read_xml: bool, keep_claims: bool) -> DataFrame:
+    """What each response holds under any protocol, since its own is only known after a join.
+
+    Each gets a ``response_no``, so the result must be stored before it is used. ``claims_text`` is
+    the JSON array that would be landed, if it is kept at all. Bodies of failed requests are not
+    parsed; turn ``read_xml`` off to spare the XML reader when no fetch can need it.
+    """
+    text, elements = F.col("body_text"), F.col("elements")
+
+    def length_of(key: str) -> Column:
+        claims = body_member(key, "array<struct<>>")
+        return F.when(F.col("body").isNotNull(), F.coalesce(F.array_size(claims), F.lit(0)))
+
+    answered = responses.where(F.col("page_no") >= 1).withColumn(
+        "body_text", F.when(F.col("http_status") < FIRST_ERROR_STATUS, text)
+    )
+    xml = claim_elements(F.when(F.col("page_no") == 1, text)) if read_xml else F.lit(None)
+    has_claims_key = (F.col("claims") > 0) | body_member("claims").isNotNull()
+    xml_as_json = F.to_json(F.transform(elements, claim_record), {"ignoreNullFields": "false"})
+    claims_text = (
+        F.when(F.col("claims") > 0, array_text(text, "claims"))
+        .when(F.col("data") > 0, array_text(text, "data"))
+        .when(F.array_size(elements) > 0, xml_as_json)
+    )
+    return (
+        with_json_body(answered.withColumn("elements", xml.cast("array<array<string>>")))
+        .withColumns({"claims": length_of("claims"), "data": length_of("data")})
+        .select(
+            *PAGE_KEY,
+            "fetched_at",
+            "http_status",
+            "error_text",
+            "claims",
+            "data",
+            has_claims_key.alias("has_claims_key"),
+            F.to_json(body_member("hasMore")).isin("false", "null").alias("says_no_more"),
+            F.array_size(elements).alias("xml_claims"),
+            F.monotonically_increasing_id().alias("response_no"),
+            *([claims_text.alias("claims_text")] if keep_claims else []),
+        )
+    )
+
+
+def judge_pages(fetches: DataFrame, contents: DataFrame) -> DataFrame:
+    """One row per recorded page of the routed ``fetches``, from the rows of ``read_bodies``.
 
     ``record_count`` is null for a failed page. ``ending`` says why a reader would stop there,
-    and is null if it would go on. Turn ``read_xml`` off to spare the XML reader when no fetch
-    can need it.
+    and is null if it would go on. ``response_no`` names one of the page's copies.
     """
-    facts = _describe(responses.where(F.col("page_no") >= 1), read_xml).distinct()
+    facts = contents.groupBy(contents.drop("response_no", "claims_text").columns).agg(
+        F.min("response_no").alias("response_no")
+    )
     routed = join_per_key(
         facts, fetches.select("fetch_id", "source_name", "feed_format"), ["fetch_id"]
     )
@@ -129,7 +177,7 @@ def judge_pages(fetches: DataFrame, responses: DataFrame, read_xml: bool = True)
         "source_name",
         "feed_format",
         "fetched_at",
-        reads_data.alias("reads_data"),
+        "response_no",
         count.cast("long").alias("record_count"),
         ending.alias("ending"),
         error.alias("error"),
@@ -170,28 +218,11 @@ def is_landed() -> Column:
     return (F.col("page_no") <= F.col("stop_page")) & (F.zeroifnull("record_count") > 0)
 
 
+def may_yet_land() -> Column:
+    """Whether a page of ``with_stops`` has claims and only lacks an answer before it."""
+    return ~is_landed() & (F.col("record_count") > 0) & (F.col("stop_error") == _UNANSWERED)
+
+
 def _verdict(answered: Column, reason: Column, error: Column) -> Column:
     parts = answered.alias("answered"), reason.alias("stop_reason"), error.alias("stop_error")
     return F.struct(*parts).alias("verdict")
-
-
-def _describe(responses: DataFrame, read_xml: bool) -> DataFrame:
-    """Count each body's claims under every protocol, since its own is only known after a join."""
-
-    def length_of(key: str) -> Column:
-        elements = body_member(key, "array<struct<>>")
-        return F.when(F.col("body").isNotNull(), F.coalesce(F.array_size(elements), F.lit(0)))
-
-    counted = with_json_body(responses).withColumn("claims", length_of("claims"))
-    xml_claims = F.array_size(claim_elements(F.col("body_text"))) if read_xml else F.lit(None)
-    return counted.select(
-        *PAGE_KEY,
-        "fetched_at",
-        "http_status",
-        "error_text",
-        "claims",
-        length_of("data").alias("data"),
-        ((F.col("claims") > 0) | body_member("claims").isNotNull()).alias("has_claims_key"),
-        F.to_json(body_member("hasMore")).isin("false", "null").alias("says_no_more"),
-        xml_claims.cast("int").alias("xml_claims"),
-    )

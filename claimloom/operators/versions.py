@@ -15,10 +15,18 @@ def staged_columns(rows: DataFrame) -> list[str]:
 
 
 def as_staged(rows: DataFrame) -> DataFrame:
-    """Match ``rows`` to staging's columns by name and type. A missing column is an error."""
+    """Match ``rows`` to staging's columns by name and type. A missing column is an error.
+
+    Staging is flat, so lists, records and maps are stored as JSON text.
+    """
     given = dict(rows.dtypes)
+
+    def flat(name: str) -> Column:
+        is_nested = given.get(name, "").startswith(("array", "struct", "map", "variant"))
+        return F.to_json(name, {"ignoreNullFields": "false"}) if is_nested else F.col(name)
+
     casts = {
-        column.name: F.col(column.name).cast(column.dataType)
+        column.name: flat(column.name).cast(column.dataType)
         for column in STAGED
         if given.get(column.name) != column.dataType.simpleString()
     }

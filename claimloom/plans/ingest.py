@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from claimloom.operators.landing import build_envelopes
 from claimloom.operators.paging import Feeds, page_through
-from claimloom.operators.registry import HOSPITAL, SOURCE_KINDS
+from claimloom.operators.registry import SOURCE_KINDS
 from claimloom.sources.raw_zone import RawZone
 
 
@@ -26,7 +26,6 @@ def ingest(
     the same ``run_id`` when retrying, so that nothing is landed twice.
     """
     raw = RawZone(feeds.responses.sparkSession, raw_folder)
-    paging = page_through(feeds, kinds)
-    envelopes = build_envelopes(paging.landed(), feeds.responses, read_xml=HOSPITAL in kinds)
-    raw.land(envelopes, run_id or new_run_id())
+    paging = page_through(feeds, kinds, keep_claims=True)
+    raw.land(build_envelopes(paging.landed(), paging.contents), run_id or new_run_id())
     return paging.outcomes()

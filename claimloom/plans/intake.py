@@ -1,6 +1,8 @@
 """Whole runs of the intake, from feeds or raw files to current claims."""
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,17 +12,12 @@ from claimloom.operators.paging import FAILED, Feeds
 from claimloom.operators.versions import as_staged, current_rows
 from claimloom.plans.current import rebuild_current
 from claimloom.plans.ingest import ingest
-from claimloom.plans.processing import normalise_dates
+from claimloom.plans.processing import quarantine, replace_dates, split_by_presence
 from claimloom.plans.staging import upsert_dates
+from claimloom.schemas import RUN_ID
 from claimloom.sources.raw_zone import RawZone
 from claimloom.sources.table import Load, Table
-from claimloom.sources.zones import (
-    Zones,
-    clustered_by_folder,
-    current_table,
-    processed_zone,
-    staging_table,
-)
+from claimloom.sources.zones import Zones, current_table, processed_zone, staging_table
 
 
 @dataclass(frozen=True)
@@ -29,20 +26,41 @@ class RunReport:
 
     rows_normalised: int
     rows_loaded: int
+    rows_quarantined: int
     rows_fetched: int | None = None
     failed_fetches: int | None = None
+    dates_without_files: tuple[date, ...] = ()
+
+
+def stage_dates(
+    spark: SparkSession,
+    zones: Zones,
+    source_dates: Sequence[date] | None = None,
+    run_time: datetime | None = None,
+) -> RunReport:
+    """Take some dates of the raw zone, or all, so that each claim is staged or quarantined.
+
+    The dates are replaced in the processed zone and upserted as one batch. A requested date that
+    has no raw files is reported and otherwise left alone. Running again changes nothing.
+    """
+    raw = RawZone(spark, zones.raw)
+    dates, absent = split_by_presence(raw, source_dates)
+    files = raw.read(dates)
+    normalised = replace_dates(files, zones.processed, dates, run_time)
+    quarantined = quarantine(files, zones.quarantine)
+    loaded = upsert_dates(spark, zones.processed, zones.staging, dates)
+    return RunReport(normalised, loaded, quarantined, dates_without_files=tuple(absent))
 
 
 def reprocess_raw_zone(spark: SparkSession, zones: Zones) -> RunReport:
-    """Normalise the whole raw zone, upsert it as one batch and rebuild the current claims."""
-    normalised = normalise_dates(spark, zones.raw, zones.processed)
-    loaded = upsert_dates(spark, zones.processed, zones.staging)
+    """Stage the whole raw zone as one batch and rebuild the current claims."""
+    report = stage_dates(spark, zones)
     rebuild_current(staging_table(spark, zones.staging).read(), zones.current)
-    return RunReport(normalised, loaded)
+    return report
 
 
 def run_scheduled(feeds: Feeds, zones: Zones, run_id: str) -> RunReport:
-    """The four-hourly job: land the feeds, normalise, upsert staging, update current claims.
+    """The four-hourly job: land, normalise, quarantine, upsert staging, update current claims.
 
     Failed fetches are recorded in ``zones.fetch_reports`` and do not stop the run. Every step
     is tied to ``run_id``: started again, the run does only the steps that had not taken effect.
@@ -65,31 +83,34 @@ def run_scheduled(feeds: Feeds, zones: Zones, run_id: str) -> RunReport:
         current.upsert(current_rows(_batch_of(spark, zones, run_id)), _mirror_of(staging))
     else:
         current.overwrite(current_rows(staging.read()), _mirror_of(staging))
-    return RunReport(staged.rows_normalised, staged.rows_loaded, fetched, failed)
+    return replace(staged, rows_fetched=fetched, failed_fetches=failed)
 
 
-def normalise_run(spark: SparkSession, zones: Zones, run_id: str) -> int:
-    """Add the claims that one run landed to the processed zone, once; return their number."""
-    raw = RawZone(spark, zones.raw)
+def normalise_run(spark: SparkSession, zones: Zones, run_id: str) -> tuple[int, int]:
+    """Add one landed run to the processed zone and to quarantine, once; return both row counts."""
+    raw, processed = RawZone(spark, zones.raw), processed_zone(spark, zones.processed)
     if not raw.has_run(run_id):
         raise FileNotFoundError(f"Run {run_id} has not been landed in {zones.raw}.")
-    rows = clustered_by_folder(normalise_files(raw.read(run_id=run_id)))
-    return processed_zone(spark, zones.processed).append(rows, Load(run_id))
+    files = raw.read(run_id=run_id)
+    # Rows are there already after an earlier attempt, or if one of the dates was redone since.
+    is_new = _batch_of(spark, zones, run_id).isEmpty()
+    add = processed.append_clustered if is_new else processed.append_missing
+    return add(normalise_files(files)), quarantine(files, zones.quarantine)
 
 
 def stage_run(spark: SparkSession, zones: Zones, run_id: str) -> RunReport:
     """Normalise a landed run and upsert it as one batch, resuming wherever it had stopped."""
-    normalised = normalise_run(spark, zones, run_id)
+    normalised, quarantined = normalise_run(spark, zones, run_id)
     batch = _batch_of(spark, zones, run_id)
-    return RunReport(normalised, staging_table(spark, zones.staging).upsert(batch, Load(run_id)))
+    loaded = staging_table(spark, zones.staging).upsert(batch, Load(run_id))
+    return RunReport(normalised, loaded, quarantined)
 
 
 def _batch_of(spark: SparkSession, zones: Zones, run_id: str) -> DataFrame:
-    processed = processed_zone(spark, zones.processed)
-    if processed.holds_load(run_id):
-        return as_staged(processed.read_load(run_id))
-    # A date was redone while the run was stopped, which mixed its rows with those of other runs.
-    return as_staged(normalise_files(RawZone(spark, zones.raw).read(run_id=run_id)))
+    """A run's processed rows. Parquet's statistics skip the files of its dates' other runs."""
+    dates = RawZone(spark, zones.raw).source_dates(run_id)
+    rows = processed_zone(spark, zones.processed).read(dates)
+    return as_staged(rows.where(F.col(RUN_ID) == run_id))
 
 
 def _mirror_of(staging: Table) -> Load:

@@ -1,5 +1,6 @@
 """From the raw zone to the processed zone, and to quarantine for what cannot go there."""
 
+import logging
 from collections.abc import Sequence
 from datetime import date, datetime
 
@@ -9,7 +10,9 @@ from pyspark.sql import functions as F
 from claimloom.operators.envelopes import is_late_file, rejected_claims
 from claimloom.operators.normalise import normalise_files
 from claimloom.sources.raw_zone import RawZone
-from claimloom.sources.zones import processed_zone, quarantine_table
+from claimloom.sources.zones import processed_zone, quarantine_zone
+
+_log = logging.getLogger(__name__)
 
 
 def normalise_dates(
@@ -21,13 +24,32 @@ def normalise_dates(
 ) -> int:
     """Normalise some source dates, or all, and return the number of rows written.
 
-    Each date's folder is replaced whole, in one step for all dates; other dates are not touched.
-    Claims are stamped with ``run_time``, or without it with the time their file was stored.
+    Each date's folder is replaced whole. Other dates are not touched, and neither is a requested
+    date that has no raw files. Claims are stamped with ``run_time``, or without it with the time
+    their file was stored.
     """
     raw = RawZone(spark, raw_folder)
-    dates = raw.source_dates() if source_dates is None else source_dates
-    rows = normalise_files(raw.read(dates), None if run_time is None else F.lit(run_time))
-    return processed_zone(spark, processed_folder).replace_partitions(rows, dates)
+    dates, _ = split_by_presence(raw, source_dates)
+    return replace_dates(raw.read(dates), processed_folder, dates, run_time)
+
+
+def split_by_presence(
+    raw: RawZone, source_dates: Sequence[date] | None
+) -> tuple[list[date], list[date]]:
+    """Of some dates, or all, those that have raw files and those that have none."""
+    present = set(raw.source_dates())
+    wanted = present if source_dates is None else set(source_dates)
+    if absent := sorted(wanted - present):
+        _log.warning("There are no raw files for %s.", ", ".join(map(str, absent)))
+    return sorted(wanted & present), absent
+
+
+def replace_dates(
+    files: DataFrame, processed_folder: str, dates: Sequence[date], run_time: datetime | None
+) -> int:
+    """Replace ``dates`` in the processed zone by the claims of all their ``files``."""
+    rows = normalise_files(files, None if run_time is None else F.lit(run_time))
+    return processed_zone(files.sparkSession, processed_folder).replace_dates(rows, dates)
 
 
 def renormalise_late_dates(
@@ -53,4 +75,5 @@ def quarantine(files: DataFrame, quarantine_folder: str) -> int:
 
     Rows are matched by file and position, so a rerun does not repeat them.
     """
-    return quarantine_table(files.sparkSession, quarantine_folder).upsert(rejected_claims(files))
+    zone = quarantine_zone(files.sparkSession, quarantine_folder)
+    return zone.append_missing(rejected_claims(files))

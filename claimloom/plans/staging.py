@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom.operators.versions import as_staged, distinct_versions, last_batch_rows
+from claimloom.scratch import materialise
 from claimloom.sources.table import Load
 from claimloom.sources.zones import processed_zone, read_batch, staging_table
 
@@ -65,6 +66,6 @@ def backfill(
 def compact(spark: SparkSession, staging_folder: str) -> DataFrame:
     """Rewrite staging without identical copies; return its rows with their former ``copies``."""
     staging = staging_table(spark, staging_folder)
-    versions = distinct_versions(staging.read())
+    versions = materialise(distinct_versions(staging.read()))
     staging.overwrite(versions.drop("copies"))
     return versions

@@ -5,8 +5,9 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimloom.functions.json_text import element_texts
 from claimloom.functions.xml_claims import XML_ELEMENTS, claim_record, element_text
-from claimloom.operators.envelopes import flatten_claims, parse_envelopes
+from claimloom.operators.envelopes import parse_envelopes
 from claimloom.operators.landing import build_envelopes, manifest, xml_elements
 from claimloom.operators.paging import PAGE_KEY, Feeds, page_through
 from claimloom.operators.registry import (
@@ -91,18 +92,11 @@ def xml_amount_default(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_payload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per claim in the landed JSON pages, from ``claims`` or else ``data``."""
-    feeds = _feeds(spark, data_dir, CLEARINGHOUSE, HOSPITAL_JSON)
-    envelopes = build_envelopes(page_through(feeds).landed(), feeds.responses, read_xml=False)
-    return flatten_claims(envelopes, [CLAIM_ID]).select(*PAGE_KEY, "claim_pos", CLAIM_ID)
-
-
-EXTRACT_PAYLOAD_SQL = f"""
-WITH {sql.JSON_PAGING}
-SELECT fetch_id, page_no, CAST(generate_subscripts(claims, 1) - 1 AS INTEGER) AS claim_pos,
-    unnest(claims) ->> 'claim_submission_id' AS claim_submission_id
-FROM landed
-"""
+    """Each whole claim of the landed JSON pages, from ``claims`` or else ``data``, as it was sent."""
+    paging = page_through(_feeds(spark, data_dir, CLEARINGHOUSE, HOSPITAL_JSON), keep_claims=True)
+    claims = F.posexplode(element_texts(F.col("claims_text"))).alias("claim_pos", "claim_text")
+    landed = paging.contents.join(paging.landed(), "response_no", "left_semi")
+    return landed.select(*PAGE_KEY, claims)
 
 
 def page_record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,9 +124,8 @@ def landing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def serialise_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON text of the envelope of every landed page."""
-    feeds = Dataset(spark, data_dir).feeds()
-    envelopes = build_envelopes(page_through(feeds).landed(), feeds.responses)
-    return envelopes.select(*PAGE_KEY, "body_text")
+    paging = page_through(Dataset(spark, data_dir).feeds(), keep_claims=True)
+    return build_envelopes(paging.landed(), paging.contents).select(*PAGE_KEY, "body_text")
 
 
 def land_provider_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom.operators import versions
+from claimloom.plans.staging import upsert_dates
 from claimloom.queries import sql_parts as sql
 from claimloom.queries.loads import UNTOUCHED_ROWS_SQL
+from claimloom.queries.workspace import scratch_zones
 from claimloom.schemas import CLAIM_COLUMNS
 from claimloom.scratch import scratch_folder
 from claimloom.sources.datasets import Dataset
-from claimloom.sources.zones import read_batch, write_batch
+from claimloom.sources.zones import read_batch, staging_table, write_batch
 
 
 def parquet_batch_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,12 +25,19 @@ PARQUET_BATCH_SCAN_SQL = f"SELECT {sql.CLAIM}, _fetched_at FROM processed_claims
 
 
 def loaded_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that loading each waiting source date reports, repeats included."""
-    processed = Dataset(spark, data_dir).processed()
-    return processed.groupBy("source_date").agg(F.count("*").alias("row_count"))
+    """The rows that upserting the processed zone reports, beside the rows then in staging."""
+    data = Dataset(spark, data_dir)
+    zones = scratch_zones(spark, processed=data.processed(), staged=data.staged())
+    reported = F.lit(upsert_dates(spark, zones.processed, zones.staging)).cast("long")
+    staged = staging_table(spark, zones.staging).read()
+    return staged.agg(reported.alias("rows_loaded"), F.count("*").alias("rows_in_staging"))
 
 
-LOADED_ROW_COUNT_SQL = "SELECT source_date, count(*) AS row_count FROM processed_claims GROUP BY 1"
+LOADED_ROW_COUNT_SQL = f"""
+SELECT count(*) AS rows_loaded,
+    count(*) + (SELECT count(*) FROM ({UNTOUCHED_ROWS_SQL})) AS rows_in_staging
+FROM processed_claims
+"""
 
 
 def delete_matched_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -177,13 +177,15 @@ SELECT {sql.normalised("sender", "stored_at")} FROM {sql.FILE_CLAIMS} WHERE id I
 
 
 def normalised_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many rows normalising each source date gives."""
-    rows = normalise_files(Dataset(spark, data_dir).files())
-    return rows.groupBy("source_date").agg(F.count("*").alias("row_count"))
+    """The rows that normalising the raw zone reports, beside the rows then in the processed zone."""
+    zones = scratch_zones(spark, files=Dataset(spark, data_dir).files())
+    reported = F.lit(normalise_dates(spark, zones.raw, zones.processed)).cast("long")
+    written = processed_zone(spark, zones.processed).read()
+    return written.agg(reported.alias("rows_normalised"), F.count("*").alias("rows_in_zone"))
 
 
 NORMALISED_ROW_COUNT_SQL = f"""
-SELECT source_date, count(*) AS row_count FROM {sql.FILE_CLAIMS} WHERE id IS NOT NULL GROUP BY ALL
+SELECT count(id) AS rows_normalised, count(id) AS rows_in_zone FROM {sql.FILE_CLAIMS}
 """
 
 

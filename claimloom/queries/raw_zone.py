@@ -15,7 +15,7 @@ from claimloom.schemas import CLAIM_COLUMNS
 from claimloom.scratch import scratch_folder
 from claimloom.sources.datasets import Dataset
 from claimloom.sources.raw_zone import RawZone
-from claimloom.sources.zones import processed_zone, quarantine_table
+from claimloom.sources.zones import processed_zone, quarantine_zone
 
 # Fixed clocks for two consecutive runs, so that results do not depend on when they are asked for.
 RUN_TIME = datetime(2025, 10, 6, 0, 30, tzinfo=UTC)
@@ -67,7 +67,7 @@ def quarantine_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine unreadable files and claims without an id, and return what was stored."""
     folder = scratch_folder(spark, "quarantine")
     quarantine(Dataset(spark, data_dir).files(), folder)
-    return quarantine_table(spark, folder).read()
+    return quarantine_zone(spark, folder).read()
 
 
 def cut_off_file_salvage(spark: SparkSession, data_dir: str) -> DataFrame:

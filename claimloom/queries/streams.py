@@ -13,18 +13,21 @@ from claimloom.queries.workspace import scratch_zones
 from claimloom.schemas import ARRIVAL, CLAIM_COLUMNS
 from claimloom.scratch import scratch_folder
 from claimloom.sources.datasets import Dataset
+from claimloom.sources.parquet import DatedFolders
 from claimloom.sources.table import Table
+from claimloom.sources.zones import processed_zone
 from claimloom.streaming import monitors
 from claimloom.streaming.confirmations import confirm_staging
 from claimloom.streaming.current import merge_stream, totals_stream
 from claimloom.streaming.intake import land_stream, normalise_stream
-from claimloom.streaming.repeats import suppress_repeats
+from claimloom.streaming.repeats import passed_claims, suppress_repeats
 from claimloom.streaming.runner import StreamJob
 
 
 def intake_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The processed zone after all landed files have been streamed into it."""
-    processed = _caught_up(spark, partial(normalise_stream, _files(spark, data_dir)))
+    job = partial(normalise_stream, _files(spark, data_dir))
+    processed = _caught_up(spark, job, stored_as=processed_zone)
     return processed.select(
         f"{ARRIVAL}.file_id", f"{ARRIVAL}.claim_pos", *CLAIM_COLUMNS, "source_date"
     )
@@ -80,7 +83,8 @@ FROM {sql.CURRENT} GROUP BY 1, 2
 
 def repeat_suppression_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each claim that a source sends, once per day; corrections pass."""
-    return _caught_up(spark, partial(suppress_repeats, _deliveries(spark, data_dir)))
+    job = partial(suppress_repeats, _deliveries(spark, data_dir))
+    return _caught_up(spark, job, stored_as=passed_claims)
 
 
 REPEAT_SUPPRESSION_STREAM_SQL = f"""
@@ -178,10 +182,13 @@ def _deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _caught_up(
-    spark: SparkSession, job: Callable[[str, str], StreamJob], folder: str | None = None
+    spark: SparkSession,
+    job: Callable[[str, str], StreamJob],
+    folder: str | None = None,
+    stored_as: Callable[[SparkSession, str], Table | DatedFolders] = Table,
 ) -> DataFrame:
     """Run ``job(folder, checkpoint)`` over all there is, and read the table that it keeps."""
     scratch = scratch_folder(spark, "stream")
     folder = folder or f"{scratch}/table"
     job(folder, f"{scratch}/checkpoint").run_available()
-    return Table(spark, folder).read()
+    return stored_as(spark, folder).read()

@@ -69,30 +69,26 @@ def repeats_by_weekday(deliveries: DataFrame) -> DataFrame:
     """Per source and weekday (1 is Monday), the deliveries that repeat an id or a whole claim.
 
     Repeats are all deliveries less the first ones. Finding the first of a group is an aggregate,
-    so no id's deliveries have to be put in order.
+    so no id's deliveries have to be put in order, and all three groupings share one scan.
     """
-    rows = deliveries.where(resolved(CLAIM_ID).isNotNull())
-    arrival = F.struct("fetched_at", "delivery_id", "source_name")
-
-    def tallied(arrivals: DataFrame, kind: str) -> DataFrame:
-        weekday = F.weekday(utc_date("fetched_at")) + 1
-        return arrivals.select("source_name", weekday.alias("weekday"), F.lit(kind).alias("kind"))
-
-    def firsts(*group: Column) -> DataFrame:
-        return rows.groupBy(*group).agg(F.min(arrival).alias("first")).select("first.*")
-
-    def count_of(kind: str) -> Column:
-        return F.count_if(F.col("kind") == kind)
-
+    weekday = (F.weekday(utc_date("fetched_at")) + 1).alias("weekday")
+    content = F.struct(*_fingerprint(RAW_COLUMNS)).alias("content")
+    rows = deliveries.select(
+        resolved(CLAIM_ID).alias("id"), content, "source_name", weekday, "fetched_at", "delivery_id"
+    ).where(F.col("id").isNotNull())
+    cell = ["source_name", "weekday"]
+    groups = (
+        rows.withColumn("arrival", F.struct("fetched_at", "delivery_id", *cell))
+        .groupingSets([cell, ["id"], ["content"]], *cell, "id", "content")
+        .agg(F.min("arrival").alias("first"), F.count("*").alias("rows"))
+    )
+    total = F.sum(F.when(F.col("weekday").isNotNull(), F.col("rows")))
     return (
-        tallied(rows, "any")
-        .unionByName(tallied(firsts(resolved(CLAIM_ID)), "new_id"))
-        .unionByName(tallied(firsts(*_fingerprint(RAW_COLUMNS)), "new_content"))
-        .groupBy("source_name", "weekday")
+        groups.groupBy("first.source_name", "first.weekday")
         .agg(
-            count_of("any").alias("deliveries"),
-            (count_of("any") - count_of("new_id")).alias("repeats"),
-            (count_of("any") - count_of("new_content")).alias("exact_repeats"),
+            total.alias("deliveries"),
+            (total - F.count("id")).alias("repeats"),
+            (total - F.count("content")).alias("exact_repeats"),
         )
         .withColumn("repeat_rate", F.col("repeats") / F.col("deliveries"))
     )

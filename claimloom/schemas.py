@@ -4,6 +4,7 @@ from pyspark.sql.types import (
     DateType,
     DecimalType,
     IntegerType,
+    LongType,
     StringType,
     StructType,
     TimestampType,
@@ -44,13 +45,33 @@ CONTENT_COLUMNS = tuple(
 STAGED = StructType(list(CLAIM.fields)).add("_fetched_at", TimestampType())
 STAGED_COLUMNS = tuple(STAGED.fieldNames())
 
-# The same row in the processed zone, and in the current-claims table.
+# The same row with the date of its folder, and in the current-claims table.
 PROCESSED = StructType(list(STAGED.fields)).add("source_date", DateType())
 CURRENT = StructType(list(STAGED.fields)).add("rn", IntegerType())
 
 # Rows read from the raw zone also carry this struct of fetch, page, file and position. It
 # decides between versions of a claim that one run stamped with the same time.
 ARRIVAL = "_arrival"
+ARRIVAL_TYPE = (
+    StructType()
+    .add("fetch_id", LongType())
+    .add("page_no", IntegerType())
+    .add("file_id", LongType())
+    .add("claim_pos", IntegerType())
+)
+# The run that landed a file, kept with its rows in the processed zone.
+RUN_ID = "_run_id"
+
+# A file or claim that could not be normalised.
+QUARANTINED = (
+    StructType()
+    .add("file_id", LongType())
+    .add("claim_pos", IntegerType())
+    .add("object_key", StringType())
+    .add("source_date", DateType())
+    .add("reason", StringType())
+    .add("raw_text", StringType())
+)
 
 # The fields that a source sends for a claim.
 RAW_FIELDS = tuple(

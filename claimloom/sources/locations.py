@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Location:
@@ -24,9 +25,15 @@ class Location:
         return self._file_system.exists(self._handle)
 
     def names(self, pattern: str = "*") -> list[str]:
-        """The sorted names of this folder's entries that match a glob pattern."""
-        found = self._file_system.globStatus((self / pattern)._handle) or []
-        return sorted(status.getPath().getName() for status in found)
+        """The sorted paths, relative to this folder, that match a glob pattern."""
+        found = self._file_system.globStatus((self / pattern)._handle)
+        if not found:
+            return []
+        jvm, depth = self._spark._jvm, pattern.count("/") + 1
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        # Joined in the JVM, as fetching each path by itself would take a round trip.
+        listed = _as_sequence(self._spark, paths).mkString("\0")
+        return sorted("/".join(path.split("/")[-depth:]) for path in listed.split("\0"))
 
     def read_text(self) -> str:
         """The content of this small file."""
@@ -48,6 +55,7 @@ class Location:
 
     def publish_as(self, target: Location) -> None:
         """Give this finished file or folder its final name, which must still be free."""
+        self._file_system.mkdirs(target._handle.getParent())
         if target.exists() or not self._file_system.rename(self._handle, target._handle):
             raise FileExistsError(f"Could not publish {target.path}: is another job writing it?")
 
@@ -65,3 +73,15 @@ class TemporaryFolder(Location):
         """Remove the folder now."""
         self._file_system.delete(self._handle, True)
         self._file_system.cancelDeleteOnExit(self._handle)
+
+
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The URLs in Spark's own listing for a scan, as ``value``, without copying them to Python."""
+    spark = scan.sparkSession
+    urls = _as_sequence(spark, scan._jdf.inputFiles())
+    as_text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(urls, as_text).toDF(), spark)
+
+
+def _as_sequence(spark: SparkSession, array: JavaObject) -> JavaObject:
+    return getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(array)

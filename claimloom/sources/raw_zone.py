@@ -5,25 +5,30 @@ One file per page would mean billions of small files, so envelopes are packed as
     <raw>/run=<run id>/source_date=2025-10-02/source_name=<name>/part-...
 
 The first member of each envelope, ``_landing``, holds what a file of its own would have: an id,
-a name and a time. A run's folder gets its name only when it is complete and never changes
-afterwards, so no run can overwrite another and a retry lands nothing twice.
+a name and a time. The marker file ``_LANDED`` in a run's folder says that the run is complete. No
+run touches the files of another, and a retry adds only the envelopes that are still missing.
+
+The same folder may also hold envelopes stored one per file, at ``KIND/NAME/yyyy/MM/dd/*.json``.
 
 All readers return *files*: ``file_id``, ``object_key``, ``source_date``, ``stored_at`` and the
 envelope's ``body_text``, which ``claimloom.operators.envelopes`` parses.
 """
 
 import re
-import uuid
 from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from claimloom.functions.times import parse_utc, utc_text
+from claimloom.operators.skew import join_per_key
+from claimloom.schemas import RUN_ID
 from claimloom.session import prepare
 from claimloom.sources.datasets import STREAM_OPTIONS
-from claimloom.sources.locations import Location
+from claimloom.sources.locations import Location, listed_files
+from claimloom.sources.parquet import no_rows
 
 _PARTITIONS = ("source_date", "source_name")
 _LINES = "value string, run string, source_date date, source_name string"
@@ -32,7 +37,10 @@ _LANDING = "file_id bigint, object_key string, stored_at string, fetch_id bigint
 _LANDING_PREFIX = '{"_landing":'
 _LANDING_OBJECT = r'^\{"_landing":(\{(?:[^"}]++|"(?:[^"\\]++|\\.)*+")*+\})'
 
-_DOCUMENT_KEY = r"((?:provider|hospital)/[^/]+/(\d{4}/\d\d/\d\d)/[^/]+)$"
+_MARKER = "_LANDED"
+
+_DOCUMENT_FOLDERS = "{provider,hospital}/*"
+_ANY_DAY = "[0-9][0-9][0-9][0-9]/[0-9][0-9]/[0-9][0-9]"
 
 
 class RawZone:
@@ -44,19 +52,18 @@ class RawZone:
 
     def has_run(self, run_id: str) -> bool:
         """Whether the run has been landed in full."""
-        return self._run_folder(run_id).exists()
+        return (self._run_folder(run_id) / _MARKER).exists()
 
-    def source_dates(self) -> list[date]:
-        """The dates that have envelopes, oldest first."""
-        names = self._location.names("run=*/source_date=*")
-        return sorted({date.fromisoformat(name.partition("=")[2]) for name in names})
+    def source_dates(self, run_id: str | None = None) -> list[date]:
+        """The dates that have envelopes, of one run or at all, oldest first."""
+        days = {folder.rpartition("=")[2] for folder in self._landed_folders(run_id)}
+        if run_id is None:
+            days |= _document_days(self._location)
+        return sorted(map(date.fromisoformat, days))
 
     def land(self, envelopes: DataFrame, run_id: str) -> None:
-        """Store the rows of ``build_envelopes`` as one run, unless that run is already there.
-
-        They are first gathered by folder, with large folders split, to fill few and even files.
-        """
-        self._store(envelopes.hint("rebalance", *_PARTITIONS), run_id, ["fetch_id", "page_no"])
+        """Store the rows of ``build_envelopes`` as one run, unless that run is already there."""
+        self._store(envelopes, run_id, ["fetch_id", "page_no"])
 
     def restore(self, files: DataFrame, run_id: str) -> None:
         """Store files from an archive as one run, unreadable ones included.
@@ -66,19 +73,18 @@ class RawZone:
         self._store(files.withColumn("source_name", F.lit("mixed")), run_id, [])
 
     def read(
-        self, source_dates: Iterable[date] | None = None, run_id: str | None = None
+        self, source_dates: Sequence[date] | None = None, run_id: str | None = None
     ) -> DataFrame:
-        """The files of some dates, of one run, or all. Other folders are not even listed."""
-        if not self._location.exists():
-            raise FileNotFoundError(f"There is no raw zone at {self._location.path}.")
-        runs = self._location / "run=*" if run_id is None else self._run_folder(run_id)
-        names = set(runs.names("source_date=*"))
+        """The files of some dates, of one run, or all. Those of unfinished runs are left out."""
+        folders = self._landed_folders(run_id)
         if source_dates is not None:
-            names &= {f"source_date={day}" for day in source_dates}
-        if not names:
-            return _as_files(self.spark.createDataFrame([], _LINES))
-        reader = self.spark.read.schema(_LINES).option("basePath", self._location.path)
-        return _as_files(reader.text([f"{runs.path}/{name}" for name in sorted(names)]))
+            endings = tuple(f"={day}" for day in source_dates)
+            folders = [folder for folder in folders if folder.endswith(endings)]
+        packed = self._read_lines(folders)
+        if run_id is not None or not self._location.names(_DOCUMENT_FOLDERS):
+            return packed
+        documents = read_documents(self.spark, self._location.path, source_dates)
+        return packed.unionByName(documents, allowMissingColumns=True)
 
     def stream(self) -> DataFrame:
         """The files of all present and future runs, as a stream."""
@@ -93,13 +99,30 @@ class RawZone:
             raise ValueError(f"Run id {run_id!r} may only have letters, digits, '.', '_' and '-'.")
         return self._location / f"run={run_id}"
 
+    def _landed_folders(self, run_id: str | None) -> list[str]:
+        """The folders ``run=.../source_date=...`` of complete runs."""
+        if not self._location.exists():
+            raise FileNotFoundError(f"There is no raw zone at {self._location.path}.")
+        runs = "run=*" if run_id is None else self._run_folder(run_id).path.rpartition("/")[2]
+        complete = {name.partition("/")[0] for name in self._location.names(f"{runs}/{_MARKER}")}
+        folders = self._location.names(f"{runs}/source_date=*")
+        return [folder for folder in folders if folder.partition("/")[0] in complete]
+
+    def _read_lines(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return _as_files(no_rows(self.spark, StructType.fromDDL(_LINES)))
+        reader = self.spark.read.schema(_LINES).option("basePath", self._location.path)
+        return _as_files(reader.text([f"{self._location.path}/{folder}" for folder in folders]))
+
     def _store(self, files: DataFrame, run_id: str, origin: Sequence[str]) -> None:
         if self.has_run(run_id):
             return
-        draft = self._location / f"_draft-{uuid.uuid4().hex}"
-        lines = files.select(_as_line(origin), *_PARTITIONS)
-        lines.write.partitionBy(*_PARTITIONS).text(draft.path)
-        draft.publish_as(self._run_folder(run_id))
+        if begun := self._location.names(f"run={run_id}/source_date=*"):
+            key = ["file_id", "object_key"]
+            files = join_per_key(files, self._read_lines(begun).select(key), key, "left_anti")
+        folder, lines = self._run_folder(run_id), files.select(_as_line(origin), *_PARTITIONS)
+        lines.write.mode("append").partitionBy(*_PARTITIONS).text(folder.path)
+        (folder / _MARKER).publish_text("")
 
 
 def read_documents(
@@ -107,23 +130,45 @@ def read_documents(
 ) -> DataFrame:
     """The files of a raw zone with one envelope per file, at ``KIND/NAME/yyyy/MM/dd/*.json``.
 
-    Use the result directly, or pack it once with ``RawZone.restore``.
+    A file whose name is a number has that number as its id. ``RawZone.restore`` can pack the
+    result once, which spares later jobs the listing of so many files.
     """
-    days = ["*/*/*"] if source_dates is None else [f"{day:%Y/%m/%d}" for day in source_dates]
+    days = {_ANY_DAY} if source_dates is None else {f"{day:%Y/%m/%d}" for day in source_dates}
     root = Location(prepare(spark), folder)
-    patterns = [f"{{provider,hospital}}/*/{day}" for day in days]
+    patterns = [f"{_DOCUMENT_FOLDERS}/{day}" for day in sorted(days)]
     paths = [f"{root.path}/{pattern}" for pattern in patterns if root.names(pattern)]
     documents = spark.read.format("binaryFile").option("pathGlobFilter", "*.json").load(paths)
-    key = F.regexp_extract("path", _DOCUMENT_KEY, 1)
-    return documents.select(
-        F.xxhash64(key, "modificationTime").alias("file_id"),
-        key.alias("object_key"),
-        F.to_date(F.regexp_extract("path", _DOCUMENT_KEY, 2), "yyyy/MM/dd").alias("source_date"),
+
+    def key_of(url: str) -> Column:
+        tail = F.replace(F.substring_index(url, "/", -6), F.lit("+"), F.lit("%2B"))
+        return F.url_decode(tail).alias("object_key")
+
+    filled = documents.select(key_of("_metadata.file_path"), "modificationTime", "content")
+    # Spark lists empty files but returns no row for them, and they too must reach quarantine.
+    listed = listed_files(documents).select(key_of("value"))
+    empty = listed.join(filled.select("object_key"), "object_key", "left_anti")
+    key = F.col("object_key")
+    number = F.regexp_extract(key, r"/(-?\d+)\.json$", 1).try_cast("long")
+    day = F.array_join(F.slice(F.split(key, "/"), 3, 3), "-")
+    return filled.unionByName(empty, allowMissingColumns=True).select(
+        F.coalesce(number, F.xxhash64(key, "modificationTime")).alias("file_id"),
+        key,
+        day.cast("date").alias("source_date"),
         F.col("modificationTime").alias("stored_at"),
-        F.col("content").cast("string").alias("body_text"),
+        F.coalesce(F.col("content").cast("string"), F.lit("")).alias("body_text"),
     )
 
 
+def _document_days(root: Location) -> set[str]:
+    """The ISO dates that have an envelope in a file of its own."""
+    days = set()
+    for folder in root.names(f"{_DOCUMENT_FOLDERS}/{_ANY_DAY}"):
+        day = "-".join(folder.split("/")[2:])
+        if day not in days and (root / folder).names("*.json"):
+            days.add(day)
+    return days
+
+
 def _as_line(origin: Sequence[str]) -> Column:
     """A file's text with its landing header.
 
@@ -156,5 +201,6 @@ def _as_files(lines: DataFrame) -> DataFrame:
             F.concat(opening, F.substr(line, joint + 1)).alias("body_text"),
             "landing.fetch_id",
             "landing.page_no",
+            F.col("run").alias(RUN_ID),
         )
     )

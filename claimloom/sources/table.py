@@ -1,34 +1,33 @@
 """Parquet tables that change in whole steps.
 
 Plain Parquet folders have no transactions: overwriting one destroys it first, and appending to
-one shows half a load. Here every change writes a new folder and then publishes a small commit
-file that lists the folders in force::
+one shows half a load. Here every change writes new files and then publishes a small commit that
+names those in force::
 
     <table>/_write=0000000002-5f1c09ab/...parquet
     <table>/_commits/0000000002.json
 
-Readers follow the newest commit, so a stopped job leaves the table as it was. Nothing is ever
-deleted or changed in place. A table takes one writer at a time.
+Readers follow the newest commit and do nothing but scan its files, so a stopped job leaves the
+table as it was. Nothing is ever deleted or changed in place. A table takes one writer at a time.
 """
 
 import json
 import logging
 import uuid
-from collections.abc import Iterable, Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
 from claimloom.operators.skew import join_per_key
 from claimloom.session import prepare
 from claimloom.sources.locations import Location
-
-# Readers hide the rows that upserts have replaced. After this many, the table is rewritten
-# without those rows, which keeps reads cheap and spreads the rewrite's cost over many loads.
-MAX_PENDING_UPSERTS = 24
+from claimloom.sources.parquet import no_rows, write_counted
 
 _WRITE = "_write"
 
@@ -47,21 +46,17 @@ class Load(NamedTuple):
 
 @dataclass(frozen=True)
 class _Folder:
-    write: str
-    partition: str | None
-    replaces_keys: bool
-    load: str | None
+    """The output of one write. ``files`` names what is left of it once some were replaced."""
 
-    @property
-    def path(self) -> str:
-        return "/".join(filter(None, [f"{_WRITE}={self.write}", self.partition]))
+    name: str
+    load: str | None
+    files: Sequence[str] | None = None
 
 
 @dataclass(frozen=True)
 class _Commit:
     schema: StructType
     key: Sequence[str]
-    partition_by: Sequence[str]
     version: int = 0
     folders: Sequence[_Folder] = ()
     loads: dict[str, dict[str, int]] = field(default_factory=dict)
@@ -69,9 +64,6 @@ class _Commit:
     def has_applied(self, load: Load | None) -> bool:
         return load is not None and self.loads.get(load.name, {}).get("step", -1) >= load.step
 
-    def partition_names(self, values: Iterable[object]) -> set[str]:
-        return {f"{self.partition_by[0]}={value}" for value in values}
-
     def to_json(self) -> str:
         folders = [asdict(folder) for folder in self.folders]
         return json.dumps(vars(self) | {"schema": self.schema.jsonValue(), "folders": folders})
@@ -86,9 +78,9 @@ class _Commit:
 class Table:
     """A stored table. Each method that writes returns the number of rows it was given.
 
-    ``key``, ``partition_by`` and ``schema`` describe a table that does not exist yet; afterwards
-    it remembers them. The key is what upserts match on, and need not be unique. Writes are
-    matched to the table's columns by name and type, and may add columns.
+    ``key`` and ``schema`` describe a table that does not exist yet; afterwards it remembers them.
+    The key is what upserts match on, and need not be unique. Writes are matched to the table's
+    columns by name and type, and may add columns.
     """
 
     def __init__(
@@ -96,12 +88,11 @@ class Table:
         spark: SparkSession,
         path: str,
         key: Sequence[str] = (),
-        partition_by: Sequence[str] = (),
         schema: StructType | None = None,
     ) -> None:
         self.spark = prepare(spark)
         self._location = Location(spark, path)
-        self._unwritten = _Commit(schema or StructType(), key, partition_by)
+        self._known = _Commit(schema or StructType(), key)
 
     @property
     def version(self) -> int:
@@ -112,135 +103,146 @@ class Table:
         """Whether this step of the load, or a later one, has taken effect."""
         return self._head().has_applied(load)
 
-    def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
-        """The rows in force, or only those with the given values of the first partition column."""
+    def read(self) -> DataFrame:
+        """The rows in force."""
         head = self._head()
-        folders = head.folders
-        if partitions is not None:
-            wanted = head.partition_names(partitions)
-            folders = [folder for folder in folders if folder.partition in wanted]
-        return self._hide_replaced(head, self._scan(head, folders))
+        return self._scan(head, head.folders)
 
     def read_matching(self, rows: DataFrame) -> DataFrame:
-        """The rows in force that have the key of one of ``rows``."""
+        """The rows that have the key of one of ``rows``. Of other files, only keys are read."""
         head = self._head()
         keys = rows.select(*head.key).distinct()
-        matching = join_per_key(self._scan(head, head.folders), keys, head.key, "left_semi")
-        return self._hide_replaced(head, matching)
-
-    def holds_load(self, name: str) -> bool:
-        """Whether a single-step load took effect and none of its folders was replaced since."""
-        head = self._head()
-        in_force = sum(folder.load == name for folder in head.folders)
-        return name in head.loads and head.loads[name]["folders"] == in_force
+        holding = self._scan(head, self._holding(head, keys))
+        return join_per_key(holding, keys, head.key, "left_semi")
 
     def read_load(self, name: str) -> DataFrame:
-        """The rows in force that the named load wrote."""
+        """The rows that the named load added to a table that is only appended to."""
         head = self._head()
-        folders = [folder for folder in head.folders if folder.load == name]
-        return self._hide_replaced(head, self._scan(head, folders))
+        return self._scan(head, [folder for folder in head.folders if folder.load == name])
 
     def overwrite(self, rows: DataFrame, load: Load | None = None) -> int:
         """Replace all rows. ``rows`` may be derived from this table."""
-        return self._commit(self._head(), rows, load, kept=[])
+        return self._commit(rows, load, lambda head, added: [])
 
     def append(self, rows: DataFrame, load: Load | None = None) -> int:
         """Add rows, leaving the stored ones untouched."""
-        head = self._head()
-        return self._commit(head, rows, load, kept=head.folders)
+        return self._commit(rows, load, lambda head, added: head.folders)
 
-    def upsert(self, rows: DataFrame, load: Load | None = None) -> int:
-        """Add all of ``rows`` and remove every stored row that has one of their keys.
+    def upsert(
+        self, rows: DataFrame, load: Load | None = None, replacing: DataFrame | None = None
+    ) -> int:
+        """Add all of ``rows`` and remove the stored rows with their keys, or those of ``replacing``.
 
-        Only the new rows are written, so a load costs what it brings, not what the table holds.
+        A scan of the key column finds the files that hold such rows, and only those are rewritten.
         """
-        head = self._head()
-        if not head.key:
+        if not self._head().key:
             raise ValueError(f"{self._location.path} has no key to upsert on.")
-        pending = {folder.write for folder in head.folders if folder.replaces_keys}
-        if len(pending) >= MAX_PENDING_UPSERTS and not head.has_applied(load):
-            self.overwrite(self.read())
-            head = self._head()
-        return self._commit(head, rows, load, kept=head.folders, replaces_keys=bool(head.folders))
-
-    def replace_partitions(self, rows: DataFrame, partitions: Iterable[object]) -> int:
-        """Replace whole values of the first partition column, even those that get no new rows."""
-        head = self._head()
-        replaced = head.partition_names(partitions)
-        if any(folder.replaces_keys for folder in head.folders):
-            raise ValueError(f"Overwrite {self._location.path} first: it has pending upserts.")
-        kept = [folder for folder in head.folders if folder.partition not in replaced]
-        return self._commit(head, rows, None, kept)
-
-    def obsolete_folders(self) -> list[str]:
-        """Folders of replaced or unfinished writes, for the storage's retention rules to expire."""
-        head = self._head()
-        in_force = {f"{_WRITE}={folder.write}" for folder in head.folders}
-        # A write numbered above the newest commit may still be running.
-        return [
-            f"{self._location.path}/{name}"
-            for name in self._location.names(f"{_WRITE}=*")
-            if name not in in_force and name < f"{_WRITE}={head.version + 1:010d}"
-        ]
+
+        def survivors(head: _Commit, added: Sequence[_Folder]) -> list[_Folder]:
+            replaced = self._scan(head, added) if replacing is None else replacing
+            return self._without(head, replaced.select(*head.key).distinct())
+
+        return self._commit(rows, load, survivors)
+
+    def obsolete_paths(self) -> list[str]:
+        """Replaced files and folders, and unfinished writes, for retention rules to expire."""
+        head, obsolete = self._head(), []
+        in_force = {folder.name: folder.files for folder in head.folders}
+        for name in self._location.names(f"{_WRITE}=*"):
+            if in_force.get(name):
+                replaced = set(self._files(_Folder(name, None))) - set(in_force[name])
+                obsolete += [f"{name}/{file}" for file in sorted(replaced)]
+            # A write numbered above the newest commit may still be running.
+            elif name not in in_force and name < f"{_WRITE}={head.version + 1:010d}":
+                obsolete.append(name)
+        return [f"{self._location.path}/{name}" for name in obsolete]
+
+    def _commit_file(self, version: int) -> Location:
+        return self._location / f"_commits/{version:010d}.json"
 
     def _head(self) -> _Commit:
-        commits = self._location / "_commits"
-        names = commits.names("*.json")
-        if not names:
-            return self._unwritten
-        return _Commit.from_json((commits / names[-1]).read_text())
-
-    def _scan(self, head: _Commit, folders: Sequence[_Folder]) -> DataFrame:
-        """The rows of some folders, each with the name of its write."""
+        """The newest commit. Versions have no gaps, so it is found by doubling and bisecting."""
+
+        def is_absent(version: int) -> bool:
+            return not self._commit_file(version).exists()
+
+        known, ahead = self._known.version, 1
+        while not is_absent(known + ahead):
+            ahead *= 2
+        if ahead > 1:
+            unknown = range(known + ahead // 2 + 1, known + ahead)
+            newest = known + ahead // 2 + bisect_left(unknown, True, key=is_absent)
+            self._known = _Commit.from_json(self._commit_file(newest).read_text())
+        return self._known
+
+    def _files(self, folder: _Folder) -> Sequence[str]:
+        return folder.files or (self._location / folder.name).names("*.parquet")
+
+    def _scan(self, head: _Commit, folders: Iterable[_Folder]) -> DataFrame:
         if not head.schema:
             raise FileNotFoundError(f"There is no table at {self._location.path}.")
-        schema = StructType(list(head.schema.fields)).add(_WRITE, StringType())
-        if not folders:
-            nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
-            return self.spark.range(1).select(*nulls).limit(0)
-        root = self._location.path
-        reader = self.spark.read.schema(schema).option("basePath", root)
-        return reader.parquet(*(f"{root}/{folder.path}" for folder in folders)).select(schema.names)
-
-    def _hide_replaced(self, head: _Commit, rows: DataFrame) -> DataFrame:
-        upserts = [folder for folder in head.folders if folder.replaces_keys]
-        if upserts:
-            upserted, version = self._scan(head, upserts), F.substring(_WRITE, 1, 10).cast("long")
-            newest = upserted.groupBy(*head.key).agg(F.max(version).alias("_newest"))
-            rows = join_per_key(rows, newest, head.key, "left").where(
-                F.col("_newest").isNull() | (version >= F.col("_newest"))
-            )
-        return rows.drop(_WRITE, "_newest")
+        paths = [
+            f"{self._location.path}/{folder.name}/{file}"
+            for folder in folders
+            for file in folder.files or [""]
+        ]
+        if not paths:
+            return no_rows(self.spark, head.schema)
+        return self.spark.read.schema(head.schema).parquet(*paths)
+
+    def _holding(self, head: _Commit, keys: DataFrame) -> list[_Folder]:
+        """The files with any of the ``keys``, by folder."""
+        if not head.folders:
+            return []
+        stored = self._scan(head, head.folders).select(*head.key, "_metadata.file_path")
+        found = join_per_key(stored, keys, head.key, "left_semi").select("file_path").distinct()
+        files: dict[str, list[str]] = {}
+        for (path,) in found.collect():
+            *_, folder, file = unquote(path).split("/")
+            files.setdefault(folder, []).append(file)
+        return [_Folder(folder, None, names) for folder, names in files.items()]
+
+    def _without(self, head: _Commit, keys: DataFrame) -> list[_Folder]:
+        """The table's folders after rewriting the files with any of the ``keys`` without them."""
+        holding = self._holding(head, keys)
+        if not holding:
+            return list(head.folders)
+        others = join_per_key(self._scan(head, holding), keys, head.key, "left_anti")
+        kept, _ = self._write(head, others, None)
+        rewritten = {folder.name: set(folder.files) for folder in holding}
+        for folder in head.folders:
+            if folder.name not in rewritten:
+                kept.append(folder)
+            elif untouched := sorted(set(self._files(folder)) - rewritten[folder.name]):
+                kept.append(replace(folder, files=untouched))
+        return kept
+
+    def _write(self, head: _Commit, rows: DataFrame, load: str | None) -> tuple[list[_Folder], int]:
+        name = f"{_WRITE}={head.version + 1:010d}-{uuid.uuid4().hex[:8]}"
+        count = write_counted(rows, f"{self._location.path}/{name}")
+        return [_Folder(name, load)] if count else [], count
 
     def _commit(
         self,
-        head: _Commit,
         rows: DataFrame,
         load: Load | None,
-        kept: Sequence[_Folder],
-        replaces_keys: bool = False,
+        keep: Callable[[_Commit, Sequence[_Folder]], Sequence[_Folder]],
     ) -> int:
+        head = self._head()
         if head.has_applied(load):
             _log.info("%s already holds %s", self._location.path, load)
             return head.loads[load.name]["rows"]
-        version = head.version + 1
-        write = f"{version:010d}-{uuid.uuid4().hex[:8]}"
-        target = self._location / f"{_WRITE}={write}"
         rows, schema = _conform(rows, head.schema)
-
-        written = Observation()
-        counted = rows.observe(written, F.count("*").alias("rows"))
-        counted.write.partitionBy(*head.partition_by).parquet(target.path)
-        count = written.get["rows"]
-
-        partitions = target.names("*=*") if head.partition_by else [None] * bool(count)
-        added = [_Folder(write, name, replaces_keys, load and load.name) for name in partitions]
-        loads = dict(head.loads)
-        if load:
-            loads[load.name] = {"step": load.step, "rows": count, "folders": len(added)}
-        commit = replace(head, schema=schema, version=version, folders=[*kept, *added], loads=loads)
-        (self._location / "_commits" / f"{version:010d}.json").publish_text(commit.to_json())
-        _log.info("%s took %d rows as version %d", self._location.path, count, version)
+        head = replace(head, schema=schema)
+        added, count = self._write(head, rows, load and load.name)
+        commit = replace(
+            head,
+            version=head.version + 1,
+            folders=[*keep(head, added), *added],
+            loads=head.loads | ({load.name: {"step": load.step, "rows": count}} if load else {}),
+        )
+        self._commit_file(commit.version).publish_text(commit.to_json())
+        _log.info("%s took %d rows as version %d", self._location.path, count, commit.version)
         return count
 
 

@@ -4,26 +4,28 @@ from dataclasses import dataclass, fields
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructType
 
 from claimloom.operators.versions import as_staged
-from claimloom.schemas import CLAIM_ID, CURRENT, PROCESSED, STAGED
+from claimloom.schemas import (
+    ARRIVAL,
+    ARRIVAL_TYPE,
+    CLAIM_ID,
+    CURRENT,
+    PROCESSED,
+    QUARANTINED,
+    RUN_ID,
+    STAGED,
+)
 from claimloom.sources.locations import Location
+from claimloom.sources.parquet import DatedFolders
 from claimloom.sources.table import Table
 
-_PROCESSED_PARTITIONS = ("source_date", "claim_type")
 
-
-def processed_zone(spark: SparkSession, folder: str) -> Table:
-    """Normalised claims as Parquet by source date and claim type."""
-    return Table(spark, folder, partition_by=_PROCESSED_PARTITIONS, schema=PROCESSED)
-
-
-def clustered_by_folder(processed: DataFrame) -> DataFrame:
-    """Rows gathered by their folder in the processed zone, with large folders split evenly.
-
-    Frequent appends use this, since each of their tasks would add a small file to every folder.
-    """
-    return processed.hint("rebalance", *_PROCESSED_PARTITIONS)
+def processed_zone(spark: SparkSession, folder: str) -> DatedFolders:
+    """Normalised claims as plain Parquet by source date and claim type."""
+    schema = StructType([*PROCESSED]).add(ARRIVAL, ARRIVAL_TYPE).add(RUN_ID, StringType())
+    return DatedFolders(spark, folder, schema, ["source_date", "claim_type"], [RUN_ID, ARRIVAL])
 
 
 def staging_table(spark: SparkSession, folder: str) -> Table:
@@ -36,9 +38,10 @@ def current_table(spark: SparkSession, folder: str) -> Table:
     return Table(spark, folder, key=[CLAIM_ID], schema=CURRENT)
 
 
-def quarantine_table(spark: SparkSession, folder: str) -> Table:
-    """The files and claims that could not be normalised, by source date."""
-    return Table(spark, folder, key=["file_id", "claim_pos"], partition_by=["source_date"])
+def quarantine_zone(spark: SparkSession, folder: str) -> DatedFolders:
+    """The files and claims that could not be normalised, as plain Parquet by source date."""
+    key = ["object_key", "file_id", "claim_pos"]
+    return DatedFolders(spark, folder, QUARANTINED, ["source_date"], key)
 
 
 def write_batch(rows: DataFrame, folder: str) -> None:

@@ -7,13 +7,21 @@ from pyspark.sql import functions as F
 
 from claimloom.operators.landing import build_envelopes
 from claimloom.operators.normalise import normalise_files
-from claimloom.operators.paging import PAGE_KEY, is_landed, judge_pages, with_stops
-from claimloom.operators.registry import PROVIDER, route_fetches
+from claimloom.operators.paging import (
+    PAGE_KEY,
+    is_landed,
+    judge_pages,
+    may_yet_land,
+    read_bodies,
+    with_stops,
+)
+from claimloom.operators.registry import PROVIDER, route
 from claimloom.operators.skew import join_per_key
-from claimloom.scratch import materialise
+from claimloom.scratch import lookup_table, materialise
+from claimloom.sources.locations import Location
 from claimloom.sources.raw_zone import RawZone
 from claimloom.sources.table import Load, Table
-from claimloom.sources.zones import clustered_by_folder, processed_zone
+from claimloom.sources.zones import processed_zone
 from claimloom.streaming.runner import StreamJob
 
 
@@ -21,7 +29,13 @@ def normalise_stream(files: DataFrame, processed_folder: str, checkpoint: str) -
     """Add the claims of arriving raw-zone files to the processed zone, each exactly once."""
 
     def append(rows: DataFrame, load: Load) -> None:
-        processed_zone(rows.sparkSession, processed_folder).append(clustered_by_folder(rows), load)
+        processed = processed_zone(rows.sparkSession, processed_folder)
+        attempt = Location(rows.sparkSession, f"{checkpoint}/attempts/{load.step}")
+        if attempt.exists():
+            processed.append_missing(rows)
+        else:
+            attempt.publish_text("")
+            processed.append_clustered(rows)
 
     return StreamJob(normalise_files(files), checkpoint, append)
 
@@ -37,48 +51,57 @@ def land_stream(
     """Land clearinghouse pages from responses that may come twice or out of order.
 
     A page is landed once all pages before it have arrived and continue. The table in
-    ``pages_folder`` lists every page seen and whether it is ``landed``; only the bodies of pages
-    that must wait are set aside. The registry and the fetches are read anew for each batch, so
-    a fetch only has to be logged before its responses arrive.
+    ``pages_folder`` lists every page seen and whether it is ``landed``. The registry and the
+    fetches are read anew for each batch. A response is set aside only while it waits for an
+    earlier page or for its fetch to be logged, and is read again only when its fetch has news.
     """
 
     def land_batch(batch: DataFrame, load: Load) -> None:
         spark = batch.sparkSession
-        fetches = route_fetches(read_fetches(), read_sources(), [PROVIDER])
-        arrived = judge_pages(fetches, batch, read_xml=False)
-        arrived = arrived.withColumn("landed", F.lit(None).cast("boolean"))
-        seen = Table(spark, pages_folder, key=PAGE_KEY, schema=arrived.schema)
-        if seen.has_applied(load):
+        arrived = read_bodies(batch, read_xml=False, keep_claims=True).drop("response_no")
+        schema = arrived.withColumn("is_early", F.lit(True)).schema.toNullable()
+        waiting = Table(spark, f"{checkpoint}/waiting", ["fetch_id"], schema)
+        if waiting.has_applied(load):
             return
-        pages = _release_pages(materialise(arrived), seen.read())
-        is_new, has_claims = F.col("was_landed").isNull(), F.col("record_count") > 0
-        is_due = F.col("landed") & (is_new | ~F.col("was_landed"))
-
-        bodies = batch.select(*PAGE_KEY, "body_text")
-        waiting = Table(spark, f"{checkpoint}/waiting_bodies", schema=bodies.schema)
-        envelopes = build_envelopes(
-            pages.where(is_due), bodies.unionByName(waiting.read()), read_xml=False
-        )
-        RawZone(spark, raw_folder).land(envelopes, f"{load.name}-{load.step}")
-        held_back = pages.where(is_new & has_claims & ~F.col("landed")).select(*PAGE_KEY)
-        if not held_back.isEmpty():
-            waiting.append(join_per_key(bodies, held_back, PAGE_KEY, "left_semi").distinct(), load)
-        # Written last: until then, a replay finds the same pages due and the steps above done.
-        seen.upsert(pages.where(is_new | is_due).drop("was_landed"), load)
+        # A replay must land the same pages, so it sees the fetches that the first attempt saw.
+        touched = Table(spark, f"{checkpoint}/touched_fetches")
+        open_ids = batch.select("fetch_id").union(waiting.read().where("is_early").select("fetch_id"))
+        logged = join_per_key(read_fetches(), open_ids.distinct(), ["fetch_id"], "left_semi")
+        touched.overwrite(route(logged, read_sources(), "left"), load)
+        fetches = touched.read()
+
+        contents = arrived.unionByName(waiting.read_matching(fetches).drop("is_early"))
+        contents = materialise(contents.withColumn("response_no", F.monotonically_increasing_id()))
+        judged = judge_pages(fetches.where(F.col("source_kind") == PROVIDER), contents)
+        judged = judged.withColumn("landed", F.lit(None).cast("boolean"))
+        seen = Table(spark, pages_folder, ["fetch_id"], judged.drop("response_no").schema)
+        pages = _release_pages(judged, seen.read_matching(fetches))
+
+        due = pages.where(F.col("landed") & ~F.col("was_landed"))
+        RawZone(spark, raw_folder).land(build_envelopes(due, contents), f"{load.name}-{load.step}")
+        seen.upsert(pages.drop("response_no", "was_landed", "waits"), load)
+        # Written last: until then, a replay finds the same responses and the steps above done.
+        waiting.upsert(_still_waiting(contents, pages, fetches), load, replacing=fetches)
 
     return StreamJob(responses, checkpoint, land_batch)
 
 
-def _release_pages(arrived: DataFrame, seen: DataFrame) -> DataFrame:
-    """All pages of the fetches that got one, with whether each is ``landed`` from now on.
-
-    ``was_landed`` is its earlier state, null for a page seen for the first time.
-    """
-    touched = arrived.select("fetch_id").distinct()
-    facts = [name for name in arrived.columns if name != "landed"]
-    pages = (
-        arrived.unionByName(join_per_key(seen, touched, ["fetch_id"], "left_semi"))
+def _release_pages(judged: DataFrame, seen: DataFrame) -> DataFrame:
+    """All pages of some fetches: whether each ``was_landed``, is ``landed`` now, or ``waits``."""
+    facts = judged.drop("landed", "response_no").columns
+    pages = materialise(
+        judged.unionByName(seen, allowMissingColumns=True)
         .groupBy(*facts)
-        .agg(F.max("landed").alias("was_landed"))
+        .agg(F.min("response_no").alias("response_no"), (F.count_if("landed") > 0).alias("was_landed"))
+    )
+    states = is_landed().alias("landed"), may_yet_land().alias("waits")
+    return materialise(with_stops(pages).select(*pages.columns, *states))
+
+
+def _still_waiting(contents: DataFrame, pages: DataFrame, fetches: DataFrame) -> DataFrame:
+    early = join_per_key(contents, fetches.select("fetch_id"), ["fetch_id"], "left_anti")
+    kept = early.groupBy(*PAGE_KEY).agg(F.min("response_no").alias("response_no"))
+    kept = kept.select("response_no", F.lit(True).alias("is_early")).union(
+        pages.where("waits").select("response_no", F.lit(False))
     )
-    return materialise(with_stops(pages).select(*facts, "was_landed", is_landed().alias("landed")))
+    return contents.join(lookup_table(kept), "response_no").drop("response_no")

@@ -13,13 +13,18 @@ from claimloom.functions.times import (
 from claimloom.operators.envelopes import missing_id_count, with_claim_ids
 from claimloom.operators.lookback import in_lookback
 from claimloom.schemas import TARGET_LAG_SECONDS, WORST_LAG_SECONDS
-from claimloom.streaming.runner import StreamJob, keep_aggregate
+from claimloom.streaming.runner import DEFAULT_STATE_PARTITIONS, StreamJob, keep_aggregate
 
 SILENCE_HOURS = WORST_LAG_SECONDS // 3600
 TOLERATED_MISSING_ID_PERCENT = 2
 
 
-def track_submissions(deliveries: DataFrame, folder: str, checkpoint: str) -> StreamJob:
+def track_submissions(
+    deliveries: DataFrame,
+    folder: str,
+    checkpoint: str,
+    state_partitions: int = DEFAULT_STATE_PARTITIONS,
+) -> StreamJob:
     """Count deliveries by source and hour of submission, and those that missed the lookback."""
     counts = (
         deliveries.where(F.col("submitted_at").isNotNull())
@@ -30,10 +35,16 @@ def track_submissions(deliveries: DataFrame, folder: str, checkpoint: str) -> St
             F.max("fetched_at").alias("last_fetched_at"),
         )
     )
-    return keep_aggregate(counts, ["source_name", "hour_start"], folder, checkpoint)
+    key = ["source_name", "hour_start"]
+    return keep_aggregate(counts, key, folder, checkpoint, state_partitions)
 
 
-def track_breaches(deliveries: DataFrame, folder: str, checkpoint: str) -> StreamJob:
+def track_breaches(
+    deliveries: DataFrame,
+    folder: str,
+    checkpoint: str,
+    state_partitions: int = DEFAULT_STATE_PARTITIONS,
+) -> StreamJob:
     """Keep one alert per source and run that fetched a claim later than the target allows."""
     lag = F.col("lag")
     worst = F.min(F.struct((-lag).alias("order"), "delivery_id"))
@@ -48,10 +59,16 @@ def track_breaches(deliveries: DataFrame, folder: str, checkpoint: str) -> Strea
             worst["delivery_id"].alias("worst_delivery_id"),
         )
     )
-    return keep_aggregate(alerts, ["source_name", "run_at"], folder, checkpoint)
+    key = ["source_name", "run_at"]
+    return keep_aggregate(alerts, key, folder, checkpoint, state_partitions)
 
 
-def track_rejects(files: DataFrame, folder: str, checkpoint: str) -> StreamJob:
+def track_rejects(
+    files: DataFrame,
+    folder: str,
+    checkpoint: str,
+    state_partitions: int = DEFAULT_STATE_PARTITIONS,
+) -> StreamJob:
     """Count each run's unreadable files and claims without an id, and flag the bad runs."""
     too_many = F.col("missing_id") * 100 > F.col("raw_claims") * TOLERATED_MISSING_ID_PERCENT
     counts = (
@@ -65,10 +82,16 @@ def track_rejects(files: DataFrame, folder: str, checkpoint: str) -> StreamJob:
         )
         .withColumn("alert", (F.col("unreadable_files") > 0) | too_many)
     )
-    return keep_aggregate(counts, ["run_at"], folder, checkpoint)
+    key = ["run_at"]
+    return keep_aggregate(counts, key, folder, checkpoint, state_partitions)
 
 
-def track_activity(deliveries: DataFrame, folder: str, checkpoint: str) -> StreamJob:
+def track_activity(
+    deliveries: DataFrame,
+    folder: str,
+    checkpoint: str,
+    state_partitions: int = DEFAULT_STATE_PARTITIONS,
+) -> StreamJob:
     """Keep each source's first and last fetch time per period, from which ``silences`` reads.
 
     A period is as long as the silence limit, so no silence can hide inside one.
@@ -76,7 +99,8 @@ def track_activity(deliveries: DataFrame, folder: str, checkpoint: str) -> Strea
     activity = deliveries.groupBy(
         "source_name", floor_hours("fetched_at", SILENCE_HOURS).alias("period_start")
     ).agg(F.min("fetched_at").alias("first_at"), F.max("fetched_at").alias("last_at"))
-    return keep_aggregate(activity, ["source_name", "period_start"], folder, checkpoint)
+    key = ["source_name", "period_start"]
+    return keep_aggregate(activity, key, folder, checkpoint, state_partitions)
 
 
 def silences(activity: DataFrame) -> DataFrame:

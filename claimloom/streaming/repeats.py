@@ -1,29 +1,32 @@
 """Suppressing the copies that resending feeds deliver."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from claimloom.functions.times import utc_date
-from claimloom.operators.skew import join_per_key
 from claimloom.schemas import RAW_COLUMNS
-from claimloom.sources.table import Load, Table
+from claimloom.sources.parquet import DatedFolders
+from claimloom.sources.table import Load
 from claimloom.streaming.runner import StreamJob
 
 
+def passed_claims(spark: SparkSession, folder: str) -> DatedFolders:
+    """The claims that ``suppress_repeats`` has passed on, as plain Parquet by fetch date."""
+    texts = ", ".join(f"{name} string" for name in RAW_COLUMNS)
+    schema = StructType.fromDDL(f"source_name string, fetch_date date, {texts}")
+    return DatedFolders(spark, folder, schema, ["fetch_date"], ["source_name", *RAW_COLUMNS])
+
+
 def suppress_repeats(deliveries: DataFrame, folder: str, checkpoint: str) -> StreamJob:
     """Append each distinct claim once per source and day; a changed field makes a new claim.
 
-    The output table is also the memory of what was seen. Unlike a state store it may grow
+    The output is also the memory of what was seen. Unlike a state store it may grow
     without end, because a batch only reads back the days that it has deliveries for, and copies
     collapse in the task that reads them rather than all meeting in one.
     """
 
-    def append_unseen(batch: DataFrame, load: Load) -> None:
-        passed = Table(batch.sparkSession, folder, partition_by=["fetch_date"])
-        unseen = batch.distinct()
-        if passed.version:
-            days = [row.fetch_date for row in batch.select("fetch_date").distinct().collect()]
-            unseen = join_per_key(unseen, passed.read(days), batch.columns, "left_anti")
-        passed.append(unseen, load)
+    def append_unseen(batch: DataFrame, _: Load) -> None:
+        passed_claims(batch.sparkSession, folder).append_missing(batch.distinct())
 
     fetch_date = utc_date("fetched_at").alias("fetch_date")
     claims = deliveries.select("source_name", fetch_date, *RAW_COLUMNS)

@@ -1,5 +1,6 @@
 """Connecting streams to stored tables, and running them."""
 
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -10,9 +11,7 @@ from claimloom.scratch import scratch_scope
 from claimloom.sources.table import Load, Table
 
 # The monitors hold a few rows per source and hour, and get them already summed per task.
-STATE_PARTITIONS = 8
-
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+DEFAULT_STATE_PARTITIONS = 8
 
 
 @dataclass(frozen=True)
@@ -25,7 +24,6 @@ class StreamJob:
     stream: DataFrame
     checkpoint: str
     handle: Callable[[DataFrame, Load], None]
-    state_partitions: int | None = None
 
     def run_available(self) -> None:
         """Process all that has arrived, then stop. The next start takes only what is new."""
@@ -33,22 +31,13 @@ class StreamJob:
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Run in the background under a Spark trigger, such as ``processingTime="5 minutes"``."""
-        writer = (
+        return (
             self.stream.writeStream.outputMode("update")
             .option("checkpointLocation", self.checkpoint)
             .foreachBatch(self._handle_batch)
             .trigger(**trigger)
+            .start()
         )
-        if self.state_partitions is None:
-            return writer.start()
-        # Spark keeps one state store per shuffle partition, and copies that setting at the start.
-        settings = self.stream.sparkSession.conf
-        for_batch_jobs = settings.get(_SHUFFLE_PARTITIONS)
-        settings.set(_SHUFFLE_PARTITIONS, min(self.state_partitions, int(for_batch_jobs)))
-        try:
-            return writer.start()
-        finally:
-            settings.set(_SHUFFLE_PARTITIONS, for_batch_jobs)
 
     def _handle_batch(self, batch: DataFrame, batch_id: int) -> None:
         # The id belongs to the checkpoint, so a new checkpoint's batches are not taken for replays.
@@ -58,14 +47,30 @@ class StreamJob:
 
 
 def keep_aggregate(
-    aggregate: DataFrame, key: Sequence[str], folder: str, checkpoint: str
+    aggregate: DataFrame, key: Sequence[str], folder: str, checkpoint: str, state_partitions: int
 ) -> StreamJob:
     """Mirror a small streaming aggregate in a table by upserting the groups that change.
 
-    A replayed batch writes the same totals again, which changes nothing.
+    A replayed batch writes the same totals again, which changes nothing. A checkpoint keeps the
+    number of ``state_partitions`` with which it was first started.
     """
 
     def upsert(changed: DataFrame, _: Load) -> None:
         Table(changed.sparkSession, folder, key).upsert(changed)
 
-    return StreamJob(aggregate, checkpoint, upsert, STATE_PARTITIONS)
+    return StreamJob(_in_own_session(aggregate, state_partitions), checkpoint, upsert)
+
+
+def _in_own_session(stream: DataFrame, shuffle_partitions: int) -> DataFrame:
+    """The stream in a copy of its session. Spark keeps one state store per shuffle partition."""
+    shared = stream.sparkSession
+    own, view = shared.newSession(), f"stream_{uuid.uuid4().hex}"
+    for name, value in shared.conf.getAll.items():
+        if own.conf.isModifiable(name):
+            own.conf.set(name, value)
+    own.conf.set("spark.sql.shuffle.partitions", shuffle_partitions)
+    stream.createGlobalTempView(view)
+    try:
+        return own.table(f"{shared.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        shared.catalog.dropGlobalTempView(view)

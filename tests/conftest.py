@@ -7,6 +7,7 @@ import pytest
 
 from claimloom.session import build_session
 from claimloom.sources.locations import Location
+from claimloom.sources.parquet import DatedFolders
 from tests.awkward import write_awkward_dataset
 
 # The jobs are too short to repay the optimising compiler.
@@ -35,6 +36,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_data() -> Path:
     """The folder with the sample tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", 4)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -62,16 +65,27 @@ def setting(spark):
 
 @pytest.fixture
 def crash_before_commit(monkeypatch):
-    """Make the next commit to a table fail, after its rows have been written."""
-    publish = Location.publish_text
-
-    def arm(table_name: str) -> None:
-        def fail_once(location: Location, text: str) -> None:
-            if f"/{table_name}/_commits/" not in location.path:
-                return publish(location, text)
-            monkeypatch.setattr(Location, "publish_text", publish)
-            raise ConnectionError("lost")
-
-        monkeypatch.setattr(Location, "publish_text", fail_once)
+    """Make the next change to a table or zone fail, after its rows have been written."""
+    publish, append = Location.publish_text, DatedFolders.append
+
+    def crash() -> None:
+        monkeypatch.setattr(Location, "publish_text", publish)
+        monkeypatch.setattr(DatedFolders, "append", append)
+        raise ConnectionError("lost")
+
+    def arm(name: str) -> None:
+        def publish_or_crash(location: Location, text: str) -> None:
+            if f"/{name}/" in location.path:
+                crash()
+            publish(location, text)
+
+        def append_and_crash(zone: DatedFolders, rows) -> int:
+            count = append(zone, rows)
+            if zone.path.endswith(f"/{name}"):
+                crash()
+            return count
+
+        monkeypatch.setattr(Location, "publish_text", publish_or_crash)
+        monkeypatch.setattr(DatedFolders, "append", append_and_crash)
 
     return arm

@@ -29,7 +29,7 @@ def test_from_documents_to_the_warehouse_step_by_step(call, tmp_path, monkeypatc
 
     packed = call(f"pack --documents {tmp_path}/archive --run-id 1")
     assert packed == {"source_dates": ["2025-10-03"]}
-    assert call(f"follow --checkpoint {tmp_path}/checkpoint") == {"processed_version": 1}
+    assert call(f"follow --checkpoint {tmp_path}/checkpoint") == packed
     assert call("normalise --dates 2025-10-03 --stamp 2025-10-04T00:30") == {"rows_normalised": 2}
     assert call("quarantine") == {"rows_quarantined": 1}
     assert call("load") == {"rows_loaded": 2}
@@ -38,6 +38,7 @@ def test_from_documents_to_the_warehouse_step_by_step(call, tmp_path, monkeypatc
     assert call("compact") == {"rows_kept": 2}
     assert call("refresh") == call("refresh --full") == {"current_claims": 2}
     assert call("reprocess")["rows_loaded"] == 2
+    assert call("stage --dates 2025-10-03 2025-10-09")["dates_without_files"] == ["2025-10-09"]
     assert call("export --table claims") == {"rows_loaded": 2}
 
 

@@ -14,7 +14,7 @@ from claimloom.reports.raw_zone import schema_drift
 from claimloom.schemas import AMOUNT, CLAIM_ID
 from claimloom.sources.datasets import Dataset
 from claimloom.sources.raw_zone import RawZone, read_documents
-from claimloom.sources.zones import quarantine_table
+from claimloom.sources.zones import quarantine_zone
 from tests import naive
 from tests.support import add_rows, assert_same_rows, day, file_row, frame, rows, table_rows, values
 
@@ -35,6 +35,8 @@ def test_only_strict_json_is_readable(spark):
     claim = '"claims": [{"ClaimID": "X"}]'
     extras = ['"a": NaN', '"a": 01', '"a": 1.', "a: 1", "1.5: 1", '"a": [1,]', '"a": "\\x"', ""]
     bodies = [f"{{{claim}, {extra}}}" for extra in extras] + [f"{{{claim}}}]}}", f"/**/{{{claim}}}"]
+    endings = [",0]} junk", ',0],"k":[0', ",null]}", ",{}", f'],"items":[{{{claim}}}', ', {"a": "']
+    bodies += [f"{{{claim}}}{ending}" for ending in endings]
     files = files_of(spark, *bodies)
     assert normalise_files(files).count() == 0
     assert values(rejected_claims(files), "reason") == ["unreadable_file"] * len(bodies)
@@ -52,6 +54,14 @@ def test_numbers_count_as_their_text(spark):
     ]
 
 
+def test_numbers_that_no_double_holds_keep_their_text(spark):
+    numbers = ["-0", "-0.0", "1e400", "-1E-400", "9" * 60]
+    keys = ['"member_id":', '"member_id" : ', r'"member\u005fid":']
+    bodies = [f'{{"claims": [{{"ClaimID": "A", {key}{n}}}]}}' for n in numbers for key in keys]
+    bodies += [f'{{"claims": [7, {{"ClaimID": 1.0, "member_id": {n}}}]}}' for n in numbers]
+    assert values(normalise_files(files_of(spark, *bodies)), "member_id") == sorted(numbers * 4)
+
+
 def test_the_last_value_of_a_repeated_key_counts(spark):
     claim = '{"ClaimID": 1, "ClaimID": "last"}'
     files = files_of(spark, f'{{"claims": [{claim}]}}', f'{{"claims": [{claim}, "odd"]}}')
@@ -96,7 +106,7 @@ def test_quarantine_holds_exactly_what_is_not_normalised(spark, data_dir):
 def test_a_rerun_does_not_repeat_quarantined_rows(spark, tmp_path):
     assert quarantine(files_of(spark, "{", [{}]), str(tmp_path)) == 2
     assert quarantine(files_of(spark, "{"), str(tmp_path)) == 1
-    assert values(quarantine_table(spark, str(tmp_path)).read(), "file_id") == [0, 1]
+    assert values(quarantine_zone(spark, str(tmp_path)).read(), "file_id") == [0, 1]
 
 
 def test_whole_claims_are_salvaged_wherever_a_file_is_cut(spark, tmp_path):
@@ -112,6 +122,14 @@ def test_whole_claims_are_salvaged_wherever_a_file_is_cut(spark, tmp_path):
     ]
 
 
+def test_salvage_goes_on_after_deep_and_scalar_elements(spark, tmp_path):
+    deep = '{"ClaimID": "B", "x": ' + "[" * 200 + "]" * 200 + "}"
+    elements = ['{"ClaimID": "A"}', deep, "7", '"]"', "true", '{"ClaimID": 1.10}', '{"ClaimID": "D"']
+    add_rows(tmp_path, "landed_files", [file_row(1, f'{{"claims": [{", ".join(elements)}')])
+    salvaged = cut_off_file_salvage(spark, str(tmp_path))
+    assert values(salvaged, "claim_pos", CLAIM_ID) == [(0, "A"), (1, "B"), (5, "1.10")]
+
+
 def test_restored_files_read_back_as_they_were(spark, data_dir, tmp_path):
     files, raw = Dataset(spark, data_dir).files(), RawZone(spark, str(tmp_path))
     raw.restore(files, "archive")

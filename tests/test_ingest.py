@@ -8,7 +8,7 @@ from itertools import pairwise
 
 import pytest
 
-from claimloom.operators.paging import Feeds
+from claimloom.operators.paging import PAGE_KEY, Feeds
 from claimloom.plans.ingest import ingest
 from claimloom.queries import feed_steps, feeds
 from claimloom.queries.intake import intake_end_to_end
@@ -17,10 +17,12 @@ from claimloom.sources.datasets import Dataset
 from claimloom.sources.raw_zone import RawZone
 from tests import naive
 from tests.support import (
+    add_rows,
     assert_same_rows,
     fetch_row,
     frame,
     grouped,
+    nested_claims,
     response_row,
     rows,
     source_row,
@@ -39,11 +41,11 @@ def pages(fetches):
     return [(fetch, response, claims) for fetch in fetches for response, claims in fetch.landed]
 
 
-def one_page_feeds(spark, body: str) -> Feeds:
+def one_page_feeds(spark, *bodies: str) -> Feeds:
     return Feeds(
         frame(spark, "feed_sources", [source_row("HOUSE", "provider")]),
-        frame(spark, "feed_fetches", [fetch_row(1, "HOUSE")]),
-        frame(spark, "feed_responses", [response_row(1, 1, body)]),
+        frame(spark, "feed_fetches", [fetch_row(n, "HOUSE") for n in range(len(bodies))]),
+        frame(spark, "feed_responses", [response_row(n, 1, body) for n, body in enumerate(bodies)]),
     )
 
 
@@ -89,11 +91,48 @@ def test_claims_land_as_the_text_that_was_sent(spark, tmp_path):
     assert text.endswith(f'"claims":{claims}}}')
 
 
-def test_deeply_nested_claims_keep_their_value(spark, tmp_path):
-    claims = "[" * 30 + '{"a": null}' + "]" * 30
-    ingest(one_page_feeds(spark, f'{{"claims": {claims}}}'), str(tmp_path))
-    [text] = values(RawZone(spark, str(tmp_path)).read(), "body_text")
-    assert json.loads(text)["claims"] == json.loads(claims)
+def test_claims_land_byte_for_byte_at_any_depth(spark, tmp_path):
+    sent = [nested_claims(depth) for depth in (1, 11, 12, 200)]
+    forms = '{{"claims": {}}}', '{{"x": {0}, "data":{0}}}', r'{{"claims": [1], "cl\u0061ims": {}}}'
+    feeds = one_page_feeds(spark, *(form.format(claims) for form in forms for claims in sent))
+    ingest(feeds, str(tmp_path))
+    landed = values(RawZone(spark, str(tmp_path)).read(), "fetch_id", "body_text")
+    assert [text.partition(',"claims":')[2][:-1] for _, text in landed] == sent * len(forms)
+
+
+def test_a_body_that_closes_more_than_it_opened_fails_its_page(spark, tmp_path):
+    bodies = '{"claims":[{"ClaimID":"X"}]},0]} junk', '{"claims":[{"ClaimID":"Y"}]},0],"k":[0'
+    assert values(ingest(one_page_feeds(spark, *bodies), str(tmp_path)), "status") == ["failed"] * 2
+
+
+def test_whole_claims_are_extracted(spark, data_dir, pages):
+    extracted = feed_steps.extract_payload(spark, data_dir)
+    found = values(extracted, *PAGE_KEY, "claim_pos", "claim_text")
+    assert [(*place, json.loads(text, parse_float=Decimal)) for *place, text in found] == sorted(
+        (response["fetch_id"], response["page_no"], position, claim)
+        for fetch, response, claims in pages
+        for position, claim in enumerate(claims)
+        if not fetch.is_xml
+    )
+
+
+def test_extracted_claims_keep_their_text(spark, tmp_path):
+    sent = ['{"a": [1.50, {"b": "],"}]}', "null", "-0", '"x,y"', "[]", nested_claims(50)]
+    add_rows(tmp_path, "feed_sources", [source_row("HOUSE", "provider")])
+    add_rows(tmp_path, "feed_fetches", [fetch_row(1, "HOUSE")])
+    add_rows(tmp_path, "feed_responses", [response_row(1, 1, f'{{"data": [ {" ,\n".join(sent)}]}}')])
+    extracted = feed_steps.extract_payload(spark, str(tmp_path))
+    assert values(extracted, "claim_pos", "claim_text") == list(enumerate(sent))
+
+
+def test_a_run_is_read_only_once_it_is_marked_complete(spark, tmp_path, crash_before_commit):
+    bodies, raw = ['{"claims": [{}]}'] * 3, RawZone(spark, f"{tmp_path}/raw")
+    crash_before_commit("raw")
+    with pytest.raises(ConnectionError):
+        ingest(one_page_feeds(spark, *bodies[:2]), f"{tmp_path}/raw", ["provider"], "run")
+    assert (raw.has_run("run"), raw.read().count(), raw.source_dates()) == (False, 0, [])
+    ingest(one_page_feeds(spark, *bodies), f"{tmp_path}/raw", ["provider"], "run")
+    assert values(raw.read(), "fetch_id") == [0, 1, 2]
 
 
 def test_later_runs_add_envelopes_but_retries_do_not(spark, tmp_path):

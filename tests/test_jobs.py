@@ -5,16 +5,32 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
+from claimloom.operators.normalise import normalise_files
 from claimloom.operators.paging import Feeds
 from claimloom.plans.current import refresh_current
-from claimloom.plans.intake import RunReport, reprocess_raw_zone, run_scheduled, stage_run
+from claimloom.plans.intake import (
+    RunReport,
+    reprocess_raw_zone,
+    run_scheduled,
+    stage_dates,
+    stage_run,
+)
 from claimloom.plans.processing import normalise_dates, renormalise_late_dates
 from claimloom.plans.staging import append_processed, backfill, compact, upsert_batch
 from claimloom.schemas import AMOUNT, CLAIM_ID, STAGED_COLUMNS
 from claimloom.sources.raw_zone import RawZone
 from claimloom.sources.table import Table
-from claimloom.sources.zones import Zones, current_table, processed_zone, staging_table, write_batch
+from claimloom.sources.zones import (
+    Zones,
+    current_table,
+    processed_zone,
+    quarantine_zone,
+    read_batch,
+    staging_table,
+    write_batch,
+)
 from tests.support import (
     at,
     day,
@@ -38,11 +54,16 @@ def claims(text: str) -> list[dict]:
     return [{CLAIM_ID: word[0], AMOUNT: word[1:]} for word in text.split()]
 
 
-def content(table: Table) -> str:
+def content(table) -> str:
     stored = values(table.read(), CLAIM_ID, AMOUNT)
     return " ".join(f"{name}{amount:.0f}" for name, amount in stored)
 
 
+def files_on_disk(folder: str) -> dict[str, int]:
+    found = Path(folder).rglob("*.parquet")
+    return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in found}
+
+
 def land(spark, zones, run_id, *files):
     RawZone(spark, zones.raw).restore(frame(spark, "landed_files", list(files)), run_id)
 
@@ -54,15 +75,61 @@ def test_a_redone_date_is_replaced_whole_and_others_are_untouched(spark, zones):
     punctual = file_row(1, claims("A1")), file_row(2, claims("B1"), source_date=day(1))
     land(spark, zones, "first", *punctual)
     assert normalise_dates(spark, zones.raw, zones.processed, [day(1), day(5)], at(50)) == 1
-    other_date = processed.read([day(1)]).inputFiles()
+    other_date = files_on_disk(f"{zones.processed}/source_date={day(1)}")
 
     land(spark, zones, "late", file_row(3, claims("C1"), hours=24))
     assert renormalise_late_dates(spark, zones.raw, zones.processed, at(60)) == [day()]
-    stamps = values(processed.read(), CLAIM_ID, "_ingested_at")
-    assert stamps == [("A", at(60)), ("B", at(50)), ("C", at(60))]
-    assert processed.read([day(1)]).inputFiles() == other_date
-    folders = {Path(name).parent.name for name in processed.read([day()]).inputFiles()}
-    assert folders == {"claim_type=UNKNOWN"}
+    expected = [("A", at(60)), ("B", at(50)), ("C", at(60)), ("E", at(0))]
+    plain_readings = spark.read.parquet(zones.processed), read_batch(spark, zones.processed)
+    for reading in (processed.read(), *plain_readings):
+        assert values(reading, CLAIM_ID, "_ingested_at") == expected
+    assert files_on_disk(f"{zones.processed}/source_date={day(1)}") == other_date
+    assert {str(Path(name).parent) for name in files_on_disk(zones.processed)} == {
+        f"source_date={day()}/claim_type=UNKNOWN",
+        f"source_date={day(1)}/claim_type=UNKNOWN",
+        f"source_date={day(5)}/claim_type=MEDICAL",
+    }
+    [earlier_version] = processed.obsolete_paths()
+    assert values(spark.read.parquet(earlier_version), CLAIM_ID) == ["S"]
+
+
+def test_every_claim_in_folders_of_envelopes_is_staged_or_quarantined(spark, zones):
+    documents = {
+        "provider/HOUSE/2025/10/03/1.json": json.dumps({"claims": [*claims("A1 A1"), {}]}, indent=1),
+        "hospital/ST X+Y/2025/10/04/2.json": "",
+        "hospital/ST X+Y/2025/10/04/3.json": '{"claims":\n[',
+    }
+    for key, text in documents.items():
+        Path(zones.raw, key).parent.mkdir(parents=True, exist_ok=True)
+        Path(zones.raw, key).write_text(text)
+    Path(zones.raw, "provider/HOUSE/2025/10/08").mkdir()
+    land(spark, zones, "packed", file_row(4, claims("B1")))
+    processed = processed_zone(spark, zones.processed)
+    processed.append(frame(spark, "processed_claims", [staged_row("E", source_date=day(5))]))
+
+    for _ in range(2):
+        report = stage_dates(spark, zones, [day(), day(1), day(5)], at(99))
+        assert report == RunReport(3, 3, rows_quarantined=3, dates_without_files=(day(5),))
+        assert content(staging_table(spark, zones.staging)) == "A1 A1 B1"
+        assert values(spark.read.parquet(zones.processed), CLAIM_ID) == ["A", "A", "B", "E"]
+        rejects = values(spark.read.parquet(zones.quarantine), "file_id", "claim_pos", "raw_text")
+        assert rejects == [(1, 2, "{}"), (2, -1, ""), (3, -1, '{"claims":\n[')]
+
+
+def test_nested_columns_are_loaded_as_json(spark, zones, tmp_path):
+    nested = {
+        "diagnosis_codes": F.expr("array('A01.1', ' ü')"),
+        "procedure_codes": F.expr("array(named_struct('line', 1, 'code', '007', 'x', int(null)))"),
+        "member_id": F.expr("map('old', 'M1')"),
+        "policy_number": F.expr("cast(array() AS array<string>)"),
+        "provider_npi": F.expr("cast(null AS array<string>)"),
+    }
+    batch = frame(spark, "staged_claims", [staged_row("A")]).withColumns(nested)
+    batch.write.parquet(f"{tmp_path}/batch")
+    upsert_batch(spark, f"{tmp_path}/batch", zones.staging)
+    assert values(staging_table(spark, zones.staging).read(), CLAIM_ID, *nested) == [
+        ("A", '["A01.1"," ü"]', '[{"line":1,"code":"007","x":null}]', '{"old":"M1"}', "[]", None)
+    ]
 
 
 def test_a_mistyped_raw_folder_does_not_empty_dates(spark, zones):
@@ -137,7 +204,7 @@ def test_reprocessing_twice_gives_the_same_tables(spark, zones):
     files = file_row(2, claims("A9 A1 B1")), file_row(1, claims("B9")), file_row(3, "{")
     land(spark, zones, "all", *files)
     for _ in range(2):
-        assert reprocess_raw_zone(spark, zones) == RunReport(rows_normalised=4, rows_loaded=4)
+        assert reprocess_raw_zone(spark, zones) == RunReport(4, 4, rows_quarantined=1)
         assert content(staging_table(spark, zones.staging)) == "A1 A9 B1 B9"
         assert content(current_table(spark, zones.current)) == "A1 B1"
 
@@ -155,11 +222,22 @@ def test_a_run_stopped_before_its_load(spark, zones, crash_before_commit, date_i
     if date_is_redone_meanwhile:
         normalise_dates(spark, zones.raw, zones.processed)
     for run_id in ("second", "second", "first"):
-        assert stage_run(spark, zones, run_id) == RunReport(2, 2)
+        assert stage_run(spark, zones, run_id) == RunReport(2, 2, 0)
         assert content(staging) == "A2 A2 B1"
     assert content(processed_zone(spark, zones.processed)) == "A1 A2 A2 B1"
 
 
+def test_a_run_whose_write_was_cut_short_adds_only_what_is_missing(spark, zones):
+    land(spark, zones, "run", file_row(1, claims("A1 A1 B1")))
+    two_dates = file_row(2, claims("C1")), file_row(3, claims("D1"), source_date=day(1))
+    land(spark, zones, "other", *two_dates)
+    stage_run(spark, zones, "run")
+    half = normalise_files(RawZone(spark, zones.raw).read([day()], "other"))
+    processed_zone(spark, zones.processed).append(half)
+    assert stage_run(spark, zones, "other") == RunReport(2, 2, 0)
+    assert content(processed_zone(spark, zones.processed)) == "A1 A1 B1 C1 D1"
+
+
 def test_a_run_that_was_never_landed_is_not_marked_done(spark, zones):
     with pytest.raises(FileNotFoundError):
         stage_run(spark, zones, "absent")
@@ -176,15 +254,17 @@ def test_scheduled_runs_keep_the_current_claims_in_step(spark, zones, crash_befo
         return run_scheduled(feeds, zones, run_id)
 
     current = current_table(spark, zones.current)
-    assert run("1", "A1 B1") == RunReport(2, 2, rows_fetched=3, failed_fetches=1)
-    first_files = set(current.read().inputFiles())
+    assert run("1", "A1 B1") == RunReport(2, 2, 1, rows_fetched=3, failed_fetches=1)
+    assert values(quarantine_zone(spark, zones.quarantine).read(), "raw_text") == ["null"]
     run("2", "A3 A2")
     assert content(current) == "A2 B1"
-    assert first_files < set(current.read().inputFiles())
+    earlier_files = set(current.read().inputFiles())
+    run("only a new claim", "C9")
+    assert earlier_files < set(current.read().inputFiles())
 
     crash_before_commit("current")
     with pytest.raises(ConnectionError):
         run("3", "C1")
-    assert run("3", "C1") == run("3", "C1") == RunReport(1, 1, 2, 1)
+    assert run("3", "C1") == run("3", "C1") == RunReport(1, 1, 1, 2, 1)
     assert content(current) == "A2 B1 C1"
     assert Table(spark, zones.fetch_reports).read().count() == 6

@@ -1,9 +1,14 @@
 """The physical plans that keep the main jobs cheap on large data."""
 
+import re
+
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from claimloom import scratch
 from claimloom.operators.versions import latest_claims, newer_than
-from claimloom.queries import billing, deliveries, normalise_steps, raw_zone, timeliness
+from claimloom.plans.ingest import ingest
+from claimloom.queries import billing, deliveries, loads, normalise_steps, raw_zone, timeliness
 from claimloom.sources.datasets import Dataset
 from claimloom.sources.zones import current_table
 from tests.support import executed_plan
@@ -57,3 +62,40 @@ def test_joins_with_a_table_that_is_still_empty_are_planned_away(spark, data_dir
 def test_a_report_reads_only_its_columns(spark, data_dir):
     plan = executed_plan(timeliness.sla_lag_report(spark, data_dir))
     assert "struct<source_name:string,fetched_at:timestamp,submitted_at:timestamp>" in plan
+
+
+@pytest.fixture
+def written(monkeypatch):
+    """The DataFrames that are written during a test."""
+    frames, begin = [], DataFrameWriter.__init__
+
+    def note(writer, rows):
+        frames.append(rows)
+        begin(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", note)
+    return frames
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, scratch.MAX_BROADCAST_BYTES])
+def test_ingest_parses_bodies_once_and_exchanges_them_once(
+    spark, data_dir, tmp_path, setting, monkeypatch, written, broadcast_bytes
+):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(scratch, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    ingest(Dataset(spark, data_dir).feeds(), str(tmp_path))
+    explain = spark._jvm.PythonSQLUtils.explainString
+    plans = "".join(explain(rows._jdf.queryExecution(), "formatted") for rows in written)
+    exchanged = re.findall(r"\) Exchange\nInput.*", plans)
+    assert sum(bool(re.search("body_text|claims_text", line)) for line in exchanged) == 1
+    assert len(re.findall(r"ReadSchema.*body_text", plans)) == 1
+    assert (plans.count(") ArrowEvalPython"), plans.count("parseJson")) == (1, 1)
+
+
+def test_the_duplicate_profile_scans_deliveries_once(spark, data_dir):
+    assert executed_plan(deliveries.duplicate_profile(spark, data_dir)).count("FileScan") == 1
+
+
+def test_compaction_aggregates_once(spark, data_dir, written):
+    result = loads.staging_compaction(spark, data_dir)
+    assert "".join(map(executed_plan, [*written, result])).count("partial_count") == 1

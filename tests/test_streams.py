@@ -14,19 +14,25 @@ from claimloom.schemas import ARRIVAL, CLAIM_ID
 from claimloom.sources.datasets import Dataset
 from claimloom.sources.raw_zone import RawZone
 from claimloom.sources.table import Table
+from claimloom.sources.zones import processed_zone
 from claimloom.streaming import monitors
 from claimloom.streaming.confirmations import confirm_staging
 from claimloom.streaming.current import merge_stream, totals_stream
 from claimloom.streaming.intake import land_stream, normalise_stream
-from claimloom.streaming.repeats import suppress_repeats
-from claimloom.streaming.runner import STATE_PARTITIONS, StreamJob
+from claimloom.streaming.repeats import passed_claims, suppress_repeats
+from claimloom.streaming.runner import StreamJob
 from tests.support import (
     add_rows,
     assert_same_rows,
     executed_plan,
+    fetch_row,
     file_row,
     frame,
+    nested_claims,
+    numbered_claims,
+    response_row,
     run_sql,
+    source_row,
     table_rows,
     values,
 )
@@ -43,7 +49,7 @@ class Feed:
         self.output, self.checkpoint = f"{folder}/output", f"{folder}/checkpoint"
         self.crash_before_commit = crash_before_commit
 
-    def run(self, job, *tables, crash_at="output"):
+    def run(self, job, *tables, crash_at="output", stored_as=Table):
         def catch_up():
             job(*map(self.arrived.stream, tables), self.output, self.checkpoint).run_available()
 
@@ -57,7 +63,7 @@ class Feed:
                 with pytest.raises(StreamingQueryException, match="lost"):
                     catch_up()
             catch_up()
-        return Table(self.whole.spark, self.output).read()
+        return stored_as(self.whole.spark, self.output).read()
 
     def check(self, result, statement):
         expected = run_sql(statement, self.whole.folder)
@@ -72,24 +78,28 @@ def feed(spark, data_dir, tmp_path, crash_before_commit):
 @pytest.mark.parametrize(
     ("job", "table", "statement"),
     [
-        (suppress_repeats, "claim_deliveries", streams.REPEAT_SUPPRESSION_STREAM_SQL),
         (monitors.track_submissions, "claim_deliveries", streams.SUBMISSION_VOLUME_STREAM_SQL),
         (monitors.track_breaches, "claim_deliveries", streams.SLA_BREACH_STREAM_SQL),
         (monitors.track_rejects, "landed_files", streams.REJECT_MONITOR_STREAM_SQL),
     ],
-    ids=["repeats", "submissions", "breaches", "rejects"],
+    ids=["submissions", "breaches", "rejects"],
 )
 def test_single_table_jobs(feed, job, table, statement):
     feed.check(feed.run(job, table), statement)
 
 
+def test_repeats_are_suppressed_across_batches(feed):
+    passed = feed.run(suppress_repeats, "claim_deliveries", stored_as=passed_claims)
+    feed.check(passed, streams.REPEAT_SUPPRESSION_STREAM_SQL)
+
+
 def test_late_deliveries_close_silences(feed):
     activity = feed.run(monitors.track_activity, "claim_deliveries")
     feed.check(monitors.silences(activity), streams.SOURCE_SILENCE_STREAM_SQL)
 
 
 def test_files_are_normalised_exactly_once(feed):
-    processed = feed.run(normalise_stream, "landed_files")
+    processed = feed.run(normalise_stream, "landed_files", stored_as=processed_zone)
     feed.check(processed.select("*", f"{ARRIVAL}.*"), streams.INTAKE_STREAM_SQL)
 
 
@@ -118,8 +128,40 @@ def test_pages_wait_for_their_predecessors_and_land_once(spark, feed, tmp_path):
     feed.check(landed, streams.LANDING_STREAM_SQL)
     pages = values(landed, "fetch_id", "page_no")
     assert values(RawZone(spark, f"{tmp_path}/raw").read(), "fetch_id", "page_no") == pages
-    waited = Table(spark, f"{feed.checkpoint}/waiting_bodies").read()
-    assert set(values(waited, "fetch_id", "page_no")) & set(pages)
+    waiting = Table(spark, f"{feed.checkpoint}/waiting").read()
+    assert not set(values(waiting, "fetch_id", "page_no")) & set(pages)
+
+
+def test_responses_wait_only_while_they_may_still_land(spark, tmp_path, crash_before_commit):
+    data, full = Dataset(spark, str(tmp_path)), {"claims": numbered_claims(500)}
+    deep = f'{{"claims": {nested_claims(200)}}}'
+    raw, pages, checkpoint = (f"{tmp_path}/{name}" for name in ("raw", "pages", "checkpoint"))
+
+    def waiting_after_catching_up():
+        responses = data.stream("feed_responses")
+        land_stream(responses, data.sources, data.fetches, raw, pages, checkpoint).run_available()
+        return values(Table(spark, f"{checkpoint}/waiting").read(), "fetch_id", "page_no")
+
+    add_rows(tmp_path, "feed_sources", [source_row("HOUSE", "provider")])
+    add_rows(tmp_path, "feed_fetches", [fetch_row(1, "HOUSE"), fetch_row(2, "HOUSE")])
+    before_its_fetch = [response_row(3, 1, deep)] * 2
+    second_pages = [response_row(fetch_id, 2, deep) for fetch_id in (1, 2)]
+    add_rows(tmp_path, "feed_responses", second_pages + before_its_fetch)
+    assert waiting_after_catching_up() == [(1, 2), (2, 2), (3, 1)]
+
+    add_rows(tmp_path, "feed_fetches", [fetch_row(3, "HOUSE")])
+    first_pages = [response_row(1, 1, full), response_row(2, 1, None, http_status=500)]
+    add_rows(tmp_path, "feed_responses", first_pages)
+    crash_before_commit("waiting")
+    with pytest.raises(StreamingQueryException, match="lost"):
+        waiting_after_catching_up()
+    assert waiting_after_catching_up() == []
+    landed = values(RawZone(spark, raw).read(), "fetch_id", "page_no", "body_text")
+    assert [(*page, nested_claims(200) in text) for *page, text in landed] == [
+        (1, 1, False),
+        (1, 2, True),
+        (3, 1, True),
+    ]
 
 
 def test_the_raw_zone_as_a_stream(spark, tmp_path):
@@ -127,14 +169,19 @@ def test_the_raw_zone_as_a_stream(spark, tmp_path):
     for number, run_id in enumerate(["A", "B", "B"]):
         raw.restore(frame(spark, "landed_files", [file_row(number, [{CLAIM_ID: run_id}])]), run_id)
         normalise_stream(raw.stream(), f"{tmp_path}/out", f"{tmp_path}/checkpoint").run_available()
-    assert values(Table(spark, f"{tmp_path}/out").read(), CLAIM_ID) == ["A", "B"]
+    assert values(processed_zone(spark, f"{tmp_path}/out").read(), CLAIM_ID) == ["A", "B"]
 
 
-def test_a_monitor_does_not_inherit_the_partitions_of_batch_jobs(spark, feed, setting, tmp_path):
+def test_a_monitor_has_its_own_partitions_and_leaves_the_session_alone(
+    spark, feed, setting, tmp_path, monkeypatch
+):
     setting("spark.sql.shuffle.partitions", "5000")
     deliveries = feed.whole.stream("claim_deliveries")
-    monitors.track_activity(deliveries, feed.output, feed.checkpoint).run_available()
-    assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == STATE_PARTITIONS
+    with monkeypatch.context() as guard:
+        guard.setattr(spark.conf, "set", lambda *setting: pytest.fail(f"changed {setting}"))
+        job = monitors.track_activity(deliveries, feed.output, feed.checkpoint, state_partitions=3)
+        job.run_available()
+    assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == 3
     assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
 
 

@@ -1,14 +1,15 @@
 """Stored tables: whole steps, retries and upserts."""
 
+import json
 from pathlib import Path
 
 import pytest
 
-from claimloom.scratch import scratch_folder, scratch_scope
-from claimloom.sources import table as table_module
+from claimloom import scratch
+from claimloom.scratch import lookup_table, scratch_folder, scratch_scope
 from claimloom.sources.locations import Location
 from claimloom.sources.table import Load, Table
-from tests.support import values
+from tests.support import executed_plan, values
 
 
 @pytest.fixture
@@ -47,18 +48,20 @@ def test_a_failed_change_is_never_read(table, batch, crash_before_commit):
     with pytest.raises(ConnectionError):
         table.upsert(batch("a2 b2"))
     assert words(table.read()) == "a1"
-    assert table.obsolete_folders() == []
+    assert table.obsolete_paths() == []
     table.upsert(batch("b3"))
     assert words(table.read()) == "a1 b3"
-    assert len(table.obsolete_folders()) == 1
+    # The failed upsert had written its batch and the file that it rewrote.
+    assert len(table.obsolete_paths()) == 2
 
 
 def test_a_named_load_takes_effect_once(table, batch):
     assert table.append(batch("a1 b1"), Load("run")) == 2
+    assert words(table.read_load("run")) == "a1 b1"
     table.upsert(batch("a2"), Load("stream", 1))
     assert table.append(batch("a1 b1"), Load("run")) == 2
     table.upsert(batch("a0"), Load("stream", 0))
-    assert (words(table.read()), words(table.read_load("run")), table.version) == ("a2 b1", "b1", 2)
+    assert (words(table.read()), table.version) == ("a2 b1", 2)
 
 
 def test_a_reader_keeps_its_version_while_the_table_is_rewritten(table, batch):
@@ -68,12 +71,41 @@ def test_a_reader_keeps_its_version_while_the_table_is_rewritten(table, batch):
     assert (words(before), words(table.read())) == ("a1 b1", "b1")
 
 
-def test_pending_upserts_are_folded_in(table, batch, monkeypatch):
-    monkeypatch.setattr(table_module, "MAX_PENDING_UPSERTS", 2)
-    for text in ("a1 b1", "a2", "c1", "a3"):
-        table.upsert(batch(text))
-    assert words(table.read()) == "a3 b1 c1"
-    assert len({Path(name).parent for name in table.read().inputFiles()}) == 2
+def test_reading_is_a_plain_scan_after_any_number_of_upserts(spark, tmp_path, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    table = Table(spark, str(tmp_path), key=["id"])
+    for turn in range(31):
+        table.upsert(spark.sql(f"SELECT {turn % 28} AS id, {turn} AS turn"))
+        if turn in (1, 30):
+            plan = executed_plan(table.read())
+            assert (plan.count("FileScan"), plan.count("Exchange"), plan.count("Join")) == (1, 0, 0)
+    assert values(table.read(), "turn") == list(range(3, 31))
+
+
+def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(table, batch, setting):
+    setting("spark.sql.files.maxRecordsPerFile", "2")
+    table.append(batch("a1 b1 c1"))
+    before = set(table.read().inputFiles())
+    table.upsert(batch("a2"))
+    [replaced] = before - set(table.read().inputFiles())
+    assert (len(before), words(table.read())) == (2, "a2 b1 c1")
+    assert [Path(path).name for path in table.obsolete_paths()] == [Path(replaced).name]
+    table.upsert(batch("d1"), replacing=batch("c0"))
+    assert words(table.read()) == "a2 b1 d1"
+
+
+@pytest.mark.parametrize("newest", [1, 2, 3, 1023, 1024, 2000])
+def test_the_newest_commit_is_found_without_listing_them_all(spark, tmp_path, monkeypatch, newest):
+    (tmp_path / "_commits").mkdir()
+    empty = {"schema": {"type": "struct", "fields": []}, "key": [], "folders": [], "loads": {}}
+    for version in range(1, newest + 1):
+        commit = tmp_path / f"_commits/{version:010d}.json"
+        commit.write_text(json.dumps(empty | {"version": version}))
+    probes, exists = [], Location.exists
+    monkeypatch.delattr(Location, "names")
+    monkeypatch.setattr(Location, "exists", lambda place: probes.append(place) or exists(place))
+    assert Table(spark, str(tmp_path)).version == newest
+    assert len(probes) <= 2 * newest.bit_length() + 1
 
 
 def test_columns_are_matched_by_name_and_may_be_added(spark, table, batch):
@@ -108,3 +140,13 @@ def test_a_scratch_scope_removes_only_what_was_made_inside(spark):
     with scratch_scope():
         inside = scratch_folder(spark, "test")
     assert (Location(spark, outside).exists(), Location(spark, inside).exists()) == (True, False)
+
+
+@pytest.mark.parametrize(("limit", "is_broadcast"), [(9_000, True), (8_000, False)])
+def test_a_lookup_is_broadcast_only_if_it_measures_small(
+    spark, setting, monkeypatch, limit, is_broadcast
+):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(scratch, "MAX_BROADCAST_BYTES", limit)
+    side = lookup_table(spark.sql("SELECT 1L AS id, array(struct(repeat('x', 8000))) AS nested"))
+    assert ("Broadcast" in executed_plan(spark.range(9).join(side, "id"))) == is_broadcast
