@@ -39,6 +39,21 @@ def test_types_of_unseen_claims(spark, sample, learned_from):
 
 
 def test_a_claims_own_type_is_not_used(spark):
+    codes = {"DENTAL": "D0120", "VISION": "V2020"}
+
+    def claim(name, labelled, coded):
+        return staged_row(name, claim_type=labelled, procedure_codes=codes[coded])
+
+    known = (claim(f"{kind}{number}", kind, kind) for kind in codes for number in range(20))
+    model = fit_type_model(claims(spark, *known))
+    asked = claims(spark, claim("A", "VISION", "DENTAL"), claim("B", "DENTAL", "DENTAL"))
+    asked = asked.union(claims(spark, claim("C", "DENTAL", "VISION")))
+    a, b, c = values(suggest_types(asked, model), CLAIM_ID, "predicted_type", "confidence")
+    assert (a[1], b[1], c[1]) == ("DENTAL", "DENTAL", "VISION")
+    assert a[2] == b[2]
+
+
+def test_claims_with_nothing_known_still_get_a_type(spark):
     model = fit_type_model(claims(spark, staged_row("A", claim_type="VISION")))
     asked = claims(spark, staged_row("B", 0, None), staged_row("C", 0, "-1", procedure_codes="new"))
     assert values(suggest_types(asked, model), "predicted_type") == ["VISION", "VISION"]
