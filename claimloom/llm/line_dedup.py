@@ -8,8 +8,8 @@ Parity bitmaps of the sets bound their difference, which rejects chance meetings
 Only the pairs that remain are verified, on their words.
 
 The pairs of a large group are never listed. Identical lines enter the join once. Edited
-copies of one line are first verified against the earliest of their family; a line that is settled
-in this way needs no second match, though later lines can still match it.
+copies of one line are first verified against a few anchors from their crowd; a line that is
+settled in this way needs no second match, though later lines can still match it.
 """
 
 from fractions import Fraction
@@ -58,7 +58,7 @@ def remove_repeated_lines(
     lines = materialise(_sketch_lines(texts, 2**rarity_bits, least))
     sets, copies = _first_of_identical(lines)
 
-    settled = lookup_table(_later_matches(_family_pairs(sets, least), lines, texts, least))
+    settled = lookup_table(_later_matches(_anchor_pairs(sets, least), lines, texts, least))
     matched = _later_matches(_prefix_pairs(sets, settled, least), lines, texts, least)
     removed = reduce(
         DataFrame.union, (part.select(*ROW_KEY, "line_no") for part in (copies, settled, matched))
@@ -180,23 +180,40 @@ def _may_differ_by(bits: Column, total: Column, least: Fraction) -> Column:
     return bits.cast("long") * share.denominator <= total.cast("long") * share.numerator
 
 
-def _family_pairs(sets: DataFrame, least: Fraction) -> DataFrame:
-    """Each member of a crowded family beside the family's earliest, if they look alike."""
-    members = sets.select(
-        _place().alias("place"), "line", "size", "bits", F.explode("families").alias("family")
+def _turn() -> Column:
+    """A number that never falls in the order of the lines."""
+    return F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("turn")
+
+
+def _anchor_pairs(sets: DataFrame, least: Fraction) -> DataFrame:
+    """Each line beside the earlier anchors that share a prefix token with it and look alike.
+
+    Crowded families reveal where edited copies gather, and their earliest members stand for them.
+    Each token has two anchors at most: the earliest of those, and the one of the largest family.
+    """
+    heads = lookup_table(
+        sets.select("line", _turn(), F.explode("families").alias("family"))
+        .groupBy("family")
+        .agg(F.min_by("line", "turn").alias("line"), F.count("*").alias("members"))
+        .where(F.col("members") >= _CROWDED_FAMILY)
+        .select("line", "members")
     )
-    sizes = members.groupBy("family").count()
-    crowded = lookup_table(sizes.where(F.col("count") >= _CROWDED_FAMILY).select("family"))
-    members = materialise(join_per_key(members, crowded, ["family"], "left_semi"))
-    heads = members.groupBy("family").agg(
-        F.min(F.struct("place", "line", "size", "bits")).alias("head")
+    sketch = "line", _turn(), "size", "bits"
+    token, anchor = F.explode("prefix").alias("token"), F.col("anchor")
+    anchors = lookup_table(
+        sets.join(heads, "line")
+        .select(token, "members", F.struct(*sketch).alias("anchor"))
+        .groupBy("token")
+        .agg(F.array(F.min_by(anchor, anchor.turn), F.max_by(anchor, "members")).alias("chosen"))
+        .select("token", F.explode(F.array_distinct("chosen")).alias("anchor"))
     )
-    apart = F.bit_count(F.col("bits").bitwiseXOR(F.col("head.bits")))
+    apart = F.bit_count(F.col("bits").bitwiseXOR(anchor.bits))
     return (
-        join_per_key(members, heads, ["family"])
-        .where(_may_differ_by(apart, F.col("size") + F.col("head.size"), least))
-        .select("line", F.col("head.line").alias("other"))
-        .where(F.col("line") != F.col("other"))
+        sets.select(token, *sketch)
+        .join(anchors, "token")
+        .where((anchor.turn <= F.col("turn")) & (anchor.line != F.col("line")))
+        .where(_may_differ_by(apart, F.col("size") + anchor.size, least))
+        .select("line", anchor.line.alias("other"))
         .distinct()
     )
 
@@ -204,11 +221,10 @@ def _family_pairs(sets: DataFrame, least: Fraction) -> DataFrame:
 def _prefix_pairs(sets: DataFrame, settled: DataFrame, least: Fraction) -> DataFrame:
     """The pairs that pass all filters and whose later line may still lack a match."""
     flags = settled.select("line", F.lit(True).alias("settled"))
-    turn = F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1))
-    sets = sets.join(flags, "line", "left").withColumn("turn", turn)
+    sets = sets.join(flags, "line", "left")
 
     def postings(name: str, prefix: Column) -> DataFrame:
-        columns = "line", "turn", "settled", "size", "bits", *_QUARTERS
+        columns = "line", _turn(), "settled", "size", "bits", *_QUARTERS
         return sets.select(*columns, F.posexplode(prefix).alias("at", "token")).alias(name)
 
     def both(name: str) -> tuple[Column, Column]:
