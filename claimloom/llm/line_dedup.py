@@ -5,7 +5,7 @@ Detection", 2008) in DataFrame functions alone. A line is the set of its words,
 rarity in the whole corpus. Two similar lines must share one of their few rarest words (the prefix
 filter), early enough in both (the positional filter), and have similar sizes (the length filter).
 Parity bitmaps of the sets bound their difference, which rejects chance meetings inside the join.
-Only the pairs that remain are verified, on their words.
+Only the pairs that remain are verified, on 64-bit hashes of all their words.
 
 The pairs of a large group are never listed. Identical lines enter the join once. Edited
 copies of one line are first verified against a few anchors from their crowd; a line that is
@@ -21,11 +21,11 @@ from pyspark.sql import functions as F
 
 from claimloom.llm.tables import ROW_KEY, keyed_texts, row_order
 from claimloom.operators.skew import join_per_key
-from claimloom.scratch import lookup_table, materialise
+from claimloom.scratch import lookup_table, materialise, materialised_for_now
 
 _IRREGULAR_BLANKS = ("  ", *"\t\v\f\r")
-# A token is a word's grade of rarity, followed by this many bits of its hash.
-_HASH_BITS = 25
+# A token is the grade of a slot's rarity, followed by the slot's number in this many bits.
+_SLOT_BITS = 25
 # Larger sets would saturate a 64-bit bitmap, so they also get one for three quarters of the words.
 _NARROW_SET = 80
 _QUARTERS = ("bits1", "bits2", "bits3")
@@ -42,8 +42,9 @@ def remove_repeated_lines(
 
     Lines end at ``\\n`` and are ordered by id, then by position. Two match if the Jaccard
     similarity of their sets of words, split at ASCII white space, is at least ``threshold``,
-    whether or not the earlier one stays. Rarity is counted in ``2 ** rarity_bits`` hashed
-    counters, which every task holds; their number affects only the speed.
+    whether or not the earlier one stays. For the filters, words are hashed to
+    ``2 ** rarity_bits`` slots, whose rarity every task holds. Words that share a slot can add
+    candidates but never hide a pair, so that number affects only the speed.
 
     Returns one row per input row: ``doc_id``, the remaining ``text``, ``n_lines`` before the
     removal, ``n_removed`` and ``removed_lines``, their numbers from 0.
@@ -53,13 +54,17 @@ def remove_repeated_lines(
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1.")
+    if not 0 <= rarity_bits <= _SLOT_BITS:
+        raise ValueError(f"rarity_bits must be between 0 and {_SLOT_BITS}.")
     least = Fraction(threshold).limit_denominator(10**6)
     texts = keyed_texts(documents)
-    lines = materialise(_sketch_lines(texts, 2**rarity_bits, least))
-    sets, copies = _first_of_identical(lines)
+    slots = 2**rarity_bits
+    with materialised_for_now(_hash_lines(texts, slots)) as lines:
+        firsts, copies = _first_of_identical(lines)
+        sets = materialise(_sketch_lines(firsts, _ranks(firsts, slots), least))
 
-    settled = lookup_table(_later_matches(_anchor_pairs(sets, least), lines, texts, least))
-    matched = _later_matches(_prefix_pairs(sets, settled, least), lines, texts, least)
+    settled = lookup_table(_later_matches(_anchor_pairs(sets, least), sets, texts, least))
+    matched = _later_matches(_prefix_pairs(sets, settled, least), sets, texts, least)
     removed = reduce(
         DataFrame.union, (part.select(*ROW_KEY, "line_no") for part in (copies, settled, matched))
     )
@@ -74,15 +79,6 @@ def _split_lines() -> Column:
     return F.split(regular, "\n")
 
 
-def _lines(texts: DataFrame) -> DataFrame:
-    numbered = texts.select(*ROW_KEY, F.posexplode(_split_lines()).alias("line_no", "content"))
-    return numbered.withColumn("content", F.trim("content")).where(F.col("content") != "")
-
-
-def _word_set(line: Column) -> Column:
-    return F.array_distinct(F.split(line, " "))
-
-
 def _place() -> Column:
     return F.struct(*row_order("line_no"))
 
@@ -101,33 +97,36 @@ def _prefix_length(size: Column, shared: Fraction, least: Fraction) -> Column:
     return size - _share_of(size, shared) + 1 + _extra_hits(size, least)
 
 
-def _slot(word_hash: Column, slots: int) -> Column:
-    return word_hash.bitwiseAND(slots - 1)
-
+def _hash_lines(texts: DataFrame, slots: int) -> DataFrame:
+    """Each line that has words, with a number, a ``digest`` and the ``slots`` of its words."""
+    numbered = texts.select(*ROW_KEY, F.posexplode(_split_lines()).alias("line_no", "content"))
+    content = F.trim("content")
+    words = F.array_distinct(F.split(content, " "))
+    return numbered.where(content != "").select(
+        *ROW_KEY,
+        "line_no",
+        F.monotonically_increasing_id().alias("line"),
+        F.xxhash64("content").alias("digest"),
+        F.crc32("content").alias("checksum"),
+        F.transform(words, lambda word: F.hash(word).bitwiseAND(slots - 1)).alias("slots"),
+    )
 
-def _rarity(texts: DataFrame, slots: int) -> Column:
-    """An array with the top bits of each slot's tokens, which grow with its words' count."""
-    words = _lines(texts).select(F.explode(F.split("content", " ")).alias("word"))
-    used = words.select(_slot(F.hash("word"), slots).cast("long").alias("slot"))
-    counts = used.union(texts.sparkSession.range(slots)).groupBy("slot").count()
-    entry = F.col("slot") * 64 + F.least(F.floor(2 * F.log2("count")), F.lit(63))
-    in_order = F.sort_array(F.collect_list(entry))
-    grades = F.transform(in_order, lambda one: F.shiftleft((one % 64).cast("int"), _HASH_BITS))
-    return counts.agg(grades).scalar()
 
+def _ranks(lines: DataFrame, slots: int) -> Column:
+    """An array of every slot's token. The rarer a slot's words, the smaller is its token."""
+    used = lines.select(F.explode("slots").alias("slot")).groupBy("slot").count()
+    counts = lines.sparkSession.range(slots).toDF("slot").join(used, "slot", "left")
+    grade = F.least(F.floor(2 * F.log2(F.coalesce("count", F.lit(1)))), F.lit(63))
+    in_order = F.sort_array(F.collect_list(F.col("slot") * 64 + grade))
+    tokens = F.transform(in_order, lambda entry, slot: (entry % 64 * 2**_SLOT_BITS + slot).cast("int"))
+    return counts.agg(tokens).scalar()
 
-def _sketch_lines(texts: DataFrame, slots: int, least: Fraction) -> DataFrame:
-    """Each line's ``size``, ``digest``, bitmaps, ``prefix`` and ``families``, but not its words.
 
-    Words whose tokens collide can add candidates, but never hide a pair.
-    """
+def _sketch_lines(lines: DataFrame, ranks: Column, least: Fraction) -> DataFrame:
+    """Each line's ``size``, bitmaps, ``prefix`` and ``families``, but not its words."""
     tokens, size, length = F.col("tokens"), F.col("size"), F.col("length")
     zero, one = F.lit(0).cast("long"), F.lit(1).cast("long")
 
-    def token(word_hash: Column) -> Column:
-        grade = F.coalesce(F.col("rarity")[_slot(word_hash, slots)], F.lit(0))
-        return grade.bitwiseOR(F.shiftrightunsigned(word_hash, 32 - _HASH_BITS))
-
     def flipped(bits: Column, position: Column) -> Column:
         return bits.bitwiseXOR(F.call_function("shiftleft", one, position))
 
@@ -135,23 +134,22 @@ def _sketch_lines(texts: DataFrame, slots: int, least: Fraction) -> DataFrame:
         its_tokens = F.filter(tokens, lambda any_token: any_token.bitwiseAND(192) == 64 * number)
         return F.when(size > _NARROW_SET, F.aggregate(its_tokens, zero, flipped))
 
-    hashes = F.transform(_word_set(F.col("content")), lambda word: F.hash(word))
+    # Arrays that cannot hold null are sorted as plain integers.
+    ranked = F.transform("slots", lambda slot: F.coalesce(F.col("ranks")[slot], F.lit(0)))
     # An edit mostly brings a rare word, which leaves the end of the prefix or all behind it alike.
     families = F.array(
         F.hash(F.slice(tokens, length, 2), size), F.hash(F.slice(tokens, length + 1, size))
     )
     return (
-        _lines(texts)
-        .withColumns({"rarity": _rarity(texts, slots), "digest": F.xxhash64("content")})
-        .select(*ROW_KEY, "line_no", "digest", F.sort_array(F.transform(hashes, token)).alias("tokens"))
+        lines.withColumn("ranks", ranks)
+        .select(*ROW_KEY, "line_no", "line", F.sort_array(ranked).alias("tokens"))
         .withColumn("size", F.size(tokens))
         .withColumn("length", _prefix_length(size, least, least))
         .select(
             *ROW_KEY,
             "line_no",
-            F.monotonically_increasing_id().alias("line"),
+            "line",
             size,
-            "digest",
             F.aggregate(tokens, zero, flipped).alias("bits"),
             *(quarter(number).alias(name) for number, name in enumerate(_QUARTERS, 1)),
             F.slice(tokens, 1, length).alias("prefix"),
@@ -162,16 +160,18 @@ def _sketch_lines(texts: DataFrame, slots: int, least: Fraction) -> DataFrame:
 
 def _first_of_identical(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The first of every group of identical lines, and the lines that come after such a one."""
-    identical = ["digest", "bits"]
+    identical = ["digest", "checksum"]
     groups = lines.groupBy(*identical).agg(
         F.min(F.struct(_place().alias("place"), "line")).alias("first"), F.count("*").alias("lines")
     )
     copied = lookup_table(groups.where(F.col("lines") > 1).drop("lines"))
-    marked = join_per_key(lines, copied, identical, "left")
-    return (
-        marked.where(F.coalesce("first.line", "line") == F.col("line")).drop("first"),
-        marked.where(_place() > F.col("first.place")),
+    repeats = materialise(
+        join_per_key(lines, copied, identical)
+        .where(F.col("line") != F.col("first.line"))
+        .select(*ROW_KEY, "line_no", "line", (_place() > F.col("first.place")).alias("is_later"))
     )
+    firsts = lines.join(lookup_table(repeats.select("line")), "line", "left_anti")
+    return firsts, repeats.where("is_later")
 
 
 def _may_differ_by(bits: Column, total: Column, least: Fraction) -> Column:
@@ -268,7 +268,8 @@ def _later_matches(
         .groupBy(*ROW_KEY)
         .agg(F.collect_list(F.struct("line", "line_no")).alias("wanted"))
     )
-    words = F.array_join(_word_set(F.trim(F.col("contents")[F.col("line_no")])), " ")
+    content = F.trim(F.col("contents")[F.col("line_no")])
+    words = F.array_distinct(F.transform(F.split(content, " "), lambda word: F.xxhash64(word)))
     sides = materialise(
         join_per_key(texts, wanted, ROW_KEY)
         .withColumn("contents", _split_lines())
@@ -276,8 +277,8 @@ def _later_matches(
         .select(*ROW_KEY, "line_no", "line", words.alias("words"))
         .distinct()
     ).select("line", F.struct(*row_order("line_no", "line")), "words")
-    shared = F.size(F.array_intersect(F.split("words", " "), F.split("other_words", " ")))
-    total = F.regexp_count(F.concat("words", "other_words"), F.lit(" ")) + 2
+    shared = F.size(F.array_intersect("words", "other_words"))
+    total = F.size("words") + F.size("other_words")
     return (
         pairs.join(sides.toDF("line", "place", "words"), "line")
         .join(sides.toDF("other", "other_place", "other_words"), "other")
