@@ -164,10 +164,9 @@ def executed_plan(result: DataFrame) -> str:
 
 def run_sql(statement: str, folder: Path | str) -> pa.Table:
     with duckdb.connect() as database:
-        for path in (Path(folder, f"{table}.parquet") for table in SCHEMAS):
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                database.read_parquet(str(files)).create_view(path.stem)
+        for path in Path(folder).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            database.read_parquet(str(files)).create_view(path.stem)
         return database.sql(statement).to_arrow_table()
 
 
