@@ -98,6 +98,4 @@ def site_templates(pages: DataFrame, template: Recurrence, in_article: Recurrenc
 
 
 def _main_text(html: str | None, anywhere: list[int] | None, in_article: list[int] | None) -> str:
-    templates = {False: set(anywhere or ()), True: set(in_article or ())}
-    blocks = Outline(html or "").content(lambda tree, marked: tree.digest in templates[marked])
-    return "\n\n".join(blocks)
+    return "\n\n".join(Outline(html or "").content(set(anywhere or ()), set(in_article or ())))

@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Container
 from html import unescape
 from itertools import accumulate, takewhile
 from typing import NamedTuple
@@ -12,7 +12,8 @@ from xxhash import xxh3_64_intdigest
 # Comments, declarations, elements whose content is not page text, and tags.
 _MARKUP = re.compile(
     r"""<(?:!--(?:-?>|.*?(?:--!?>|\Z))|[!?][^>]*+>?
-    |(script|style|title|textarea|noscript|template|iframe)(?=[\s>])[^>]*+(?<!/)>.*?(?:</\1\b[^>]*+>|\Z)
+    |(script|style|title|textarea|noscript|template|iframe)(?=[\s>])[^>]*+(?<!/)>
+        .*?(?:</\1\b[^>]*+>|\Z)
     |(/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?)""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
@@ -103,30 +104,31 @@ class Outline:
             self._pop()
         self._end_block()
 
-    def content(self, is_template: Callable[[Subtree, bool], bool] | None = None) -> list[str]:
-        """The blocks of the main text, less the subtrees for which ``is_template`` holds.
+    def content(
+        self, template: Container[int] = (), template_in_article: Container[int] = ()
+    ) -> list[str]:
+        """The blocks of the main text, less the subtrees whose digests are in the template.
 
-        Its second argument tells whether the page marks the subtree's text as its article.
+        ``template_in_article`` applies instead if the page marks its article or main part.
         """
         kept = self._outside_furniture()
         marked = self._marked_region(kept)
-        if any(marked):
-            kept = marked.copy()
+        if is_marked := any(marked):
+            kept = marked
         else:
             kept = bytearray(keep and not block.is_link for keep, block in zip(kept, self.blocks))
-        for tree in self.subtrees if is_template else ():
-            if is_template(tree, marked.find(1, tree.first, tree.end) >= 0):
+        for tree in self.subtrees:
+            if tree.digest in (template_in_article if is_marked else template):
                 kept[tree.first : tree.end] = bytes(tree.end - tree.first)
-        return [block.text for keep, block in zip(kept, self.blocks) if keep]
+        region = range(len(kept)) if is_marked else self._around_headline(kept)
+        return [self.blocks[number].text for number in region if kept[number]]
 
     def _outside_furniture(self) -> bytearray:
         """An element with a landmark and most of the text wraps the page, whatever its name."""
         kept, landmarks = bytearray(b"\1" * len(self.blocks)), bytearray(len(self.blocks))
         sizes = [0, *accumulate(len(block.text) for block in self.blocks)]
-        for tag in ("main", "h1", "article"):
-            if starts := [tree.first for tree in self.subtrees if tree.tag == tag]:
-                landmarks[max(starts) if tag == "h1" else min(starts)] = 1
-                break
+        for tree in self._tagged("main") or self._tagged("h1")[-1:] or self._tagged("article")[:1]:
+            landmarks[tree.first] = 1
         for tree in self.subtrees:
             if tree.is_furniture and not (
                 landmarks.find(1, tree.first, tree.end) >= 0
@@ -136,15 +138,41 @@ class Outline:
         return kept
 
     def _marked_region(self, kept: bytearray) -> bytearray:
-        region = bytearray(len(kept))
-        for tag in ("article", "main"):
-            for tree in self.subtrees:
-                if tree.tag == tag:
-                    region[tree.first : tree.end] = kept[tree.first : tree.end]
-            if any(region):
-                break
+        """The kept blocks of the articles, or else of the main part.
+
+        If some articles have a headline, those without one are teasers or comments.
+        """
+        headlines, region = self._headlines(kept), bytearray(len(kept))
+        articles = self._tagged("article")
+        led = {tree for tree in articles if headlines.find(1, tree.first, tree.end) >= 0}
+        for tree in reversed(articles):
+            is_wanted, blocks = tree in led or not led, slice(tree.first, tree.end)
+            region[blocks] = kept[blocks] if is_wanted else bytes(tree.end - tree.first)
+        for tree in () if any(region) else self._tagged("main"):
+            region[tree.first : tree.end] = kept[tree.first : tree.end]
         return region
 
+    def _around_headline(self, kept: bytearray) -> range:
+        """The blocks of the smallest layout box with a headline and most of the text, or all."""
+        headlines = self._headlines(kept)
+        is_body = (keep and not led for keep, led in zip(kept, headlines))
+        lengths = (len(block.text) * counts for block, counts in zip(self.blocks, is_body))
+        sizes = [0, *accumulate(lengths)]
+        for tree in self._tagged("div", "td"):
+            has_most = 2 * (sizes[tree.end] - sizes[tree.first]) > sizes[-1]
+            if has_most and 0 < headlines.count(1, tree.first, tree.end) == headlines.count(1):
+                return range(tree.first, tree.end)
+        return range(len(kept))
+
+    def _tagged(self, *tags: str) -> list[Subtree]:
+        return [tree for tree in self.subtrees if tree.tag in tags]
+
+    def _headlines(self, kept: bytearray) -> bytearray:
+        headlines = bytearray(len(kept))
+        for tree in self._tagged("h1"):
+            headlines[tree.first] = kept[tree.first]
+        return headlines
+
     def _add_text(self, text: str) -> None:
         if not self._muted:
             self._text.append(unescape(text))

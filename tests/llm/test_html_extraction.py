@@ -13,7 +13,8 @@ from claimloom.llm.html_outline import Outline
 from tests.llm.corpus import prose, with_clashes
 from tests.support import table_rows, values
 
-PARTS = "<p> </p> <div> </div> <a> </a> <li> <nav> <article> <button> <script> <!-- < > \" &amp; x".split()
+PARTS = """<p> </p> <div> </div> <a> </a> <li> <nav> <article> <h1> <main> <button> <script>
+<!-- < > " &amp; x""".split()
 
 
 def pages(spark, records):
@@ -24,15 +25,17 @@ def pages(spark, records):
     ("page", "blocks"),
     [
         ("<p>a &amp;lt; b&#233;\n\t c<br>d<p>e<b>f</B>g", ["a &lt; bé c d", "efg"]),
-        ('<script>"</p><p>no"</script><style>p{}</style><!-- <p>no --><p title="a>b">1 < 2', ["1 < 2"]),
+        ('<script>"</p><p>no"</script><style>p{}</style><!-- <p>no --><p id="a>b">1<2', ["1<2"]),
         ("<head><title>no</title><body><ul><li>a<li>b</ul><table><tr><td>c<td>d", list("abcd")),
         ("<header>no</header><nav>no</nav><p>a</p><aside>no</aside><footer>no", ["a"]),
         ("<p>no<article><header><h1>a</h1></header>b<form>no</form></article><p>no", ["a", "b"]),
         ('<div role="main">a<div id=readerComments><article>no</article></div></div>no', ["a"]),
-        ('<p>a <span class="ad-slot">no</span>b<p hidden>no<p class="shadow has-ads">c', ["a b", "c"]),
+        ('<p>a <i class="ad-slot">no</i>b<p hidden>no<p class="shadow has-ads">c', ["a b", "c"]),
         ('<div><a href="/">no</a> | <a href=x/>no</a></div><p>see <a href="/">a</a>', ["see a"]),
         ("<form><nav>no</nav><h1>a</h1><p>the whole page</p></form>", ["a", "the whole page"]),
         ('<pre>x <span class="comment"># why</span></pre>', ["x # why"]),
+        ("<article>no</article><article><h1>a</h1><article>no</article>b</article>", ["a", "b"]),
+        ("<div>no</div><div><div><h1>a</h1>b</div><p>the story</div>no", ["a", "b", "the story"]),
         ("<b><p>a</b>b</p><p>cut <a hre", ["ab", "cut"]),
     ],
 )
