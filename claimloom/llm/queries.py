@@ -4,6 +4,7 @@ The folder holds ``documents``, ``labels``, ``pages`` and ``embeddings``, each a
 ``<name>.parquet``. The ``*_SQL`` constants state the same results for DuckDB.
 """
 
+import math
 import os
 from pathlib import Path
 
@@ -67,7 +68,8 @@ def toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's probability of being toxic, with the nearest examples as evidence."""
     scored = score_toxicity(read_table(spark, sf_dir, "documents"), training_labels(spark, sf_dir))
     evidence = F.transform(
-        "neighbours", lambda one: F.format_string("%s:%d:%.4f", one.doc_id, one.toxic, one.similarity)
+        "neighbours",
+        lambda one: F.format_string("%s:%d:%.4f", one.doc_id, one.toxic, one.similarity),
     )
     return scored.select(
         "doc_id",
@@ -79,7 +81,7 @@ def toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def secret_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document's secrets as ``kind:start:end``, with counts and a digest of the rules' own."""
+    """Every document's secrets as ``kind:start:end``, and the rules' counts and digest."""
     kinds = [rule.kind for rule in RULES]
 
     def of_kinds(*wanted: str) -> Column:
@@ -157,7 +159,7 @@ def top_inner_products(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     def quantised(component: Column) -> Column:
         scaled = component.cast("double") * 1024
-        return F.when(F.abs(scaled) < 2.0**63, F.floor(scaled))
+        return F.when(F.abs(scaled) < math.inf, F.floor(scaled))
 
     vectors = read_table(spark, sf_dir, "embeddings").select(
         "vec_id", F.transform("embedding", quantised).alias("embedding")

@@ -25,6 +25,7 @@ from claimloom.session import prepare
 BLOCK_COMPONENTS = 2**19
 # Bounds are loosened by this share of the vectors' squared lengths, far above any rounding error.
 _SLACK = 1e-9
+_LARGEST = 2**63 - 1
 
 type Metric = Literal["inner_product", "squared_distance"]
 
@@ -36,18 +37,19 @@ def top_k(
 
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``: the highest inner products
     or the lowest squared distances, ties to the smaller id. A query never finds its own id, and
-    gets fewer rows if there are fewer candidates. Integer vectors give exact long scores.
+    gets fewer rows if there are fewer candidates. Integer vectors give exact long scores, which
+    stop at the largest long or its negative.
 
-    A vector takes no part if it or its id is null, if it holds a null or non-finite component,
-    or if it is so long that its score with itself or its negative overflows. Shorter vectors are
-    padded with zeros. Of the vectors of a repeated id, only the smallest in sort order counts.
+    A vector takes no part if it or its id is null, or if it holds a null or non-finite component.
+    Shorter vectors are padded with zeros. Of the vectors of a repeated id, only the smallest in
+    sort order counts.
     """
     if k < 1 or metric not in ("inner_product", "squared_distance"):
         raise ValueError("k must be positive, and metric inner_product or squared_distance.")
     prepare(queries.sparkSession)
     components = (side.schema["embedding"].dataType.elementType for side in (queries, candidates))
     number = "long" if all(isinstance(kind, IntegralType) for kind in components) else "double"
-    queries, candidates = (_usable(side, number, metric) for side in (queries, candidates))
+    queries, candidates = (_usable(side, number) for side in (queries, candidates))
     (n_queries, query_width), (n_candidates, width) = (
         side.agg(F.count("*"), F.max(F.size("embedding"))).first() for side in (queries, candidates)
     )
@@ -60,7 +62,8 @@ def top_k(
     def tiled(side: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int):
         block = F.pmod(F.xxhash64("vec_id"), F.lit(own_blocks)).cast("int")
         every_block = F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1)))
-        return side.select("*", block.alias(own), every_block.alias(other)).groupBy("across", "down")
+        placed = side.select("*", block.alias(own), every_block.alias(other))
+        return placed.groupBy("across", "down")
 
     def search(asking: pa.Table, offered: pa.Table) -> pa.Table:
         return _search_block(_Block(asking, width), _Block(offered, width), k, metric)
@@ -87,14 +90,10 @@ def segment_statistics(vectors: np.ndarray, length: int) -> np.ndarray:
     return np.hstack([segments.mean(axis=2), segments.std(axis=2)]) * math.sqrt(length)
 
 
-def _usable(vectors: DataFrame, number: str, metric: Metric) -> DataFrame:
-    """One vector per id. Null and non-finite components make the squared length fail its test."""
-    components = F.col("embedding").cast("array<double>")
-    squared = F.aggregate(components, F.lit(0.0), lambda total, x: total + x * x)
-    largest = 2.0**63 * (1 - _SLACK) if number == "long" else 1e307
+def _usable(vectors: DataFrame, number: str) -> DataFrame:
+    is_finite = F.forall("embedding", lambda component: F.abs(component.cast("double")) < math.inf)
     return materialise(
-        vectors.where(squared < largest / (1 if metric == "inner_product" else 4))
-        .where(F.col("vec_id").isNotNull())
+        vectors.where(is_finite & F.col("vec_id").isNotNull())
         .groupBy(F.col("vec_id").cast("long").alias("vec_id"))
         .agg(F.min(F.col("embedding").cast(f"array<{number}>")).alias("embedding"))
     )
@@ -126,16 +125,24 @@ def _search_block(queries: _Block, offered: _Block, k: int, metric: str) -> pa.T
         ids, merits = nothing
         # The waves grow, so that most candidates face a k-th best merit that is nearly final.
         for alive in np.split(others, [8 * k, 64 * k, 256 * k]):
-            if len(merits) == k:
+            if len(merits) == k and merits[-1] != -_LARGEST:
                 for theirs, ours in zip(offered.levels, queries.levels, strict=True):
                     alive = alive[scale * (theirs[alive] @ ours[row]) + shift[alive] >= merits[-1]]
-            survivors = offered.vectors[alive]
-            exact = -np.square(survivors - query) if by_distance else survivors * query
             ids = np.concatenate([ids, offered.ids[alive]])
-            merits = np.concatenate([merits, exact.sum(axis=1)])
+            is_huge = squares[alive].max(initial=0) > _LARGEST / 4
+            exact = _exact_merits(offered.vectors[alive], query, metric, is_huge)
+            merits = np.concatenate([merits, exact])
             best = np.lexsort((ids, -merits))[:k]
             ids, merits = ids[best], merits[best]
         results.append((ids, -merits if by_distance else merits))
     asked = np.repeat(queries.ids, np.array([len(ids) for ids, _ in results], np.int64))
     ids, scores = map(np.concatenate, zip(nothing, *results, strict=True))
     return pa.table({"query_id": asked, "vec_id": ids, "score": scores})
+
+
+def _exact_merits(vectors: np.ndarray, query: np.ndarray, metric: str, is_huge: bool) -> np.ndarray:
+    if is_huge and query.dtype == np.int64:
+        unbounded = _exact_merits(vectors.astype(object), query.astype(object), metric, False)
+        return unbounded.clip(-_LARGEST, _LARGEST).astype(np.int64)
+    terms = vectors * query if metric == "inner_product" else -np.square(vectors - query)
+    return terms.sum(axis=1)

@@ -3,7 +3,6 @@
 import random
 from collections.abc import Iterable
 
-import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,10 +36,3 @@ def documents(spark, records: Iterable[tuple]) -> DataFrame:
 
 def with_clashes(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.lit("theirs") for name in CLASHING})
-
-
-def corpus_sql(statement: str, folder) -> pa.Table:
-    with duckdb.connect() as database:
-        for table in ("documents", "embeddings"):
-            database.read_parquet(f"{folder}/{table}.parquet").create_view(table)
-        return database.sql(statement).to_arrow_table()

@@ -7,14 +7,15 @@ import pytest
 
 from claimloom.llm import queries, vector_search
 from claimloom.llm.vector_search import segment_statistics, top_k
-from tests.llm.corpus import corpus_sql, with_clashes
-from tests.support import assert_same_rows, values
+from tests.llm.corpus import with_clashes
+from tests.support import assert_same_rows, run_sql, values
 
 COLUMNS = "query_id", "rank", "vec_id", "score"
 
 
 def vectors_of(spark, records, component="long"):
-    return with_clashes(spark.createDataFrame(records, f"vec_id long, embedding array<{component}>"))
+    schema = f"vec_id long, embedding array<{component}>"
+    return with_clashes(spark.createDataFrame(records, schema))
 
 
 def test_bounds_hold_and_tighten_from_coarse_to_fine():
@@ -26,7 +27,7 @@ def test_bounds_hold_and_tighten_from_coarse_to_fine():
 
 
 def test_the_query_matches_its_sql(spark, sample):
-    expected = corpus_sql(queries.TOP_INNER_PRODUCTS_SQL, sample)
+    expected = run_sql(queries.TOP_INNER_PRODUCTS_SQL, sample)
     assert_same_rows(queries.top_inner_products(spark, sample), expected)
 
 
@@ -40,18 +41,20 @@ def test_many_blocks_with_ties_and_a_crowd_of_equal_vectors(spark, monkeypatch,
     for query_id in range(0, 900, 4):
         query = matrix[query_id]
         scores = matrix @ query if sign < 0 else np.square(matrix - query).sum(axis=1)
-        order = [vec_id for vec_id in np.argsort(sign * scores, kind="stable") if vec_id != query_id]
+        order = [n for n in np.argsort(sign * scores, kind="stable") if n != query_id]
         expected += [(query_id, rank, n, scores[n]) for rank, n in enumerate(order[:3], 1)]
     assert values(top_k(table.where("vec_id % 4 = 0"), table, 3, metric), *COLUMNS) == expected
 
 
 def test_odd_vectors(spark, tmp_path):
-    unusable = [None, [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1e30, 1.0]]
+    unusable = [None, [1.0, None], [math.nan, 1.0], [-math.inf, 1.0]]
     records = [(0, [1.0, -0.0001]), (1, [0.5]), (1, [0.5]), (2, []), (3, [0.0, 2.0, 9.0])]
+    records += [(4, [2.0**40, 1.0]), (5, [-1e30, 1.0])]
     records += [(None, [1.0, 1.0]), *((100 * n, vector) for n, vector in enumerate(unusable, 1))]
     vectors_of(spark, records, "float").write.parquet(f"{tmp_path}/embeddings.parquet")
     found = values(queries.top_inner_products(spark, str(tmp_path)), *COLUMNS)
-    assert found == [(0, 1, 1, 1024 * 512), (0, 2, 2, 0), (0, 3, 3, -2048)]
+    scores = [(4, 2**60 - 1024), (1, 1024 * 512), (2, 0), (3, -2048), (5, 1 - 2**63)]
+    assert found == [(0, rank, *score) for rank, score in enumerate(scores, 1)]
 
 
 def test_fractions_and_empty_sides(spark):
