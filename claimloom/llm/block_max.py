@@ -13,7 +13,7 @@ from claimloom.llm.words import owners
 
 
 class BlockMaxIndex:
-    """An index of vectors given as lists: vector ``i`` has entries ``offsets[i]:offsets[i + 1]``."""
+    """An index in which vector ``i`` has the terms and weights ``offsets[i]:offsets[i + 1]``."""
 
     def __init__(
         self,

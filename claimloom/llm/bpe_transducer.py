@@ -76,17 +76,14 @@ class ByteBpe:
         self._spellings = pa.array(in_order, pa.binary())
         self._byte_ids = [vocabulary[letter] for letter in sorted(byte_of, key=byte_of.get)]
 
-        pairs = (one.split(" ") if isinstance(one, str) else one for one in settings["model"]["merges"])
-        merges = [(vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in pairs]
-        made_at = {result: rank for rank, (_, _, result) in enumerate(merges)}
-        if any(made_at.get(part, -1) >= rank for rank, one in enumerate(merges) for part in one[:2]):
-            raise ValueError("A merge precedes one that makes its part, so no lookahead suffices.")
+        merges = _read_merges(settings["model"])
         self._ranks = {(left, right): rank for rank, (left, right, _) in enumerate(merges)}
         self._results = [result for _, _, result in merges]
         self.lookahead = sufficient_lookahead(merges, [len(token) for token in in_order])
 
         longest_first = sorted(self._added, key=len, reverse=True)
-        self._added_pattern = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
+        any_added = "|".join(map(regex.escape, longest_first)) or "(?!)"
+        self._added_pattern = regex.compile(f"({any_added})")
         self._undecided = max(map(len, self._added), default=1) - 1
         self._known = _WordCache(self)
 
@@ -193,6 +190,16 @@ def _pack(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
+def _read_merges(model: dict) -> list[tuple[int, int, int]]:
+    vocabulary = model["vocab"]
+    pairs = (one.split(" ") if isinstance(one, str) else one for one in model["merges"])
+    merges = [(vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in pairs]
+    made_at = {result: rank for rank, (_, _, result) in enumerate(merges)}
+    if any(made_at.get(part, -1) >= rank for rank, one in enumerate(merges) for part in one[:2]):
+        raise ValueError("A merge precedes one that makes its part, so no lookahead suffices.")
+    return merges
+
+
 def _require_plain_byte_level(settings: dict) -> None:
     model, splitter = settings["model"], settings["pre_tokenizer"] or {}
     variations = "dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges"

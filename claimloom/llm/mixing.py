@@ -179,7 +179,8 @@ def _draw(rows: DataFrame, seed: int) -> DataFrame:
     rows = rows.withColumn("slice", F.pmod(lot, F.ceil(F.sqrt(F.col("count") / 16))))
     in_slice = [*_LENGTH_CLASS, "slice"]
     up_to = F.sum("count").over(Window.partitionBy(*_LENGTH_CLASS).orderBy("slice"))
-    slices = rows.groupBy(*in_slice).count().select(*in_slice, (up_to - F.col("count")).alias("ahead"))
+    ahead = (up_to - F.col("count")).alias("ahead")
+    slices = rows.groupBy(*in_slice).count().select(*in_slice, ahead)
     turn = F.row_number().over(Window.partitionBy(*in_slice).orderBy(lot, *ROW_KEY))
     placed = join_per_key(rows, lookup_table(slices), in_slice)
     return placed.withColumn("drawn", F.col("ahead") + turn <= F.col("quota"))

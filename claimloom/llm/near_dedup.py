@@ -154,7 +154,8 @@ def _remaining_links(members: DataFrame, bags: DataFrame, threshold: float) -> D
     travels once instead of once per band.
     """
     members = materialise(_in_mixed(members, "bucket"))
-    open_bags = join_per_key(bags, lookup_table(members.select("node", "class").distinct()), ["node"])
+    open_nodes = lookup_table(members.select("node", "class").distinct())
+    open_bags = join_per_key(bags, open_nodes, ["node"])
     shingles = open_bags.select("*", F.size("shingles").alias("size")).select(
         "node", "class", "size", F.explode("shingles").alias("shingle")
     )
@@ -231,11 +232,8 @@ def _describe_classes(rows: DataFrame) -> DataFrame:
     classes = rows.groupBy("class").agg(
         F.min(F.struct(*row_order("row"))).alias("first"), F.count("*").alias("rows")
     )
-    shared = lookup_table(
-        classes.where(F.col("rows") > 1).select(
-            "class", "rows", F.col("first.doc_id").alias("first_id"), F.col("first.row").alias("stays")
-        )
-    )
+    first = F.col("first.doc_id").alias("first_id"), F.col("first.row").alias("stays")
+    shared = lookup_table(classes.where(F.col("rows") > 1).select("class", "rows", *first))
     return join_per_key(rows, shared, ["class"], "left").select(
         "doc_id",
         F.coalesce("first_id", "doc_id").alias("class_id"),

@@ -18,7 +18,8 @@ from claimloom.llm.bpe_transducer import ByteBpe, sufficient_lookahead
 from tests.llm.corpus import documents, prose
 from tests.support import table_rows, values
 
-PARTS = [*"als'1. \n\t\x1c\x85\xa0é語😀", "'ll", "re", "<|endoftext|>", "<|end", "=" * 70, " " * 70, "an" * 40]
+PARTS = [*"als'1. \n\t\x1c\x85\xa0é語😀", "'ll", "re", "<|endoftext|>", "<|end"]
+PARTS += ["=" * 70, " " * 70, "an" * 40]
 
 
 @pytest.fixture(scope="module")
@@ -105,5 +106,6 @@ def test_odd_rows_survive_a_round_trip(spark, theirs):
     expected = [(doc_id, text or "") for doc_id, text in records]
     assert values(encoded, "doc_id", "token_ids") == [(n, ids_of(theirs, t)) for n, t in expected]
     assert values(bpe.decode(encoded, path), "doc_id", "text") == expected
-    assert values(bpe.decode(spark.sql("SELECT 1 doc_id, binary(null) token_ids"), path), "text") == [""]
+    without_ids = spark.sql("SELECT 1 AS doc_id, binary(null) AS token_ids")
+    assert values(bpe.decode(without_ids, path), "text") == [""]
     assert bpe.round_trip(documents(spark, []), path).collect() == []

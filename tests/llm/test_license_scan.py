@@ -4,7 +4,6 @@ import random
 from itertools import pairwise
 
 import pyarrow as pa
-import pytest
 
 from claimloom.llm import queries
 from claimloom.llm.license_scan import LicenseMatcher, find_licenses
@@ -27,7 +26,8 @@ def scan(text: str) -> list[tuple]:
 
 
 def test_every_template_is_told_from_all_others_inside_a_document():
-    texts = [f"{prose(1, 40)}\n{' '.join(text.upper().split())} {prose(2, 40)}" for _, text in TEMPLATES]
+    shouted = (" ".join(text.upper().split()) for _, text in TEMPLATES)
+    texts = [f"{prose(1, 40)}\n{text} {prose(2, 40)}" for text in shouted]
     assert MATCHER.matches(pa.array(texts)) == [[(name, 1, 1, 1)] for name, _ in TEMPLATES]
 
 

@@ -32,7 +32,7 @@ def by_all_pairs(texts: dict[int, str], threshold: str) -> list[tuple[int, str]]
     return cleaned
 
 
-def test_the_query_equals_a_comparison_of_all_pairs_and_runs_no_python(spark, sample_data, monkeypatch):
+def test_the_query_equals_all_pairs_and_runs_no_python(spark, sample_data, monkeypatch):
     plans, begin = [], DataFrameWriter.__init__
 
     def note_plan(writer, rows):
@@ -48,7 +48,7 @@ def test_the_query_equals_a_comparison_of_all_pairs_and_runs_no_python(spark, sa
     assert not re.search(forbidden, "".join([*plans, executed_plan(result)]))
 
 
-@pytest.mark.parametrize(("threshold", "bits"), [("0.8", 12), ("0.5", 1)])
+@pytest.mark.parametrize(("threshold", "bits"), [("0.8", 12), ("0.5", 8)])
 def test_lines_of_all_sizes_around_the_threshold(spark, monkeypatch, threshold, bits):
     monkeypatch.setattr(scratch, "MAX_BROADCAST_BYTES", 0)
     rng, lines = random.Random(threshold), []

@@ -20,13 +20,16 @@ def reshared(sizes: dict, weights: dict) -> dict:
         open_weight = sum(weights[name] for name in sizes.keys() - targets)
         rate = (budget - sum(targets.values())) / open_weight
         shares = {name: rate * weights[name] for name in sizes.keys() - targets}
-        if not (full := {name: 3 * sizes[name] for name in shares if shares[name] > 3 * sizes[name]}):
+        full = {name: 3 * sizes[name] for name in shares if shares[name] > 3 * sizes[name]}
+        if not full:
             return targets | shares
         targets |= full
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.dictionaries(st.integers(0, 90), st.integers(1, 6), min_size=1, max_size=6), st.floats(0, 1))
+@given(
+    st.dictionaries(st.integers(0, 90), st.integers(1, 6), min_size=1, max_size=6), st.floats(0, 1)
+)
 def test_the_knapsack_finds_the_closest_of_all_subsets(histogram, share):
     sizes, counts = np.array(sorted(histogram.items())).T
     budget, sums = round(share * (sizes @ counts)), {0}

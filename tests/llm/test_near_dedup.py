@@ -89,7 +89,8 @@ def test_odd_rows_and_the_exact_threshold(spark):
     records = [(1, None), (2, ""), (None, " \n"), (3, "Two words"), (4, "two\tWORDS"), (5, "two")]
     records += [(6, long), (6, long), (7, edited(long, 5, 99_000))]
     records += [(8, " ".join(words)), (9, " ".join(words[:84])), (10, " ".join(words[21:]))]
-    found = values(near_copies(documents(spark, records)), "doc_id", "class_id", "class_size", "kept")
+    result = near_copies(documents(spark, records))
+    found = values(result, "doc_id", "class_id", "class_size", "kept")
     assert found == [
         (None, 1, 3, False),
         (1, 1, 3, True),

@@ -48,7 +48,8 @@ def test_held_out_documents_are_classified_and_calibrated(spark, sample_data):
     for row in scored:
         assert row["held_out"] == (zlib.crc32(str(row["doc_id"]).encode()) % 5 == 0)
         assert 0 <= row["score"] <= 1 and row["predicted"] == (row["score"] >= 0.5)
-    unseen = [(row, truth[row["doc_id"]]) for row in scored if row["held_out"] and row["doc_id"] in truth]
+    held_out = (row for row in scored if row["held_out"] and row["doc_id"] in truth)
+    unseen = [(row, truth[row["doc_id"]]) for row in held_out]
     assert fmean(row["predicted"] for row, toxic in unseen if toxic) >= 0.9
     assert fmean(row["predicted"] for row, toxic in unseen if not toxic) <= 0.01
     assert fmean((row["score"] - toxic) ** 2 for row, toxic in unseen) <= 0.01

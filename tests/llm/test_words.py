@@ -49,6 +49,7 @@ def test_every_byte_of_a_long_word_counts():
 def test_pieces_are_bounded_and_keep_texts_whole(monkeypatch):
     monkeypatch.setattr(batches, "PIECE_BYTES", 2000)
     texts = [None, "x" * 9000, *["y" * 700] * 9, ""]
-    cut = [part["text"].to_pylist() for part in batches.pieces([pa.record_batch({"text": texts})], "text")]
+    pieces = batches.pieces([pa.record_batch({"text": texts})], "text")
+    cut = [piece["text"].to_pylist() for piece in pieces]
     assert sum(cut, []) == texts
     assert max(map(len, cut)) <= 3
