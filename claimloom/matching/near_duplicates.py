@@ -76,7 +76,10 @@ def _score_partners(members: DataFrame, pairs: DataFrame, max_days_apart: int) -
     return (
         join_per_key(partners.join(own, "id"), others, ["other_id"])
         .groupBy(F.col("id").alias(CLAIM_ID), "case_id")
-        .agg(F.max(case_score).alias("case_score"), F.min(F.when(~is_itself, comparison)).alias("best"))
+        .agg(
+            F.max(case_score).alias("case_score"),
+            F.min(F.when(~is_itself, comparison)).alias("best"),
+        )
         .select(CLAIM_ID, "case_id", "case_score", "best.*")
         .drop("order")
     )

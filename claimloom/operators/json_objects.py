@@ -36,7 +36,9 @@ def body_member(key: str, as_type: str = "variant") -> Column:
     return member("body", f"{_SEAL}[0].{key}", as_type)
 
 
-def with_typed_object(rows: DataFrame, name: str, members: str, may_be_inexact: Column) -> DataFrame:
+def with_typed_object(
+    rows: DataFrame, name: str, members: str, may_be_inexact: Column
+) -> DataFrame:
     """Add column ``name``: the object in ``body_text`` as a struct, null for any other text.
 
     ``members`` declares the struct's fields. Keys are case-sensitive, and a member of the wrong

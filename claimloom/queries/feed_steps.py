@@ -92,7 +92,7 @@ def xml_amount_default(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_payload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each whole claim of the landed JSON pages, from ``claims`` or else ``data``, as it was sent."""
+    """Each claim of the landed JSON pages, from ``claims`` or else ``data``, as it was sent."""
     paging = page_through(_feeds(spark, data_dir, CLEARINGHOUSE, HOSPITAL_JSON), keep_claims=True)
     claims = F.posexplode(element_texts(F.col("claims_text"))).alias("claim_pos", "claim_text")
     landed = paging.contents.join(paging.landed(), "response_no", "left_semi")

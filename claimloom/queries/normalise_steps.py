@@ -177,7 +177,7 @@ SELECT {sql.normalised("sender", "stored_at")} FROM {sql.FILE_CLAIMS} WHERE id I
 
 
 def normalised_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that normalising the raw zone reports, beside the rows then in the processed zone."""
+    """The rows that normalising the raw zone reports, beside the rows that it has written."""
     zones = scratch_zones(spark, files=Dataset(spark, data_dir).files())
     reported = F.lit(normalise_dates(spark, zones.raw, zones.processed)).cast("long")
     written = processed_zone(spark, zones.processed).read()

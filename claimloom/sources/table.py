@@ -131,7 +131,7 @@ class Table:
     def upsert(
         self, rows: DataFrame, load: Load | None = None, replacing: DataFrame | None = None
     ) -> int:
-        """Add all of ``rows`` and remove the stored rows with their keys, or those of ``replacing``.
+        """Add ``rows``, and remove the stored rows with their keys or else those of ``replacing``.
 
         A scan of the key column finds the files that hold such rows, and only those are rewritten.
         """

@@ -65,7 +65,8 @@ def land_stream(
             return
         # A replay must land the same pages, so it sees the fetches that the first attempt saw.
         touched = Table(spark, f"{checkpoint}/touched_fetches")
-        open_ids = batch.select("fetch_id").union(waiting.read().where("is_early").select("fetch_id"))
+        early_ids = waiting.read().where("is_early").select("fetch_id")
+        open_ids = batch.select("fetch_id").union(early_ids)
         logged = join_per_key(read_fetches(), open_ids.distinct(), ["fetch_id"], "left_semi")
         touched.overwrite(route(logged, read_sources(), "left"), load)
         fetches = touched.read()
@@ -92,7 +93,10 @@ def _release_pages(judged: DataFrame, seen: DataFrame) -> DataFrame:
     pages = materialise(
         judged.unionByName(seen, allowMissingColumns=True)
         .groupBy(*facts)
-        .agg(F.min("response_no").alias("response_no"), (F.count_if("landed") > 0).alias("was_landed"))
+        .agg(
+            F.min("response_no").alias("response_no"),
+            (F.count_if("landed") > 0).alias("was_landed"),
+        )
     )
     states = is_landed().alias("landed"), may_yet_land().alias("waits")
     return materialise(with_stops(pages).select(*pages.columns, *states))

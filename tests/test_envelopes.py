@@ -124,7 +124,7 @@ def test_whole_claims_are_salvaged_wherever_a_file_is_cut(spark, tmp_path):
 
 def test_salvage_goes_on_after_deep_and_scalar_elements(spark, tmp_path):
     deep = '{"ClaimID": "B", "x": ' + "[" * 200 + "]" * 200 + "}"
-    elements = ['{"ClaimID": "A"}', deep, "7", '"]"', "true", '{"ClaimID": 1.10}', '{"ClaimID": "D"']
+    elements = ['{"ClaimID": "A"}', deep, "7", '"]"', "true", '{"ClaimID": 1.10}', '{"ClaimID": 4']
     add_rows(tmp_path, "landed_files", [file_row(1, f'{{"claims": [{", ".join(elements)}')])
     salvaged = cut_off_file_salvage(spark, str(tmp_path))
     assert values(salvaged, "claim_pos", CLAIM_ID) == [(0, "A"), (1, "B"), (5, "1.10")]

@@ -120,7 +120,8 @@ def test_extracted_claims_keep_their_text(spark, tmp_path):
     sent = ['{"a": [1.50, {"b": "],"}]}', "null", "-0", '"x,y"', "[]", nested_claims(50)]
     add_rows(tmp_path, "feed_sources", [source_row("HOUSE", "provider")])
     add_rows(tmp_path, "feed_fetches", [fetch_row(1, "HOUSE")])
-    add_rows(tmp_path, "feed_responses", [response_row(1, 1, f'{{"data": [ {" ,\n".join(sent)}]}}')])
+    body = '{"data": [ ' + " ,\n".join(sent) + "]}"
+    add_rows(tmp_path, "feed_responses", [response_row(1, 1, body)])
     extracted = feed_steps.extract_payload(spark, str(tmp_path))
     assert values(extracted, "claim_pos", "claim_text") == list(enumerate(sent))
 

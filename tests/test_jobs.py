@@ -95,7 +95,7 @@ def test_a_redone_date_is_replaced_whole_and_others_are_untouched(spark, zones):
 
 def test_every_claim_in_folders_of_envelopes_is_staged_or_quarantined(spark, zones):
     documents = {
-        "provider/HOUSE/2025/10/03/1.json": json.dumps({"claims": [*claims("A1 A1"), {}]}, indent=1),
+        "provider/H/2025/10/03/1.json": json.dumps({"claims": [*claims("A1 A1"), {}]}, indent=1),
         "hospital/ST X+Y/2025/10/04/2.json": "",
         "hospital/ST X+Y/2025/10/04/3.json": '{"claims":\n[',
     }
@@ -259,7 +259,7 @@ def test_scheduled_runs_keep_the_current_claims_in_step(spark, zones, crash_befo
     run("2", "A3 A2")
     assert content(current) == "A2 B1"
     earlier_files = set(current.read().inputFiles())
-    run("only a new claim", "C9")
+    run("new-claim", "C9")
     assert earlier_files < set(current.read().inputFiles())
 
     crash_before_commit("current")

@@ -77,7 +77,8 @@ def test_the_closest_pair_of_a_case_is_scored_across_an_outlier(spark):
 
 @pytest.mark.parametrize(("max_days_apart", "matched"), [(19, []), (20, ["A", "B"])])
 def test_the_day_window_is_a_parameter(spark, max_days_apart, matched):
-    records = [staged_row("A", **SERVICE), staged_row("B", **SERVICE | {"date_of_service": day(20)})]
+    later = SERVICE | {"date_of_service": day(20)}
+    records = [staged_row("A", **SERVICE), staged_row("B", **later)]
     found = near_duplicates(frame(spark, "staged_claims", records), max_days_apart)
     assert values(found, CLAIM_ID) == matched
 

@@ -14,7 +14,12 @@ SOURCES = [
     source_row("WARD", "hospital", "v2"),
     source_row("OLD", "hospital"),
 ]
-SERVICE = {"member_id": "M", "provider_npi": "P", "date_of_service": day(), "procedure_codes": "1|2"}
+SERVICE = {
+    "member_id": "M",
+    "provider_npi": "P",
+    "date_of_service": day(),
+    "procedure_codes": "1|2",
+}
 
 
 @pytest.fixture
@@ -75,7 +80,7 @@ def test_a_redelivery_is_compared_with_the_one_just_before(report):
 
 def test_overlap_counts_ties_for_neither_source(report):
     sent = [delivery(name, 1) for name in "ABCC"] + [delivery(None), delivery("Z", source="OLD")]
-    sent += [delivery(name, hours, "WARD") for name, hours in (("A", 1), ("B", 0), ("B", 5), ("D", 0))]
+    sent += [delivery(*row, "WARD") for row in (("A", 1), ("B", 0), ("B", 5), ("D", 0))]
     assert report(deliveries.cross_source_id_overlap, sent) == [("HOUSE", "WARD", 2, 0, 1, 0.5)]
 
 
@@ -175,7 +180,8 @@ def test_a_column_profile_counts_bytes_and_blanks(report):
 
 def test_an_id_collides_only_across_different_members(report):
     staged = [staged_row("A", member_id=member) for member in ("m1", " M1", " ", None)]
-    staged += [staged_row("", n, member_id=m, provider_npi=m) for n, m in enumerate(["1", "2", None])]
+    members = enumerate(["1", "2", None])
+    staged += [staged_row("", hours, member_id=who, provider_npi=who) for hours, who in members]
     assert report(staging.id_collision_audit, (), staged) == [("", 3, 2, 2, 0, at(), at(2))]
 
 
@@ -252,7 +258,8 @@ def test_a_service_is_its_set_of_codes_in_the_latest_row(report):
     alike = SERVICE | {"member_id": " m", "procedure_codes": "2| 1||2"}
     staged = [staged_row("a", **SERVICE), staged_row("B", 0, None, **alike)]
     staged += [staged_row("C", **SERVICE), staged_row("C", 1), staged_row("D", 1)]
-    assert report(matching.same_service_duplicates, (), staged) == [("B", "B", 2, None), ("a", "B", 2, 10)]
+    found = report(matching.same_service_duplicates, (), staged)
+    assert found == [("B", "B", 2, None), ("a", "B", 2, 10)]
 
 
 def test_clusters_follow_old_versions_but_not_placeholders(report):
