@@ -64,6 +64,8 @@ def _run(spark: SparkSession, options: Namespace) -> Summary:
 
 def _pack(spark: SparkSession, options: Namespace) -> Summary:
     """Bring envelopes that are stored one per file into the raw zone."""
+    if options.documents.rstrip("/") == options.zones.raw:
+        raise SystemExit("These envelopes are in the raw zone already; packing would double them.")
     raw = RawZone(spark, options.zones.raw)
     raw.restore(read_documents(spark, options.documents, options.dates), options.run_id)
     return {"source_dates": raw.source_dates()}

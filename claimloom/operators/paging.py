@@ -24,7 +24,7 @@ from claimloom.operators.registry import (
     route_fetches,
 )
 from claimloom.operators.skew import join_per_key
-from claimloom.scratch import materialise
+from claimloom.scratch import materialise, materialise_measured
 
 PAGE_KEY = ("fetch_id", "page_no")
 FIRST_ERROR_STATUS = 400
@@ -93,9 +93,15 @@ class Paging:
 def page_through(
     feeds: Feeds, kinds: Sequence[str] = SOURCE_KINDS, keep_claims: bool = False
 ) -> Paging:
-    """Apply the paging rules to the sources of the given kinds, reading each body once."""
-    fetches = route_fetches(feeds.fetches, feeds.sources, kinds)
-    contents = materialise(read_bodies(feeds.responses, HOSPITAL in kinds, keep_claims))
+    """Apply the paging rules to the sources of the given kinds, reading each body once.
+
+    Other sources' bodies are skipped unparsed if that can be done without shuffling any body.
+    """
+    fetches, are_few = materialise_measured(route_fetches(feeds.fetches, feeds.sources, kinds))
+    responses = feeds.responses
+    if are_few:
+        responses = responses.join(F.broadcast(fetches), "fetch_id", "left_semi")
+    contents = materialise(read_bodies(responses, HOSPITAL in kinds, keep_claims))
     return Paging(fetches, with_stops(materialise(judge_pages(fetches, contents))), contents)
 
 

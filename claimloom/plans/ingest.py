@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame
 from claimloom.operators.landing import build_envelopes
 from claimloom.operators.paging import Feeds, page_through
 from claimloom.operators.registry import SOURCE_KINDS
+from claimloom.scratch import materialise
 from claimloom.sources.raw_zone import RawZone
 
 
@@ -27,5 +29,6 @@ def ingest(
     """
     raw = RawZone(feeds.responses.sparkSession, raw_folder)
     paging = page_through(feeds, kinds, keep_claims=True)
+    paging = replace(paging, pages=materialise(paging.pages))
     raw.land(build_envelopes(paging.landed(), paging.contents), run_id or new_run_id())
     return paging.outcomes()

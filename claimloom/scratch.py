@@ -44,22 +44,23 @@ def scratch_scope() -> Iterator[None]:
             folder.discard()
 
 
-def materialise(rows: DataFrame) -> DataFrame:
+def materialise(rows: DataFrame, **storage: str) -> DataFrame:
     """Compute ``rows`` once and read them back from shared storage.
 
     Unlike a cache, the copy survives the loss of executors, cuts the plan's lineage and lets
-    each reader scan only the columns it needs.
+    each reader scan only the columns it needs. It is Parquet, unless ``storage`` has another
+    ``format`` and its options.
     """
-    return _written(rows, scratch_folder(rows.sparkSession, "step"))
+    return _written(rows, scratch_folder(rows.sparkSession, "step"), storage)
 
 
 @contextmanager
-def materialised_for_now(rows: DataFrame) -> Iterator[DataFrame]:
+def materialised_for_now(rows: DataFrame, **storage: str) -> Iterator[DataFrame]:
     """Like ``materialise``, for a large copy that is removed at the end of the block."""
     spark = rows.sparkSession
     folder = TemporaryFolder(spark, _shared_root(spark), "step")
     try:
-        yield _written(rows, folder.path)
+        yield _written(rows, folder.path, storage)
     finally:
         folder.discard()
 
@@ -83,9 +84,10 @@ def materialise_measured(rows: DataFrame) -> tuple[DataFrame, bool]:
     return stored, (measured.get["bytes"] or 0) <= MAX_BROADCAST_BYTES
 
 
-def _written(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(f"{folder}/rows")
-    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+def _written(rows: DataFrame, folder: str, storage: dict[str, str]) -> DataFrame:
+    storage = {"path": f"{folder}/rows", "format": "parquet", **storage}
+    rows.write.save(**storage)
+    return rows.sparkSession.read.load(schema=rows.schema, **storage)
 
 
 def _bytes_in_memory(value: Column, kind: DataType) -> Column:

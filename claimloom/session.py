@@ -21,6 +21,8 @@ _SESSION_SETTINGS = {
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Even a small batch fills many folders, so it should still be spread over the cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # No session brings classes of its own, and looking for them slows every code generation.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
