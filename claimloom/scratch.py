@@ -24,9 +24,14 @@ def runs_in_one_process(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
+def temporary_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
     """Make a folder that every executor can reach. It is removed when the application ends."""
-    folder = TemporaryFolder(spark, _shared_root(spark), purpose)
+    return TemporaryFolder(spark, _shared_root(spark), purpose)
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """The path of a new temporary folder, which also ends with any ``scratch_scope`` around it."""
+    folder = temporary_folder(spark, purpose)
     _made_in_scope.get([]).append(folder)
     return folder.path
 
@@ -57,8 +62,7 @@ def materialise(rows: DataFrame, **storage: str) -> DataFrame:
 @contextmanager
 def materialised_for_now(rows: DataFrame, **storage: str) -> Iterator[DataFrame]:
     """Like ``materialise``, for a large copy that is removed at the end of the block."""
-    spark = rows.sparkSession
-    folder = TemporaryFolder(spark, _shared_root(spark), "step")
+    folder = temporary_folder(rows.sparkSession, "step")
     try:
         yield _written(rows, folder.path, storage)
     finally:
