@@ -7,9 +7,9 @@ filter), early enough in both (the positional filter), and have similar sizes (t
 Parity bitmaps of the sets bound their difference, which rejects chance meetings inside the join.
 Only the pairs that remain are verified, on 64-bit hashes of all their words.
 
-The pairs of a large group are never listed. Identical lines enter the join once. Edited
-copies of one line are first verified against a few anchors from their crowd; a line that is
-settled in this way needs no second match, though later lines can still match it.
+The pairs of a large group are never listed. Identical lines enter the join once. Edited copies of
+one line are first verified against a few anchors from their crowd; a line that is settled in this
+way needs no second match, though later lines can still match it.
 """
 
 from fractions import Fraction
@@ -23,16 +23,18 @@ from claimloom.llm.tables import ROW_KEY, keyed_texts, row_order
 from claimloom.operators.skew import join_per_key
 from claimloom.scratch import lookup_table, materialise, materialised_for_now
 
-_IRREGULAR_BLANKS = ("  ", *"\t\v\f\r")
+_OTHER_BLANKS = "\t\v\f\r"
 # A token is the grade of a slot's rarity, followed by the slot's number in this many bits.
 _SLOT_BITS = 25
-# Larger sets would saturate a 64-bit bitmap, so they also get one for three quarters of the words.
-_NARROW_SET = 80
-_QUARTERS = ("bits1", "bits2", "bits3")
+# Large sets would saturate a 64-bit bitmap, so parts of them get their own: the tokens that have
+# a value under a mask, in sets above a size.
+_PARTS = {"half": (64, 64, 80), "upper_quarter": (192, 192, 170), "lower_quarter": (128, 192, 170)}
 # For each such number of words that two lines must share, their prefixes must share one more.
 _WORDS_PER_EXTRA_HIT = 100
 # Smaller families are left to the join, where their few pairs cost less than settling them.
 _CROWDED_FAMILY = 8
+# Arrays of hashes do not compress, and ORC writes them several times faster than Parquet.
+_HASH_STORAGE = {"format": "orc", "compression": "none"}
 
 
 def remove_repeated_lines(
@@ -40,47 +42,55 @@ def remove_repeated_lines(
 ) -> DataFrame:
     """Remove from ``documents`` (``doc_id``, ``text``) each line that matches an earlier one.
 
-    Lines end at ``\\n`` and are ordered by id, then by position. Two match if the Jaccard
-    similarity of their sets of words, split at ASCII white space, is at least ``threshold``,
-    whether or not the earlier one stays. For the filters, words are hashed to
+    Lines end at ``\\n`` and are ordered by their integer id, then by position. Two match if the
+    Jaccard similarity of their sets of words, split at ASCII white space, is at least
+    ``threshold``, whether or not the earlier one stays. For the filters, words are hashed to
     ``2 ** rarity_bits`` slots, whose rarity every task holds. Words that share a slot can add
     candidates but never hide a pair, so that number affects only the speed.
 
     Returns one row per input row: ``doc_id``, the remaining ``text``, ``n_lines`` before the
     removal, ``n_removed`` and ``removed_lines``, their numbers from 0.
 
-    Blank lines always stay, and a null text is empty. Null ids come last. Rows that repeat both
-    id and text are the same document, so each gets the same result.
+    Blank lines always stay, and a null text is empty. Null ids come last. Rows that repeat both id
+    and text are the same document, so each gets the same result. Texts of any length are read
+    whole, other columns are ignored, and an empty table gives an empty result.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1.")
     if not 0 <= rarity_bits <= _SLOT_BITS:
         raise ValueError(f"rarity_bits must be between 0 and {_SLOT_BITS}.")
-    least = Fraction(threshold).limit_denominator(10**6)
+    least, slots = Fraction(threshold).limit_denominator(10**6), 2**rarity_bits
     texts = keyed_texts(documents)
-    slots = 2**rarity_bits
-    with materialised_for_now(_hash_lines(texts, slots)) as lines:
+    with materialised_for_now(_hash_lines(texts, slots), **_HASH_STORAGE) as lines:
         firsts, copies = _first_of_identical(lines)
-        sets = materialise(_sketch_lines(firsts, _ranks(firsts, slots), least))
+        sets = materialise(_sketch_lines(firsts, _ranks(firsts, slots), least), **_HASH_STORAGE)
 
     settled = lookup_table(_later_matches(_anchor_pairs(sets, least), sets, texts, least))
     matched = _later_matches(_prefix_pairs(sets, settled, least), sets, texts, least)
-    removed = reduce(
-        DataFrame.union, (part.select(*ROW_KEY, "line_no") for part in (copies, settled, matched))
-    )
-    return _without_lines(texts, removed)
+    removed = (part.select(*ROW_KEY, "line_no") for part in (copies, settled, matched))
+    return _without_lines(texts, reduce(DataFrame.union, removed))
 
 
 def _split_lines() -> Column:
-    """A text's lines with single spaces between their words, at which splitting is fastest."""
+    """A text's lines with only spaces between their words, at which splitting is fastest."""
     text = F.col("text")
-    is_irregular = reduce(or_, map(text.contains, _IRREGULAR_BLANKS))
-    regular = F.when(is_irregular, F.regexp_replace(text, r"[ \t\x0B\f\r]+", " ")).otherwise(text)
-    return F.split(regular, "\n")
+    spaced = F.regexp_replace(text, f"[{_OTHER_BLANKS}]", " ")
+    has_others = reduce(or_, map(text.contains, _OTHER_BLANKS))
+    return F.split(F.when(has_others, spaced).otherwise(text), "\n")
+
+
+def _word_set(line: Column) -> Column:
+    hashes = F.transform(F.split(line, " "), lambda word: F.xxhash64(word))
+    return F.array_except(hashes, F.array(F.xxhash64(F.lit(""))))
 
 
-def _place() -> Column:
-    return F.struct(*row_order("line_no"))
+def _place(*then: str) -> Column:
+    return F.struct(*row_order("line_no", *then))
+
+
+def _turn() -> Column:
+    """A number that never falls in the order of the lines."""
+    return F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("turn")
 
 
 def _share_of(size: Column, share: Fraction) -> Column:
@@ -97,49 +107,77 @@ def _prefix_length(size: Column, shared: Fraction, least: Fraction) -> Column:
     return size - _share_of(size, shared) + 1 + _extra_hits(size, least)
 
 
+def _may_differ_by(words: Column, total: Column, least: Fraction) -> Column:
+    """Whether two similar sets of ``total`` words can differ in so many ``words``."""
+    share = (1 - least) / (1 + least)
+    return words.cast("long") * share.denominator <= total.cast("long") * share.numerator
+
+
 def _hash_lines(texts: DataFrame, slots: int) -> DataFrame:
-    """Each line that has words, with a number, a ``digest`` and the ``slots`` of its words."""
-    numbered = texts.select(*ROW_KEY, F.posexplode(_split_lines()).alias("line_no", "content"))
-    content = F.trim("content")
-    words = F.array_distinct(F.split(content, " "))
-    return numbered.where(content != "").select(
-        *ROW_KEY,
-        "line_no",
-        F.monotonically_increasing_id().alias("line"),
-        F.xxhash64("content").alias("digest"),
-        F.crc32("content").alias("checksum"),
-        F.transform(words, lambda word: F.hash(word).bitwiseAND(slots - 1)).alias("slots"),
+    """Each line that has words, with a number, two hashes and the ``slots`` of its words."""
+    return (
+        texts.select(*ROW_KEY, F.posexplode(_split_lines()).alias("line_no", "content"))
+        .where(F.ltrim("content") != "")
+        .select(*ROW_KEY, "line_no", _word_set(F.col("content")).alias("words"))
+        .select(
+            *ROW_KEY,
+            "line_no",
+            F.monotonically_increasing_id().alias("line"),
+            F.xxhash64("words").alias("digest"),
+            F.hash("words").alias("checksum"),
+            F.transform("words", lambda word: word.bitwiseAND(slots - 1))
+            .cast("array<int>")
+            .alias("slots"),
+        )
+    )
+
+
+def _first_of_identical(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The first of every group of identical lines, and the lines that come after such a one."""
+    identical = ["digest", "checksum"]
+    groups = lines.groupBy(*identical).agg(
+        F.min(F.struct(_place().alias("place"), "line")).alias("first"), F.count("*").alias("lines")
     )
+    copied = lookup_table(groups.where(F.col("lines") > 1).drop("lines"))
+    repeats = materialise(
+        join_per_key(lines, copied, identical)
+        .where(F.col("line") != F.col("first.line"))
+        .select(*ROW_KEY, "line_no", "line", (_place() > F.col("first.place")).alias("is_later"))
+    )
+    firsts = lines.join(lookup_table(repeats.select("line")), "line", "left_anti")
+    return firsts, repeats.where("is_later")
 
 
 def _ranks(lines: DataFrame, slots: int) -> Column:
     """An array of every slot's token. The rarer a slot's words, the smaller is its token."""
+
+    def token(entry: Column, slot: Column) -> Column:
+        return (entry % 64 * 2**_SLOT_BITS + slot).cast("int")
+
     used = lines.select(F.explode("slots").alias("slot")).groupBy("slot").count()
-    counts = lines.sparkSession.range(slots).toDF("slot").join(used, "slot", "left")
+    every_slot = lines.sparkSession.range(slots).select(F.col("id").cast("int").alias("slot"))
     grade = F.least(F.floor(2 * F.log2(F.coalesce("count", F.lit(1)))), F.lit(63))
     in_order = F.sort_array(F.collect_list(F.col("slot") * 64 + grade))
-    tokens = F.transform(in_order, lambda entry, slot: (entry % 64 * 2**_SLOT_BITS + slot).cast("int"))
-    return counts.agg(tokens).scalar()
+    return every_slot.join(used, "slot", "left").agg(F.transform(in_order, token)).scalar()
 
 
 def _sketch_lines(lines: DataFrame, ranks: Column, least: Fraction) -> DataFrame:
-    """Each line's ``size``, bitmaps, ``prefix`` and ``families``, but not its words."""
+    """Each line's ``size``, bitmaps, ``prefix`` and ``family``, but not its words."""
     tokens, size, length = F.col("tokens"), F.col("size"), F.col("length")
     zero, one = F.lit(0).cast("long"), F.lit(1).cast("long")
 
-    def flipped(bits: Column, position: Column) -> Column:
-        return bits.bitwiseXOR(F.call_function("shiftleft", one, position))
+    def flipped(bits: Column, token: Column) -> Column:
+        return bits.bitwiseXOR(F.call_function("shiftleft", one, token))
 
-    def quarter(number: int) -> Column:
-        its_tokens = F.filter(tokens, lambda any_token: any_token.bitwiseAND(192) == 64 * number)
-        return F.when(size > _NARROW_SET, F.aggregate(its_tokens, zero, flipped))
+    def bitmap_of_part(value: int, mask: int, above: int) -> Column:
+        its_tokens = F.filter(tokens, lambda token: token.bitwiseAND(mask) == value)
+        return F.when(size > above, F.aggregate(its_tokens, zero, flipped))
 
     # Arrays that cannot hold null are sorted as plain integers.
     ranked = F.transform("slots", lambda slot: F.coalesce(F.col("ranks")[slot], F.lit(0)))
-    # An edit mostly brings a rare word, which leaves the end of the prefix or all behind it alike.
-    families = F.array(
-        F.hash(F.slice(tokens, length, 2), size), F.hash(F.slice(tokens, length + 1, size))
-    )
+    # Edits mostly bring rare words, so they leave alike what follows the prefix. A short line
+    # needs all of that to be told from others, and a long one has too many edits for more than two.
+    behind = F.slice(tokens, length + 1, F.when(length <= 4, size).otherwise(2))
     return (
         lines.withColumn("ranks", ranks)
         .select(*ROW_KEY, "line_no", "line", F.sort_array(ranked).alias("tokens"))
@@ -151,40 +189,13 @@ def _sketch_lines(lines: DataFrame, ranks: Column, least: Fraction) -> DataFrame
             "line",
             size,
             F.aggregate(tokens, zero, flipped).alias("bits"),
-            *(quarter(number).alias(name) for number, name in enumerate(_QUARTERS, 1)),
+            *(bitmap_of_part(*part).alias(name) for name, part in _PARTS.items()),
             F.slice(tokens, 1, length).alias("prefix"),
-            families.alias("families"),
+            F.xxhash64(behind, size).alias("family"),
         )
     )
 
 
-def _first_of_identical(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The first of every group of identical lines, and the lines that come after such a one."""
-    identical = ["digest", "checksum"]
-    groups = lines.groupBy(*identical).agg(
-        F.min(F.struct(_place().alias("place"), "line")).alias("first"), F.count("*").alias("lines")
-    )
-    copied = lookup_table(groups.where(F.col("lines") > 1).drop("lines"))
-    repeats = materialise(
-        join_per_key(lines, copied, identical)
-        .where(F.col("line") != F.col("first.line"))
-        .select(*ROW_KEY, "line_no", "line", (_place() > F.col("first.place")).alias("is_later"))
-    )
-    firsts = lines.join(lookup_table(repeats.select("line")), "line", "left_anti")
-    return firsts, repeats.where("is_later")
-
-
-def _may_differ_by(bits: Column, total: Column, least: Fraction) -> Column:
-    """Whether two similar sets of ``total`` words can differ in ``bits`` of them."""
-    share = (1 - least) / (1 + least)
-    return bits.cast("long") * share.denominator <= total.cast("long") * share.numerator
-
-
-def _turn() -> Column:
-    """A number that never falls in the order of the lines."""
-    return F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("turn")
-
-
 def _anchor_pairs(sets: DataFrame, least: Fraction) -> DataFrame:
     """Each line beside the earlier anchors that share a prefix token with it and look alike.
 
@@ -192,24 +203,24 @@ def _anchor_pairs(sets: DataFrame, least: Fraction) -> DataFrame:
     Each token has two anchors at most: the earliest of those, and the one of the largest family.
     """
     heads = lookup_table(
-        sets.select("line", _turn(), F.explode("families").alias("family"))
-        .groupBy("family")
-        .agg(F.min_by("line", "turn").alias("line"), F.count("*").alias("members"))
+        sets.groupBy("family")
+        .agg(F.min_by("line", _turn()).alias("line"), F.count("*").alias("members"))
         .where(F.col("members") >= _CROWDED_FAMILY)
-        .select("line", "members")
+        .drop("family")
     )
-    sketch = "line", _turn(), "size", "bits"
-    token, anchor = F.explode("prefix").alias("token"), F.col("anchor")
+    sketch, anchor = ("line", _turn(), "size", "bits"), F.col("anchor")
+    # The family counts as one more token, so that every member also meets its own head.
+    token = F.explode(F.array_append(F.col("prefix").cast("array<long>"), F.col("family")))
     anchors = lookup_table(
         sets.join(heads, "line")
-        .select(token, "members", F.struct(*sketch).alias("anchor"))
+        .select(token.alias("token"), "members", F.struct(*sketch).alias("anchor"))
         .groupBy("token")
         .agg(F.array(F.min_by(anchor, anchor.turn), F.max_by(anchor, "members")).alias("chosen"))
         .select("token", F.explode(F.array_distinct("chosen")).alias("anchor"))
     )
     apart = F.bit_count(F.col("bits").bitwiseXOR(anchor.bits))
     return (
-        sets.select(token, *sketch)
+        sets.select(token.alias("token"), *sketch)
         .join(anchors, "token")
         .where((anchor.turn <= F.col("turn")) & (anchor.line != F.col("line")))
         .where(_may_differ_by(apart, F.col("size") + anchor.size, least))
@@ -218,35 +229,52 @@ def _anchor_pairs(sets: DataFrame, least: Fraction) -> DataFrame:
     )
 
 
+def _postings(sets: DataFrame, prefix: Column, largest_partner: Column) -> DataFrame:
+    """A row per token of ``prefix`` and size class from the line's own to its largest partner's."""
+
+    def size_class(size: Column) -> Column:
+        return F.floor(F.log(3.0, size)).cast("int")
+
+    classes = F.sequence(size_class(F.col("size")), size_class(largest_partner))
+    sketch = "line", "turn", "settled", "size", "bits", *_PARTS
+    slot = F.col("token").bitwiseAND(2**_SLOT_BITS - 1)
+    return (
+        sets.select("*", _turn(), F.explode(classes).alias("size_class"))
+        .select(*sketch, "size_class", F.posexplode(prefix).alias("at", "token"))
+        .select(*sketch, "at", (slot * 32 + F.col("size_class")).alias("key"))
+    )
+
+
 def _prefix_pairs(sets: DataFrame, settled: DataFrame, least: Fraction) -> DataFrame:
     """The pairs that pass all filters and whose later line may still lack a match."""
-    flags = settled.select("line", F.lit(True).alias("settled"))
-    sets = sets.join(flags, "line", "left")
-
-    def postings(name: str, prefix: Column) -> DataFrame:
-        columns = "line", _turn(), "settled", "size", "bits", *_QUARTERS
-        return sets.select(*columns, F.posexplode(prefix).alias("at", "token")).alias(name)
 
     def both(name: str) -> tuple[Column, Column]:
         return F.col(f"large.{name}"), F.col(f"small.{name}")
 
+    def bits_of(whole: Column, part: Column) -> Column:
+        return F.bit_count(part) + F.bit_count(whole.bitwiseXOR(part))
+
+    size = F.col("size")
+    sets = sets.join(settled.select("line", F.lit(True).alias("settled")), "line", "left")
     # The smaller set of a pair must share more of its words, so a shorter prefix of it suffices.
-    short = _prefix_length(F.col("size"), 2 * least / (1 + least), least)
-    probes, index = postings("large", F.col("prefix")), postings("small", F.slice("prefix", 1, short))
+    short_prefix = F.slice("prefix", 1, _prefix_length(size, 2 * least / (1 + least), least))
+    probes = _postings(sets, F.col("prefix"), size).alias("large")
+    index = _postings(sets, short_prefix, _share_of(size, 1 / least)).alias("small")
 
     (large, small), (line, other), (at, other_at) = both("size"), both("line"), both("at")
     (turn, other_turn), (done, other_done) = both("turn"), both("settled")
     overlap, extra = _share_of(large + small, least / (1 + least)), _extra_hits(small, least)
-    whole, *quarters = (a.bitwiseXOR(b) for a, b in map(both, ("bits", *_QUARTERS)))
-    quarters.append(reduce(lambda rest, part: rest.bitwiseXOR(part), quarters, whole))
+    whole, half, upper, lower = (a.bitwiseXOR(b) for a, b in map(both, ("bits", *_PARTS)))
+    by_quarters = bits_of(half, upper) + bits_of(whole.bitwiseXOR(half), lower)
+    by_parts = F.coalesce(by_quarters, bits_of(whole, half), F.lit(0))
     filters = [
-        F.col("large.token") == F.col("small.token"),
+        F.col("large.key") == F.col("small.key"),
         _may_differ_by(F.bit_count(whole), large + small, least),
+        _may_differ_by(by_parts, large + small, least),
         (small < large) | ((small == large) & (other < line)),
         small >= overlap,
         F.least(large - at, small - other_at) + extra >= overlap,
         (done.isNull() & (turn >= other_turn)) | (other_done.isNull() & (other_turn >= turn)),
-        _may_differ_by(F.coalesce(sum(map(F.bit_count, quarters)), F.lit(0)), large + small, least),
     ]
     return (
         probes.join(index.hint("merge"), filters)
@@ -258,31 +286,30 @@ def _prefix_pairs(sets: DataFrame, settled: DataFrame, least: Fraction) -> DataF
 
 
 def _later_matches(
-    pairs: DataFrame, lines: DataFrame, texts: DataFrame, least: Fraction
+    pairs: DataFrame, sets: DataFrame, texts: DataFrame, least: Fraction
 ) -> DataFrame:
     """The later line of each pair whose words are similar enough."""
     pairs = materialise(pairs)
-    involved = lookup_table(pairs.select(F.explode(F.array("line", "other")).alias("line")).distinct())
+    involved = pairs.select(F.explode(F.array("line", "other")).alias("line")).distinct()
     wanted = lookup_table(
-        lines.join(involved, "line", "left_semi")
+        sets.join(lookup_table(involved), "line", "left_semi")
         .groupBy(*ROW_KEY)
         .agg(F.collect_list(F.struct("line", "line_no")).alias("wanted"))
     )
-    content = F.trim(F.col("contents")[F.col("line_no")])
-    words = F.array_distinct(F.transform(F.split(content, " "), lambda word: F.xxhash64(word)))
+    content = F.col("contents")[F.col("line_no")]
     sides = materialise(
         join_per_key(texts, wanted, ROW_KEY)
         .withColumn("contents", _split_lines())
         .select(*ROW_KEY, "contents", F.inline("wanted"))
-        .select(*ROW_KEY, "line_no", "line", words.alias("words"))
+        .select(*ROW_KEY, "line_no", "line", content.alias("content"))
         .distinct()
-    ).select("line", F.struct(*row_order("line_no", "line")), "words")
+        .select("line", _place("line").alias("place"), _word_set(F.col("content")).alias("words"))
+    )
     shared = F.size(F.array_intersect("words", "other_words"))
-    total = F.size("words") + F.size("other_words")
     return (
-        pairs.join(sides.toDF("line", "place", "words"), "line")
+        pairs.join(sides, "line")
         .join(sides.toDF("other", "other_place", "other_words"), "other")
-        .where(shared >= _share_of(total, least / (1 + least)))
+        .where(shared >= _share_of(F.size("words") + F.size("other_words"), least / (1 + least)))
         .select(F.greatest("place", "other_place").alias("later"))
         .select("later.*")
         .distinct()
