@@ -1,14 +1,19 @@
 """From raw documents to a tokenised training mix.
 
 Each stage takes the session, the documents that the stage before it kept, and the corpus folder.
-All but the last return the columns that they were given. A null text counts as empty throughout,
-and null ids, repeated rows, extra columns and empty tables are handled as each operator describes.
+All but the last return whole rows with the columns that they were given, whatever their names.
+
+Odd rows have these results. Texts of any length are read whole, and a null text counts as empty:
+it is not toxic, one of all blank texts survives deduplication, and the mix leaves that one out.
+Repeated rows pass or fail the toxicity stage together, and exact deduplication keeps one of them.
+A null id is passed on and loses every tie, and a null source is a source of its own. An empty
+table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.llm import bpe, exact_dedup, mixing, near_dedup, queries, toxicity
-from claimloom.scratch import scratch_folder, scratch_scope
+from claimloom.scratch import scratch_scope, temporary_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,12 +51,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, writing each result to the shared folder."""
-    docs = queries.read_table(spark, sf_dir, "documents")
+    """Apply all stages to the folder's documents.
+
+    Each result is written to the cluster's shared folder, and kept until the next is complete.
+    """
+    docs, previous = queries.read_table(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
-        path = f"{scratch_folder(spark, name)}/rows"
+        folder = temporary_folder(spark, name)
         with scratch_scope():
             result = stage(spark, docs, sf_dir)
-            result.write.parquet(path)
-        docs = spark.read.schema(result.schema).parquet(path)
+            result.write.parquet(f"{folder.path}/rows")
+        if previous:
+            previous.discard()
+        docs, previous = spark.read.schema(result.schema).parquet(f"{folder.path}/rows"), folder
     return docs
