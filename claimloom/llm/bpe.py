@@ -25,7 +25,8 @@ def encode(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     read. Nothing is added, cut or padded; the text of a special token becomes that token.
 
     Returns one row per input row: ``doc_id``, ``token_ids`` and ``n_tokens``. A null or empty text
-    has no tokens. Ids are only passed on, so they may be null or repeat.
+    has no tokens. Ids are only passed on, so they may be null or repeat. Texts of any length are
+    read whole, other columns are ignored, and an empty table gives an empty result.
     """
     tokenizer = _shared_tokenizer(documents.sparkSession, tokenizer_path)
 

@@ -44,7 +44,8 @@ def exact_copies(
     send more texts to the comparison, and never change the result.
 
     A null text is empty, and equal to all blank texts. A null id loses ties. Repeated rows are
-    copies like any other: each is returned and counted, and only one can be ``kept``.
+    copies like any other: each is returned and counted, and only one can be ``kept``. Texts of any
+    length are read whole, other columns are ignored, and an empty table gives an empty result.
     """
     if not 1 <= fingerprint_bits <= 64:
         raise ValueError("fingerprint_bits must be between 1 and 64.")

@@ -44,7 +44,9 @@ def extract_main_text(
     decoded, white space in a block becomes one space, and blocks are joined by an empty line.
 
     Null or empty html gives an empty text, and broken markup is read as far as it goes. A page
-    whose url is null or has no host has no template. Repeated rows each get the same text.
+    whose url is null or has no host has no template. Repeated rows each get the same text. Pages of
+    any length are read whole, ids are only passed on, other columns are ignored, and an empty table
+    gives an empty result.
     """
     host = F.nullif(F.regexp_extract(F.lower("url"), _HOST, 1), F.lit("")).alias("host")
     located = pages.select("page_id", "url", "html", host)

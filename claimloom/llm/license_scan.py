@@ -42,6 +42,8 @@ def find_licenses(
     template come first. Of equally good templates, the first name in sort order wins.
 
     A null or empty text has no matches. Ids are only passed on, so they may be null or repeat.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives an empty
+    result.
     """
     matcher = LicenseMatcher(templates, threshold)
     matches = "array<struct<license: string, dice: double, first_line: long, last_line: long>>"

@@ -56,7 +56,9 @@ def plan_mix(
     documents left to the knapsack fits, and then takes the closest, the smaller of two.
 
     Null is a source of its own, and a source without a positive weight gives nothing. Null and
-    blank texts have size 0 and are never taken. Repeated rows and null ids are documents too.
+    blank texts have size 0 and are never taken. Repeated rows and null ids are documents too. Texts
+    of any length are read whole, other columns are ignored, and an empty table gives an empty
+    result.
     """
     size = F.regexp_count("text", F.lit(_WORD)).cast("long").alias("size")
     sized = materialise(keyed_texts(documents, "source").select(*ROW_KEY, "source", size))

@@ -53,8 +53,9 @@ def near_copies(
     Returns one row per input row: ``doc_id``, ``class_id`` (the class's smallest id),
     ``class_size``, ``kept`` (true for one row per class, which has that id) and ``text_key``.
 
-    A text with fewer words than a shingle is one shingle, so null, empty and blank texts form
-    one class. Null ids come last. Repeated rows are copies like any other.
+    A text with fewer words than a shingle is one shingle, so null, empty and blank texts form one
+    class. Null ids come last. Repeated rows are copies like any other. Texts of any length are read
+    whole, other columns are ignored, and an empty table gives an empty result.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1.")

@@ -58,7 +58,7 @@ def with_token_digests(encoded: DataFrame) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document without the lines that share 80% of their words with an earlier line."""
+    """Every document without the lines whose words have a similarity of 0.8 to an earlier line."""
     cleaned = remove_repeated_lines(read_table(spark, sf_dir, "documents"))
     numbers = F.array_join(F.col("removed_lines").cast("array<string>"), ",")
     return cleaned.withColumn("removed_lines", numbers)

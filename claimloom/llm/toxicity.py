@@ -63,7 +63,8 @@ def score_toxicity(
 
     A null or empty text scores like any text without one of the terms. Without any example, all
     scores are 0. Null labels and labels with a null id are ignored, and of conflicting labels the
-    toxic one counts. Rows with null or repeated ids are scored like any other.
+    toxic one counts. Rows with null or repeated ids are scored like any other. Texts of any length
+    are read whole, other columns are ignored, and an empty table gives an empty result.
     """
     texts = keyed_texts(documents)
     examples = _examples(texts, labels, max_examples, seed)

@@ -42,7 +42,7 @@ def top_k(
 
     A vector takes no part if it or its id is null, or if it holds a null or non-finite component.
     Shorter vectors are padded with zeros. Of the vectors of a repeated id, only the smallest in
-    sort order counts.
+    sort order counts. Other columns are ignored, and if either table is empty so is the result.
     """
     if k < 1 or metric not in ("inner_product", "squared_distance"):
         raise ValueError("k must be positive, and metric inner_product or squared_distance.")

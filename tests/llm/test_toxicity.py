@@ -5,13 +5,14 @@ from statistics import fmean
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from claimloom.llm import queries
 from claimloom.llm.batches import offsets_of
 from claimloom.llm.block_max import BlockMaxIndex
 from claimloom.llm.toxicity import drop_toxic, score_toxicity
 from tests.llm.corpus import documents, edited, prose
-from tests.support import rows, table_rows, values
+from tests.support import assert_same_rows, rows, table_rows, values
 
 INSULTS = ["xork", "qyzz", "yuxx"]
 
@@ -55,6 +56,15 @@ def test_held_out_documents_are_classified_and_calibrated(spark, sample_data):
     assert fmean((row["score"] - toxic) ** 2 for row, toxic in unseen) <= 0.01
 
 
+def test_held_out_labels_change_no_score(spark, sample, tmp_path):
+    flipped = F.when(queries.is_held_out(), 1 - F.col("toxic")).otherwise(F.col("toxic"))
+    labels = queries.read_table(spark, sample, "labels").withColumn("toxic", flipped)
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    texts = queries.read_table(spark, sample, "documents").select("doc_id", "text").repartition(3)
+    texts.write.parquet(f"{tmp_path}/documents.parquet")
+    assert_same_rows(queries.toxicity(spark, str(tmp_path)), rows(queries.toxicity(spark, sample)))
+
+
 def test_the_evidence_is_the_nearest_examples_by_tf_idf_cosine(spark):
     texts = EXAMPLES | {900: "XORK, xork and qyzz!"} | {901 + n: "yuxx" for n in range(40)}
     labels = labels_of(spark, [(n, int(n < 30)) for n in EXAMPLES])
