@@ -36,7 +36,7 @@ _BEYOND_CYRILLIC = re.compile(r"[^\x00-\u052f]")
 _PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 
 _NO_MERGE = 2**30 - 1
-_CACHED_WORDS, _LONGEST_CACHED_WORD = 500_000, 48
+_CACHED_WORDS, _LONGEST_CACHED_WORD = 300_000, 48
 
 
 def sufficient_lookahead(merges: Iterable[tuple[int, int, int]], sizes: Sequence[int]) -> int:
