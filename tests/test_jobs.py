@@ -102,7 +102,7 @@ def test_every_claim_in_folders_of_envelopes_is_staged_or_quarantined(spark, zon
     for key, text in documents.items():
         Path(zones.raw, key).parent.mkdir(parents=True, exist_ok=True)
         Path(zones.raw, key).write_text(text)
-    Path(zones.raw, "provider/HOUSE/2025/10/08").mkdir()
+    Path(zones.raw, "provider/H/2025/10/08").mkdir()
     land(spark, zones, "packed", file_row(4, claims("B1")))
     processed = processed_zone(spark, zones.processed)
     processed.append(frame(spark, "processed_claims", [staged_row("E", source_date=day(5))]))
@@ -267,4 +267,4 @@ def test_scheduled_runs_keep_the_current_claims_in_step(spark, zones, crash_befo
         run("3", "C1")
     assert run("3", "C1") == run("3", "C1") == RunReport(1, 1, 1, 2, 1)
     assert content(current) == "A2 B1 C1"
-    assert Table(spark, zones.fetch_reports).read().count() == 6
+    assert Table(spark, zones.fetch_reports).read().count() == 4 * 2
