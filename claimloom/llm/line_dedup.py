@@ -24,8 +24,12 @@ from claimloom.operators.skew import join_per_key
 from claimloom.scratch import lookup_table, materialise, materialised_for_now
 
 _OTHER_BLANKS = "\t\v\f\r"
-# A token is the grade of a slot's rarity, followed by the slot's number in this many bits.
-_SLOT_BITS = 25
+# A token is the grade of a word's rarity, followed by this many bits of the word's hash. Words
+# that agree in those can add candidates, but never hide a pair.
+_HASH_BITS = 25
+# Rarity is counted in a hash table that every task holds. It has a slot for about every so many
+# lines, within limits. Any table orders all lines alike, so its size never changes the result.
+_LINES_PER_SLOT, _MIN_SLOTS, _MAX_SLOTS = 32, 2**16, 2**22
 # Large sets would saturate a 64-bit bitmap, so parts of them get their own: the tokens that have
 # a value under a mask, in sets above a size.
 _PARTS = {"half": (64, 64, 80), "upper_quarter": (192, 192, 170), "lower_quarter": (128, 192, 170)}
@@ -37,16 +41,12 @@ _CROWDED_FAMILY = 8
 _HASH_STORAGE = {"format": "orc", "compression": "none"}
 
 
-def remove_repeated_lines(
-    documents: DataFrame, threshold: float = 0.8, rarity_bits: int = 20
-) -> DataFrame:
+def remove_repeated_lines(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Remove from ``documents`` (``doc_id``, ``text``) each line that matches an earlier one.
 
     Lines end at ``\\n`` and are ordered by their integer id, then by position. Two match if the
     Jaccard similarity of their sets of words, split at ASCII white space, is at least
-    ``threshold``, whether or not the earlier one stays. For the filters, words are hashed to
-    ``2 ** rarity_bits`` slots, whose rarity every task holds. Words that share a slot can add
-    candidates but never hide a pair, so that number affects only the speed.
+    ``threshold``, whether or not the earlier one stays.
 
     Returns one row per input row: ``doc_id``, the remaining ``text``, ``n_lines`` before the
     removal, ``n_removed`` and ``removed_lines``, their numbers from 0.
@@ -57,13 +57,13 @@ def remove_repeated_lines(
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1.")
-    if not 0 <= rarity_bits <= _SLOT_BITS:
-        raise ValueError(f"rarity_bits must be between 0 and {_SLOT_BITS}.")
-    least, slots = Fraction(threshold).limit_denominator(10**6), 2**rarity_bits
+    least = Fraction(threshold).limit_denominator(10**6)
     texts = keyed_texts(documents)
-    with materialised_for_now(_hash_lines(texts, slots), **_HASH_STORAGE) as lines:
+    with materialised_for_now(_hash_lines(texts), **_HASH_STORAGE) as lines:
+        slots = 2 ** (lines.count() // _LINES_PER_SLOT).bit_length()
+        slots = min(max(slots, _MIN_SLOTS), _MAX_SLOTS)
         firsts, copies = _first_of_identical(lines)
-        sets = materialise(_sketch_lines(firsts, _ranks(firsts, slots), least), **_HASH_STORAGE)
+        sets = materialise(_sketch_lines(firsts, slots, least), **_HASH_STORAGE)
 
     settled = lookup_table(_later_matches(_anchor_pairs(sets, least), sets, texts, least))
     matched = _later_matches(_prefix_pairs(sets, settled, least), sets, texts, least)
@@ -113,22 +113,17 @@ def _may_differ_by(words: Column, total: Column, least: Fraction) -> Column:
     return words.cast("long") * share.denominator <= total.cast("long") * share.numerator
 
 
-def _hash_lines(texts: DataFrame, slots: int) -> DataFrame:
-    """Each line that has words, with a number, two hashes and the ``slots`` of its words."""
+def _hash_lines(texts: DataFrame) -> DataFrame:
+    """Each line that has words, with a number, digests, its ``size`` and its words' ``hashes``."""
+    identity = F.xxhash64("content").alias("digest"), F.crc32("content").alias("checksum")
+    shortened = F.transform("words", lambda word: word.bitwiseAND(2**_HASH_BITS - 1))
     return (
         texts.select(*ROW_KEY, F.posexplode(_split_lines()).alias("line_no", "content"))
         .where(F.ltrim("content") != "")
-        .select(*ROW_KEY, "line_no", _word_set(F.col("content")).alias("words"))
-        .select(
-            *ROW_KEY,
-            "line_no",
-            F.monotonically_increasing_id().alias("line"),
-            F.xxhash64("words").alias("digest"),
-            F.hash("words").alias("checksum"),
-            F.transform("words", lambda word: word.bitwiseAND(slots - 1))
-            .cast("array<int>")
-            .alias("slots"),
-        )
+        .select(*ROW_KEY, "line_no", *identity, _word_set(F.col("content")).alias("words"))
+        .withColumns({"size": F.size("words"), "hashes": shortened.cast("array<int>")})
+        .withColumn("line", F.monotonically_increasing_id())
+        .drop("words")
     )
 
 
@@ -148,20 +143,18 @@ def _first_of_identical(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return firsts, repeats.where("is_later")
 
 
-def _ranks(lines: DataFrame, slots: int) -> Column:
-    """An array of every slot's token. The rarer a slot's words, the smaller is its token."""
-
-    def token(entry: Column, slot: Column) -> Column:
-        return (entry % 64 * 2**_SLOT_BITS + slot).cast("int")
-
-    used = lines.select(F.explode("slots").alias("slot")).groupBy("slot").count()
+def _rarity(lines: DataFrame, slots: int) -> Column:
+    """An array with the top bits of each slot's tokens, which grow with its words' count."""
+    words = lines.select(F.explode("hashes").alias("word"))
+    used = words.groupBy(F.col("word").bitwiseAND(slots - 1).alias("slot")).count()
     every_slot = lines.sparkSession.range(slots).select(F.col("id").cast("int").alias("slot"))
     grade = F.least(F.floor(2 * F.log2(F.coalesce("count", F.lit(1)))), F.lit(63))
     in_order = F.sort_array(F.collect_list(F.col("slot") * 64 + grade))
-    return every_slot.join(used, "slot", "left").agg(F.transform(in_order, token)).scalar()
+    grades = F.transform(in_order, lambda entry: (entry % 64 * 2**_HASH_BITS).cast("int"))
+    return every_slot.join(used, "slot", "left").agg(grades).scalar()
 
 
-def _sketch_lines(lines: DataFrame, ranks: Column, least: Fraction) -> DataFrame:
+def _sketch_lines(lines: DataFrame, slots: int, least: Fraction) -> DataFrame:
     """Each line's ``size``, bitmaps, ``prefix`` and ``family``, but not its words."""
     tokens, size, length = F.col("tokens"), F.col("size"), F.col("length")
     zero, one = F.lit(0).cast("long"), F.lit(1).cast("long")
@@ -173,15 +166,17 @@ def _sketch_lines(lines: DataFrame, ranks: Column, least: Fraction) -> DataFrame
         its_tokens = F.filter(tokens, lambda token: token.bitwiseAND(mask) == value)
         return F.when(size > above, F.aggregate(its_tokens, zero, flipped))
 
-    # Arrays that cannot hold null are sorted as plain integers.
-    ranked = F.transform("slots", lambda slot: F.coalesce(F.col("ranks")[slot], F.lit(0)))
+    def token_of(word: Column) -> Column:
+        # Arrays that cannot hold null are sorted as plain integers.
+        return F.coalesce(F.col("rarity")[word.bitwiseAND(slots - 1)], F.lit(0)).bitwiseOR(word)
+
+    ranked = F.sort_array(F.transform("hashes", token_of))
     # Edits mostly bring rare words, so they leave alike what follows the prefix. A short line
     # needs all of that to be told from others, and a long one has too many edits for more than two.
     behind = F.slice(tokens, length + 1, F.when(length <= 4, size).otherwise(2))
     return (
-        lines.withColumn("ranks", ranks)
-        .select(*ROW_KEY, "line_no", "line", F.sort_array(ranked).alias("tokens"))
-        .withColumn("size", F.size(tokens))
+        lines.withColumn("rarity", _rarity(lines, slots))
+        .select(*ROW_KEY, "line_no", "line", size, ranked.alias("tokens"))
         .withColumn("length", _prefix_length(size, least, least))
         .select(
             *ROW_KEY,
@@ -237,11 +232,11 @@ def _postings(sets: DataFrame, prefix: Column, largest_partner: Column) -> DataF
 
     classes = F.sequence(size_class(F.col("size")), size_class(largest_partner))
     sketch = "line", "turn", "settled", "size", "bits", *_PARTS
-    slot = F.col("token").bitwiseAND(2**_SLOT_BITS - 1)
+    word = F.col("token").bitwiseAND(2**_HASH_BITS - 1)
     return (
         sets.select("*", _turn(), F.explode(classes).alias("size_class"))
         .select(*sketch, "size_class", F.posexplode(prefix).alias("at", "token"))
-        .select(*sketch, "at", (slot * 32 + F.col("size_class")).alias("key"))
+        .select(*sketch, "at", (word * 32 + F.col("size_class")).alias("key"))
     )
 
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from claimloom import scratch
-from claimloom.llm import queries
+from claimloom.llm import line_dedup, queries
 from claimloom.llm.line_dedup import remove_repeated_lines
 from tests.llm.corpus import documents, edited, prose
 from tests.support import executed_plan, table_rows, values
@@ -48,9 +48,10 @@ def test_the_query_equals_all_pairs_and_runs_no_python(spark, sample_data, monke
     assert not re.search(forbidden, "".join([*plans, executed_plan(result)]))
 
 
-@pytest.mark.parametrize(("threshold", "bits"), [("0.8", 12), ("0.5", 8)])
+@pytest.mark.parametrize(("threshold", "bits"), [("0.8", 25), ("0.5", 8)])
 def test_lines_of_all_sizes_around_the_threshold(spark, monkeypatch, threshold, bits):
     monkeypatch.setattr(scratch, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(line_dedup, "_HASH_BITS", bits)
     rng, lines = random.Random(threshold), []
     for size in (1, 2, 4, 5, 9, 10, 20, 45, 79, 81, 124, 126, 260, 700):
         vocabulary = [f"w{number}" for number in range(3 * size + 5)]
@@ -62,7 +63,7 @@ def test_lines_of_all_sizes_around_the_threshold(spark, monkeypatch, threshold,
     lines += [edited(prose("crowd", 12), number % 12, mark=number) for number in range(400)]
     rng.shuffle(lines)
     texts = {doc_id - 50: "\n".join(lines[doc_id::150]) for doc_id in range(150)}
-    result = remove_repeated_lines(documents(spark, texts.items()), float(threshold), bits)
+    result = remove_repeated_lines(documents(spark, texts.items()), float(threshold))
     assert values(result, "doc_id", "text") == by_all_pairs(texts, threshold)
 
 
@@ -78,7 +79,7 @@ def test_odd_rows_and_the_exact_threshold(spark):
         (6, edited(long, 7) + "\nonce" * 20_000),
         (None, "once\nnew"),
     ]
-    result = remove_repeated_lines(documents(spark, records), rarity_bits=10)
+    result = remove_repeated_lines(documents(spark, records))
     assert values(result, "doc_id", "text", "n_lines", "n_removed") == [
         (None, "new", 2, 1),
         (1, "a b c d e\n\n \t\n", 5, 1),
@@ -92,4 +93,4 @@ def test_odd_rows_and_the_exact_threshold(spark):
 
 
 def test_an_empty_table(spark):
-    assert remove_repeated_lines(documents(spark, []), rarity_bits=3).collect() == []
+    assert remove_repeated_lines(documents(spark, [])).collect() == []
