@@ -168,7 +168,7 @@ def _sketch_lines(lines: DataFrame, slots: int, least: Fraction) -> DataFrame:
 
     def token_of(word: Column) -> Column:
         # Arrays that cannot hold null are sorted as plain integers.
-        return F.coalesce(F.col("rarity")[word.bitwiseAND(slots - 1)], F.lit(0)).bitwiseOR(word)
+        return F.coalesce(F.col("rarity")[word.bitwiseAND(slots - 1)].bitwiseOR(word), F.lit(0))
 
     ranked = F.sort_array(F.transform("hashes", token_of))
     # Edits mostly bring rare words, so they leave alike what follows the prefix. A short line

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrameWriter
 from claimloom import scratch
 from claimloom.llm import line_dedup, queries
 from claimloom.llm.line_dedup import remove_repeated_lines
+from claimloom.llm.tables import keyed_texts
 from tests.llm.corpus import documents, edited, prose
 from tests.support import executed_plan, table_rows, values
 
@@ -92,5 +93,11 @@ def test_odd_rows_and_the_exact_threshold(spark):
     ]
 
 
+def test_stored_hashes_are_sorted_as_plain_integers(spark):
+    lines = line_dedup._hash_lines(keyed_texts(documents(spark, [(1, "a b c")])))
+    sketches = line_dedup._sketch_lines(scratch.materialise(lines), 16, Fraction(4, 5))
+    assert not sketches.schema["prefix"].dataType.containsNull
+
+
 def test_an_empty_table(spark):
     assert remove_repeated_lines(documents(spark, [])).collect() == []
