@@ -169,15 +169,16 @@ def top_inner_products(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 TOP_INNER_PRODUCTS_SQL = """
 WITH vectors AS (
-    SELECT vec_id, [floor(1024 * x::DOUBLE) FOR x IN embedding] AS steps
+    SELECT vec_id, row_number() OVER () AS number, [floor(1024 * x::DOUBLE) FOR x IN embedding] AS steps
     FROM embeddings
     WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
 ), scores AS (
-    SELECT q.vec_id AS query_id, c.vec_id, list_inner_product(q.steps, c.steps)::BIGINT AS score
+    SELECT q.number, q.vec_id AS query_id, c.vec_id,
+           list_inner_product(q.steps, c.steps)::BIGINT AS score
     FROM vectors q JOIN vectors c ON q.vec_id % 100 = 0 AND q.vec_id <> c.vec_id
 )
 SELECT query_id,
-       (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
+       (row_number() OVER (PARTITION BY number ORDER BY score DESC, vec_id))::INT AS rank,
        vec_id, score
 FROM scores
 QUALIFY rank <= 10

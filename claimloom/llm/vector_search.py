@@ -41,8 +41,9 @@ def top_k(
     stop at the largest long or its negative.
 
     A vector takes no part if it or its id is null, or if it holds a null or non-finite component.
-    Shorter vectors are padded with zeros. Of the vectors of a repeated id, only the smallest in
-    sort order counts. Other columns are ignored, and if either table is empty so is the result.
+    Shorter vectors are padded with zeros. Rows that repeat an id all take part: each query row
+    gets its own ranking, and each candidate row can take a place in one. Other columns are
+    ignored, and if either table is empty so is the result.
     """
     if k < 1 or metric not in ("inner_product", "squared_distance"):
         raise ValueError("k must be positive, and metric inner_product or squared_distance.")
@@ -60,7 +61,7 @@ def top_k(
     )
 
     def tiled(side: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int):
-        block = F.pmod(F.xxhash64("vec_id"), F.lit(own_blocks)).cast("int")
+        block = F.pmod(F.xxhash64("row"), F.lit(own_blocks)).cast("int")
         every_block = F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1)))
         placed = side.select("*", block.alias(own), every_block.alias(other))
         return placed.groupBy("across", "down")
@@ -71,10 +72,10 @@ def top_k(
     found = (
         tiled(queries, "across", across, "down", down)
         .cogroup(tiled(candidates, "down", down, "across", across))
-        .applyInArrow(search, f"query_id long, vec_id long, score {number}")
+        .applyInArrow(search, f"query_row long, query_id long, vec_id long, score {number}")
     )
     best_first = F.desc("score") if metric == "inner_product" else F.asc("score")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(best_first, "vec_id"))
+    rank = F.row_number().over(Window.partitionBy("query_row").orderBy(best_first, "vec_id"))
     ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score")
     return ranked.where(F.col("rank") <= k)
 
@@ -91,11 +92,14 @@ def segment_statistics(vectors: np.ndarray, length: int) -> np.ndarray:
 
 
 def _usable(vectors: DataFrame, number: str) -> DataFrame:
+    """The rows that take part. They are numbered, so that a repeated id spreads over the blocks."""
     is_finite = F.forall("embedding", lambda component: F.abs(component.cast("double")) < math.inf)
     return materialise(
-        vectors.where(is_finite & F.col("vec_id").isNotNull())
-        .groupBy(F.col("vec_id").cast("long").alias("vec_id"))
-        .agg(F.min(F.col("embedding").cast(f"array<{number}>")).alias("embedding"))
+        vectors.where(is_finite & F.col("vec_id").isNotNull()).select(
+            F.col("vec_id").cast("long"),
+            F.col("embedding").cast(f"array<{number}>"),
+            F.monotonically_increasing_id().alias("row"),
+        )
     )
 
 
@@ -105,7 +109,7 @@ class _Block:
     def __init__(self, rows: pa.Table, width: int) -> None:
         embeddings = rows["embedding"].combine_chunks()
         components = embeddings.flatten().to_numpy()
-        self.ids = rows["vec_id"].to_numpy()
+        self.ids, self.rows = rows["vec_id"].to_numpy(), rows["row"].to_numpy()
         self.vectors = np.zeros((len(rows), width), components.dtype)
         self.vectors[np.arange(width) < embeddings.value_lengths().to_numpy()[:, None]] = components
         self.squares = np.square(self.vectors, dtype=float).sum(axis=1)
@@ -135,9 +139,10 @@ def _search_block(queries: _Block, offered: _Block, k: int, metric: str) -> pa.T
             best = np.lexsort((ids, -merits))[:k]
             ids, merits = ids[best], merits[best]
         results.append((ids, -merits if by_distance else merits))
-    asked = np.repeat(queries.ids, np.array([len(ids) for ids, _ in results], np.int64))
+    places = np.array([len(ids) for ids, _ in results], np.int64)
+    asked = {"query_row": queries.rows.repeat(places), "query_id": queries.ids.repeat(places)}
     ids, scores = map(np.concatenate, zip(nothing, *results, strict=True))
-    return pa.table({"query_id": asked, "vec_id": ids, "score": scores})
+    return pa.table({**asked, "vec_id": ids, "score": scores})
 
 
 def _exact_merits(vectors: np.ndarray, query: np.ndarray, metric: str, is_huge: bool) -> np.ndarray:

@@ -53,10 +53,18 @@ def test_odd_vectors(spark, tmp_path):
     records += [(None, [1.0, 1.0]), *((100 * n, vector) for n, vector in enumerate(unusable, 1))]
     vectors_of(spark, records, "float").write.parquet(f"{tmp_path}/embeddings.parquet")
     found = values(queries.top_inner_products(spark, str(tmp_path)), *COLUMNS)
-    scores = [(4, 2**60 - 1024), (1, 1024 * 512), (2, 0), (3, -2048), (5, 1 - 2**63)]
+    scores = [(4, 2**60 - 1024), *[(1, 1024 * 512)] * 2, (2, 0), (3, -2048), (5, 1 - 2**63)]
     assert found == [(0, rank, *score) for rank, score in enumerate(scores, 1)]
 
 
+def test_every_row_of_a_repeated_id_takes_part(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(vector_search, "BLOCK_COMPONENTS", 20)
+    records = [(0, [1.0]), (0, [-1.0]), *((7, [float(n)]) for n in range(1, 101))]
+    vectors_of(spark, records, "float").write.parquet(f"{tmp_path}/embeddings.parquet")
+    found = values(queries.top_inner_products(spark, str(tmp_path)), *COLUMNS)
+    assert found == [(0, rank, 7, n * 2**20) for rank in range(1, 11) for n in (-rank, 101 - rank)]
+
+
 def test_fractions_and_empty_sides(spark):
     some = vectors_of(spark, [(1, [0.5]), (2, [0.25]), (3, [math.nan])], "double")
     assert values(top_k(some, some), *COLUMNS) == [(1, 1, 2, 0.125), (2, 1, 1, 0.125)]
