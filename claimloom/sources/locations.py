@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from py4j.java_gateway import JavaObject
@@ -35,6 +36,14 @@ class Location:
         listed = _as_sequence(self._spark, paths).mkString("\0")
         return sorted("/".join(path.split("/")[-depth:]) for path in listed.split("\0"))
 
+    def entry_count(self) -> int:
+        """How many files and folders lie directly in this folder."""
+        return len(self._file_system.listStatus(self._handle))
+
+    def as_pattern(self) -> str:
+        """The glob pattern that matches only this path, for readers that expand patterns."""
+        return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)
+
     def read_text(self) -> str:
         """The content of this small file."""
         stream = self._file_system.open(self._handle)

@@ -15,9 +15,12 @@ envelope's ``body_text``, which ``claimloom.operators.envelopes`` parses.
 """
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
+from itertools import count
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -25,7 +28,8 @@ from pyspark.sql.types import StructType
 from claimloom.functions.times import parse_utc, utc_text
 from claimloom.operators.skew import join_per_key
 from claimloom.schemas import RUN_ID
-from claimloom.session import prepare
+from claimloom.scratch import scratch_folder
+from claimloom.session import copy_session, prepare
 from claimloom.sources.datasets import STREAM_OPTIONS
 from claimloom.sources.locations import Location, listed_files
 from claimloom.sources.parquet import no_rows
@@ -41,6 +45,22 @@ _MARKER = "_LANDED"
 
 _DOCUMENT_FOLDERS = "{provider,hospital}/*"
 _ANY_DAY = "[0-9][0-9][0-9][0-9]/[0-9][0-9]/[0-9][0-9]"
+_SCANNED = "url string, was_read boolean, modificationTime timestamp, content binary"
+
+# Spark plans a scan with its whole listing in one process, so a scan takes about this many files.
+FILES_PER_SCAN = 40_000
+# Executors read the files of one scan while the next are being planned.
+_SCANS_AT_ONCE = 3
+
+_SMALL_FILE_SETTINGS = {
+    # By default each file counts as 4 MB, which leaves a task with a handful of envelopes.
+    "spark.sql.files.openCostInBytes": "4k",
+    "spark.sql.files.maxPartitionBytes": "128m",
+    # Executors list the folders, however few they are.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1",
+    # No listing is used twice, so none is kept.
+    "spark.sql.hive.filesourcePartitionFileCacheSize": "0",
+}
 
 
 class RawZone:
@@ -130,22 +150,20 @@ def read_documents(
 ) -> DataFrame:
     """The files of a raw zone with one envelope per file, at ``KIND/NAME/yyyy/MM/dd/*.json``.
 
-    A file whose name is a number has that number as its id. ``RawZone.restore`` can pack the
-    result once, which spares later jobs the listing of so many files.
+    A file whose name is a number has that number as its id. Each file is opened once, during this
+    call, and its text is kept in the checkpoint folder for every use of the result.
+    ``RawZone.restore`` can pack the result, which spares later jobs the listing of so many files.
     """
     days = {_ANY_DAY} if source_dates is None else {f"{day:%Y/%m/%d}" for day in source_dates}
     root = Location(prepare(spark), folder)
-    patterns = [f"{_DOCUMENT_FOLDERS}/{day}" for day in sorted(days)]
-    paths = [f"{root.path}/{pattern}" for pattern in patterns if root.names(pattern)]
-    documents = spark.read.format("binaryFile").option("pathGlobFilter", "*.json").load(paths)
+    names = (name for day in sorted(days) for name in root.names(f"{_DOCUMENT_FOLDERS}/{day}"))
+    tail = F.replace(F.substring_index("url", "/", -6), F.lit("+"), F.lit("%2B"))
+    scanned = _scan_folders(spark, (root / name for name in names))
+    scanned = scanned.withColumn("object_key", F.url_decode(tail))
 
-    def key_of(url: str) -> Column:
-        tail = F.replace(F.substring_index(url, "/", -6), F.lit("+"), F.lit("%2B"))
-        return F.url_decode(tail).alias("object_key")
-
-    filled = documents.select(key_of("_metadata.file_path"), "modificationTime", "content")
+    filled = scanned.where("was_read").select("object_key", "modificationTime", "content")
     # Spark lists empty files but returns no row for them, and they too must reach quarantine.
-    listed = listed_files(documents).select(key_of("value"))
+    listed = scanned.where(~F.col("was_read")).select("object_key")
     empty = listed.join(filled.select("object_key"), "object_key", "left_anti")
     key = F.col("object_key")
     number = F.regexp_extract(key, r"/(-?\d+)\.json$", 1).try_cast("long")
@@ -159,6 +177,39 @@ def read_documents(
     )
 
 
+def _scan_folders(spark: SparkSession, folders: Iterable[Location]) -> DataFrame:
+    """A row for each JSON file that is listed in ``folders``, and another if it ``was_read``."""
+    own, target = copy_session(spark, _SMALL_FILE_SETTINGS), scratch_folder(spark, "envelopes")
+
+    def scan(group: Sequence[Location], number: int) -> str:
+        reader = own.read.format("binaryFile").option("pathGlobFilter", "*.json")
+        documents = reader.load([folder.as_pattern() for folder in group])
+        read = documents.selectExpr(
+            "_metadata.file_path AS url", "true AS was_read", "modificationTime", "content"
+        )
+        listed = listed_files(documents).selectExpr("value AS url", "false AS was_read")
+        read.unionByName(listed, allowMissingColumns=True).write.parquet(f"{target}/{number}")
+        return f"{target}/{number}"
+
+    with ThreadPoolExecutor(_SCANS_AT_ONCE) as pool:
+        parts = list(pool.map(inheritable_thread_target(own)(scan), _scan_groups(folders), count()))
+    return spark.read.schema(_SCANNED).parquet(*parts)
+
+
+def _scan_groups(folders: Iterable[Location]) -> Iterator[list[Location]]:
+    """All ``folders``, in groups of up to ``FILES_PER_SCAN`` files. A larger one stands alone."""
+    group, files = [], 0
+    for folder in folders:
+        added = folder.entry_count()
+        if group and files + added > FILES_PER_SCAN:
+            yield group
+            group, files = [], 0
+        group.append(folder)
+        files += added
+    if group:
+        yield group
+
+
 def _document_days(root: Location) -> set[str]:
     """The ISO dates that have an envelope in a file of its own."""
     days = set()

@@ -12,6 +12,7 @@ from claimloom.queries.normalise_steps import flatten_envelopes
 from claimloom.queries.raw_zone import cut_off_file_salvage, quarantine_claims
 from claimloom.reports.raw_zone import schema_drift
 from claimloom.schemas import AMOUNT, CLAIM_ID
+from claimloom.sources import raw_zone as raw_zone_module
 from claimloom.sources.datasets import Dataset
 from claimloom.sources.raw_zone import RawZone, read_documents
 from claimloom.sources.zones import quarantine_zone
@@ -158,3 +159,47 @@ def test_envelopes_stored_one_per_file(spark, tmp_path):
     assert values(claims, "object_key") == sorted(documents)
     assert read_documents(spark, str(tmp_path), [day(1), day(2)]).count() == 1
     assert read_documents(spark, str(tmp_path), [day(2)]).count() == 0
+
+
+def write_documents(folder, documents: dict[str, str]) -> None:
+    for key, text in documents.items():
+        (folder / key).parent.mkdir(parents=True, exist_ok=True)
+        (folder / key).write_text(text)
+
+
+def test_many_small_files_take_few_tasks(spark, tmp_path):
+    write_documents(tmp_path, {f"provider/H/2025/10/03/{n}.json": "{}" for n in range(2_000)})
+    settings = spark.conf.getAll
+    files = read_documents(spark, str(tmp_path))
+    assert values(files, "file_id") == list(range(2_000))
+    assert files.rdd.getNumPartitions() <= 4 * spark.sparkContext.defaultParallelism
+    assert spark.conf.getAll == settings
+
+
+def test_files_are_not_opened_again_for_each_use(spark, tmp_path):
+    key = "provider/H/2025/10/03/1.json"
+    write_documents(tmp_path, {key: '{"page": 1}'})
+    files = read_documents(spark, str(tmp_path))
+    write_documents(tmp_path, {key: '{"page": 2}'})
+    assert values(files, "body_text") == ['{"page": 1}']
+
+
+def test_a_long_listing_is_split_without_losing_a_file(spark, tmp_path, monkeypatch):
+    sizes = {"A": 2, "A*": 2, "B [1]": 3, "C{x,y}": 1, "D 100%+é": 6, "_E=1": 1}
+    documents = {
+        f"hospital/{name}/2025/10/03/{n}.json": "{}" * n
+        for name, size in sizes.items()
+        for n in range(size)
+    }
+    write_documents(tmp_path, documents | {"provider/F/2025/10/03/notes.txt": "no envelope"})
+    listings, listed_files = [], raw_zone_module.listed_files
+
+    def record(scan):
+        listings.append(len(scan.inputFiles()))
+        return listed_files(scan)
+
+    monkeypatch.setattr(raw_zone_module, "FILES_PER_SCAN", 4)
+    monkeypatch.setattr(raw_zone_module, "listed_files", record)
+    files = read_documents(spark, str(tmp_path))
+    assert values(files, "object_key", "body_text") == sorted(documents.items())
+    assert sorted(listings) == [1, 4, 4, 6]
