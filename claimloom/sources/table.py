@@ -20,11 +20,12 @@ from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimloom.operators.skew import join_per_key
+from claimloom.scratch import materialise
 from claimloom.session import prepare
 from claimloom.sources.locations import Location
 from claimloom.sources.parquet import no_rows, write_counted
@@ -111,9 +112,8 @@ class Table:
     def read_matching(self, rows: DataFrame) -> DataFrame:
         """The rows that have the key of one of ``rows``. Of other files, only keys are read."""
         head = self._head()
-        keys = rows.select(*head.key).distinct()
-        holding = self._scan(head, self._holding(head, keys))
-        return join_per_key(holding, keys, head.key, "left_semi")
+        holding, held = self._holding(head, rows.select(*head.key).distinct())
+        return join_per_key(self._scan(head, holding), held, head.key, "left_semi")
 
     def read_load(self, name: str) -> DataFrame:
         """The rows that the named load added to a table that is only appended to."""
@@ -190,24 +190,32 @@ class Table:
             return no_rows(self.spark, head.schema)
         return self.spark.read.schema(head.schema).parquet(*paths)
 
-    def _holding(self, head: _Commit, keys: DataFrame) -> list[_Folder]:
-        """The files with any of the ``keys``, by folder."""
+    def _holding(self, head: _Commit, keys: DataFrame) -> tuple[list[_Folder], DataFrame]:
+        """The files with any of the ``keys``, by folder, and those of the ``keys`` that they hold.
+
+        Filtering the files by the latter spares computing ``keys`` again, and they are far fewer
+        when a batch is mostly new.
+        """
         if not head.folders:
-            return []
+            return [], keys.limit(0)
         stored = self._scan(head, head.folders).select(*head.key, "_metadata.file_path")
-        found = join_per_key(stored, keys, head.key, "left_semi").select("file_path").distinct()
+        # Gathered by file, or else every task would report the names of nearly all files.
+        found = join_per_key(stored, keys, head.key, "left_semi").hint("rebalance", "file_path")
+        seen = Observation()
+        found = found.observe(seen, F.collect_set("file_path").alias("paths"))
+        held = materialise(found.select(*head.key)).distinct()
         files: dict[str, list[str]] = {}
-        for (path,) in found.collect():
+        for path in seen.get["paths"]:
             *_, folder, file = unquote(path).split("/")
             files.setdefault(folder, []).append(file)
-        return [_Folder(folder, None, names) for folder, names in files.items()]
+        return [_Folder(folder, None, names) for folder, names in files.items()], held
 
     def _without(self, head: _Commit, keys: DataFrame) -> list[_Folder]:
         """The table's folders after rewriting the files with any of the ``keys`` without them."""
-        holding = self._holding(head, keys)
+        holding, held = self._holding(head, keys)
         if not holding:
             return list(head.folders)
-        others = join_per_key(self._scan(head, holding), keys, head.key, "left_anti")
+        others = join_per_key(self._scan(head, holding), held, head.key, "left_anti")
         kept, _ = self._write(head, others, None)
         rewritten = {folder.name: set(folder.files) for folder in holding}
         for folder in head.folders:

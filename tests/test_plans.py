@@ -10,6 +10,7 @@ from claimloom.operators.versions import latest_claims, newer_than
 from claimloom.plans.ingest import ingest
 from claimloom.queries import billing, deliveries, loads, normalise_steps, raw_zone, timeliness
 from claimloom.sources.datasets import Dataset
+from claimloom.sources.table import Table
 from claimloom.sources.zones import current_table
 from tests.support import executed_plan
 
@@ -92,6 +93,16 @@ def test_ingest_parses_bodies_once_and_exchanges_them_once(
     assert (plans.count(") ArrowEvalPython"), plans.count("parseJson")) == (1, 1)
 
 
+def test_an_upsert_rewrites_files_without_reading_its_batch_again(spark, tmp_path, written):
+    table = Table(spark, str(tmp_path), key=["id"])
+    table.append(spark.range(0, 10, numPartitions=1))
+    stored = table.read().inputFiles()
+    table.upsert(spark.range(8, 1_000))
+    rewritten = written[-1]
+    assert [file for file in rewritten.inputFiles() if str(tmp_path) in file] == stored
+    assert table.read().count() == 1_000
+
+
 def test_the_duplicate_profile_scans_deliveries_once(spark, data_dir):
     assert executed_plan(deliveries.duplicate_profile(spark, data_dir)).count("FileScan") == 1
 

@@ -42,6 +42,22 @@ def test_an_upsert_replaces_all_rows_of_its_keys_and_keeps_its_own_repeats(table
     assert words(table.read_matching(batch("a0 a0 z0"))) == "a2 a3 a4"
 
 
+@pytest.mark.parametrize("threshold", ["-1", "10m"])
+def test_null_repeated_and_unknown_keys_match_alike_with_and_without_a_broadcast(
+    table, batch, setting, threshold
+):
+    setting("spark.sql.autoBroadcastJoinThreshold", threshold)
+    table.append(batch("a1 " * 50 + "b1 b1 _1 _1"))
+    table.append(batch("a1 c1"))
+    before = set(table.read().inputFiles())
+    assert [table.upsert(batch(text)) for text in ("", "z1")] == [0, 1]
+    assert before < set(table.read().inputFiles())
+    assert words(table.read_matching(batch("b0 b0 _0 y0"))) == "_1 _1 b1 b1"
+    assert words(table.read_matching(batch("y0"))) == ""
+    assert table.upsert(batch("a2 a2 _2 y1")) == 4
+    assert words(table.read()) == "_2 a2 a2 b1 b1 c1 y1 z1"
+
+
 def test_a_failed_change_is_never_read(table, batch, crash_before_commit):
     table.append(batch("a1"))
     crash_before_commit("table")
