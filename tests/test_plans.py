@@ -6,13 +6,14 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from claimloom import scratch
+from claimloom.operators.paging import with_stops
 from claimloom.operators.versions import latest_claims, newer_than
 from claimloom.plans.ingest import ingest
 from claimloom.queries import billing, deliveries, loads, normalise_steps, raw_zone, timeliness
 from claimloom.sources.datasets import Dataset
 from claimloom.sources.table import Table
 from claimloom.sources.zones import current_table
-from tests.support import executed_plan
+from tests.support import executed_plan, values
 
 
 @pytest.mark.parametrize(
@@ -44,6 +45,32 @@ def test_files_are_scanned_and_parsed_once(spark, data_dir, query):
     assert (plan.count("FileScan"), plan.count("from_json")) == (1, 1)
 
 
+def test_stops_take_one_scan_to_find_and_one_to_attach(spark):
+    pages = spark.createDataFrame(
+        [
+            *[(1, 1, None, None), (1, 2, "short", None)] * 2,
+            (2, 1, None, None),
+            (2, 3, "short", None),
+            (3, 2, "short", None),
+            (4, None, None, None),
+            (5, None, "empty", None),
+            (None, 1, "failed", "HTTP 500"),
+        ],
+        "fetch_id long, page_no int, ending string, error string",
+    )
+    stopped = with_stops(pages)
+    stop = "fetch_id", "stop_page", "stop_reason", "stop_error"
+    assert values(stopped.select(*stop).distinct(), *stop) == [
+        (None, 1, "failed", "HTTP 500"),
+        (1, 2, "short", None),
+        (2, 2, "failed", "no response recorded"),
+        (3, 1, "failed", "no response recorded"),
+        (4, 1, "failed", "no response recorded"),
+        (5, None, "empty", None),
+    ]
+    assert executed_plan(stopped).count("Scan ") == 2
+
+
 def test_latest_rows_are_chosen_before_the_only_shuffle(spark, data_dir):
     plan = executed_plan(latest_claims(Dataset(spark, data_dir).staged()))
     _, before_shuffle = plan.split("Exchange")
