intake_restart: do not normalise a finished run again on a retry

Symptom: A run restarted before its load parsed all its raw files twice more and compared the result with both zones, only to add nothing.
Evidence: On 60,000 files, that part of the retry took 9 scans and 16 stages, read 817,651 rows, shuffled 30 MB and wrote no row.
Fix: Once the processed zone and quarantine are written, the run leaves a receipt with its counts, named after the files involved. A retry that finds it goes on to the load; after a cut-short write or a change to those files it adds what is missing, as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 765 -> 620 s, shuffle 1.14 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 5.88 -> 4.06 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 136 -> 136 MB; at 6 GB of input CPU 2364 -> 1750 s, shuffle 6.87 -> 3.22 GB, spill 0.00 -> 0.00 GB, read 35.18 -> 24.32 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 789 -> 536 s, shuffle 1.14 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 5.88 -> 4.06 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 136 -> 136 MB.

@@ -1,5 +1,7 @@
 """Whole runs of the intake, from feeds or raw files to current claims."""
 
+import hashlib
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date, datetime
@@ -15,9 +17,16 @@ from claimloom.plans.ingest import ingest
 from claimloom.plans.processing import quarantine, replace_dates, split_by_presence
 from claimloom.plans.staging import upsert_dates
 from claimloom.schemas import RUN_ID
+from claimloom.sources.locations import Location
 from claimloom.sources.raw_zone import RawZone
 from claimloom.sources.table import Load, Table
-from claimloom.sources.zones import Zones, current_table, processed_zone, staging_table
+from claimloom.sources.zones import (
+    Zones,
+    current_table,
+    processed_zone,
+    quarantine_zone,
+    staging_table,
+)
 
 
 @dataclass(frozen=True)
@@ -87,15 +96,22 @@ def run_scheduled(feeds: Feeds, zones: Zones, run_id: str) -> RunReport:
 
 
 def normalise_run(spark: SparkSession, zones: Zones, run_id: str) -> tuple[int, int]:
-    """Add one landed run to the processed zone and to quarantine, once; return both row counts."""
+    """Add one landed run to the processed zone and to quarantine, once; return both row counts.
+
+    An attempt that gets through leaves a receipt, which spares a retry the reading of the run.
+    """
     raw, processed = RawZone(spark, zones.raw), processed_zone(spark, zones.processed)
     if not raw.has_run(run_id):
         raise FileNotFoundError(f"Run {run_id} has not been landed in {zones.raw}.")
+    if (receipt := _receipt_of(spark, zones, run_id)).exists():
+        return tuple(json.loads(receipt.read_text()))
     files = raw.read(run_id=run_id)
     # Rows are there already after an earlier attempt, or if one of the dates was redone since.
     is_new = _batch_of(spark, zones, run_id).isEmpty()
     add = processed.append_clustered if is_new else processed.append_missing
-    return add(normalise_files(files)), quarantine(files, zones.quarantine)
+    counts = add(normalise_files(files)), quarantine(files, zones.quarantine)
+    _receipt_of(spark, zones, run_id).publish_text(json.dumps(counts))
+    return counts
 
 
 def stage_run(spark: SparkSession, zones: Zones, run_id: str) -> RunReport:
@@ -113,6 +129,23 @@ def _batch_of(spark: SparkSession, zones: Zones, run_id: str) -> DataFrame:
     return as_staged(rows.where(F.col(RUN_ID) == run_id))
 
 
+def _receipt_of(spark: SparkSession, zones: Zones, run_id: str) -> Location:
+    """The file that marks a run as normalised in full, in the zones as they are now.
+
+    It is named after the run's raw files and the files of its dates. Files are never changed in
+    place, so no earlier receipt applies once one of these has been added, replaced or lost.
+    """
+    raw = RawZone(spark, zones.raw)
+    dates = raw.source_dates(run_id)
+    names = (
+        raw.file_names(run_id),
+        processed_zone(spark, zones.processed).file_names(dates),
+        quarantine_zone(spark, zones.quarantine).file_names(dates),
+    )
+    digest = hashlib.sha256(json.dumps(names).encode()).hexdigest()
+    return Location(spark, zones.processed) / f"_receipts/{run_id}-{digest}.json"
+
+
 def _mirror_of(staging: Table) -> Load:
     """Marks the current claims as built from staging as it is now."""
     return Load("staging version", staging.version)

@@ -56,6 +56,11 @@ class DatedFolders:
         names = self._location.names(f"{self._date}=*")
         return [date.fromisoformat(name.partition("=")[2]) for name in names]
 
+    def file_names(self, dates: Iterable[date]) -> list[str]:
+        """The sorted paths, relative to the zone, of the files of some dates."""
+        days, subfolders = ",".join(map(str, dates)), "*/" * (len(self._partition_by) - 1)
+        return self._location.names(f"{self._date}={{{days}}}/{subfolders}*.parquet")
+
     def read(self, dates: Iterable[date] | None = None) -> DataFrame:
         """The rows of some dates, or all. The folders of other dates are not even listed."""
         present = set(self.dates())

@@ -81,6 +81,10 @@ class RawZone:
             days |= _document_days(self._location)
         return sorted(map(date.fromisoformat, days))
 
+    def file_names(self, run_id: str) -> list[str]:
+        """The sorted paths, relative to its folder, of the files that a run is packed in."""
+        return self._run_folder(run_id).names("source_date=*/source_name=*/*")
+
     def land(self, envelopes: DataFrame, run_id: str) -> None:
         """Store the rows of ``build_envelopes`` as one run, unless that run is already there."""
         self._store(envelopes, run_id, ["fetch_id", "page_no"])

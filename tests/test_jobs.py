@@ -1,8 +1,10 @@
 """The batch jobs' effects on the zones: what they report, replace and survive."""
 
 import json
+from dataclasses import replace
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from claimloom.operators.paging import Feeds
 from claimloom.plans.current import refresh_current
 from claimloom.plans.intake import (
     RunReport,
+    normalise_run,
     reprocess_raw_zone,
     run_scheduled,
     stage_dates,
@@ -238,6 +241,49 @@ def test_a_run_whose_write_was_cut_short_adds_only_what_is_missing(spark, zones)
     assert content(processed_zone(spark, zones.processed)) == "A1 A1 B1 C1 D1"
 
 
+def test_a_retry_does_not_read_a_run_that_was_normalised_in_full(spark, zones):
+    # Made up for the test: a file that comes twice, claims without ids and corrupted files.
+    odd = [*[file_row(1, [*claims("A1 A1"), None, {}])] * 2, file_row(2, "{"), file_row(3, "")]
+    land(spark, zones, "odd", *odd, file_row(4, [], source_date=day(1)))
+    land(spark, zones, "empty")
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
+    events = spark.sparkContext._jsc.sc().listenerBus()
+    for run_id, counts in {"odd": (4, 6), "empty": (0, 0)}.items():
+        assert normalise_run(spark, zones, run_id) == counts
+        events.waitUntilEmpty()
+        earlier_jobs = set(jobs())
+        assert normalise_run(spark, zones, run_id) == counts
+        events.waitUntilEmpty()
+        assert set(jobs()) <= earlier_jobs
+    assert values(spark.read.parquet(zones.processed), CLAIM_ID) == ["A"] * 4
+    assert pq.read_table(zones.processed).num_rows == 4
+
+
+@pytest.mark.parametrize("zone", ["processed", "quarantine"])
+def test_a_retry_completes_a_zone_that_was_cut_short_or_emptied_since(
+    spark, zones, crash_before_commit, zone
+):
+    processed = processed_zone(spark, zones.processed)
+    rejected = quarantine_zone(spark, zones.quarantine)
+    emptied = processed if zone == "processed" else rejected
+    land(spark, zones, "run", file_row(1, [*claims("A1 B1"), {}]))
+    crash_before_commit(zone)
+    with pytest.raises(ConnectionError):
+        normalise_run(spark, zones, "run")
+    for _ in range(2):
+        assert normalise_run(spark, zones, "run") == (2, 1)
+        assert (content(processed), values(rejected.read(), "raw_text")) == ("A1 B1", ["{}"])
+        emptied.replace_dates(emptied.read([]), [day()])
+
+
+def test_a_run_of_the_same_name_from_another_raw_zone_is_not_skipped(spark, zones):
+    other = replace(zones, raw=f"{zones.raw}-other")
+    land(spark, zones, "run", file_row(1, claims("A1")))
+    land(spark, other, "run", file_row(2, claims("B1 C1")))
+    assert [normalise_run(spark, each, "run") for each in (zones, other)] == [(1, 0), (2, 0)]
+    assert content(processed_zone(spark, zones.processed)) == "A1 B1 C1"
+
+
 def test_a_run_that_was_never_landed_is_not_marked_done(spark, zones):
     with pytest.raises(FileNotFoundError):
         stage_run(spark, zones, "absent")
