@@ -45,7 +45,7 @@ _MARKER = "_LANDED"
 
 _DOCUMENT_FOLDERS = "{provider,hospital}/*"
 _ANY_DAY = "[0-9][0-9][0-9][0-9]/[0-9][0-9]/[0-9][0-9]"
-_SCANNED = "url string, was_read boolean, modificationTime timestamp, content binary"
+_SCANNED = "object_key string, is_listing boolean, modificationTime timestamp, content binary"
 
 # Spark plans a scan with its whole listing in one process, so a scan takes about this many files.
 FILES_PER_SCAN = 40_000
@@ -161,18 +161,11 @@ def read_documents(
     days = {_ANY_DAY} if source_dates is None else {f"{day:%Y/%m/%d}" for day in source_dates}
     root = Location(prepare(spark), folder)
     names = (name for day in sorted(days) for name in root.names(f"{_DOCUMENT_FOLDERS}/{day}"))
-    tail = F.replace(F.substring_index("url", "/", -6), F.lit("+"), F.lit("%2B"))
     scanned = _scan_folders(spark, (root / name for name in names))
-    scanned = scanned.withColumn("object_key", F.url_decode(tail))
-
-    filled = scanned.where("was_read").select("object_key", "modificationTime", "content")
-    # Spark lists empty files but returns no row for them, and they too must reach quarantine.
-    listed = scanned.where(~F.col("was_read")).select("object_key")
-    empty = listed.join(filled.select("object_key"), "object_key", "left_anti")
     key = F.col("object_key")
     number = F.regexp_extract(key, r"/(-?\d+)\.json$", 1).try_cast("long")
     day = F.array_join(F.slice(F.split(key, "/"), 3, 3), "-")
-    return filled.unionByName(empty, allowMissingColumns=True).select(
+    return scanned.select(
         F.coalesce(number, F.xxhash64(key, "modificationTime")).alias("file_id"),
         key,
         day.cast("date").alias("source_date"),
@@ -182,22 +175,34 @@ def read_documents(
 
 
 def _scan_folders(spark: SparkSession, folders: Iterable[Location]) -> DataFrame:
-    """A row for each JSON file that is listed in ``folders``, and another if it ``was_read``."""
+    """A stored row for each JSON file in ``folders``. An empty file has only its ``object_key``."""
     own, target = copy_session(spark, _SMALL_FILE_SETTINGS), scratch_folder(spark, "envelopes")
 
     def scan(group: Sequence[Location], number: int) -> str:
         reader = own.read.format("binaryFile").option("pathGlobFilter", "*.json")
         documents = reader.load([folder.as_pattern() for folder in group])
-        read = documents.selectExpr(
-            "_metadata.file_path AS url", "true AS was_read", "modificationTime", "content"
-        )
-        listed = listed_files(documents).selectExpr("value AS url", "false AS was_read")
+        read = documents.select(_object_key("_metadata.file_path"), "modificationTime", "content")
+        read = read.withColumn("is_listing", F.lit(False))
+        listed = listed_files(documents).select(_object_key("value"))
+        listed = listed.withColumn("is_listing", F.lit(True))
         read.unionByName(listed, allowMissingColumns=True).write.parquet(f"{target}/{number}")
         return f"{target}/{number}"
 
     with ThreadPoolExecutor(_SCANS_AT_ONCE) as pool:
         parts = list(pool.map(inheritable_thread_target(own)(scan), _scan_groups(folders), count()))
-    return spark.read.schema(_SCANNED).parquet(*parts)
+
+    # Spark lists empty files but returns no row for them, and they too must reach quarantine.
+    stored = spark.read.schema(_SCANNED)
+    seen = stored.parquet(*parts).groupBy("object_key").agg(F.every("is_listing").alias("is_empty"))
+    empty = seen.where("is_empty").select("object_key", F.lit(False).alias("is_listing"))
+    empty.write.parquet(f"{target}/empty")
+    return stored.parquet(*parts, f"{target}/empty").where(~F.col("is_listing"))
+
+
+def _object_key(url: str) -> Column:
+    """A document's path below the raw zone, from the column with its URL."""
+    tail = F.replace(F.substring_index(url, "/", -6), F.lit("+"), F.lit("%2B"))
+    return F.url_decode(tail).alias("object_key")
 
 
 def _scan_groups(folders: Iterable[Location]) -> Iterator[list[Location]]:

@@ -17,7 +17,17 @@ from claimloom.sources.datasets import Dataset
 from claimloom.sources.raw_zone import RawZone, read_documents
 from claimloom.sources.zones import quarantine_zone
 from tests import naive
-from tests.support import add_rows, assert_same_rows, day, file_row, frame, rows, table_rows, values
+from tests.support import (
+    add_rows,
+    assert_same_rows,
+    day,
+    executed_plan,
+    file_row,
+    frame,
+    rows,
+    table_rows,
+    values,
+)
 
 
 def files_of(spark, *bodies):
@@ -184,6 +194,23 @@ def test_files_are_not_opened_again_for_each_use(spark, tmp_path):
     assert values(files, "body_text") == ['{"page": 1}']
 
 
+@pytest.mark.parametrize("texts", [["", "{}", "{}", " ", "{"], ["", ""], ["{}"]])
+def test_each_use_of_the_files_is_one_scan_with_the_empty_ones_included(spark, tmp_path, texts):
+    # Made up for the test: empty, equal and corrupted files, with each id under two sources.
+    documents = {
+        f"hospital/{name}/2025/10/03/{number}.json": text
+        for name in ("A", "B 1%+é")
+        for number, text in enumerate(texts)
+    }
+    write_documents(tmp_path, documents)
+    files = read_documents(spark, str(tmp_path))
+    assert values(files, "object_key", "body_text") == sorted(documents.items())
+    assert values(files, "file_id") == sorted([*range(len(texts))] * 2)
+    assert values(files.where("stored_at IS NULL"), "body_text") == [""] * 2 * texts.count("")
+    plan = executed_plan(files)
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 0)
+
+
 def test_a_long_listing_is_split_without_losing_a_file(spark, tmp_path, monkeypatch):
     sizes = {"A": 2, "A*": 2, "B [1]": 3, "C{x,y}": 1, "D 100%+é": 6, "_E=1": 1}
     documents = {
